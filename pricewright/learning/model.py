@@ -75,9 +75,9 @@ class Model:
         """The same function of the raw inputs, expressed for another scaler of the same features."""
         old_scales = np.array(self.scaler.scales)
         weights = self.weights.copy()
-        matrix, biases = network.layer_views(self.layers, weights)[0]
-        biases += (np.subtract(scaler.means, self.scaler.means) / old_scales) @ matrix
-        matrix *= (np.array(scaler.scales) / old_scales)[:, None]
+        first = network.layer_matrices(self.layers, weights)[0]
+        first[-1] += (np.subtract(scaler.means, self.scaler.means) / old_scales) @ first[:-1]
+        first[:-1] *= (np.array(scaler.scales) / old_scales)[:, None]
         return replace(self, scaler=scaler, weights=weights)
 
 

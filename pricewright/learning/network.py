@@ -1,8 +1,11 @@
 """The arithmetic that one task does for a dense network with rectified hidden layers.
 
 Weights are one flat vector, layer after layer: the inputs-by-units matrix row by row, then the
-units' biases. This module imports nothing from the package and travels with the tasks, so
-executors need only NumPy and PyArrow.
+units' biases. An example is a row of standardised inputs, then a 1, then the label; the
+examples' precision decides that of the products.
+
+This module imports nothing from the package and travels with the tasks, so the package does not
+have to be installed on the executors.
 """
 
 from __future__ import annotations
@@ -23,62 +26,70 @@ ADADELTA_DECAY = 0.95
 EPSILON = 1e-7
 
 # Rows handled at a time, so that the hidden units' values stay in the processor's cache.
-CHUNK_ROWS = 512
+CHUNK_ROWS = 1024
 
 
-def layer_views(layers: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's matrix and biases, as views into the flat vector."""
-    views, start = [], 0
+def layer_matrices(layers: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
+    """Each layer as a view into the flat vector: one row per input, and the biases as the last row."""
+    matrices, start = [], 0
     for inputs, units in pairwise(layers):
-        block = weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units)
-        views.append((block[:-1], block[-1]))
-        start += block.size
-    return views
+        matrices.append(weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units))
+        start += matrices[-1].size
+    return matrices
 
 
 def initial_weights(layers: Sequence[int], random: np.random.Generator) -> np.ndarray:
     """Uniform weights scaled to each layer's size (Glorot and Bengio, 2010) and zero biases."""
     weights = np.zeros(sum((inputs + 1) * units for inputs, units in pairwise(layers)))
-    for matrix, _ in layer_views(layers, weights):
-        matrix[:] = random.uniform(-1, 1, matrix.shape) * np.sqrt(6 / sum(matrix.shape))
+    for matrix, shape in zip(layer_matrices(layers, weights), pairwise(layers)):
+        matrix[:-1] = random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
     return weights
 
 
 def predict(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The output for each row. Unlike a BLAS product, einsum rounds a row alike in any batch."""
+    """The output for each row. Unlike a BLAS product, einsum gives a row the same last digit in any batch."""
     values = np.ascontiguousarray(inputs)
-    for depth, (matrix, biases) in enumerate(layer_views(layers, weights)):
-        values = np.einsum("ri,iu->ru", np.maximum(values, 0) if depth else values, matrix) + biases
+    for depth, matrix in enumerate(layer_matrices(layers, weights)):
+        values = np.einsum("ri,iu->ru", np.maximum(values, 0) if depth else values, matrix[:-1]) + matrix[-1]
     return values[:, 0]
 
 
 def squared_error(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> float:
-    """The summed squared error over examples, which are rows of inputs followed by the label."""
-    views = layer_views(layers, weights)
-    return sum(np.square(_activations(views, chunk)[-1][:, 0] - chunk[:, -1]).sum() for chunk in _chunks(examples))
+    """The summed squared error over the examples."""
+    matrices, total = layer_matrices(layers, weights.astype(examples.dtype)), 0.0
+    for chunk in _chunks(examples):
+        _, errors = _forward(matrices, chunk)
+        total += np.square(errors, dtype=float).sum()
+    return total
 
 
 def gradient(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
     """The gradient of the summed squared error. The rectifier's slope at 0 is taken as 0."""
-    total = np.zeros_like(weights)
-    views, total_views = layer_views(layers, weights), layer_views(layers, total)
+    matrices, total = layer_matrices(layers, weights.astype(examples.dtype)), np.zeros(len(weights))
     for chunk in _chunks(examples):
-        activations = _activations(views, chunk)
-        slope = 2 * (activations.pop() - chunk[:, -1:])
-        for depth in reversed(range(len(views))):
-            matrix_total, bias_total = total_views[depth]
-            matrix_total += activations[depth].T @ slope
-            bias_total += slope.sum(axis=0)
+        layer_inputs, slope = _forward(matrices, chunk)
+        parts = []
+        for depth in reversed(range(len(matrices))):
+            parts.append((layer_inputs[depth] @ slope.T).ravel())
             if depth:
-                slope = (slope @ views[depth][0].T) * (activations[depth] > 0)
-    return total
-
-
-def _activations(views: list[tuple[np.ndarray, np.ndarray]], examples: np.ndarray) -> list[np.ndarray]:
-    values = [examples[:, :-1]]
-    for matrix, biases in views[:-1]:
-        values.append(np.maximum(values[-1] @ matrix + biases, 0))
-    return [*values, values[-1] @ views[-1][0] + views[-1][1]]
+                slope = np.dot(matrices[depth][:-1], slope)
+                slope *= layer_inputs[depth][:-1] > 0
+        total += np.concatenate(parts[::-1])
+    return 2 * total
+
+
+def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """What each layer is fed, and the errors, with one column per example.
+
+    Every layer's feed ends in a row of ones, so a single product applies weights and biases.
+    """
+    layer_inputs = [examples[:, :-1].T]
+    for matrix in matrices[:-1]:
+        hidden = np.empty((matrix.shape[1] + 1, len(examples)), examples.dtype)
+        hidden[-1] = 1
+        np.matmul(matrix.T, layer_inputs[-1], out=hidden[:-1])
+        layer_inputs.append(np.maximum(hidden, 0, out=hidden))
+    return layer_inputs, matrices[-1].T @ layer_inputs[-1] - examples[:, -1]
 
 
 def _chunks(examples: np.ndarray) -> list[np.ndarray]:

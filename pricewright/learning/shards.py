@@ -9,8 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pricewright.errors import TrainingError
 from pricewright.operators.scaling import Scaler
@@ -18,16 +20,18 @@ from pricewright.operators.splits import TEST, TRAIN, VALIDATION
 
 SPLITS = (TRAIN, VALIDATION, TEST)
 
-# A task holds one shard in memory: about 80 MB at this size. Little data is still cut into a few
+# A task holds one shard in memory: about 40 MB at this size. Little data is still cut into a few
 # shards, as long as each has enough rows to learn from.
 ROWS_PER_SHARD = 1_000_000
 SMALL_DATA_SHARDS, MIN_ROWS_PER_SHARD = 8, 2_000
 # No task, and no collect, ever takes in more than this many shards' results.
 FAN_IN = 32
 
-# Given a shard's number and its examples by split (rows of inputs, then the label), returns a vector.
+# Given a shard's number and its examples by split (in the form that `network` takes), returns a vector.
 ShardWork = Callable[[int, dict[str, np.ndarray]], np.ndarray]
 
+_PART_SCHEMA = StructType().add("part", IntegerType()).add("vector", BinaryType())
+
 
 @dataclass(frozen=True)
 class ShardedExamples:
@@ -41,37 +45,43 @@ class ShardedExamples:
     shards: int
     counts: dict[str, int]
     scaler: Scaler
+    precision: type[np.floating]
 
     def sum(self, work: ShardWork) -> np.ndarray:
         """Make one pass over all shards and return the sum of their vectors."""
-        parts = self.blocks.mapInArrow(_on_whole_shard(work, len(self.scaler.features)), "part int, vector binary")
+        example = np.dtype((self.precision, len(self.scaler.features) + 2))
+        parts = self.blocks.mapInArrow(_on_whole_shard(work, example), _PART_SCHEMA)
         remaining = self.shards
         while remaining > FAN_IN:
             teams = parts.withColumn("team", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("team")
-            parts = teams.applyInArrow(_team_adder(), "part int, vector binary")
+            parts = teams.applyInArrow(_team_adder(), _PART_SCHEMA)
             remaining = math.ceil(remaining / FAN_IN)
         with np.errstate(all="ignore"):
             return np.sum([np.frombuffer(vector) for _, vector in sorted(parts.collect())], axis=0)
 
 
 @contextmanager
-def shard_examples(rows: DataFrame, key: str, scaler: Scaler, label: str) -> Iterator[ShardedExamples]:
-    """Shard complete rows that have a unique `key` and a `split`; the cache is freed on leaving."""
+def shard_examples(
+    rows: DataFrame, key: str, scaler: Scaler, label: str, precision: type[np.floating] = np.float32
+) -> Iterator[ShardedExamples]:
+    """Shard complete rows that have a unique `key` and a `split`; the cache is freed on leaving.
+
+    Single precision halves both the cache and the time of a pass, and is ample for mini-batch training.
+    """
     counts = dict.fromkeys(SPLITS, 0) | dict(rows.groupBy("split").count().collect())
     if not counts[TRAIN]:
         raise TrainingError("there are no complete rows to train on")
     shards = shard_count(sum(counts.values()))
 
-    split_no = F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
     blocks = (
         rows.repartition(shards, key)
         .sortWithinPartitions(key)
-        .select(F.spark_partition_id().alias("_shard"), split_no.alias("_split"), *scaler.columns(), label)
-        .mapInArrow(_packer(), "shard int, block binary")
+        .select(F.spark_partition_id().alias("_shard"), "split", *scaler.columns(), F.lit(1.0), label)
+        .mapInArrow(_packer(precision), "shard int, split string, block binary")
         .persist()
     )
     try:
-        yield ShardedExamples(blocks, shards, counts, scaler)
+        yield ShardedExamples(blocks, shards, counts, scaler, precision)
     finally:
         blocks.unpersist()
 
@@ -83,27 +93,30 @@ def shard_count(rows: int) -> int:
 # The task functions are closures, because those are shipped whole and need no package on the executors.
 
 
-def _packer():
+def _packer(precision: type[np.floating]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            numbers = np.column_stack([column.to_numpy() for column in batch.columns[1:]]).astype(float)
-            yield pa.record_batch({"shard": batch.column(0)[:1], "block": [numbers.tobytes()]})
+        for batch in batches:
+            for split in batch["split"].unique():
+                columns = batch.filter(pc.equal(batch["split"], split)).columns[2:]
+                block = np.column_stack([column.to_numpy() for column in columns]).astype(precision)
+                yield pa.record_batch({"shard": batch["_shard"][:1], "split": [split], "block": [block.tobytes()]})
 
     return pack
 
 
-def _on_whole_shard(work: ShardWork, inputs: int):
+def _on_whole_shard(work: ShardWork, example: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(filter(len, batches))
-        if not held:
+        blocks = [block for batch in batches for block in batch.to_pylist()]
+        if not blocks:
             return
-        shard_no = held[0]["shard"][:1]
-        blocks = [np.frombuffer(block.as_buffer()) for batch in held for block in batch["block"]]
-        numbers = np.concatenate(blocks).reshape(-1, inputs + 2)
-        by_split = {name: numbers[numbers[:, 0] == no, 1:] for no, name in enumerate(SPLITS)}
+        shard_no = blocks[0]["shard"]
+        by_split = {
+            split: np.frombuffer(b"".join(block["block"] for block in blocks if block["split"] == split), example)
+            for split in SPLITS
+        }
         with np.errstate(all="ignore"):
-            vector = np.asarray(work(shard_no[0].as_py(), by_split), dtype=float)
-        yield pa.record_batch({"part": shard_no, "vector": [vector.tobytes()]})
+            vector = np.asarray(work(shard_no, by_split), dtype=float)
+        yield pa.record_batch({"part": pa.array([shard_no], pa.int32()), "vector": [vector.tobytes()]})
 
     return run
 

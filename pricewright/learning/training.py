@@ -184,7 +184,8 @@ def _one_pass(
         held_out = shard[VALIDATION] if validate else train[:0]
         batches = []
         if shuffle_seed:
-            batches = np.array_split(np.random.default_rng([*shuffle_seed, shard_no]).permutation(train), updates)
+            order = np.random.default_rng([*shuffle_seed, shard_no]).permutation(len(train))
+            batches = np.array_split(train.take(order, axis=0), updates)
         results = []
         for learner in learners:
             errors = [squared_error(learner.layers, learner.weights, rows) for rows in (train, held_out)]

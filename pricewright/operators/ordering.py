@@ -30,7 +30,8 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
     firsts = accumulate((size for _, size in sizes), initial=start)
     shifts = [{"_slice": no, "_shift": first - (no << _PARTITION_BIT)} for (no, _), first in zip(sizes, firsts)]
     one_per_partition = F.broadcast(frame_of(rows.sparkSession, shifts, "_slice bigint, _shift bigint"))
-    return marked.join(one_per_partition, "_slice").select(*rows.columns, (F.col("_mark") + F.col("_shift")).alias(name))
+    number = (F.col("_mark") + F.col("_shift")).alias(name)
+    return marked.join(one_per_partition, "_slice").select(*rows.columns, number)
 
 
 def scan_in_order(

@@ -71,7 +71,7 @@ def train_price_model(
         for repeat in (1, 2):
             run = Run(experiment_id, dict(params), init_run_id=previous_run_id)
             fit = fit_network(examples, fit.learner, seed + repeat, max_epochs, validate=False)
-            test_error = submit(log_tested_fit, tracker, run, fit, data, examples)
+            test_error = submit(log_tested_fit, tracker, run, fit, data)
             previous_run_id = run.run_id
     predicted = data.predicted_by(fit.model).replace(VALIDATION, TRAIN, "split")
     return predicted.withColumn("eval_result", F.lit(test_error.result()))
@@ -95,8 +95,8 @@ def train_source_model(
     with data.sharded() as examples:
         untrained = NetworkSettings().new_learner(len(HOUSE_COLUMNS), seed)
         fit = fit_network(examples, untrained, seed, max_epochs, checkpoints=tracker.checkpoints(run.run_id))
-        run.params["best_checkpoint"] = fit.best_epoch.number
-        test_error = log_tested_fit(tracker, run, fit, data, examples)
+    run.params["best_checkpoint"] = fit.best_epoch.number
+    test_error = log_tested_fit(tracker, run, fit, data)
     return data.predicted_by(fit.model).withColumn("test_mse", F.lit(test_error))
 
 
@@ -148,9 +148,7 @@ def warm_start_fit(
 
     sales = stored_examples(data.complete_sales(training_window))
     if not sales.isEmpty():
-        fit = continue_fit(production.model, sales, "sale_id", "price", seed, max_epochs)
-        run.add_epochs(fit.epochs)
-        run.model = fit.model
+        run.add_fit(continue_fit(production.model, sales, "sale_id", "price", seed, max_epochs))
     tracker.log(run)
     return data.complete_sales(scoring_window).select(
         "sale_id",
@@ -184,9 +182,7 @@ def monthly_retrain_backtest(
         train_rows = known.count()
         run = Run(experiment_id, {"trained_before": month.start, "scored_window": month, "train_rows": train_rows})
         if train_rows:
-            fit = fit_new_network(known, "sale_id", SALE_INPUTS, "price", seed, max_epochs)
-            run.add_epochs(fit.epochs)
-            run.model = fit.model
+            run.add_fit(fit_new_network(known, "sale_id", SALE_INPUTS, "price", seed, max_epochs))
         scored = sales.where(month.contains("sale_date")).select(
             "sale_id",
             "month",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,4 +85,4 @@ def optimizer_comparison(
 
 def _sale_examples(data: HousingData, window: DateWindow, model: Model) -> AbstractContextManager[ShardedExamples]:
     sales = stored_examples(data.complete_sales(window))
-    return shard_examples(sales.withColumn("split", F.lit(TRAIN)), "sale_id", model.scaler, "price")
+    return shard_examples(sales.withColumn("split", F.lit(TRAIN)), "sale_id", model.scaler, "price", np.float64)

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pricewright.errors import TrainingError
 from pricewright.learning.model import Model
 from pricewright.learning.shards import ShardedExamples, shard_examples
-from pricewright.learning.training import Fit, mean_squared_errors, training_scaler
+from pricewright.learning.training import Fit, training_scaler
 from pricewright.operators.splits import HOLDOUT_SHARE, TEST, exact_split
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
-from pricewright.sources.scratch import materialize
 from pricewright.tracking.tracker import Run, Tracker
 
 log = logging.getLogger(__name__)
@@ -64,12 +63,11 @@ class PricedRows:
         return rows.select(self.key, "split", "price", model.predict(self.features).alias("predicted_price"))
 
 
-def log_tested_fit(tracker: Tracker, run: Run, fit: Fit, data: PricedRows, examples: ShardedExamples) -> float:
+def log_tested_fit(tracker: Tracker, run: Run, fit: Fit, data: PricedRows) -> float:
     """Log a fit with its epochs, its model and its test predictions; return its test error."""
-    (test_error,) = mean_squared_errors(examples, [fit.learner], TEST)
-    run.add_epochs(fit.epochs)
-    run.model = fit.model
+    stored = tracker.log_predictions(run.run_id, data.predicted_by(fit.model, TEST).drop("split"))
+    test_error = stored.agg(F.avg((F.col("predicted") - F.col("observed")) ** 2)).first()[0]
+    run.add_fit(fit)
     run.params |= {"eval_result": test_error, "rows_left_out": data.left_out}
-    tracker.log_predictions(run.run_id, data.predicted_by(fit.model, TEST).drop("split"))
     tracker.log(run)
     return test_error

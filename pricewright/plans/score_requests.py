@@ -16,7 +16,11 @@ from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.workspace import GOLD, Workspace
 from pricewright.tracking.registry import ModelVersion
 
-REQUEST_DEFAULTS = {"start_date": str(SCORING_WINDOW.start), "end_date": str(SCORING_WINDOW.end), "model_stage": UNSTAGED}
+REQUEST_DEFAULTS = {
+    "start_date": str(SCORING_WINDOW.start),
+    "end_date": str(SCORING_WINDOW.end),
+    "model_stage": UNSTAGED,
+}
 
 
 def serve_score_requests(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:

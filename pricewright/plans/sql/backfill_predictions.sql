@@ -3,7 +3,9 @@ WITH usable AS (
     SELECT model_version, registered_at
     FROM model_registry JOIN sound_models USING (run_id)
     WHERE model_name = 'housing'
-      AND list_has_all(['med_inc', 'ave_rooms', 'ave_bedrms', 'population', 'ave_occup', 'month', 'day_of_year'], features)
+      AND list_has_all(
+          ['med_inc', 'ave_rooms', 'ave_bedrms', 'population', 'ave_occup', 'month', 'day_of_year'], features
+      )
 ),
 assigned AS (
     SELECT DISTINCT

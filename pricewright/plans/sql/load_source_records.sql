@@ -4,7 +4,8 @@ SELECT
     record_id,
     list_count(numbers) = len(numbers) AS accepted,
     list_where(
-        ['med_inc', 'house_age', 'ave_rooms', 'ave_bedrms', 'population', 'ave_occup', 'latitude', 'longitude', 'price'],
+        ['med_inc', 'house_age', 'ave_rooms', 'ave_bedrms', 'population', 'ave_occup', 'latitude', 'longitude',
+         'price'],
         [x IS NULL FOR x IN numbers]
     ) AS missing_columns
 FROM listed

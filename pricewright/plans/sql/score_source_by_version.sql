@@ -10,7 +10,8 @@ WITH fed AS (
             FOR f IN features
         ] AS raw
     FROM records
-    JOIN networks ON run_id = (SELECT run_id FROM model_registry WHERE model_name = 'housing_tuned' AND model_version = 2)
+    JOIN networks
+        ON run_id = (SELECT run_id FROM model_registry WHERE model_name = 'housing_tuned' AND model_version = 2)
 )
 SELECT
     record_id,

@@ -26,7 +26,8 @@ served AS (
     FROM judged r
     LEFT JOIN sales s ON s.sale_date BETWEEN days[1] AND days[2]
     LEFT JOIN (FROM sale_predictions WHERE serves IS NOT NULL) p
-        ON p.model_version = r.model_version AND s.house_id IS NOT DISTINCT FROM p.house_id AND s.sale_date = p.sale_date
+        ON p.model_version = r.model_version
+        AND s.house_id IS NOT DISTINCT FROM p.house_id AND s.sale_date = p.sale_date
     WHERE outcome = 'ok'
     GROUP BY ALL
 )

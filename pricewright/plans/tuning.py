@@ -198,7 +198,7 @@ def _refit(
 ) -> None:
     """Fit a new network on all but the test rows, and log it as `run`."""
     fit = fit_network(examples, settings.new_learner(len(HOUSE_COLUMNS), seed), seed, max_epochs, validate=False)
-    log_tested_fit(tracker, run, fit, data, examples)
+    log_tested_fit(tracker, run, fit, data)
 
 
 def _trial_runs(trials: Iterable[Trial], experiment_id: int, parent_run_id: str) -> Iterable[Run]:

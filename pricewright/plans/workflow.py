@@ -131,8 +131,7 @@ class Workflow:
             untrained = NetworkSettings().new_learner(len(SALE_INPUTS), settings.seed)
             checkpoints = self.tracker.checkpoints(settings.job_id)
             fit = fit_network(examples, untrained, settings.seed, settings.max_epochs, checkpoints=checkpoints)
-        run.add_epochs(fit.epochs)
-        run.model = fit.model
+        run.add_fit(fit)
         self.tracker.log(run)
         return run.run_id
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewright.learning.checkpoints import Checkpoints, Step
 from pricewright.learning.model import Model
+from pricewright.learning.training import Fit
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import require_valid_key
 from pricewright.parameters import ARCHIVED, PRODUCTION, UNSTAGED
@@ -49,6 +50,11 @@ class Run:
     run_id: str = field(default_factory=lambda: uuid4().hex)
     started_at: datetime = field(default_factory=utc_now)
 
+    def add_fit(self, fit: Fit) -> None:
+        """Take over a fit's epochs and its model."""
+        self.add_epochs(fit.epochs)
+        self.model = fit.model
+
     def add_epochs(self, epochs: Sequence[Step]) -> None:
         """Note a fit's settings as parameters and its losses as metrics."""
         learner = epochs[-1].learner
@@ -105,10 +111,11 @@ class Tracker:
         run_together(self.spark, *(partial(self._append, name, records) for name, records in details if records))
         self._append("runs", [_run_record(run, now) for run in runs])
 
-    def log_predictions(self, run_id: str, pairs: DataFrame) -> None:
-        """Store a run's held-out rows: their id, observed value and predicted value, in this order."""
-        rows = pairs.toDF("row_id", "observed", "predicted").withColumn("run_id", F.lit(run_id))
-        self.table("run_predictions").append(rows)
+    def log_predictions(self, run_id: str, pairs: DataFrame) -> DataFrame:
+        """Store a run's held-out rows, whose three columns become `row_id`, `observed` and `predicted`."""
+        table = self.table("run_predictions")
+        table.append(pairs.toDF("row_id", "observed", "predicted").withColumn("run_id", F.lit(run_id)))
+        return table.read().where(F.col("run_id") == run_id)
 
     def checkpoints(self, run_id: str) -> Checkpoints:
         return Checkpoints(self.table("run_checkpoints"), run_id)
