@@ -76,7 +76,7 @@ def shard_examples(
     blocks = (
         rows.repartition(shards, key)
         .sortWithinPartitions(key)
-        .select(F.spark_partition_id().alias("_shard"), "split", *scaler.columns(), F.lit(1.0), label)
+        .select(F.spark_partition_id().alias("_shard"), "split", *scaler.columns(), F.lit(1.0).alias("_one"), label)
         .mapInArrow(_packer(precision), "shard int, split string, block binary")
         .persist()
     )
