@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     settings = {name: getattr(arguments, name) for name in _options_of(arguments.job)}
     if getattr(arguments, "workspace", None):
-        settings["workspace"] = Workspace(spark, arguments.workspace, arguments.prefix)
+        settings["workspace"] = Workspace.open(spark, arguments.workspace, arguments.prefix)
     elif getattr(arguments, "prefix", None):
         raise ParameterError("--prefix needs --workspace")
     return clean_up(**settings) if arguments.job is clean_up else arguments.job(spark, arguments.data_dir, **settings)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +20,7 @@ CHECKPOINT_SCHEMA = f"""
     run_id string, step_no int, loss double, val_loss double, {MODEL_SCHEMA},
     optimizer string, learning_rate double, moments array<array<double>>, updates bigint
 """
+SECONDS_BETWEEN_WRITES = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,28 +35,44 @@ class Step:
 
 @dataclass(frozen=True)
 class Checkpoints:
-    """One run's checkpoints. Each is a single row in a file of its own, so it is there whole or not at all.
+    """One run's checkpoints. Every write is a single file, so it is there whole or not at all.
 
-    A row holds the losses, the model in the form of `run_models`, and the optimizer's state.
+    A row holds a step's losses, its model in the form of `run_models`, and the optimizer's state.
     """
 
     table: Table
     run_id: str
 
-    def save(self, step: Step, scaler: Scaler) -> None:
-        learner = step.learner
-        record = {
-            "run_id": self.run_id,
-            "step_no": step.number,
-            "loss": step.loss,
-            "val_loss": step.val_loss,
-            **Model(scaler, learner.layers, learner.weights).to_record(),
-            "optimizer": learner.optimizer,
-            "learning_rate": learner.learning_rate,
-            "moments": learner.moments.tolist(),
-            "updates": learner.updates,
-        }
-        self.table.append(frame_of(self.table.spark, [record], CHECKPOINT_SCHEMA))
+    def save(self, steps: Sequence[Step], scaler: Scaler) -> None:
+        records = [
+            {
+                "run_id": self.run_id,
+                "step_no": step.number,
+                "loss": step.loss,
+                "val_loss": step.val_loss,
+                **Model(scaler, step.learner.layers, step.learner.weights).to_record(),
+                "optimizer": step.learner.optimizer,
+                "learning_rate": step.learner.learning_rate,
+                "moments": step.learner.moments.tolist(),
+                "updates": step.learner.updates,
+            }
+            for step in steps
+        ]
+        self.table.append(frame_of(self.table.spark, records, CHECKPOINT_SCHEMA))
+
+    def saving(self, steps: Iterable[Step], scaler: Scaler) -> Iterator[Step]:
+        """Pass the steps on and save every one. Steps that follow each other quickly share a write."""
+        waiting, last_write = [], time.monotonic()
+        try:
+            for step in steps:
+                waiting.append(step)
+                if time.monotonic() - last_write >= SECONDS_BETWEEN_WRITES:
+                    self.save(waiting, scaler)
+                    waiting, last_write = [], time.monotonic()
+                yield step
+        finally:
+            if waiting:
+                self.save(waiting, scaler)
 
     def rows(self) -> DataFrame:
         return self.table.read().where(F.col("run_id") == self.run_id)

@@ -36,19 +36,18 @@ def descend_with_checkpoints(
         with background(examples.blocks.sparkSession) as submit:
             for (step,) in descend(examples, [learner], last_step):
                 if step.number > learner.updates:
-                    submit(checkpoints.save, step, examples.scaler)
+                    submit(checkpoints.save, [step], examples.scaler)
                     learner = step.learner
     return learner
 
 
 def _losses_and_gradients(examples: ShardedExamples, learners: Sequence[Learner]) -> list[tuple[float, np.ndarray]]:
     networks = [(learner.layers, learner.weights) for learner in learners]
-    squared_error, gradient = network.squared_error, network.gradient
+    error_and_gradient = network.error_and_gradient
 
     def work(_shard_no: int, shard: dict[str, np.ndarray]) -> np.ndarray:
-        rows = shard[TRAIN]
-        return np.concatenate([np.append(gradient(*each, rows), squared_error(*each, rows)) for each in networks])
+        return np.concatenate([np.append(*error_and_gradient(*each, shard[TRAIN])) for each in networks])
 
-    ends = np.cumsum([len(weights) + 1 for _, weights in networks])
+    ends = np.cumsum([1 + len(weights) for _, weights in networks])
     means = np.split(examples.sum(work) / examples.counts[TRAIN], ends[:-1])
-    return [(float(mean[-1]), mean[:-1]) for mean in means]
+    return [(float(mean[0]), mean[1:]) for mean in means]

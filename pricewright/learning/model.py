@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pricewright.learning import network
 from pricewright.operators.scaling import Scaler
@@ -18,6 +19,9 @@ MODEL_SCHEMA = (
     "features array<string>, layers array<int>, weights array<double>, means array<double>, stds array<double>"
 )
 
+# Takes one row of values per column, with NaN for null, and returns the predictions, likewise.
+Predictor = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -56,20 +60,20 @@ class Model:
 
         It is null where an input has no value, and everywhere if an input is not on offer.
         """
-        if not self.can_score(offered):
-            return no_prediction()
+        return _column_of(self.predictor(self.features), self.features) if self.can_score(offered) else no_prediction()
+
+    def predictor(self, columns: Sequence[str]) -> Predictor:
+        """The model as a function of the named columns that tasks can run without this package."""
         layers, weights, forward = self.layers, self.weights, network.predict
-        means, scales = np.array(self.scaler.means), np.array(self.scaler.scales)
+        picked = [columns.index(name) for name in self.features]
+        means, scales = np.array([self.scaler.means]).T, np.array([self.scaler.scales]).T
 
-        def predicted(*columns: pa.Array) -> pa.Array:
-            inputs = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-            with np.errstate(all="ignore"):
-                outputs = forward(layers, weights, (inputs - means) / scales)
-            return pa.array(outputs, mask=~(np.isfinite(inputs).all(axis=1) & np.isfinite(outputs)))
+        def predicted(values: np.ndarray) -> np.ndarray:
+            inputs = values[picked]
+            outputs = forward(layers, weights, (inputs - means) / scales)
+            return np.where(np.isfinite(inputs).all(axis=0), outputs, np.nan)
 
-        # Marked so that a later filter on the prediction does not make Spark compute it twice.
-        once = F.arrow_udf(predicted, "double").asNondeterministic()
-        return once(*(F.col(name).cast("double") for name in self.features))
+        return predicted
 
     def rebased(self, scaler: Scaler) -> Model:
         """The same function of the raw inputs, expressed for another scaler of the same features."""
@@ -81,5 +85,31 @@ class Model:
         return replace(self, scaler=scaler, weights=weights)
 
 
+def predict_by_choice(models: Sequence[Model], choice: str, offered: Sequence[str]) -> Column:
+    """Each row's prediction by the one model whose index stands in its `choice` column; null without one."""
+    predictors = [model.predictor(offered) for model in models]
+
+    def predicted(values: np.ndarray) -> np.ndarray:
+        outputs = np.full(values.shape[1], np.nan)
+        for index, predictor in enumerate(predictors):
+            chosen = values[-1] == index
+            if chosen.any():
+                outputs[chosen] = predictor(values[:, chosen])
+        return outputs
+
+    return _column_of(predicted, [*offered, choice])
+
+
 def no_prediction() -> Column:
     return F.lit(None).cast("double")
+
+
+def _column_of(predictor: Predictor, columns: Sequence[str]) -> Column:
+    def predicted(*arrays: pa.Array) -> pa.Array:
+        with np.errstate(all="ignore"):
+            outputs = predictor(np.array([array.to_numpy(zero_copy_only=False) for array in arrays]))
+        return pa.array(outputs, mask=~np.isfinite(outputs))
+
+    # Marked so that a later filter on the prediction does not make Spark compute it twice.
+    once = F.arrow_udf(predicted, DoubleType()).asNondeterministic()
+    return once(*(F.col(name).cast("double") for name in columns))

@@ -47,35 +47,50 @@ def initial_weights(layers: Sequence[int], random: np.random.Generator) -> np.nd
 
 
 def predict(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The output for each row. Unlike a BLAS product, einsum gives a row the same last digit in any batch."""
-    values = np.ascontiguousarray(inputs)
-    for depth, matrix in enumerate(layer_matrices(layers, weights)):
-        values = np.einsum("ri,iu->ru", np.maximum(values, 0) if depth else values, matrix[:-1]) + matrix[-1]
-    return values[:, 0]
+    """The output for each column of `inputs`.
+
+    Equal inputs get the same last digit in any batch: all chunks are padded to one width, and
+    einsum, unlike a BLAS product, treats all their columns alike.
+    """
+    *hidden_layers, output_layer = layer_matrices(layers, weights)
+    floors = [np.zeros((matrix.shape[1], CHUNK_ROWS)) for matrix in hidden_layers]
+    padded = np.pad(inputs, [(0, 0), (0, -inputs.shape[1] % CHUNK_ROWS)])
+    outputs = np.empty(padded.shape[1])
+    for start in range(0, len(outputs), CHUNK_ROWS):
+        values = np.ascontiguousarray(padded[:, start : start + CHUNK_ROWS])
+        for matrix, floor in zip(hidden_layers, floors):
+            values = np.maximum(_weighted_sums(matrix, values), floor)
+        outputs[start : start + CHUNK_ROWS] = _weighted_sums(output_layer, values)[0]
+    return outputs[: inputs.shape[1]]
+
+
+def _weighted_sums(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums = np.einsum("iu,ic->uc", matrix[:-1], values, order="C")
+    sums += matrix[-1][:, None]
+    return sums
 
 
 def squared_error(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> float:
     """The summed squared error over the examples."""
-    matrices, total = layer_matrices(layers, weights.astype(examples.dtype)), 0.0
-    for chunk in _chunks(examples):
-        _, errors = _forward(matrices, chunk)
-        total += np.square(errors, dtype=float).sum()
-    return total
+    matrices = layer_matrices(layers, weights.astype(examples.dtype))
+    return sum(np.square(_forward(matrices, chunk)[1], dtype=float).sum() for chunk in _chunks(examples))
 
 
-def gradient(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
-    """The gradient of the summed squared error. The rectifier's slope at 0 is taken as 0."""
-    matrices, total = layer_matrices(layers, weights.astype(examples.dtype)), np.zeros(len(weights))
+def error_and_gradient(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed squared error and its gradient. The rectifier's slope at 0 is taken as 0."""
+    matrices = layer_matrices(layers, weights.astype(examples.dtype))
+    error, half_gradient = 0.0, np.zeros(len(weights))
     for chunk in _chunks(examples):
         layer_inputs, slope = _forward(matrices, chunk)
+        error += float(np.vdot(slope, slope))
         parts = []
         for depth in reversed(range(len(matrices))):
-            parts.append((layer_inputs[depth] @ slope.T).ravel())
+            parts.append(np.dot(layer_inputs[depth], slope.T))
             if depth:
                 slope = np.dot(matrices[depth][:-1], slope)
                 slope *= layer_inputs[depth][:-1] > 0
-        total += np.concatenate(parts[::-1])
-    return 2 * total
+        half_gradient += np.concatenate(parts[::-1], axis=None)
+    return error, 2 * half_gradient
 
 
 def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -85,10 +100,11 @@ def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> tuple[list[np.
     """
     layer_inputs = [examples[:, :-1].T]
     for matrix in matrices[:-1]:
-        hidden = np.empty((matrix.shape[1] + 1, len(examples)), examples.dtype)
+        hidden = np.zeros((matrix.shape[1] + 1, len(examples)), examples.dtype)
         hidden[-1] = 1
-        np.matmul(matrix.T, layer_inputs[-1], out=hidden[:-1])
-        layer_inputs.append(np.maximum(hidden, 0, out=hidden))
+        # NumPy compares with an array of zeros several times faster than with the number 0.
+        np.maximum(matrix.T @ layer_inputs[-1], hidden[:-1], out=hidden[:-1])
+        layer_inputs.append(hidden)
     return layer_inputs, matrices[-1].T @ layer_inputs[-1] - examples[:, -1]
 
 
@@ -135,11 +151,12 @@ class Learner(NamedTuple):
         """The learner after one update along the gradient `slope`."""
         move, moments = UPDATE_RULES[self.optimizer](slope, self.moments, self.updates + 1)
         weights = self.weights - self.learning_rate * move
-        return self._replace(weights=weights, moments=moments, updates=self.updates + 1)
+        return Learner(self.layers, weights, self.optimizer, self.learning_rate, moments, self.updates + 1)
 
     def trained_on(self, batches: Sequence[np.ndarray]) -> Learner:
         """The learner after one update for each batch of examples."""
         learner = self
         for batch in filter(len, batches):
-            learner = learner.stepped(gradient(self.layers, learner.weights, batch) / len(batch))
+            _, gradient = error_and_gradient(self.layers, learner.weights, batch)
+            learner = learner.stepped(gradient / len(batch))
         return learner

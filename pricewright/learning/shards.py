@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -62,13 +62,19 @@ class ShardedExamples:
 
 @contextmanager
 def shard_examples(
-    rows: DataFrame, key: str, scaler: Scaler, label: str, precision: type[np.floating] = np.float32
+    rows: DataFrame,
+    key: str,
+    scaler: Scaler,
+    label: str,
+    sizes: Mapping[str, int] | None = None,
+    precision: type[np.floating] = np.float32,
 ) -> Iterator[ShardedExamples]:
     """Shard complete rows that have a unique `key` and a `split`; the cache is freed on leaving.
 
-    Single precision halves both the cache and the time of a pass, and is ample for mini-batch training.
+    The splits are counted unless their `sizes` are given. Single precision halves both the cache
+    and the time of a pass, and is ample for mini-batch training.
     """
-    counts = dict.fromkeys(SPLITS, 0) | dict(rows.groupBy("split").count().collect())
+    counts = dict.fromkeys(SPLITS, 0) | dict(sizes or rows.groupBy("split").count().collect())
     if not counts[TRAIN]:
         raise TrainingError("there are no complete rows to train on")
     shards = shard_count(sum(counts.values()))

@@ -26,7 +26,6 @@ from pricewright.learning.network import OPTIMIZERS, Learner
 from pricewright.learning.shards import ShardedExamples, shard_examples
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
-from pricewright.session import background
 
 log = logging.getLogger(__name__)
 
@@ -96,24 +95,14 @@ def fit_network(
 ) -> Fit:
     """Train until `max_epochs`, or until `PATIENCE` epochs in a row bring no lower training loss.
 
-    Without `validate`, the validation rows are trained on as well. With `checkpoints`, each epoch
-    is saved while the next one runs, and a fit that was stopped goes on after its last saved one.
+    Without `validate`, the validation rows are trained on as well. With `checkpoints`, every epoch
+    is saved, and a fit that was stopped goes on after its last saved one.
     """
     if max_epochs < 1:
         raise ParameterError("a fit needs at least one epoch")
-    epochs = checkpoints.load() if checkpoints else []
-    if len(epochs) < max_epochs and not has_stalled([epoch.loss for epoch in epochs]):
-        start = epochs[-1].learner if epochs else learner
-        with background(examples.blocks.sparkSession) as submit:
-            for (epoch,) in run_epochs(examples, [start], seed, range(len(epochs) + 1, max_epochs + 1), validate):
-                if not math.isfinite(epoch.loss):
-                    raise TrainingError(f"the fit diverged in epoch {epoch.number}")
-                log.debug("epoch %d: loss %s, val_loss %s", epoch.number, epoch.loss, epoch.val_loss)
-                epochs.append(epoch)
-                if checkpoints:
-                    submit(checkpoints.save, epoch, examples.scaler)
-                if has_stalled([epoch.loss for epoch in epochs]):
-                    break
+    saved = checkpoints.load() if checkpoints else []
+    further = _epochs_until_stop(examples, learner, saved, seed, max_epochs, validate)
+    epochs = [*saved, *(checkpoints.saving(further, examples.scaler) if checkpoints else further)]
     last = epochs[-1]
     log.info("fit ended after %d epochs with a training loss of %.6g", last.number, last.loss)
     return Fit(epochs, Model(examples.scaler, last.learner.layers, last.learner.weights))
@@ -169,6 +158,21 @@ def mean_squared_errors(examples: ShardedExamples, learners: Sequence[Learner],
     return [float(total) / examples.counts[split] if examples.counts[split] else math.nan for total in sums]
 
 
+def _epochs_until_stop(
+    examples: ShardedExamples, start: Learner, done: Sequence[Step], seed: int, max_epochs: int, validate: bool
+) -> Iterator[Step]:
+    losses = [epoch.loss for epoch in done]
+    learner = done[-1].learner if done else start
+    following = run_epochs(examples, [learner], seed, range(len(done) + 1, max_epochs + 1), validate)
+    while len(losses) < max_epochs and not has_stalled(losses):
+        (epoch,) = next(following)
+        if not math.isfinite(epoch.loss):
+            raise TrainingError(f"the fit diverged in epoch {epoch.number}")
+        log.debug("epoch %d: loss %s, val_loss %s", epoch.number, epoch.loss, epoch.val_loss)
+        losses.append(epoch.loss)
+        yield epoch
+
+
 def _one_pass(
     examples: ShardedExamples, learners: Sequence[Learner], shuffle_seed: list[int] | None, validate: bool
 ) -> tuple[list[Learner], list[tuple[float, float | None]]]:

@@ -45,7 +45,7 @@ def _extended(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
         F.col("node").alias("ahead"),
         F.struct("root", "depth", "total_weight", "ahead", "broken").alias("onward"),
     )
-    return join_skewed(open_walks, onward, ["ahead"]).select(
+    return join_skewed(open_walks, onward, ["ahead"], spread_by=["node"]).select(
         "node",
         "weight",
         F.coalesce("onward.root", "root").alias("root"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import FeatureLookupError
 from pricewright.operators.joins import join_skewed
-from pricewright.operators.keys import KeyedTable
+from pricewright.operators.upserts import KeyedTable
 from pricewright.sources.workspace import FEATURE_STORE, Workspace
 
 
@@ -30,11 +30,16 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class FeatureLookup:
-    """Take `features`, or all of them, from the row of `table` whose key equals the facts' `by`."""
+    """Take `features`, or all of them, from the row of `table` whose key equals the facts' `by`.
+
+    A table of `fixed_size`, one that does not grow with the data, is always broadcast. For any other,
+    its size decides.
+    """
 
     table: str
     by: Sequence[str]
     features: Sequence[str] | None = None
+    fixed_size: bool = False
 
 
 class FeatureStore(Mapping[str, FeatureTable]):
@@ -75,11 +80,13 @@ def attach_features(
     lookups: Sequence[FeatureLookup],
     label: str | None = None,
     exclude: Sequence[str] = (),
+    once_per: Sequence[str] = (),
 ) -> DataFrame:
     """Build a training or scoring set: the facts' columns, then the features, then the label.
 
     No row is added or lost; a fact whose key is null or unknown gets null features. All names
     are checked before any work starts, and a lookup whose features are all excluded is skipped.
+    Facts that are equal in `once_per` are copies, of which only one is kept and looked up.
     """
     labels = [label] if label else []
     _require_known(labels, facts.columns, "label")
@@ -93,12 +100,18 @@ def attach_features(
         raise FeatureLookupError(f"named like a fact column or another feature: {', '.join(clashes)}")
     _require_known(exclude, columns, "column to exclude")
 
-    rows = facts
+    rows = facts.dropDuplicates(list(once_per)) if once_per else facts
+    all_keys = [name for lookup in lookups for name in lookup.by]
     for lookup, (table, features) in zip(lookups, resolved):
         wanted = [name for name in features if name not in exclude]
-        if wanted:
-            keys = [F.col(own).alias(in_facts) for own, in_facts in zip(table.key, lookup.by)]
-            rows = join_skewed(rows, table.rows.select(*keys, *wanted), lookup.by)
+        if not wanted:
+            continue
+        keys = [F.col(own).alias(in_facts) for own, in_facts in zip(table.key, lookup.by)]
+        offered = table.rows.select(*keys, *wanted)
+        if lookup.fixed_size:
+            rows = rows.join(F.broadcast(offered), list(lookup.by), "left")
+        else:
+            rows = join_skewed(rows, offered, lookup.by, spread_by=all_keys, keys_like=facts)
     return rows.select(*(name for name in columns if name not in exclude), *labels)
 
 

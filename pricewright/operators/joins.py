@@ -13,31 +13,45 @@ SAMPLE_SHARE = 0.01
 MAX_HOT_KEYS = 100
 # Fewer sightings than this in the sample are chance, and too few rows to matter.
 MIN_SIGHTINGS = 20
+# The pieces of a hot key land in partitions at random; several small ones per partition even that out.
+PIECES_PER_PARTITION = 8
 
 
-def join_skewed(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_skewed(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """The same rows as `facts.join(dimension, on, how)`, for inner, left, semi and anti joins.
 
     If either side is under the session's broadcast limit, no task can be overloaded and the plan
     is left to Spark. Otherwise a sample of the facts shows the hot keys, null included. Their
     facts are spread over all shuffle partitions and only their dimension rows are repeated.
+
+    Hot facts are parted by their input partition and, more finely, by any `spread_by` columns.
+    If the facts are costly to compute, `keys_like` gives cheaper rows with the same keys to sample.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would keep the repeated dimension rows")
     keys = list(on)
-    if _fits_broadcast(dimension) or _fits_broadcast(facts):
+    sampled = facts if keys_like is None else keys_like
+    if _fits_broadcast(dimension) or _fits_broadcast(sampled):
         return facts.join(dimension, keys, how)
 
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = _hot_hashes(facts, key_hash, partitions)
+    hot = _hot_hashes(sampled, key_hash, partitions)
     if not hot:
         return facts.join(dimension, keys, how)
 
-    # The input partition is a salt that parts even identical rows and is the same on a retry.
-    copies = F.when(key_hash.isin(hot), partitions).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    # Unlike a random number, this salt is the same when a lost task is computed again.
+    pieces = F.when(key_hash.isin(hot), partitions * PIECES_PER_PARTITION).otherwise(1)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), pieces))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -53,7 +67,7 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 def _hot_hashes(facts: DataFrame, key_hash: Column, partitions: int) -> list[int]:
     """Hashes of the keys that would fill over half of an average shuffle partition on their own."""
-    counts = facts.select(key_hash.alias("key")).sample(SAMPLE_SHARE, seed=0).rollup("key").count()
+    counts = facts.sample(SAMPLE_SHARE, seed=0).select(key_hash.alias("key")).rollup("key").count()
     sightings = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     sampled = sightings.pop(None, 0)
     return [key for key, seen in sightings.items() if seen >= max(MIN_SIGHTINGS, sampled / partitions / 2)]

@@ -1,24 +1,15 @@
-"""Primary keys: checking them, and inserting or replacing saved rows by them."""
+"""Primary keys: checking them, and picking rows by them."""
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.errors import KeyViolationError, ParameterError
-from pricewright.operators.joins import estimated_bytes
-from pricewright.sources.scratch import materialize
-from pricewright.sources.workspace import Table
-
-BYTES_PER_BUCKET = 2**30
-MIN_BUCKETS, MAX_BUCKETS = 4, 4096
-
-_BUCKET = "key_bucket"
+from pricewright.errors import KeyViolationError
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,10 +24,10 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_valid_key(rows: DataFrame, key: Sequence[str], subject: str) -> None:
-    """Raise, with a few examples, unless `key` is filled and unique in `rows`."""
-    examples = [row.asDict() for row in key_violations(rows, key).take(3)]
-    if examples:
-        raise KeyViolationError(f"({', '.join(key)}) is not a key of {subject}; for example: {examples}")
+    """Raise, naming the worst offenders, unless `key` is filled and unique in `rows`."""
+    worst = [row.asDict() for row in key_violations(rows, key).orderBy(F.desc("row_count")).take(3)]
+    if worst:
+        raise KeyViolationError(f"({', '.join(key)}) is not a key of {subject}; for example: {worst}")
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -50,103 +41,14 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str, partition: str | N
     """One row for each key of `rows` that `stored` does not hold yet; rows with equal keys are copies.
 
     Only the stored files that can hold a copy are read: those within the keys' range and, if a
-    `partition` column such as a month is named, those of the partitions that occur in `rows`.
+    never-null `partition` column such as a month is named, those of the partitions that occur in `rows`.
     """
+    once = rows.dropDuplicates([key])
+    if stored.isEmpty():
+        return once
     partitions = F.collect_set(partition) if partition else F.lit(None)
     lowest, highest, touched = rows.agg(F.min(key), F.max(key), partitions).first()
     candidates = stored.where(F.col(key).between(lowest, highest))
     if partition:
         candidates = candidates.where(F.col(partition).isin(touched))
-    return rows.dropDuplicates([key]).join(candidates.select(key), key, "anti")
-
-
-def buckets_for(rows: DataFrame) -> int:
-    """A number of key buckets that suits a table about as large as the files behind `rows`."""
-    return min(max(math.ceil(estimated_bytes(rows) / BYTES_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-
-
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-
-
-class KeyedTable:
-    """A saved table with a checked primary key, which is stored in the table's properties."""
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def create(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        description: str | None = None,
-        partition_by: Sequence[str] = (),
-        buckets: int = 0,
-    ) -> DataFrame:
-        """Save `rows` in place of any earlier table, unless their key is null or repeated.
-
-        With `buckets`, the table is divided by a hash of the key, and an upsert rewrites only the
-        buckets that it changes. That suits tables which get many small upserts.
-        """
-        if buckets and partition_by:
-            raise ParameterError("a keyed table is divided either into buckets or by columns")
-        require_valid_key(rows, key, self.table.name)
-        self._replace(rows, key, description, partition_by, buckets)
-        return self.read()
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(_BUCKET)
-
-    def key(self) -> list[str]:
-        return _names(self.table.properties()["primary_key"])
-
-    def buckets(self) -> int:
-        return int(self.table.properties()["key_buckets"])
-
-    def upsert(self, changes: DataFrame, recency: Sequence[str] = ()) -> None:
-        """Insert or replace whole rows by key. Repeating an upsert changes nothing.
-
-        With `recency` columns, a stored row gives way only to one that is higher in them.
-        """
-        layout = self.table.properties()
-        key, buckets = _names(layout["primary_key"]), int(layout["key_buckets"])
-        stored = self.table.read()
-        changes = materialize(_bucketed(changes, key, buckets).select(stored.columns))
-        require_valid_key(changes, key, f"the changes to {self.table.name}")
-
-        if buckets:
-            touched = changes.agg(F.collect_set(_BUCKET)).first()[0]
-            merged = _merged(stored.where(F.col(_BUCKET).isin(touched)), changes, key, recency)
-            self.table.replace_partitions(merged.hint("rebalance", _BUCKET), [_BUCKET])
-        else:
-            merged = _merged(stored, changes, key, recency)
-            self._replace(merged, key, self.table.description(), _names(layout["partition_by"]), buckets)
-
-    def _replace(
-        self, rows: DataFrame, key: Sequence[str], description: str | None, partition_by: Sequence[str], buckets: int
-    ) -> None:
-        layout = {"primary_key": ",".join(key), "partition_by": ",".join(partition_by), "key_buckets": str(buckets)}
-        if buckets:
-            rows, partition_by = _bucketed(rows, key, buckets).hint("rebalance", _BUCKET), [_BUCKET]
-        self.table.replace(rows, partition_by, description, layout)
-
-
-def _merged(stored: DataFrame, changes: DataFrame, key: list[str], recency: Sequence[str]) -> DataFrame:
-    if recency:
-        held = stored.select(*key, _recency(recency).alias("_held"))
-        is_newer = F.isnull("_held") | (_recency(recency) > F.col("_held"))
-        changes = changes.join(held, key, "left").where(is_newer).drop("_held")
-    return stored.join(changes.select(key), key, "anti").unionByName(changes).select(stored.columns)
-
-
-def _recency(columns: Sequence[str]) -> Column:
-    """The columns as one comparable value, in which null is older than anything."""
-    return F.struct(*columns)
-
-
-def _bucketed(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    return rows.withColumn(_BUCKET, bucket_of(key, buckets)) if buckets else rows
-
-
-def _names(listed: str) -> list[str]:
-    return listed.split(",") if listed else []
+    return once.join(candidates.select(key), key, "anti")

@@ -1,14 +1,17 @@
-"""Positions and running minima in ordered data, without sending a whole group to one task.
+"""Positions, running minima and leaders in ordered data, without sending a whole group to one task.
 
-A plain window puts every group on one task. These operators cut the order into slices, work on
-each slice alone, and then add what the slices before it carry in, which is one row per slice.
+A plain window puts every group on one task. These operators work on slices of a group first, and
+bring together only a few rows for each slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,19 +44,23 @@ def scan_in_order(
     lowest_of: Column | None = None,
     slice_no: Column | None = None,
 ) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `lowest_before` it of `lowest_of`.
+    """Add each row's `position` in its group, from 1, and the `lowest_so_far` of `lowest_of`.
 
-    `lowest_before` is null until an earlier row has had a value. The group columns must not be
-    null. `slice_no` may give a number that never falls along `order` and that only a bounded
-    part of a group shares. Without it, slices of even size are found by range partitioning.
+    `lowest_so_far` is null until a row has had a value. A row `improves` if its value is strictly
+    below every earlier one. The group columns must not be null.
+
+    `slice_no` may give a number that never falls along `order` and that only a bounded part of a
+    group shares. Without it, slices of even size are found by range partitioning.
     """
+    slice_key = [*group, "_slice"]
     if slice_no is None:
         ranged = rows.repartitionByRange(*group, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     else:
-        sliced = rows.withColumn("_slice", slice_no)
+        # Spark adds these filters to one side of the join below. With them on both, the sides share a shuffle.
+        filled = reduce(operator.and_, map(F.isnotnull, slice_key))
+        sliced = rows.withColumn("_slice", slice_no).where(filled).repartition(*slice_key)
     value = F.lit(None).cast("double") if lowest_of is None else lowest_of
-    slice_key = [*group, "_slice"]
 
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -73,8 +80,31 @@ def scan_in_order(
         F.row_number().over(in_slice).alias("_place"),
         F.min(value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_lowest"),
     )
+    lowest_before = F.least("_lowest", "_carried_lowest")
     return scanned.join(carried, slice_key, "left").select(
         *rows.columns,
         (F.col("_place") + F.coalesce("_carried_rows", F.lit(0))).alias("position"),
-        F.least("_lowest", "_carried_lowest").alias("lowest_before"),
+        F.least(lowest_before, value).alias("lowest_so_far"),
+        F.coalesce(value < lowest_before, value.isNotNull()).alias("improves"),
     )
+
+
+def leaders(rows: DataFrame, group: str, score: str, key: str, places: int) -> DataFrame:
+    """Each group's rows with the highest `score`, then the lowest `key`, with their `place` from 1.
+
+    None of the three columns may be null. Rows with equal keys are copies and take one place. Every
+    task keeps only its own leaders as the rows pass by, so the rest are neither sorted nor shuffled.
+    """
+
+    def own_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            pool = pa.Table.from_batches([*kept, batch])
+            entries = pool.select([group, score, key]).to_pandas().drop_duplicates(key)
+            ranked = entries.sort_values(key).sort_values(score, ascending=False, kind="stable")
+            kept = pool.take(ranked.groupby(group).head(places).index.to_numpy()).to_batches()
+        yield from kept
+
+    ranking = Window.partitionBy(group).orderBy(F.desc(score), key)
+    contenders = rows.mapInArrow(own_leaders, rows.schema).dropDuplicates([key])
+    return contenders.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,20 +29,24 @@ def exact_split(rows: DataFrame, key: str, holdouts: Mapping[str, float], seed:
     values at the cuts are found by histograms, so the rows are neither sorted nor shuffled.
     The key column is scanned a few times: pass rows that are cheap to read again.
     """
-    shares = [_exact_share(share) for share in holdouts.values()]
     draw = draw_bits(key, seed, "split")
     draws = rows.select(draw.alias("draw"))
-    coarse = _histogram(draws, 64 - _HISTOGRAM_BITS)
+    coarse = _histogram(draws, 64 - _HISTOGRAM_BITS) if holdouts else {}
 
-    total, taken, cuts = sum(coarse.values()), 0, {}
-    for name, share in zip(holdouts, shares):
-        taken += math.ceil(share * (total - taken))
-        if taken:
-            cuts[name] = taken
+    sizes = split_sizes(sum(coarse.values()), holdouts)
+    cuts = {name: rank for name, rank in zip(holdouts, accumulate(sizes.values())) if rank}
     sides = [F.when(draw <= last, name) for name, last in _draws_at(draws, coarse, cuts).items()]
     return rows.withColumn("split", F.coalesce(*sides, F.lit(TRAIN)))
 
 
+def split_sizes(total: int, holdouts: Mapping[str, float]) -> dict[str, int]:
+    """How many of `total` rows `exact_split` gives to each holdout and, last, to "train"."""
+    sizes = {}
+    for name, share in holdouts.items():
+        sizes[name] = math.ceil(_exact_share(share) * (total - sum(sizes.values())))
+    return sizes | {TRAIN: total - sum(sizes.values())}
+
+
 def stable_split(rows: DataFrame, key: str, test_share: float, seed: int) -> DataFrame:
     """Add `split`, decided by each key alone: the share is approximate, but no row ever changes sides."""
     is_test = draw_fraction(key, seed, "stable split") < float(_exact_share(test_share))

@@ -66,11 +66,6 @@ class DateWindow:
         """Whether a date column lies in the window; the bounds are pushed down to the scan."""
         return F.col(column).between(day_literal(self.start), day_literal(self.end))
 
-    def overlap(self, other: DateWindow) -> DateWindow | None:
-        """The days that lie in both windows, if any."""
-        start, end = max(self.start, other.start), min(self.end, other.end)
-        return DateWindow(start, end) if start <= end else None
-
     def months(self) -> list[DateWindow]:
         """Cut the window at the month ends."""
         pieces, start = [], self.start

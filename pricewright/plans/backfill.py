@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import operator
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import day_literal, year_month
 from pricewright.functions.models import is_sound_model, needs_only
+from pricewright.learning.model import predict_by_choice
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import newest_per_key
 from pricewright.parameters import CALENDAR_YEAR, SALE_MODEL, TRAINING_WINDOW, DateWindow
 from pricewright.plans.inputs import HousingData
-from pricewright.session import background
 from pricewright.sources.schemas import SALE_INPUTS
-from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import GOLD, Workspace
 from pricewright.tracking.milestones import Milestones
-from pricewright.tracking.registry import ModelRegistry, ModelVersion, prediction_of
+from pricewright.tracking.registry import ModelRegistry, ModelVersion
 
 HISTORY_TABLE = "prediction_history"
-
-# The days during which a version, or none, was the newest usable one.
-Reign = tuple[DateWindow, ModelVersion | None]
+MONTHS_PER_PASS = 6
 
 
 def backfill_predictions(
-    spark: SparkSession, data_dir: str, *, stop_after: date = TRAINING_WINDOW.end, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stop_after: date = TRAINING_WINDOW.end,
+    months_per_pass: int = MONTHS_PER_PASS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fill the year's predictions month by month, each sale scored by the newest model of its day.
 
@@ -38,37 +43,33 @@ def backfill_predictions(
     data = HousingData(spark, data_dir)
     workspace = workspace or Workspace.isolated(spark)
     months = CALENDAR_YEAR.months()
-    backfill_months(data, workspace, [month for month in months if month.start <= stop_after])
-    backfill_months(data, workspace, months)
+    backfill_months(data, workspace, [month for month in months if month.start <= stop_after], months_per_pass)
+    backfill_months(data, workspace, months, months_per_pass)
     return workspace.table(GOLD, HISTORY_TABLE).read().drop("yyyy_mm")
 
 
-def backfill_months(data: HousingData, workspace: Workspace, months: list[DateWindow], redo: bool = False) -> None:
+def backfill_months(
+    data: HousingData,
+    workspace: Workspace,
+    months: Sequence[DateWindow],
+    months_per_pass: int = MONTHS_PER_PASS,
+    redo: bool = False,
+) -> None:
     """Score those of the months that are not recorded as complete, or all of them with `redo`.
 
-    Their inputs are looked up together, so the sales are read once. Then each month replaces its
-    own folder of the table and is recorded.
+    Each month replaces its own folder of the table and is then recorded. Every pass has to read
+    all houses, so several months share one; fewer months per pass lose less work to a stop.
     """
     table, milestones = workspace.table(GOLD, HISTORY_TABLE), Milestones(workspace, HISTORY_TABLE)
     complete = milestones.reached() if table.exists() and not redo else {}
     pending = {label: month for month in months if (label := f"{month.start:%Y-%m}") not in complete}
-    if not pending:
-        return
-
-    span = DateWindow(pending[min(pending)].start, pending[max(pending)].end)
-    reigns = model_reigns(data.registry(), SALE_MODEL, span)
-    sales = data.sales(span).withColumn("yyyy_mm", year_month(F.col("sale_date")))
-    inputs = data.with_inputs(sales.where(F.col("yyyy_mm").isin(*pending)))
-    staged = materialize(inputs.select("sale_id", "sale_date", *SALE_INPUTS, "yyyy_mm").distinct(), ["yyyy_mm"])
+    for labels in batched(sorted(pending), months_per_pass):
+        table.replace_partitions(_scored(data, [pending[label] for label in labels]), ["yyyy_mm"])
+        milestones.record(*labels)
 
-    with background(data.spark) as submit:
-        for label, month in pending.items():
-            table.replace_partitions(_scored(staged.where(F.col("yyyy_mm") == label), month, reigns), ["yyyy_mm"])
-            submit(milestones.record, label)
 
-
-def model_reigns(registry: ModelRegistry, name: str, window: DateWindow) -> list[Reign]:
-    """Cut the window at the days on which a higher usable version of the model became available.
+def model_successions(registry: ModelRegistry, name: str, window: DateWindow) -> dict[date, ModelVersion]:
+    """The days of the window on which a higher usable version of the model took over, in order.
 
     A version is available from the day after its registration, in any stage. It is usable if its
     model is sound and needs only sale inputs. At most one version per day is fetched.
@@ -82,21 +83,24 @@ def model_reigns(registry: ModelRegistry, name: str, window: DateWindow) -> list
     for row in sorted(newest_per_day.collect(), key=lambda row: row.first_day):
         if not successors or row.model_version > successors[-1].model_version:
             successors.append(row)
-    ruling = {window.start: None} | dict(zip((row.first_day for row in successors), registry.load(successors)))
-    last_days = [*(day - timedelta(days=1) for day in list(ruling)[1:]), window.end]
-    return [(DateWindow(first, last), version) for (first, version), last in zip(ruling.items(), last_days)]
+    return dict(zip((row.first_day for row in successors), registry.load(successors)))
+
 
+def _scored(data: HousingData, months: Sequence[DateWindow]) -> DataFrame:
+    successions = model_successions(data.registry(), SALE_MODEL, DateWindow(months[0].start, months[-1].end))
+    versions = list(successions.values())
+    takeovers = [F.when(F.col("sale_date") >= day_literal(day), index) for index, day in enumerate(successions)]
+    newest = F.coalesce(*reversed(takeovers), F.lit(None).cast("int"))
 
-def _scored(sales: DataFrame, month: DateWindow, reigns: list[Reign]) -> DataFrame:
-    per_reign = (
-        sales.where(days.contains("sale_date")).select(
+    sales = data.table("house_sells").where(reduce(operator.or_, (month.contains("sale_date") for month in months)))
+    return (
+        data.with_inputs(sales, distinct=True)
+        .withColumn("newest", newest)
+        .select(
             "sale_id",
             "sale_date",
-            F.lit(version.version if version else None).cast("bigint").alias("model_version"),
-            prediction_of(version, SALE_INPUTS).alias("predicted_price"),
-            "yyyy_mm",
+            F.get(F.lit([each.version for each in versions]).cast("array<bigint>"), "newest").alias("model_version"),
+            predict_by_choice([each.model for each in versions], "newest", SALE_INPUTS).alias("predicted_price"),
+            year_month(F.col("sale_date")).alias("yyyy_mm"),
         )
-        for reign, version in reigns
-        if (days := reign.overlap(month))
     )
-    return reduce(DataFrame.unionByName, per_reign)

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.learning.model import Model
 from pricewright.operators.features import attach_features
-from pricewright.operators.ordering import number_rows
+from pricewright.operators.ordering import leaders, number_rows
 from pricewright.operators.quantiles import approximate_percentiles
 from pricewright.operators.scaling import Scaler
 from pricewright.parameters import (
@@ -129,15 +129,11 @@ def observed_vs_predicted(
 def largest_errors(spark: SparkSession, data_dir: str, *, places: int = 20) -> DataFrame:
     """List each month's worst-predicted distinct sales, for someone to look into."""
     data = HousingData(spark, data_dir)
-    # Spark applies a limit on a rank in every task before the shuffle, so a month stays spread out.
-    ranking = Window.partitionBy("month").orderBy(F.desc("miss"), "sale_id")
-    return (
-        _pairs(data, data.distinct_sale_inputs(CALENDAR_YEAR))
-        .withColumn("miss", F.round(F.abs(_error()), 6))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select("month", "place", "sale_id", "house_id", "price", "predicted_price")
+    reported = ["sale_id", "house_id", "price", "predicted_price"]
+    misses = _pairs(data, data.sale_inputs(CALENDAR_YEAR)).select(
+        "month", *reported, F.round(F.abs(_error()), 6).alias("miss")
     )
+    return leaders(misses, "month", "miss", "sale_id", places).select("month", "place", *reported)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,11 @@ from pricewright.sources.workspace import Workspace
 HOUSE_TABLE, DATE_TABLE = "house_features", "date_features"
 HOUSE_FEATURES = ("med_inc", "house_age", "ave_rooms", "ave_bedrms", "population", "ave_occup", "location")
 
-SALE_INPUT_LOOKUPS = (
-    FeatureLookup(HOUSE_TABLE, by=["house_id"], features=HOUSE_INPUTS),
-    FeatureLookup(DATE_TABLE, by=["sale_date"], features=DATE_INPUTS),
-)
-ALL_FEATURE_LOOKUPS = (FeatureLookup(HOUSE_TABLE, by=["house_id"]), FeatureLookup(DATE_TABLE, by=["sale_date"]))
+HOUSE_LOOKUP = FeatureLookup(HOUSE_TABLE, by=["house_id"])
+# The date table has one row per day of the calendar year.
+DATE_LOOKUP = FeatureLookup(DATE_TABLE, by=["sale_date"], fixed_size=True)
+ALL_FEATURE_LOOKUPS = (HOUSE_LOOKUP, DATE_LOOKUP)
+SALE_INPUT_LOOKUPS = (replace(HOUSE_LOOKUP, features=HOUSE_INPUTS), replace(DATE_LOOKUP, features=DATE_INPUTS))
 
 
 def house_feature_table(houses: DataFrame, *kept: str) -> FeatureTable:

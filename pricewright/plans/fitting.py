@@ -59,7 +59,7 @@ def train_price_model(
         partial(tracker.adopt, {"experiments": source.table("experiments")}),
     )
     experiment_id = tracker.experiment(EXPERIMENT)
-    sales = attach_features(source.sales(window), store, SALE_INPUT_LOOKUPS, "price").dropDuplicates(["sale_id"])
+    sales = attach_features(source.sales(window), store, SALE_INPUT_LOOKUPS, "price", once_per=["sale_id"])
     data = PricedRows.prepare(stored_examples(sales), "sale_id", SALE_INPUTS, [TEST, VALIDATION], seed)
 
     with data.sharded() as examples, background(spark) as submit:

@@ -53,21 +53,18 @@ class HousingData:
         calendar = FeatureTable(DATE_TABLE, ["calendar_date"], calendar_of(self.spark, CALENDAR_YEAR))
         return {HOUSE_TABLE: self.house_features(), DATE_TABLE: calendar}
 
-    def with_inputs(self, sales: DataFrame) -> DataFrame:
-        """Add the seven sale inputs to rows that have a `house_id` and a `sale_date`."""
-        return attach_features(sales, self.input_features(), SALE_INPUT_LOOKUPS)
+    def with_inputs(self, sales: DataFrame, distinct: bool = False) -> DataFrame:
+        """Add the seven sale inputs. With `distinct`, copies of a sale are dropped first, while they are narrow."""
+        once_per = ["sale_id"] if distinct else []
+        return attach_features(sales, self.input_features(), SALE_INPUT_LOOKUPS, once_per=once_per)
 
-    def sale_inputs(self, window: DateWindow) -> DataFrame:
-        """The window's sale rows, repeats included, with their seven inputs."""
-        return self.with_inputs(self.sales(window))
-
-    def distinct_sale_inputs(self, window: DateWindow) -> DataFrame:
-        """Each sale of the window once, with its inputs. Rows with equal ids are copies, so any will do."""
-        return self.sale_inputs(window).dropDuplicates(["sale_id"])
+    def sale_inputs(self, window: DateWindow, distinct: bool = False) -> DataFrame:
+        """The window's sale rows, or each of its sales once, with their seven inputs."""
+        return self.with_inputs(self.sales(window), distinct)
 
     def complete_sales(self, window: DateWindow) -> DataFrame:
         """The distinct sales of the window that have a price and all seven inputs."""
-        return self.sale_inputs(window).dropna(subset=[*SALE_INPUTS, "price"]).dropDuplicates(["sale_id"])
+        return self.sale_inputs(window, distinct=True).dropna(subset=[*SALE_INPUTS, "price"])
 
     def registry(self) -> ModelRegistry:
         return ModelRegistry(self.table("model_registry"), self.table("run_models"))

@@ -84,5 +84,5 @@ def optimizer_comparison(
 
 
 def _sale_examples(data: HousingData, window: DateWindow, model: Model) -> AbstractContextManager[ShardedExamples]:
-    sales = stored_examples(data.complete_sales(window))
-    return shard_examples(sales.withColumn("split", F.lit(TRAIN)), "sale_id", model.scaler, "price", np.float64)
+    sales = stored_examples(data.complete_sales(window)).withColumn("split", F.lit(TRAIN))
+    return shard_examples(sales, "sale_id", model.scaler, "price", precision=np.float64)

@@ -14,7 +14,7 @@ from pricewright.errors import TrainingError
 from pricewright.learning.model import Model
 from pricewright.learning.shards import ShardedExamples, shard_examples
 from pricewright.learning.training import Fit, training_scaler
-from pricewright.operators.splits import HOLDOUT_SHARE, TEST, exact_split
+from pricewright.operators.splits import HOLDOUT_SHARE, TEST, exact_split, split_sizes
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.tracking.tracker import Run, Tracker
@@ -24,11 +24,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PricedRows:
-    """Complete rows with a key, model inputs, `price` and `split`."""
+    """Complete rows with a key, model inputs, `price` and `split`, and how many each split has."""
 
     rows: DataFrame
     key: str
     features: Sequence[str]
+    sizes: dict[str, int]
     left_out: int
 
     @classmethod
@@ -45,8 +46,9 @@ class PricedRows:
             log.warning("left out %d of %d rows that lack an input or the price", left_out, total)
         if left_out == total:
             raise TrainingError("there are no complete rows to train on")
-        split = exact_split(rows.select(key, *values).dropna(), key, dict.fromkeys(holdouts, HOLDOUT_SHARE), seed)
-        return cls(split, key, features, left_out)
+        shares = dict.fromkeys(holdouts, HOLDOUT_SHARE)
+        split = exact_split(rows.select(key, *values).dropna(), key, shares, seed)
+        return cls(split, key, features, split_sizes(total - left_out, shares), left_out)
 
     @classmethod
     def of_source_records(cls, spark: SparkSession, data_dir: str, holdouts: Sequence[str], seed: int) -> PricedRows:
@@ -55,7 +57,7 @@ class PricedRows:
 
     def sharded(self) -> AbstractContextManager[ShardedExamples]:
         """The rows as training examples, standardised on all but the test rows."""
-        return shard_examples(self.rows, self.key, training_scaler(self.rows, self.features), "price")
+        return shard_examples(self.rows, self.key, training_scaler(self.rows, self.features), "price", self.sizes)
 
     def predicted_by(self, model: Model, split: str | None = None) -> DataFrame:
         """The key, `split`, `price` and `predicted_price` of all rows, or of one split."""

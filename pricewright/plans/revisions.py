@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pricewright.functions.dates import start_of_day
 from pricewright.learning.model import Model
 from pricewright.operators.joins import join_skewed
-from pricewright.operators.keys import KeyedTable, unseen_rows
+from pricewright.operators.keys import unseen_rows
+from pricewright.operators.upserts import KeyedTable
 from pricewright.parameters import SCORING_WINDOW, DateWindow
 from pricewright.plans.feature_tables import latest_updates
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.schemas import DATE_INPUTS, HOUSE_INPUTS, SALE_INPUTS
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import GOLD, Table, Workspace
 
 
@@ -62,15 +63,15 @@ def rescore_changed_houses(
     columns = ["sale_id", "house_id", "sale_date", *DATE_INPUTS]
 
     gold = KeyedTable(workspace.table(GOLD, "current_preds"))
-    scored = data.distinct_sale_inputs(window).select(*columns, prediction.alias("predicted_price"))
+    scored = data.sale_inputs(window, distinct=True).select(*columns, prediction.alias("predicted_price"))
     stored = gold.create(scored, ["sale_id"])
 
-    changed = changed_houses(data.table("house_data"), data.table("house_updates"))
-    revisions = workspace.table(GOLD, "prediction_revisions").replace(
-        join_skewed(stored, materialize(changed), ["house_id"], "inner").select(
-            *columns, F.col("predicted_price").alias("old_prediction"), prediction.alias("new_prediction")
+    with materialized(changed_houses(data.table("house_data"), data.table("house_updates"))) as changed:
+        revisions = workspace.table(GOLD, "prediction_revisions").replace(
+            join_skewed(stored, changed, ["house_id"], "inner", spread_by=["sale_id"]).select(
+                *columns, F.col("predicted_price").alias("old_prediction"), prediction.alias("new_prediction")
+            )
         )
-    )
     gold.upsert(revisions.select(*columns, F.col("new_prediction").alias("predicted_price")))
     return revisions.select("sale_id", "house_id", "old_prediction", "new_prediction")
 

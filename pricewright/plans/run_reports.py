@@ -10,7 +10,14 @@ from pricewright.operators.chains import trace_to_roots
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.files import read_table
 from pricewright.sources.workspace import TRACKING, Workspace
-from pricewright.tracking.logs import FINISHED, eval_results, loss_curves, settled_metrics, with_experiment_name
+from pricewright.tracking.logs import (
+    FINISHED,
+    along_epochs,
+    epoch_values,
+    eval_results,
+    loss_curves,
+    with_experiment_name,
+)
 
 CURVE_METRICS = ("loss", "val_loss", "mse", "val_mse")
 
@@ -19,17 +26,13 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every run with its experiment, duration, result, last losses and model, to compare runs."""
     data = HousingData(spark, data_dir)
 
-    def epoch_of(metric: str) -> Column:
-        return F.when(F.col("metric_name") == metric, F.col("epoch_no"))
+    def last(metric: str) -> Column:
+        return F.max_by(metric, F.when(F.col(f"{metric}_logged"), F.col("epoch_no"))).alias(f"last_{metric}")
 
     curves = (
-        settled_metrics(data.table("run_metrics"), ["loss", "val_loss"])
+        epoch_values(data.table("run_metrics"), ["loss", "val_loss"])
         .groupBy("run_id")
-        .agg(
-            F.count(epoch_of("loss")).alias("epochs"),
-            F.max_by("metric_value", epoch_of("loss")).alias("last_loss"),
-            F.max_by("metric_value", epoch_of("val_loss")).alias("last_val_loss"),
-        )
+        .agg(F.count_if("loss_logged").alias("epochs"), last("loss"), last("val_loss"))
     )
     stored = data.table("run_models").select("run_id", F.lit(True).alias("has_model"))
     registered = data.table("model_registry").groupBy("run_id").agg(F.count("*").alias("versions"))
@@ -74,16 +77,15 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str, *, places: int =
 
 def loss_history(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Condense the raw metric log into a saved table with one clean row per run and epoch."""
-    values = (F.min(F.when(F.col("metric_name") == name, F.col("metric_value"))).alias(name) for name in CURVE_METRICS)
-    settled = settled_metrics(read_table(spark, data_dir, "run_metrics"), CURVE_METRICS)
+    history = epoch_values(read_table(spark, data_dir, "run_metrics"), CURVE_METRICS)
     table = (workspace or Workspace.isolated(spark)).table(TRACKING, "loss_history")
-    return table.replace(settled.groupBy("run_id", "epoch_no").agg(*values))
+    return table.replace(history.select("run_id", "epoch_no", *CURVE_METRICS))
 
 
 def early_stop_points(spark: SparkSession, data_dir: str, *, patience: int = PATIENCE) -> DataFrame:
     """Replay early stopping over every logged run, and tell how many epochs it would have saved.
 
-    The epochs that share the same best epoch so far form a stretch without gain, and a run stops
+    The epochs that share the same lowest loss so far form a stretch without gain, and a run stops
     in the first stretch that is `patience` epochs long. Everything is an aggregate, so no run's
     epochs have to be gathered in one place.
     """
@@ -95,10 +97,10 @@ def early_stop_points(spark: SparkSession, data_dir: str, *, patience: int = PAT
         return F.when(F.count_if(waits) >= patience, F.array_max(F.array(*firsts)))
 
     stretches = (
-        loss_curves(read_table(spark, data_dir, "run_metrics"), "loss")
-        .groupBy("run_id", F.col("best.epoch_no").alias("best_epoch"))
+        loss_curves(read_table(spark, data_dir, "run_metrics"))
+        .groupBy("run_id", F.col("lowest_so_far").alias("best_loss"))
         .agg(
-            F.min("best.value").alias("best_loss"),
+            F.min(F.when(F.col("improves"), F.col("epoch_no"))).alias("best_epoch"),
             F.max(position).alias("last_position"),
             where_patience_ends("position").alias("stop_position"),
             where_patience_ends("epoch_no").alias("stop_epoch"),
@@ -120,24 +122,20 @@ def early_stop_points(spark: SparkSession, data_dir: str, *, patience: int = PAT
 
 def best_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the epoch whose weights each logged run should keep: that of its lowest validation loss."""
-    metrics = read_table(spark, data_dir, "run_metrics")
+    epochs = epoch_values(read_table(spark, data_dir, "run_metrics"), ["val_loss", "loss"]).where("val_loss_logged")
+    entry = F.when(F.isnotnull("val_loss"), F.struct("val_loss", "epoch_no", "loss"))
     best_position = F.when(F.col("improves"), F.col("position"))
-    best = (
-        loss_curves(metrics, "val_loss")
+    return (
+        along_epochs(epochs, lowest_of=entry)
         .groupBy("run_id")
         .agg(
             F.count_if("improves").alias("checkpoints"),
             F.max_by("epoch_no", best_position).alias("best_epoch"),
-            F.min("metric_value").alias("best_val_loss"),
+            F.min("val_loss").alias("best_val_loss"),
+            F.max_by("loss", best_position).alias("loss_at_best"),
             (F.count("*") - F.max(best_position)).alias("epochs_after"),
         )
     )
-    losses = settled_metrics(metrics, ["loss"]).select(
-        "run_id", F.col("epoch_no").alias("best_epoch"), F.col("metric_value").alias("loss_at_best")
-    )
-    return best.join(losses, ["run_id", "best_epoch"], "left").select(
-        "run_id", "checkpoints", "best_epoch", "best_val_loss", "loss_at_best", "epochs_after"
-    )
 
 
 def warm_start_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

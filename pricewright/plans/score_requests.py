@@ -68,20 +68,16 @@ def validate_requests(requests: DataFrame, servable: Mapping[str, ModelVersion])
 def _predictions(data: HousingData, requests: DataFrame, servable: Mapping[str, ModelVersion]) -> DataFrame:
     """One row per request and sale in its window. A sale is scored once per stage, however many ask for it."""
     first, last, stages = requests.agg(F.min("start_date"), F.max("end_date"), F.collect_set("model_stage")).first()
-    sales = data.sale_inputs(DateWindow(first, last)) if stages else data.sale_inputs(SCORING_WINDOW).limit(0)
-    scored = sales.select(
-        "sale_id",
-        "house_id",
-        "sale_date",
-        _period(F.col("sale_date")).alias("period"),
-        *(servable[stage].model.predict(SALE_INPUTS).alias(stage) for stage in stages),
-    )
+    sales = data.sales(DateWindow(first, last)) if stages else data.table("house_sells").limit(0)
+    sales = sales.select("sale_id", "house_id", "sale_date", _period(F.col("sale_date")).alias("period"))
+    predictions = (servable[stage].model.predict(SALE_INPUTS).alias(stage) for stage in stages)
+    scored = data.with_inputs(sales).select(*sales.columns, *predictions)
     # Listing a request under each month that it touches turns the range join into an equi-join.
     periods = F.sequence(_period(F.col("start_date")), _period(F.col("end_date")))
     by_period = requests.withColumn("period", F.explode(periods))
     own_stage = F.coalesce(*(F.when(F.col("model_stage") == stage, F.col(stage)) for stage in stages), no_prediction())
     return (
-        join_skewed(scored, by_period, ["period"], "inner")
+        join_skewed(scored, by_period, ["period"], "inner", spread_by=["sale_id"], keys_like=sales)
         .where(F.col("sale_date").between(F.col("start_date"), F.col("end_date")))
         .select("sale_id", "house_id", "sale_date", "model_version", own_stage.alias("predicted_price"), "request_id")
     )

@@ -37,15 +37,14 @@ def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each search's best loss fell from trial to trial, to judge how many trials are enough."""
-    loss = F.col("test_loss")
     trials = _trials(spark, data_dir).select("parent_run_id", "started_at", "run_id", "test_loss")
-    return scan_in_order(trials, ["parent_run_id"], ["started_at", "run_id"], lowest_of=loss).select(
+    return scan_in_order(trials, ["parent_run_id"], ["started_at", "run_id"], lowest_of=F.col("test_loss")).select(
         "parent_run_id",
         F.col("position").alias("trial_no"),
         "run_id",
         "test_loss",
-        F.least("lowest_before", loss).alias("best_so_far"),
-        F.coalesce(loss < F.col("lowest_before"), loss.isNotNull()).alias("improved"),
+        F.col("lowest_so_far").alias("best_so_far"),
+        F.col("improves").alias("improved"),
     )
 
 

@@ -73,9 +73,10 @@ def join_star(houses: DataFrame, sales: DataFrame, calendar: DataFrame, vacation
     which can be split, and the houses that never sold are added.
     """
     sales = sales.where(F.col("house_id").isNotNull()).select("house_id", "sale_date", "price")
-    sold = join_skewed(sales, houses, ["house_id"], "inner")
-    sold = join_skewed(sold, calendar.withColumnRenamed("calendar_date", "sale_date"), ["sale_date"])
-    sold = join_skewed(sold, vacations.withColumnRenamed("vacation_date", "sale_date"), ["sale_date"])
+    one_per_day = F.broadcast(calendar.withColumnRenamed("calendar_date", "sale_date"))
+    sold = join_skewed(sales, houses, ["house_id"], "inner", spread_by=["sale_date"])
+    sold = sold.join(one_per_day, "sale_date", "left")
+    sold = join_skewed(sold, vacations.withColumnRenamed("vacation_date", "sale_date"), ["sale_date"], keys_like=sales)
     unsold = houses.join(sales.select("house_id").distinct(), "house_id", "anti")
     return (
         sold.unionByName(unsold, allowMissingColumns=True)

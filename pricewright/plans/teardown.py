@@ -11,6 +11,7 @@ from pricewright.parameters import EXPERIMENT, SALE_MODEL
 from pricewright.session import run_together
 from pricewright.sources.records import frame_of
 from pricewright.sources.workspace import FEATURE_STORE, GOLD, SILVER, Workspace
+from pricewright.tracking.milestones import MILESTONE_TABLE
 from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
 
 DATA_DATABASES = (SILVER, GOLD, FEATURE_STORE)
@@ -24,6 +25,8 @@ def clean_up(workspace: Workspace, *, experiment: str = EXPERIMENT, model_name:
     """
     spark, tracker, store = workspace.spark, Tracker(workspace), FeatureStore(workspace)
     before = _row_counts(tracker)
+    # Jobs must not take steps for done whose tables are about to go.
+    tracker.table(MILESTONE_TABLE).drop()
     for name in store:
         store.drop(name)
     for database in DATA_DATABASES:

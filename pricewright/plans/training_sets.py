@@ -19,7 +19,7 @@ from pricewright.plans.inputs import HousingData
 from pricewright.session import run_together
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import DATE_INPUTS, HOUSE_INPUTS, SALE_INPUTS
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import materialize, materialized
 from pricewright.sources.workspace import SILVER, TRACKING, Workspace
 
 
@@ -88,18 +88,19 @@ def screen_training_sales(
         .when(F.isnull("price"), "missing_label")
         .otherwise("ok")
     )
-    screened = materialize(
+    judged = (
         attach_features(data.sales(window), data.input_features(), ALL_FEATURE_LOOKUPS)
         .groupBy("sale_id", *SALE_INPUTS, "price", verdict.alias("verdict"))
         .agg(F.count("*").alias("copies"))
     )
 
     is_usable = F.col("verdict") == "ok"
-    usable, quarantined = run_together(
-        spark,
-        partial(workspace.table(SILVER, "training_sales").replace, screened.where(is_usable)),
-        partial(workspace.table(SILVER, "training_quarantine").replace, screened.where(~is_usable)),
-    )
+    with materialized(judged) as screened:
+        usable, quarantined = run_together(
+            spark,
+            partial(workspace.table(SILVER, "training_sales").replace, screened.where(is_usable)),
+            partial(workspace.table(SILVER, "training_quarantine").replace, screened.where(~is_usable)),
+        )
     return usable.unionByName(quarantined).select("sale_id", "verdict", "copies")
 
 
@@ -126,19 +127,12 @@ def split_stable_under_growth(
 ) -> DataFrame:
     """Hold out about a share of all sales for test, so that no sale changes sides when more arrive.
 
-    Beside each side stands the one that the same split gives to the sales booked before `cutoff` alone.
+    A side depends on the sale's id alone, so a sale booked before `cutoff` had the same one back then.
     """
-
-    def sides(sales: DataFrame) -> DataFrame:
-        return stable_split(sales.select("sale_id").distinct(), "sale_id", test_share, seed)
-
     sales = read_table(spark, data_dir, "house_sells")
-    earlier = sides(sales.where(F.col("recorded_at") < start_of_day(cutoff)))
-    return (
-        sides(sales)
-        .join(earlier.withColumnRenamed("split", "earlier_split"), "sale_id", "left")
-        .select("sale_id", F.isnotnull("earlier_split").alias("seen_earlier"), "earlier_split", "split")
-    )
+    once = sales.select("sale_id", (F.col("recorded_at") < start_of_day(cutoff)).alias("seen_earlier")).distinct()
+    earlier_split = F.when(F.col("seen_earlier"), F.col("split")).alias("earlier_split")
+    return stable_split(once, "sale_id", test_share, seed).select("sale_id", "seen_earlier", earlier_split, "split")
 
 
 def validation_holdout(spark: SparkSession, data_dir: str, *, validation_share: float = HOLDOUT_SHARE) -> DataFrame:

@@ -43,7 +43,7 @@ def register_model_versions(spark: SparkSession, data_dir: str, *, workspace: Wo
     queued = scan_in_order(waiting, ["model_name"], ["started_at", "run_id"])
     highest = registry.groupBy("model_name").agg(F.max("model_version").alias("highest"))
     added = materialize(
-        join_skewed(queued, highest, ["model_name"]).select(
+        join_skewed(queued, highest, ["model_name"], spread_by=["run_id"]).select(
             "model_name",
             (F.coalesce("highest", F.lit(0)) + F.col("position")).alias("model_version"),
             F.lit(UNSTAGED).alias("model_stage"),
@@ -83,7 +83,7 @@ def audit_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_use = _stage_table(registry).select(*_VERSION_KEY, F.lit(True).alias("in_use")).dropna()
     return (
-        join_skewed(registry, findings, ["run_id"])
+        join_skewed(registry, findings, ["run_id"], spread_by=_VERSION_KEY)
         .join(in_use, _VERSION_KEY, "left")
         .fillna({"finding": "no_model", "in_use": False})
         .select(*_VERSION_KEY, "finding", "weight_count", "in_use")

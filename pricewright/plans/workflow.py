@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from pricewright.plans.scoring import PREDICTIONS_TABLE, publish_predictions
 from pricewright.plans.star_schema import save_star_schema
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import SALE_INPUTS
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
 from pricewright.tracking.milestones import Milestones
 from pricewright.tracking.tracker import Run, Tracker
@@ -50,18 +51,20 @@ def source_to_predictions(
     stage: str = UNSTAGED,
     max_epochs: int = MAX_EPOCHS,
     job_name: str = "housing",
+    stop_after: str = "register",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Prepare, build features, train, register and score; return every house with its prediction, if any.
 
-    The job stops once after the registration, and a new `Workflow` finishes it from the saved
-    record alone. In a workspace that is kept, another `job_name` or other settings start afresh.
+    The work is done in two sittings. The first ends with the stage `stop_after`, and a new `Workflow`
+    finishes from the saved record alone. In a workspace that is kept, the same settings resume the
+    job, and another `job_name` or other settings start afresh.
     """
     settings = WorkflowSettings(job_name, seed, training_window, scoring_window, check_stage(stage), max_epochs)
     records = read_table(spark, data_dir, "housing_raw")
     tracker = Tracker(workspace or Workspace.isolated(spark))
     workspace = workspace or Workspace.standard(spark)
-    Workflow(records, workspace, tracker, settings).run(stop_after="register")
+    Workflow(records, workspace, tracker, settings).run(stop_after)
     version = int(Workflow(records, workspace, tracker, settings).run()["score"])
 
     predictions = workspace.table(GOLD, PREDICTIONS_TABLE).read().select("house_id", "predicted_price")
@@ -111,38 +114,45 @@ class Workflow:
             if name not in self.results:
                 log.info("running stage %s", name)
                 self.results[name] = stage()
-                self.milestones.record(name, self.results[name])
+                self.milestones.record(name, result=self.results[name])
             if name == stop_after:
                 break
         return self.results
 
-    def _prepare(self) -> None:
+    def _prepare(self) -> str:
+        """Returns the id for the run that will train on these tables, so that a stopped fit finds its checkpoints."""
         save_star_schema(self.records, self.workspace, self.settings.seed)
+        return uuid4().hex
 
     def _build_features(self) -> None:
         dates = date_feature_table(self._silver("dates"), self._silver("vacations"))
         save_feature_tables(self.workspace, house_feature_table(self._silver("house_data")), dates)
 
-    def _train(self) -> str:
-        settings = self.settings
-        run = Run(self.tracker.experiment(EXPERIMENT), {"window": settings.training_window, "seed": settings.seed})
-        sales = attach_features(self._sales(settings.training_window), FeatureStore(self.workspace), SALE_INPUT_LOOKUPS)
-        with PricedRows.prepare(materialize(sales), "house_id", SALE_INPUTS, [], settings.seed).sharded() as examples:
-            untrained = NetworkSettings().new_learner(len(SALE_INPUTS), settings.seed)
-            checkpoints = self.tracker.checkpoints(settings.job_id)
-            fit = fit_network(examples, untrained, settings.seed, settings.max_epochs, checkpoints=checkpoints)
-        run.add_fit(fit)
+    def _train(self) -> None:
+        run_id, seed, window = self.results["prepare"], self.settings.seed, self.settings.training_window
+        if self.tracker.has_run(run_id):
+            return
+        run = Run(self.tracker.experiment(EXPERIMENT), {"window": window, "seed": seed}, run_id=run_id)
+        with (
+            materialized(attach_features(self._sales(window), self._features(), SALE_INPUT_LOOKUPS)) as sales,
+            PricedRows.prepare(sales, "house_id", SALE_INPUTS, [], seed).sharded() as examples,
+        ):
+            untrained = NetworkSettings().new_learner(len(SALE_INPUTS), seed)
+            checkpoints = self.tracker.checkpoints(run_id)
+            run.add_fit(fit_network(examples, untrained, seed, self.settings.max_epochs, checkpoints=checkpoints))
         self.tracker.log(run)
-        return run.run_id
 
     def _register(self) -> str:
-        return str(self.tracker.register(SALE_MODEL, self.results["train"], self.settings.stage))
+        return str(self.tracker.register(SALE_MODEL, self.results["prepare"], self.settings.stage))
 
     def _score(self) -> str:
         loaded = self.tracker.registry().load_stage(SALE_MODEL, self.settings.stage)
-        publish_predictions(self._sales(self.settings.scoring_window), FeatureStore(self.workspace), loaded.model)
+        publish_predictions(self._sales(self.settings.scoring_window), self._features(), loaded.model)
         return str(loaded.version)
 
+    def _features(self) -> FeatureStore:
+        return FeatureStore(self.workspace)
+
     def _sales(self, window: DateWindow) -> DataFrame:
         return self._silver("house_sells").where(window.contains("sale_date"))
 

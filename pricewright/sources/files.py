@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.errors import SchemaError
-from pricewright.functions.numbers import finite
 from pricewright.sources.schemas import SCHEMAS
 
 
@@ -67,4 +66,5 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def _without_non_finite(rows: DataFrame) -> DataFrame:
-    return rows.select([finite(F.col(name)).alias(name) if kind == "double" else name for name, kind in rows.dtypes])
+    cleaned = "IF(abs({0}) < double('infinity'), {0}, NULL) AS {0}"
+    return rows.selectExpr([cleaned.format(name) if kind == "double" else name for name, kind in rows.dtypes])

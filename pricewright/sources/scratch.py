@@ -1,14 +1,19 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+They are written as Parquet, so that later passes read only the columns they need and the
+planner knows their real size.
+"""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import StorageError
+from pricewright.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,18 +30,29 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, kind: str) -> str:
-    """An unused path in the shared folder, below one named for this Spark application."""
-    return f"{shared_folder(spark)}/pricewright/{spark.sparkContext.applicationId}/{kind}-{uuid4().hex}"
+def new_folder(spark: SparkSession, kind: str) -> OwnFolder:
+    """An unused folder in the shared one, below a folder named for this Spark application."""
+    return OwnFolder(spark, f"{shared_folder(spark)}/pricewright/{spark.sparkContext.applicationId}/{kind}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage. The files are kept until the application ends."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    stored = _written(rows, folder)
+    folder.delete_on_exit()
+    return stored
+
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files go on leaving the block, so a long-lived application does not pile them up."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.delete()
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once, cut their lineage and return them for any number of later passes.
 
-    They are written as Parquet, so that later passes read only the columns and partitions they
-    need and the planner knows their real size.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -2,7 +2,8 @@
 
 Tables are external. A replacement is written to a new folder and takes over the table's name
 only once it is complete: a failed write changes nothing, a table may be rebuilt from itself,
-and no data is moved, which matters on object stores.
+and no data is moved, which matters on object stores. Each folder also notes its table's
+definition, so a workspace can be opened again where there is no lasting metastore.
 
 A workspace deletes only folders that it has written itself. Those of earlier applications stay
 on storage when their table is replaced or dropped. Each table has one writer at a time.
@@ -10,20 +11,26 @@ on storage when their table is replaced or dropped. Each table has one writer at
 
 from __future__ import annotations
 
-import re
+import json
+import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.errors import ParameterError, StorageError
+from pricewright.errors import StorageError
+from pricewright.sources import catalog
+from pricewright.sources.catalog import DEFINITION_TYPE, INCOMING, Definition, identifier
+from pricewright.sources.folders import OwnFolder, has_match, qualified
 from pricewright.sources.scratch import new_folder
 
 SILVER, FEATURE_STORE, GOLD, TRACKING = "ml_silver", "feature_store", "ml_gold", "ml_tracking"
 
-_INCOMING = "__incoming"
+_NOTE_FILE = "definition.json"
+_NOTE_SCHEMA = f"prefix string, database string, table string, noted_at bigint, definition {DEFINITION_TYPE}"
 
 
 class Workspace:
@@ -31,25 +38,41 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = _qualified(spark, str(root))
+        self.root = qualified(spark, str(root))
         self.prefix = prefix
-        self._own_folders: dict[str, list[str]] = defaultdict(list)
+        # The folders that this object has written for each table, oldest first.
+        self.own_folders: dict[str, list[OwnFolder]] = defaultdict(list)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Workspace:
+        """A lasting workspace. Tables that earlier applications left in `root` are entered in the catalog again."""
+        workspace = cls(spark, root, prefix)
+        pattern = f"{workspace.root}/tables/*/*/{_NOTE_FILE}"
+        if has_match(spark, pattern):
+            notes = spark.read.json(pattern, _NOTE_SCHEMA, mode="DROPMALFORMED").where(F.col("prefix") == prefix)
+            one_per_table = notes.groupBy("database", "table").agg(F.max_by("definition", "noted_at"))
+            for database, name, definition in one_per_table.collect():
+                table = workspace.table(database, name)
+                if definition and not table.exists():
+                    workspace.create_database(database)
+                    catalog.register(spark, table.name, Definition(**definition.asDict()))
+        return workspace
 
     @classmethod
     def standard(cls, spark: SparkSession) -> Workspace:
         """The databases under their plain names, with new files going to the shared folder."""
-        return cls(spark, new_folder(spark, "workspace"))
+        return cls(spark, new_folder(spark, "workspaces").path)
 
     @classmethod
     def isolated(cls, spark: SparkSession) -> Workspace:
         """Empty databases that no other job uses, in the shared folder."""
-        return cls(spark, new_folder(spark, "workspace"), prefix=f"pw_{uuid4().hex[:12]}_")
+        return cls(spark, new_folder(spark, "workspaces").path, prefix=f"pw_{uuid4().hex[:12]}_")
 
     def table(self, database: str, name: str) -> Table:
         return Table(self, database, name)
 
     def database_name(self, database: str) -> str:
-        return _identifier(self.prefix + database)
+        return identifier(self.prefix + database)
 
     def has_database(self, database: str) -> bool:
         return self.spark.catalog.databaseExists(self.database_name(database))
@@ -63,30 +86,19 @@ class Workspace:
 
     def table_names(self, database: str) -> list[str]:
         """The tables stored in a database; none if it is absent."""
-        if not self.has_database(database):
-            return []
-        listed = self.spark.sql(f"SHOW TABLES IN {self.database_name(database)}").collect()
-        return sorted({row.tableName.removesuffix(_INCOMING) for row in listed if not row.isTemporary})
+        return [name for name in self._listed(database) if not name.endswith(INCOMING)]
 
     def drop_database(self, database: str) -> None:
         """Drop the database with its tables. An absent one is no error."""
-        for name in self.table_names(database):
+        for name in self._listed(database):
             self.table(database, name).drop()
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.database_name(database)}")
 
-    def claim_folder(self, table: str) -> str:
-        """Name a new folder for a table's files and remember it as this workspace's own."""
-        folder = f"{self.root}/tables/{table}/{uuid4().hex}"
-        self._own_folders[table].append(folder)
-        return folder
-
-    def release_folders(self, table: str, keep: Sequence[str] = ()) -> None:
-        """Delete the folders claimed for a table, except those in `keep`."""
-        kept = {folder.rsplit("/", 1)[-1] for folder in keep}
-        for folder in [own for own in self._own_folders[table] if own.rsplit("/", 1)[-1] not in kept]:
-            path, file_system = _hadoop_path(self.spark, folder)
-            file_system.delete(path, True)
-            self._own_folders[table].remove(folder)
+    def _listed(self, database: str) -> list[str]:
+        if not self.has_database(database):
+            return []
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database_name(database)}").collect()
+        return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
 class Table:
@@ -96,17 +108,11 @@ class Table:
         self.workspace = workspace
         self.spark = workspace.spark
         self.database = database
-        self.name = f"{workspace.database_name(database)}.{_identifier(name)}"
-        self._incoming = self.name + _INCOMING
+        self.short_name = identifier(name)
+        self.name = f"{workspace.database_name(database)}.{name}"
 
     def exists(self) -> bool:
-        """Whether the table exists. A replacement that was stopped before its renaming is finished."""
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if self.spark.catalog.tableExists(self._incoming):
-            self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self.name}")
-            return True
-        return False
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -116,40 +122,47 @@ class Table:
         return self.spark.table(self.name)
 
     def properties(self) -> dict[str, str]:
-        return {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        """The properties given on saving, `partition_by`, and a `table_id` that lasts until `replace` or `drop`."""
+        return catalog.properties_of(self.spark, self.name)
 
     def description(self) -> str | None:
         return self.spark.catalog.getTable(self.name).description
 
-    def folder(self) -> str:
-        """The folder that holds the table's files."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
-
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         description: str | None = None,
         properties: Mapping[str, str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make `rows` the table's whole content, and return it as read back.
 
-        The content being replaced stays readable for queries that are already using it.
+        `check` sees the written rows first and may raise to keep the table as it was. The content
+        being replaced stays readable for queries that are already using it.
         """
+        if self.exists():
+            catalog.require_external(self.spark, self.name)
+        folder = self._new_folder()
+        properties = {"table_id": uuid4().hex, **(properties or {}), "partition_by": " ".join(partition_by)}
+        definition = Definition(f"{folder.path}/rows", rows.schema.json(), list(partition_by), description, properties)
+        try:
+            rows.write.partitionBy(*partition_by).parquet(definition.folder)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(definition.folder))
+        except Exception:
+            folder.delete()
+            raise
+        self._note(folder, definition)
         self.workspace.create_database(self.database)
-        if not self.exists():
-            self._write(self.name, rows, partition_by, description, properties)
-            return self.read()
-
-        self._require_external(self.name)
-        previous = self.folder()
-        self._unregister(self._incoming)
-        current = self._write(self._incoming, rows, partition_by, description, properties)
-        self._unregister(self.name)
-        self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self.name}")
-        self.workspace.release_folders(self.name, keep=[previous, current])
-        return self.read()
+        catalog.register(self.spark, self.name, definition)
+        self._delete_own_folders(but_last=2)
+        return self.spark.table(self.name)
+
+    def rewrite(self, rows: DataFrame, **changed_properties: str) -> DataFrame:
+        """Like `replace`, but the table keeps its partitioning, description, properties and id."""
+        properties = self.properties() | changed_properties
+        return self.replace(rows, properties["partition_by"].split(), self.description(), properties)
 
     def create_if_absent(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if not self.exists():
@@ -171,56 +184,27 @@ class Table:
 
     def drop(self) -> None:
         """Remove the table with its description and properties. An absent one is no error."""
-        self._unregister(self._incoming)
-        self._unregister(self.name)
-        self.workspace.release_folders(self.name)
-
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        description: str | None,
-        properties: Mapping[str, str] | None,
-    ) -> str:
-        folder = self.workspace.claim_folder(self.name)
-        writer = rows.writeTo(name).using("parquet").options(path=folder, partitionOverwriteMode="dynamic")
-        if partition_by:
-            writer = writer.partitionedBy(*map(F.col, partition_by))
-        for key, value in (properties or {}).items():
-            writer = writer.tableProperty(key, value)
-        writer.create()
-        if description:
-            self.spark.sql(f"COMMENT ON TABLE {name} IS :description", {"description": description})
-        return folder
+        if self.exists():
+            catalog.unregister(self.spark, self.name)
+            self._note(self._new_folder(), None)
+            self._delete_own_folders(but_last=1)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         session = rows.sparkSession
         session.catalog.refreshTable(self.name)
         rows.select(session.table(self.name).columns).write.insertInto(self.name, overwrite)
 
-    def _unregister(self, name: str) -> None:
-        if self.spark.catalog.tableExists(name):
-            self._require_external(name)
-            self.spark.sql(f"DROP TABLE {name}")
-
-    def _require_external(self, name: str) -> None:
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise StorageError(f"{name} was not made by a workspace; dropping it would delete someone else's data")
-
-
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ParameterError(f"{name!r} cannot name a database or table")
-    return name
-
-
-def _hadoop_path(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+    def _new_folder(self) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.workspace.root}/tables/{self.name}")
 
+    def _note(self, folder: OwnFolder, definition: Definition | None) -> None:
+        """Write down what the table is from now on; without a definition, that it is gone."""
+        place = {"prefix": self.workspace.prefix, "database": self.database, "table": self.short_name}
+        note = {**place, "noted_at": time.time_ns(), "definition": definition and asdict(definition)}
+        folder.write_text(_NOTE_FILE, json.dumps(note))
+        self.workspace.own_folders[self.name].append(folder)
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme; the catalog would look for a relative one in its warehouse."""
-    path, file_system = _hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toString()
+    def _delete_own_folders(self, but_last: int) -> None:
+        folders = self.workspace.own_folders[self.name]
+        while len(folders) > but_last:
+            folders.pop(0).delete()

@@ -19,13 +19,14 @@ def process_arrivals(
     """Call `handle(batch, batch_id)` until all files that have arrived in `source` are done.
 
     After a stop, the last batch may come again with the same id, and `handle` must bear that.
-    The stream's position is kept in the folder of the `target` table, so that the two cannot get
-    out of step: a table that is dropped is filled again from the start.
+    The stream's position is kept under the id of the `target` table, so that the two cannot get
+    out of step: a table that is dropped or replaced is filled again from the start.
     """
+    position = f"{target.workspace.root}/streams/{target.name}/{target.properties()['table_id']}"
     query = (
         stream_table(data.spark, data.data_dir, source, files_per_batch)
         .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{target.folder()}/_stream")
+        .option("checkpointLocation", position)
         .trigger(availableNow=True)
         .start()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.features import FeatureStore
-from pricewright.operators.keys import buckets_for
+from pricewright.operators.upserts import buckets_for
 from pricewright.plans.feature_definitions import house_feature_table
 from pricewright.plans.feature_tables import UPDATE_ORDER, latest_updates
 from pricewright.plans.inputs import HousingData
@@ -24,8 +24,8 @@ def stream_house_features(
 ) -> DataFrame:
     """Merge house updates into a keyed feature table as they arrive, however late, repeated or disordered.
 
-    Each row remembers the update that wrote it and gives way only to a newer one. A batch rewrites
-    only the key buckets in which its houses lie.
+    Each row remembers the update that wrote it and gives way only to a newer one. A small batch
+    rewrites only the key buckets in which its houses lie.
     """
     data = HousingData(spark, data_dir)
     store = FeatureStore(workspace or Workspace.isolated(spark))

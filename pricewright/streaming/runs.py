@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pricewright.learning.training import PATIENCE
 from pricewright.operators.joins import join_skewed
-from pricewright.operators.keys import KeyedTable, bucket_of, buckets_for
+from pricewright.operators.upserts import BUCKET, KeyedTable, buckets_for, buckets_in, gathered_by_bucket, with_bucket
 from pricewright.plans.inputs import HousingData
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Workspace
 from pricewright.streaming.batches import FILES_PER_BATCH, process_arrivals
-from pricewright.tracking.logs import loss_curves, settled_metrics
+from pricewright.tracking.logs import loss_curves
 
 
 def stream_run_progress(
@@ -34,10 +34,12 @@ def stream_run_progress(
     buckets = progress.buckets()
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(settled_metrics(batch, ["loss"]).withColumn("bucket", bucket_of(["run_id"], buckets)))
-        losses.append(arrived.hint("rebalance", "bucket"), partition_by=["bucket"])
-        nearby = losses.read().where(F.col("bucket").isin(arrived.agg(F.collect_set("bucket")).first()[0]))
-        progress.upsert(run_progress(join_skewed(nearby, arrived.select("run_id").distinct(), ["run_id"], "semi")))
+        arrived = with_bucket(batch.where(F.col("metric_name") == "loss"), ["run_id"], buckets)
+        losses.append(gathered_by_bucket(arrived, buckets), partition_by=[BUCKET])
+        with materialized(arrived.select("run_id", BUCKET).distinct()) as named:
+            nearby = losses.read().where(F.col(BUCKET).isin(buckets_in(named)))
+            own = join_skewed(nearby, named.select("run_id"), ["run_id"], "semi", spread_by=["epoch_no"])
+            progress.upsert(run_progress(own))
 
     process_arrivals(data, "run_metrics", progress.table, update, files_per_batch)
     return progress.read()
@@ -46,20 +48,20 @@ def stream_run_progress(
 def run_progress(run_metrics: DataFrame) -> DataFrame:
     """Each run's last and best epoch of "loss", and its `health`."""
     best_position = F.when(F.col("improves"), F.col("position"))
-    last_loss = F.max_by("metric_value", "epoch_no")
+    last_loss = F.max_by("loss", "epoch_no")
     health = (
         F.when(last_loss.isNull(), "diverged")
         .when(F.count("*") - F.max(best_position) >= PATIENCE, "stalled")
         .otherwise("improving")
     )
     return (
-        loss_curves(run_metrics, "loss")
+        loss_curves(run_metrics)
         .groupBy("run_id")
         .agg(
             F.max("epoch_no").alias("last_epoch"),
             last_loss.alias("last_loss"),
             F.max_by("epoch_no", best_position).alias("best_epoch"),
-            F.min("metric_value").alias("best_loss"),
+            F.min("loss").alias("best_loss"),
             health.alias("health"),
         )
     )

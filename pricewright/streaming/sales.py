@@ -7,15 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.dates import year_month
-from pricewright.operators.keys import unseen_rows
 from pricewright.parameters import CALENDAR_YEAR
 from pricewright.plans.inputs import HousingData
 from pricewright.session import run_together
 from pricewright.sources.schemas import SALE_INPUTS
-from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
 from pricewright.streaming.batches import FILES_PER_BATCH, process_arrivals
+from pricewright.streaming.ledger import SaleLedger
 
 
 def stream_ingest_sales(
@@ -23,40 +21,31 @@ def stream_ingest_sales(
 ) -> DataFrame:
     """Take in each arriving sale exactly once, into the fact table or a quarantine, with its booking lag.
 
-    A batch adds only the sales that neither table holds, which deals with copies and with a batch
-    that comes again alike. Copies share their booking month, so only those months are searched.
+    Copies of a sale get the same verdict, so each table only has to look for them in itself.
     """
     data = HousingData(spark, data_dir)
     workspace = workspace or Workspace.isolated(spark)
     facts, quarantine = workspace.table(SILVER, "arrived_sales"), workspace.table(SILVER, "arrived_sale_quarantine")
-    for table in (facts, quarantine):
-        table.create_if_absent(_with_verdict(data.table("house_sells").limit(0)), partition_by=["booked_month"])
-
-    def stored() -> DataFrame:
-        return facts.read().unionByName(quarantine.read())
-
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
-        new_sales = materialize(unseen_rows(_with_verdict(batch), stored(), "sale_id", partition="booked_month"))
-        is_ok = F.col("verdict") == "ok"
-        run_together(
-            spark, partial(facts.append, new_sales.where(is_ok)), partial(quarantine.append, new_sales.where(~is_ok))
-        )
-
-    process_arrivals(data, "house_sells", facts, ingest, files_per_batch)
-    return stored().select("sale_id", "house_id", "sale_date", "price", "verdict", "lag_days")
-
-
-def _with_verdict(sales: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.isnull("house_id"), "null_house")
         .when(F.isnull("sale_date"), "null_date")
         .when(~CALENDAR_YEAR.contains("sale_date"), "outside_calendar")
         .otherwise("ok")
     )
-    booked = F.col("recorded_at").cast("date")
-    return sales.withColumns(
-        {"verdict": verdict, "lag_days": F.datediff(booked, "sale_date"), "booked_month": year_month(booked)}
-    )
+    findings = {"verdict": verdict, "lag_days": F.datediff(F.col("recorded_at").cast("date"), "sale_date")}
+    accepted, refused = SaleLedger(facts, findings), SaleLedger(quarantine, findings)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        run_together(
+            spark,
+            partial(accepted.add, batch.where(verdict == "ok"), batch_id),
+            partial(refused.add, batch.where(verdict != "ok"), batch_id),
+        )
+
+    if not (facts.exists() and quarantine.exists()):
+        run_together(spark, accepted.clear, refused.clear)
+    process_arrivals(data, "house_sells", facts, ingest, files_per_batch)
+    return facts.read().unionByName(quarantine.read()).select("sale_id", "house_id", "sale_date", "price", *findings)
 
 
 def stream_score_sales(
@@ -100,12 +89,7 @@ def stream_daily_error(
     data = HousingData(spark, data_dir)
     model = data.production().model
     workspace = workspace or Workspace.isolated(spark)
-    ledger, daily = workspace.table(SILVER, "counted_sales"), workspace.table(GOLD, "daily_error")
-    ledger_partitions = ["yyyy_mm", "batch_id"]
-
-    def entries(sales: DataFrame, batch_id: int) -> DataFrame:
-        labels = {"yyyy_mm": year_month(F.col("sale_date")), "batch_id": F.lit(batch_id).cast("bigint")}
-        return sales.where(CALENDAR_YEAR.contains("sale_date")).drop("recorded_at").withColumns(labels)
+    ledger, daily = SaleLedger(workspace.table(SILVER, "counted_sales")), workspace.table(GOLD, "daily_error")
 
     def contributions(sales: DataFrame) -> DataFrame:
         error = F.col("error")
@@ -122,21 +106,15 @@ def stream_daily_error(
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= int(daily.properties().get("last_batch_id", -1)):
-            return
-        earlier = ledger.read().where(F.col("batch_id") < batch_id)
-        first_seen = unseen_rows(entries(batch, batch_id), earlier, "sale_id", partition="yyyy_mm")
-        ledger.replace_partitions(first_seen, ledger_partitions)
-        added = contributions(ledger.read().where(F.col("batch_id") == batch_id))
-        totals = _daily_totals(daily.read().select(added.columns).unionByName(added))
-        daily.replace(totals, properties={"last_batch_id": str(batch_id)})
-
-    if not (ledger.exists() and daily.exists()):
-        no_sales = entries(data.table("house_sells").limit(0), 0)
+        if batch_id > int(daily.properties()["last_batch_id"]):
+            added = contributions(ledger.add(batch.where(CALENDAR_YEAR.contains("sale_date")), batch_id))
+            totals = _daily_totals(daily.read().select(added.columns).unionByName(added))
+            daily.rewrite(totals, last_batch_id=str(batch_id))
+
+    if not (ledger.table.exists() and daily.exists()):
         daily.drop()
-        ledger.replace(no_sales, ledger_partitions)
-        daily.replace(_daily_totals(contributions(no_sales)))
-    process_arrivals(data, "house_sells", ledger, update, files_per_batch)
+        daily.replace(_daily_totals(contributions(ledger.clear())), properties={"last_batch_id": "-1"})
+    process_arrivals(data, "house_sells", daily, update, files_per_batch)
     return daily.read().select("sale_date", "sale_count", "pairs", "mean_error", "mse")
 
 

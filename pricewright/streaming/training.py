@@ -13,7 +13,7 @@ from pricewright.parameters import BEFORE_SCORING, DEFAULT_SEED, SCORING_WINDOW,
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import SALE_INPUTS
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Table, Workspace
 from pricewright.streaming.batches import FILES_PER_BATCH, process_arrivals
 
@@ -64,9 +64,9 @@ def stream_continued_training(
         sales = data.with_inputs(batch.where(training_window.contains("sale_date")))
         # Copies count, and an id of their own spreads them over the shards like any other rows.
         rows = sales.select(F.monotonically_increasing_id().alias("row_id"), *SALE_INPUTS, "price")
-        rows = materialize(rows.dropna())
-        if new_rows := rows.count():
-            model = continue_fit(model, rows, "row_id", "price", seed + batch_id, epochs_per_batch).model
+        with materialized(rows.dropna()) as examples:
+            if new_rows := examples.count():
+                model = continue_fit(model, examples, "row_id", "price", seed + batch_id, epochs_per_batch).model
         Snapshot(batch_id, trained_rows + new_rows, model).save(snapshots)
 
     process_arrivals(data, "house_sells", snapshots, learn, files_per_batch)

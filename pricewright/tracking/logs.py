@@ -27,7 +27,7 @@ def experiment_name() -> Column:
 
 def with_experiment_name(runs: DataFrame, experiments: DataFrame, how: str = "left") -> DataFrame:
     names = experiments.select("experiment_id", experiment_name().alias("experiment_name"))
-    return join_skewed(runs, names, ["experiment_id"], how)
+    return join_skewed(runs, names, ["experiment_id"], how, spread_by=["run_id"])
 
 
 def eval_results(run_params: DataFrame) -> DataFrame:
@@ -71,40 +71,31 @@ def typed_trials(runs: DataFrame, run_params: DataFrame) -> DataFrame:
     )
 
 
-def settled_metrics(run_metrics: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named metrics with one row per run, metric and epoch, in the log's own columns.
+def epoch_values(run_metrics: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per run and epoch that logged any of the metrics, with `<name>` and `<name>_logged` for each.
 
     The latest entry counts even if it has no value; of equally late ones, the lowest value.
-    Settling is repeatable: settled rows can be pooled with newer ones and settled again.
     """
     # Null sorts first, so with the sign turned the highest entry is the lowest real value.
-    latest = F.max(F.struct("logged_at", (-F.col("metric_value")).alias("negated")))
-    key = ["run_id", "metric_name", "epoch_no"]
+    entry = F.struct("logged_at", (-F.col("metric_value")).alias("negated"))
     return (
         run_metrics.where(F.col("metric_name").isin(*names))
-        .groupBy(key)
-        .agg(latest.alias("latest"))
-        .select(*key, (-F.col("latest.negated")).alias("metric_value"), "latest.logged_at")
+        .groupBy("run_id", "epoch_no")
+        .agg(*(F.max(F.when(F.col("metric_name") == name, entry)).alias(name) for name in names))
+        .select(
+            "run_id",
+            "epoch_no",
+            *((-F.col(name).negated).alias(name) for name in names),
+            *(F.isnotnull(name).alias(f"{name}_logged") for name in names),
+        )
     )
 
 
-def loss_curves(run_metrics: DataFrame, name: str) -> DataFrame:
-    """One settled metric with each epoch's `position` in its run and the `best` epoch up to it.
+def along_epochs(epochs: DataFrame, lowest_of: Column) -> DataFrame:
+    """`scan_in_order` over each run's epochs, which stay spread out even if one run has most of them."""
+    return scan_in_order(epochs, ["run_id"], ["epoch_no"], lowest_of, F.shiftright("epoch_no", _EPOCH_SLICE_BITS))
 
-    `best` holds `value` and `epoch_no`, and is null until an epoch has had a value. An epoch
-    `improves` if its value is strictly below every earlier one.
-    """
-    value = F.col("metric_value")
-    own = F.when(value.isNotNull(), F.struct(value.alias("value"), "epoch_no"))
-    scanned = scan_in_order(
-        settled_metrics(run_metrics, [name]).select("run_id", "epoch_no", "metric_value"),
-        group=["run_id"],
-        order=["epoch_no"],
-        lowest_of=own,
-        slice_no=F.shiftright("epoch_no", _EPOCH_SLICE_BITS),
-    )
-    return (
-        scanned.withColumn("best", F.least("lowest_before", own))
-        .withColumn("improves", F.col("best.epoch_no").eqNullSafe(F.col("epoch_no")))
-        .drop("lowest_before")
-    )
+
+def loss_curves(run_metrics: DataFrame) -> DataFrame:
+    """Each epoch's `loss` with its `position` in its run, the `lowest_so_far`, and whether it `improves` on that."""
+    return along_epochs(epoch_values(run_metrics, ["loss"]).drop("loss_logged"), F.col("loss"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricewright.sources.records import frame_of, utc_now
 from pricewright.sources.workspace import TRACKING, Table, Workspace
 
+MILESTONE_TABLE = "milestones"
 MILESTONE_SCHEMA = "job_id string, step string, result string, finished_at timestamp_ntz"
 
 
@@ -21,7 +22,7 @@ class Milestones:
 
     @property
     def table(self) -> Table:
-        return self.workspace.table(TRACKING, "milestones")
+        return self.workspace.table(TRACKING, MILESTONE_TABLE)
 
     def reached(self) -> dict[str, str | None]:
         """The finished steps, each with the result that it last recorded."""
@@ -30,6 +31,6 @@ class Milestones:
         own = self.table.read().where(F.col("job_id") == self.job_id)
         return dict(own.groupBy("step").agg(F.max_by("result", "finished_at")).collect())
 
-    def record(self, step: str, result: str | None = None) -> None:
-        record = {"job_id": self.job_id, "step": step, "result": result, "finished_at": utc_now()}
-        self.table.append(frame_of(self.workspace.spark, [record], MILESTONE_SCHEMA))
+    def record(self, *steps: str, result: str | None = None) -> None:
+        records = [{"job_id": self.job_id, "step": step, "result": result, "finished_at": utc_now()} for step in steps]
+        self.table.append(frame_of(self.workspace.spark, records, MILESTONE_SCHEMA))

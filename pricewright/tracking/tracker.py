@@ -111,6 +111,9 @@ class Tracker:
         run_together(self.spark, *(partial(self._append, name, records) for name, records in details if records))
         self._append("runs", [_run_record(run, now) for run in runs])
 
+    def has_run(self, run_id: str) -> bool:
+        return not self.read("runs").where(F.col("run_id") == run_id).isEmpty()
+
     def log_predictions(self, run_id: str, pairs: DataFrame) -> DataFrame:
         """Store a run's held-out rows, whose three columns become `row_id`, `observed` and `predicted`."""
         table = self.table("run_predictions")
