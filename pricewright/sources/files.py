@@ -6,7 +6,7 @@ the jobs have a single kind of missing number to deal with.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,8 +35,10 @@ def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataF
     path, declared = _path(data_dir, table), SCHEMAS[table]
     try:
         delivered = spark.read.option("mergeSchema", "true").parquet(path)
-    except PySparkException as error:
-        raise SchemaError(f"the files of {path} have no common schema") from error
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"the files of {path} disagree about a column's type") from error
     _require_columns(path, delivered.schema, declared)
 
     suspects = (

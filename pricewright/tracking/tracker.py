@@ -138,10 +138,10 @@ class Tracker:
         return version
 
     def add_versions(self, versions: DataFrame) -> None:
-        """Append registry rows, and raise if a second writer has taken one of their numbers."""
-        registry = self.table("model_registry")
+        """Append registry rows, unless a name would then have a version twice."""
+        registry, together = self.table("model_registry"), self.read("model_registry").unionByName(versions)
+        require_valid_key(together, ["model_name", "model_version"], registry.name)
         registry.append(versions)
-        require_valid_key(registry.read(), ["model_name", "model_version"], registry.name)
 
     def promote(self, name: str, version: int) -> None:
         """Put a version into Production and archive the name's versions that were there."""
