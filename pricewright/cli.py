@@ -8,14 +8,13 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import ParameterError, PricewrightError
-from pricewright.jobs import JOBS, TOPICS, Job
+from pricewright.jobs import HOUSEKEEPING, JOBS, TOPICS, Job
 from pricewright.parameters import DateWindow, parse_day
-from pricewright.plans.teardown import clean_up
 from pricewright.session import build_session
 from pricewright.sources.workspace import Workspace
 
@@ -38,16 +37,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    settings = {name: getattr(arguments, name) for name in _options_of(arguments.job)}
+    job = arguments.job
+    settings = {name: getattr(arguments, name) for name in _options_of(job)}
     if getattr(arguments, "workspace", None):
         settings["workspace"] = Workspace.open(spark, arguments.workspace, arguments.prefix)
     elif getattr(arguments, "prefix", None):
         raise ParameterError("--prefix needs --workspace")
-    return clean_up(**settings) if arguments.job is clean_up else arguments.job(spark, arguments.data_dir, **settings)
+    return job(**settings) if job in HOUSEKEEPING else job(spark, arguments.data_dir, **settings)
 
 
 def _parser() -> argparse.ArgumentParser:
-    topics = {**TOPICS, "Housekeeping": (clean_up,)}
+    topics = {**TOPICS, "Housekeeping": HOUSEKEEPING}
     listing = "\n\n".join(
         "\n".join([f"{topic}:", *(f"  {job.__name__:27}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)])
         for topic, jobs in topics.items()
@@ -56,27 +56,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricewright", epilog=listing, formatter_class=verbatim)
     commands = parser.add_subparsers(required=True, metavar="JOB", help="one of the jobs below; try JOB --help")
 
-    for job in (*JOBS.values(), clean_up):
+    for job in (*JOBS.values(), *HOUSEKEEPING):
         command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=verbatim)
         command.set_defaults(job=job)
         parameters = inspect.signature(job).parameters
         if "data_dir" in parameters:
             command.add_argument("data_dir", help="folder that holds the input tables as <table>.parquet")
-        for name, default in _options_of(job).items():
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=_READERS[type(default)], default=default, help="default: %(default)s")
+        for name, reader in _options_of(job).items():
+            default = parameters[name].default
+            given = {"required": True} if default is inspect.Parameter.empty else {"help": "default: %(default)s"}
+            command.add_argument(f"--{name.replace('_', '-')}", type=reader, default=default, **given)
         if "workspace" in parameters:
-            command.add_argument("--workspace", metavar="FOLDER", required=job is clean_up, help="keep tables here")
+            command.add_argument("--workspace", metavar="FOLDER", required=job in HOUSEKEEPING, help="keep tables here")
             command.add_argument("--prefix", default="", help="put this in front of the workspace's database names")
         command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="N", type=int, default=20, help="otherwise print N rows (default: 20)")
     return parser
 
 
-def _options_of(job: Job) -> dict[str, Any]:
-    """The job's keyword arguments that can be written as text, with their defaults."""
-    parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _READERS}
+def _options_of(job: Job) -> dict[str, Callable[[str], Any]]:
+    """The job's keyword arguments that can be written as text, each with the function that reads it."""
+    hints = get_type_hints(job)
+    return {name: _READERS[hints[name]] for name in inspect.getfullargspec(job).kwonlyargs if hints[name] in _READERS}
 
 
 def _explained(reader: Callable[[str], Any]) -> Callable[[str], Any]:

@@ -1,4 +1,4 @@
-"""All jobs that read the input tables, by topic, as the command line offers them."""
+"""All jobs by topic, as the command line offers them."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from pricewright.plans import (
     scoring,
     search_reports,
     star_schema,
+    teardown,
     training_sets,
     tuning,
     versions,
@@ -129,4 +130,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
 }
 
+# These take a workspace alone; all others read the input tables.
+HOUSEKEEPING: tuple[Job, ...] = (versions.stage_model, teardown.clean_up)
+
 JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}

@@ -40,7 +40,7 @@ def backfill_predictions(
     The work is done in two sittings, the first of which ends with the month of `stop_after`. The
     second finds out from the saved record which months are left.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
     months = CALENDAR_YEAR.months()
     backfill_months(data, workspace, [month for month in months if month.start <= stop_after], months_per_pass)

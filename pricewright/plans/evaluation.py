@@ -43,7 +43,7 @@ _VERSION_ERRORS_SCHEMA = "model_version bigint, model_stage string, pairs bigint
 
 def evaluate_model(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Evaluate the model on the training, later and scoring windows, and log the result as a run."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     production = data.production()
     tracker = Tracker(workspace or Workspace.isolated(spark))
     run = Run(tracker.experiment(EXPERIMENT), {"model_name": SALE_MODEL, "model_version": production.version})
@@ -75,14 +75,19 @@ def evaluate_model(spark: SparkSession, data_dir: str, *, workspace: Workspace |
 
 
 def evaluate_model_versions(
-    spark: SparkSession, data_dir: str, *, name: str = SALE_MODEL, window: DateWindow = AFTER_TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str = SALE_MODEL,
+    window: DateWindow = AFTER_TRAINING,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Score every registered version of a model on the same sales, and rank the versions by their error.
 
     Versions share their passes over the sales, a page of them at a time. Of two with the same error
     to nine decimals the higher comes first; one that cannot predict any sale gets no place.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     sales = data.sale_inputs(window).where(F.isnotnull("price"))
     pages = (materialize(_version_errors(sales, page)) for page in data.registry().pages(name))
     errors = reduce(DataFrame.unionByName, pages, frame_of(spark, [], _VERSION_ERRORS_SCHEMA))
@@ -90,9 +95,11 @@ def evaluate_model_versions(
     return ranked.withColumn("place", F.when(F.col("pairs") > 0, F.col("place").cast("int")))
 
 
-def error_by_segment(spark: SparkSession, data_dir: str, *, window: DateWindow = CALENDAR_YEAR) -> DataFrame:
+def error_by_segment(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = CALENDAR_YEAR, workspace: Workspace | None = None
+) -> DataFrame:
     """Break the error down by the stored features that the model does not use: age, location and vacation."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     tables = {HOUSE_TABLE: data.house_features(), DATE_TABLE: data.date_features()}
     of_known_houses = attach_features(data.sales(window), tables, ALL_FEATURE_LOOKUPS).where(F.isnotnull("location"))
     return (
@@ -108,10 +115,15 @@ def error_by_segment(spark: SparkSession, data_dir: str, *, window: DateWindow =
 
 
 def observed_vs_predicted(
-    spark: SparkSession, data_dir: str, *, window: DateWindow = AFTER_TRAINING, bin_width: float = 0.25
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: DateWindow = AFTER_TRAINING,
+    bin_width: float = 0.25,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Reduce all pairs to a grid of counts, which stands in for a scatter plot at any size."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     return (
         _pairs(data, data.sale_inputs(window))
         .groupBy(
@@ -126,9 +138,11 @@ def observed_vs_predicted(
     )
 
 
-def largest_errors(spark: SparkSession, data_dir: str, *, places: int = 20) -> DataFrame:
+def largest_errors(
+    spark: SparkSession, data_dir: str, *, places: int = 20, workspace: Workspace | None = None
+) -> DataFrame:
     """List each month's worst-predicted distinct sales, for someone to look into."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     reported = ["sale_id", "house_id", "price", "predicted_price"]
     misses = _pairs(data, data.sale_inputs(CALENDAR_YEAR)).select(
         "month", *reported, F.round(F.abs(_error()), 6).alias("miss")
@@ -136,18 +150,20 @@ def largest_errors(spark: SparkSession, data_dir: str, *, places: int = 20) -> D
     return leaders(misses, "month", "miss", "sale_id", places).select("month", "place", *reported)
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Estimate each month's typical and tail absolute error."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     misses = _pairs(data, data.sale_inputs(CALENDAR_YEAR)).select("month", F.abs(_error()).alias("miss"))
     return approximate_percentiles(misses, "month", "miss", ERROR_PERCENTILES).select(
         "month", "percentile", F.col("value_count").alias("pairs"), F.col("quantile").alias("abs_error")
     )
 
 
-def unscaled_scoring_gap(spark: SparkSession, data_dir: str, *, window: DateWindow = SCORING_WINDOW) -> DataFrame:
+def unscaled_scoring_gap(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = SCORING_WINDOW, workspace: Workspace | None = None
+) -> DataFrame:
     """Measure per day how wrong predictions would be if scoring forgot the scaler that training used."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     model = data.production().model
     forgetful = Model(Scaler.identity(model.features), model.layers, model.weights)
     gap = F.abs(F.col("scaled") - F.col("unscaled"))

@@ -34,17 +34,13 @@ def house_feature_table(houses: DataFrame, *kept: str) -> FeatureTable:
 
 
 def date_feature_table(calendar: DataFrame, vacations: DataFrame) -> FeatureTable:
-    """The calendar with a vacation flag that is never null."""
-    flags = vacation_days(vacations).withColumnRenamed("vacation_date", "calendar_date")
+    """The calendar with a vacation flag that is never null. A day listed twice still gets one row."""
+    listed = vacations.withColumnRenamed("vacation_date", "calendar_date")
+    flags = listed.groupBy("calendar_date").agg(F.max("is_vacation").alias("is_vacation"))
     days = calendar.join(flags, "calendar_date", "left").fillna({"is_vacation": False})
     return FeatureTable(DATE_TABLE, ["calendar_date"], days, "Date Features")
 
 
-def vacation_days(vacations: DataFrame) -> DataFrame:
-    """One row per listed day; a day listed twice would otherwise double whatever is joined to it."""
-    return vacations.groupBy("vacation_date").agg(F.max("is_vacation").alias("is_vacation"))
-
-
 def save_feature_tables(workspace: Workspace, *tables: FeatureTable) -> FeatureStore:
     store = FeatureStore(workspace)
     run_together(workspace.spark, *(partial(store.save, table) for table in tables))

@@ -140,7 +140,7 @@ def warm_start_fit(
 
     The outcome is logged as a new run with a model of its own; the registered one is not touched.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     production = data.trainable_production()
     tracker = Tracker(workspace or Workspace.isolated(spark))
     run = Run(tracker.experiment(EXPERIMENT), {"window": training_window}, init_run_id=production.run_id)

@@ -18,22 +18,35 @@ from pricewright.plans.feature_definitions import (
     house_feature_table,
     save_feature_tables,
 )
-from pricewright.sources.files import read_table
+from pricewright.sources.files import has_table, read_table, without_non_finite
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import Workspace
+from pricewright.tracking.logs import typed_trials
 from pricewright.tracking.registry import ModelRegistry, ModelVersion
+from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
 
 
 @dataclass(frozen=True)
 class HousingData:
-    """The input tables in one folder."""
+    """The input tables in one folder.
+
+    Once a `workspace` has runs or model versions of its own, they are read instead of the folder's,
+    so that one job can use what another has trained or promoted.
+    """
 
     spark: SparkSession
     data_dir: str
+    workspace: Workspace | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if not (self.workspace and name in TRACKING_TABLES and Tracker(self.workspace).table(name).exists()):
+            return read_table(self.spark, self.data_dir, name)
+        own = without_non_finite(Tracker(self.workspace).read(name))
+        if name == "run_models" and has_table(self.spark, self.data_dir, name):
+            # A registry that began as a copy names the models of both places.
+            return own.unionByName(read_table(self.spark, self.data_dir, name).join(own, "run_id", "anti"))
+        return own
 
     def sales(self, window: DateWindow) -> DataFrame:
         """The sale rows dated in the window, repeats included."""
@@ -66,6 +79,9 @@ class HousingData:
         """The distinct sales of the window that have a price and all seven inputs."""
         return self.sale_inputs(window, distinct=True).dropna(subset=[*SALE_INPUTS, "price"])
 
+    def trials(self) -> DataFrame:
+        return typed_trials(self.table("runs"), self.table("run_params"))
+
     def registry(self) -> ModelRegistry:
         return ModelRegistry(self.table("model_registry"), self.table("run_models"))
 

@@ -37,7 +37,7 @@ def resume_stopped_fit(
 
     Returns each weight before and after, which is what an unbroken run would give.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     production = data.trainable_production()
     model = production.model
     tracker = Tracker(workspace or Workspace.isolated(spark))
@@ -61,12 +61,13 @@ def optimizer_comparison(
     window: DateWindow = TRAINING_WINDOW,
     learning_rates: Sequence[float] = (0.01, 0.1, 1.0),
     steps: int = 10,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Compare both optimizers at several learning rates, from the same weights and in shared passes.
 
     Returns the loss at the start and after each step; it is null once a fit has diverged.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     model = data.trainable_production().model
     settings = list(product(OPTIMIZERS, learning_rates))
     learners = [Learner.starting_at(model.layers, model.weights, *setting) for setting in settings]

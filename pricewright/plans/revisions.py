@@ -33,7 +33,7 @@ def merge_late_predictions(
     The first load takes the window's sales that were booked by its end. The second reaches
     `overlap_days` back into the first, so that nothing can slip through between them.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     model = data.production().model
     gold = (workspace or Workspace.isolated(spark)).table(GOLD, "booked_preds")
     sales, booked, closed = data.sales(window), F.col("recorded_at"), window.end + timedelta(days=1)
@@ -57,7 +57,7 @@ def rescore_changed_houses(
 
     Returns the revised sales with their old and new prediction, which are also saved as a trail.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
     prediction = data.production().model.predict(SALE_INPUTS)
     columns = ["sale_id", "house_id", "sale_date", *DATE_INPUTS]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pricewright.learning.training import PATIENCE
 from pricewright.operators.chains import trace_to_roots
 from pricewright.plans.inputs import HousingData
-from pricewright.sources.files import read_table
 from pricewright.sources.workspace import TRACKING, Workspace
 from pricewright.tracking.logs import (
     FINISHED,
@@ -22,9 +21,9 @@ from pricewright.tracking.logs import (
 CURVE_METRICS = ("loss", "val_loss", "mse", "val_mse")
 
 
-def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_overview(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """List every run with its experiment, duration, result, last losses and model, to compare runs."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
 
     def last(metric: str) -> Column:
         return F.max_by(metric, F.when(F.col(f"{metric}_logged"), F.col("epoch_no"))).alias(f"last_{metric}")
@@ -59,9 +58,11 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def experiment_leaderboard(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
+def experiment_leaderboard(
+    spark: SparkSession, data_dir: str, *, places: int = 3, workspace: Workspace | None = None
+) -> DataFrame:
     """Rank the best finished runs of each experiment by their logged test error."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     finished = data.table("runs").where(F.col("run_status") == FINISHED)
     candidates = with_experiment_name(finished, data.table("experiments"), "inner")
     candidates = candidates.join(eval_results(data.table("run_params")), "run_id")
@@ -77,12 +78,14 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str, *, places: int =
 
 def loss_history(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Condense the raw metric log into a saved table with one clean row per run and epoch."""
-    history = epoch_values(read_table(spark, data_dir, "run_metrics"), CURVE_METRICS)
+    history = epoch_values(HousingData(spark, data_dir, workspace).table("run_metrics"), CURVE_METRICS)
     table = (workspace or Workspace.isolated(spark)).table(TRACKING, "loss_history")
     return table.replace(history.select("run_id", "epoch_no", *CURVE_METRICS))
 
 
-def early_stop_points(spark: SparkSession, data_dir: str, *, patience: int = PATIENCE) -> DataFrame:
+def early_stop_points(
+    spark: SparkSession, data_dir: str, *, patience: int = PATIENCE, workspace: Workspace | None = None
+) -> DataFrame:
     """Replay early stopping over every logged run, and tell how many epochs it would have saved.
 
     The epochs that share the same lowest loss so far form a stretch without gain, and a run stops
@@ -97,7 +100,7 @@ def early_stop_points(spark: SparkSession, data_dir: str, *, patience: int = PAT
         return F.when(F.count_if(waits) >= patience, F.array_max(F.array(*firsts)))
 
     stretches = (
-        loss_curves(read_table(spark, data_dir, "run_metrics"))
+        loss_curves(HousingData(spark, data_dir, workspace).table("run_metrics"))
         .groupBy("run_id", F.col("lowest_so_far").alias("best_loss"))
         .agg(
             F.min(F.when(F.col("improves"), F.col("epoch_no"))).alias("best_epoch"),
@@ -120,9 +123,10 @@ def early_stop_points(spark: SparkSession, data_dir: str, *, patience: int = PAT
     )
 
 
-def best_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_checkpoints(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Find the epoch whose weights each logged run should keep: that of its lowest validation loss."""
-    epochs = epoch_values(read_table(spark, data_dir, "run_metrics"), ["val_loss", "loss"]).where("val_loss_logged")
+    log = HousingData(spark, data_dir, workspace).table("run_metrics")
+    epochs = epoch_values(log, ["val_loss", "loss"]).where("val_loss_logged")
     entry = F.when(F.isnotnull("val_loss"), F.struct("val_loss", "epoch_no", "loss"))
     best_position = F.when(F.col("improves"), F.col("position"))
     return (
@@ -138,13 +142,13 @@ def best_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warm_start_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_start_lineage(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Trace each run back through the runs whose weights it continued, and total the epochs behind it.
 
     `origin` is "fresh" if the first run began with new weights, "lost" if the run that it continued
     has been purged, and "cycle" if the trace never ends.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     losses = data.table("run_metrics").where(F.col("metric_name") == "loss")
     epochs = losses.groupBy("run_id").agg(F.count_distinct("epoch_no").alias("weight"))
     runs = data.table("runs").join(epochs, "run_id", "left").fillna({"weight": 0})

@@ -29,7 +29,7 @@ def serve_score_requests(spark: SparkSession, data_dir: str, *, workspace: Works
     The text of a request is only ever compared and converted as data. All requests are served in
     one pass over the sales. Returns each request's outcome and a summary of what was saved for it.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     stages = data.registry().load_stages(SALE_MODEL)
     servable = {stage: version for stage, version in stages.items() if version.model}
     requests = validate_requests(data.table("score_requests"), servable)

@@ -41,7 +41,7 @@ def score_sales(
     later on leaves the earlier predictions in place.
     """
     window = DateWindow.parse(start, end)
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     model = data.registry().load_stage(SALE_MODEL, stage).model
     store = data.saved_features(workspace or Workspace.standard(spark))
     return publish_predictions(data.sales(window).drop("recorded_at"), store, model)
@@ -54,20 +54,22 @@ def publish_predictions(sales: DataFrame, store: FeatureStore, model: Model) ->
 
 
 def score_source_by_version(
-    spark: SparkSession, data_dir: str, *, name: str = TUNED_MODEL, version: int = 2
+    spark: SparkSession, data_dir: str, *, name: str = TUNED_MODEL, version: int = 2, workspace: Workspace | None = None
 ) -> DataFrame:
     """Predict a price for every source record with one pinned model version, whatever its stage."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     model = data.registry().load_version(name, version).model
     return data.table("housing_raw").select("record_id", "price", model.predict(HOUSE_COLUMNS).alias("predicted_price"))
 
 
-def score_all_stages(spark: SparkSession, data_dir: str, *, window: DateWindow = SCORING_WINDOW) -> DataFrame:
+def score_all_stages(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = SCORING_WINDOW, workspace: Workspace | None = None
+) -> DataFrame:
     """Score a window of sales with the models of all three stages side by side, and show how far they differ.
 
     A stage without a sound model gives nulls and stops no other.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     stages = data.registry().load_stages(SALE_MODEL)
     predictions = {
         f"{stage.lower()}_prediction": prediction_of(stages.get(stage), SALE_INPUTS) for stage in SCORING_STAGES
@@ -80,7 +82,7 @@ def score_all_stages(spark: SparkSession, data_dir: str, *, window: DateWindow =
 
 def value_all_houses(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Save a year-end price for every house, sold or not, by scoring it as if it were sold on that day."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     production = data.production()
     year_end = day_literal(CALENDAR_YEAR.end)
     # The houses hold their own inputs and the day is the same for all, so nothing has to be joined.

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.ordering import scan_in_order
 from pricewright.operators.quantiles import exact_medians
-from pricewright.sources.files import read_table
+from pricewright.plans.inputs import HousingData
 from pricewright.sources.scratch import materialize
-from pricewright.tracking.logs import SETTINGS, typed_trials
+from pricewright.sources.workspace import Workspace
+from pricewright.tracking.logs import SETTINGS
 
 
-def trial_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_table(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Turn the text parameters of the logged trials into one typed row per trial, with failures marked."""
-    return _trials(spark, data_dir).select("run_id", "parent_run_id", *SETTINGS, "trial_status", "test_loss")
+    trials = HousingData(spark, data_dir, workspace).trials()
+    return trials.select("run_id", "parent_run_id", *SETTINGS, "trial_status", "test_loss")
 
 
-def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_trial_per_search(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Find each search's usable trial with the lowest loss, the earliest on ties, and its settings."""
     entry = F.when(F.isnotnull("test_loss"), F.struct("test_loss", "started_at", "run_id", *SETTINGS))
     return (
-        _trials(spark, data_dir)
+        HousingData(spark, data_dir, workspace).trials()
         .groupBy("parent_run_id")
         .agg(F.count("*").alias("trials"), F.count("test_loss").alias("usable_trials"), F.min(entry).alias("best"))
         .select(
@@ -35,10 +37,11 @@ def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_progress(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Show how each search's best loss fell from trial to trial, to judge how many trials are enough."""
-    trials = _trials(spark, data_dir).select("parent_run_id", "started_at", "run_id", "test_loss")
-    return scan_in_order(trials, ["parent_run_id"], ["started_at", "run_id"], lowest_of=F.col("test_loss")).select(
+    order = ["started_at", "run_id"]
+    trials = HousingData(spark, data_dir, workspace).trials().select("parent_run_id", *order, "test_loss")
+    return scan_in_order(trials, ["parent_run_id"], order, lowest_of=F.col("test_loss")).select(
         "parent_run_id",
         F.col("position").alias("trial_no"),
         "run_id",
@@ -48,11 +51,11 @@ def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def hyperparameter_effects(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Summarise the ended trials by optimizer and learning-rate band, to see which regions work or fail."""
     region = ["optimizer", "rate_band"]
     trials = materialize(
-        _trials(spark, data_dir)
+        HousingData(spark, data_dir, workspace).trials()
         .where(F.col("trial_status") != "running")
         .select("run_id", "optimizer", F.floor(F.ln("learning_rate")).cast("int").alias("rate_band"), "test_loss")
         .dropna(subset=region)
@@ -64,7 +67,3 @@ def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     medians = exact_medians(trials, region, "test_loss", "run_id").withColumnRenamed("median", "median_loss")
     return summary.join(medians, region, "left")
-
-
-def _trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_trials(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "run_params"))

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pricewright.functions.dates import DATE_PARTS, year_month
 from pricewright.functions.draws import draw_day
 from pricewright.operators.calendar import calendar_covering, calendar_of
+from pricewright.operators.features import attach_features
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.ordering import number_rows
 from pricewright.parameters import CALENDAR_YEAR, DEFAULT_SEED, DateWindow
-from pricewright.plans.feature_definitions import vacation_days
+from pricewright.plans.feature_definitions import DATE_LOOKUP, DATE_TABLE, date_feature_table
 from pricewright.plans.inputs import HousingData
 from pricewright.session import run_together
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
 
+STAR_COLUMNS = ("house_id", *HOUSE_COLUMNS, "sale_date", *DATE_PARTS, "is_vacation", "price")
 VACATION_DRAWS = 15
 # Days are drawn up to, but excluding, the calendar's last one.
 DRAWN_DAYS = DateWindow(CALENDAR_YEAR.start, CALENDAR_YEAR.end - timedelta(days=1))
@@ -31,7 +33,10 @@ def prep_star_schema(
 ) -> DataFrame:
     """Split the source records into the four `ml_silver` tables and return them joined, one row per house."""
     saved = save_star_schema(read_table(spark, data_dir, "housing_raw"), workspace or Workspace.standard(spark), seed)
-    return join_star(saved["house_data"], saved["house_sells"], saved["dates"], vacation_days(saved["vacations"]))
+    # Every house has exactly one sale here, so no key is hot.
+    sold = saved["house_data"].join(saved["house_sells"], "house_id", "left")
+    one_per_day = date_feature_table(saved["dates"], saved["vacations"])
+    return attach_features(sold, {DATE_TABLE: one_per_day}, [DATE_LOOKUP]).select(*STAR_COLUMNS)
 
 
 def save_star_schema(records: DataFrame, workspace: Workspace, seed: int) -> dict[str, DataFrame]:
@@ -78,11 +83,7 @@ def join_star(houses: DataFrame, sales: DataFrame, calendar: DataFrame, vacation
     sold = sold.join(one_per_day, "sale_date", "left")
     sold = join_skewed(sold, vacations.withColumnRenamed("vacation_date", "sale_date"), ["sale_date"], keys_like=sales)
     unsold = houses.join(sales.select("house_id").distinct(), "house_id", "anti")
-    return (
-        sold.unionByName(unsold, allowMissingColumns=True)
-        .fillna({"is_vacation": False})
-        .select("house_id", *HOUSE_COLUMNS, "sale_date", *DATE_PARTS, "is_vacation", "price")
-    )
+    return sold.unionByName(unsold, allowMissingColumns=True).fillna({"is_vacation": False}).select(*STAR_COLUMNS)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,8 +131,7 @@ def refit_best_logged_trial(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Train a final model on the source records with the best valid settings of all logged searches."""
-    source = HousingData(spark, data_dir)
-    usable = typed_trials(source.table("runs"), source.table("run_params")).dropna(subset=[*SETTINGS, "test_loss"])
+    usable = HousingData(spark, data_dir, workspace).trials().dropna(subset=[*SETTINGS, "test_loss"])
     best = usable.orderBy("test_loss", "run_id").first()
     if best is None:
         raise TrainingError("no logged trial has finished with valid settings and a result")

@@ -10,7 +10,6 @@ from pricewright.operators.joins import join_skewed
 from pricewright.operators.ordering import scan_in_order
 from pricewright.parameters import PRODUCTION, SALE_MODEL, SCORING_STAGES, SCORING_WINDOW, STAGING, UNSTAGED, DateWindow
 from pricewright.plans.inputs import HousingData
-from pricewright.sources.files import read_table
 from pricewright.sources.records import utc_now
 from pricewright.sources.schemas import DATE_INPUTS, HOUSE_COLUMNS, SALE_INPUTS
 from pricewright.sources.scratch import materialize
@@ -28,7 +27,7 @@ def register_model_versions(spark: SparkSession, data_dir: str, *, workspace: Wo
     The name is the last part of the experiment's path, and versions follow the runs' starts.
     Works on a saved copy of the registry and returns all of it, with the added versions marked.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     tracker.adopt({"model_registry": data.table("model_registry")})
     registry = tracker.read("model_registry")
@@ -60,14 +59,14 @@ def register_model_versions(spark: SparkSession, data_dir: str, *, workspace: Wo
     )
 
 
-def latest_version_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_version_by_stage(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Resolve every model name and scoring stage, even an empty one, to the version that scoring would load."""
-    return _stage_table(read_table(spark, data_dir, "model_registry"))
+    return _stage_table(HousingData(spark, data_dir, workspace).table("model_registry"))
 
 
-def audit_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_registered_models(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Check every registered version for a model that can be scored, before a scoring run fails on it."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     registry = data.table("model_registry")
     model_finding = (
         F.when(~is_sound_model(), "unsound")
@@ -102,7 +101,7 @@ def promote_staging_model(
 
     Works on a saved copy of the registry; returns the name's versions with their stage before and after.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     tracker.adopt({"model_registry": data.table("model_registry")})
     before = ModelRegistry(tracker.read("model_registry"), data.table("run_models"))
@@ -115,7 +114,7 @@ def promote_staging_model(
     mse = errors.dropna().agg(*(F.avg(F.col(stage) ** 2).alias(stage) for stage in contest)).first()
     compared = {stages[stage].version: mse[stage] for stage in contest if mse[stage] is not None}
     if compared and mse[STAGING] < mse[PRODUCTION]:
-        tracker.promote(name, stages[STAGING].version)
+        tracker.set_stage(name, stages[STAGING].version, PRODUCTION)
 
     def staged(registry: ModelRegistry, alias: str) -> DataFrame:
         return registry.versions_of(name).select("model_version", F.col("model_stage").alias(alias))
@@ -128,6 +127,13 @@ def promote_staging_model(
     )
 
 
+def stage_model(workspace: Workspace, *, version: int, stage: str = STAGING, name: str = SALE_MODEL) -> DataFrame:
+    """Move a version in the workspace's registry to another stage, and list the name's versions."""
+    tracker = Tracker(workspace)
+    tracker.set_stage(name, version, stage)
+    return tracker.registry().versions_of(name)
+
+
 def _stage_table(registry: DataFrame) -> DataFrame:
     def resolved(stage: str) -> Column:
         version = F.when(F.col("model_stage") == stage, F.col("model_version"))

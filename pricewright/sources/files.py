@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.errors import SchemaError
+from pricewright.sources.folders import has_match
 from pricewright.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return _without_non_finite(spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table)))
+    return without_non_finite(spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table)))
+
+
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return has_match(spark, _path(data_dir, table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """The table's files as a stream, in their order of arrival."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a one-choice pattern matches a single file too.
-    return _without_non_finite(reader.parquet(_path(data_dir, "{" + table + "}")))
+    return without_non_finite(reader.parquet(_path(data_dir, "{" + table + "}")))
 
 
 def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,6 +57,11 @@ def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataF
     return read_table(spark, data_dir, table)
 
 
+def without_non_finite(rows: DataFrame) -> DataFrame:
+    cleaned = "IF(abs({0}) < double('infinity'), {0}, NULL) AS {0}"
+    return rows.selectExpr([cleaned.format(name) if kind == "double" else name for name, kind in rows.dtypes])
+
+
 def _require_columns(path: str, found: StructType, declared: StructType) -> None:
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = [
@@ -65,8 +75,3 @@ def _require_columns(path: str, found: StructType, declared: StructType) -> None
 
 def _path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
-
-
-def _without_non_finite(rows: DataFrame) -> DataFrame:
-    cleaned = "IF(abs({0}) < double('infinity'), {0}, NULL) AS {0}"
-    return rows.selectExpr([cleaned.format(name) if kind == "double" else name for name, kind in rows.dtypes])

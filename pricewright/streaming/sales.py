@@ -55,7 +55,7 @@ def stream_score_sales(
 
     Each batch has a partition of its own, so a batch that comes again replaces itself.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     production = data.production()
     gold = (workspace or Workspace.isolated(spark)).table(GOLD, "streamed_preds")
 
@@ -86,7 +86,7 @@ def stream_daily_error(
     A ledger notes which batch first brought each sale, and only those sales are added to the daily
     sums. The daily table carries the id of the last batch in it, so none is added twice.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     model = data.production().model
     workspace = workspace or Workspace.isolated(spark)
     ledger, daily = SaleLedger(workspace.table(SILVER, "counted_sales")), workspace.table(GOLD, "daily_error")

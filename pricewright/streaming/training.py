@@ -51,7 +51,7 @@ def stream_continued_training(
     The model is saved in one row together with its batch's id, so a batch that comes again is
     recognised and not learned twice. Earlier batches are never read again.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     start = data.trainable_production().model
     snapshots = (workspace or Workspace.isolated(spark)).table(TRACKING, "streamed_models")
     if not snapshots.exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -12,12 +13,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.errors import ModelUnavailableError
 from pricewright.learning.checkpoints import Checkpoints, Step
 from pricewright.learning.model import Model
 from pricewright.learning.training import Fit
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import require_valid_key
-from pricewright.parameters import ARCHIVED, PRODUCTION, UNSTAGED
+from pricewright.parameters import ARCHIVED, PRODUCTION, UNSTAGED, check_stage
 from pricewright.session import run_together
 from pricewright.sources.records import frame_of, utc_now
 from pricewright.sources.schemas import SCHEMAS
@@ -88,11 +90,11 @@ class Tracker:
 
     def experiment(self, name: str) -> int:
         """The id of the oldest experiment with this name, which is created if there is none."""
-        matching = F.when(experiment_name() == name.rstrip("/"), F.struct("created_at", "experiment_id"))
-        oldest, highest = self.read("experiments").agg(F.min(matching).experiment_id, F.max("experiment_id")).first()
-        if oldest is not None:
-            return oldest
-        new_id = (highest or 0) + 1
+        named = self.read("experiments").where(experiment_name() == name.rstrip("/"))
+        if oldest := named.orderBy("created_at", "experiment_id").first():
+            return oldest.experiment_id
+        # Unlike the next free number, a random one cannot clash with the ids in runs that are adopted later.
+        new_id = secrets.randbits(53)
         self._append("experiments", [{"experiment_id": new_id, "experiment_name": name, "created_at": utc_now()}])
         return new_id
 
@@ -143,15 +145,17 @@ class Tracker:
         require_valid_key(together, ["model_name", "model_version"], registry.name)
         registry.append(versions)
 
-    def promote(self, name: str, version: int) -> None:
-        """Put a version into Production and archive the name's versions that were there."""
-        is_named, stage = F.col("model_name") == name, F.col("model_stage")
-        restaged = (
-            F.when(is_named & (F.col("model_version") == version), PRODUCTION)
-            .when(is_named & (stage == PRODUCTION), ARCHIVED)
-            .otherwise(stage)
-        )
-        self.table("model_registry").replace(self.read("model_registry").withColumn("model_stage", restaged))
+    def set_stage(self, name: str, version: int, stage: str) -> None:
+        """Move a version to a stage. If that is Production, the name's versions that were there are archived."""
+        if stage != ARCHIVED:
+            check_stage(stage)
+        versions, is_named = self.read("model_registry"), F.col("model_name") == name
+        is_moved = is_named & (F.col("model_version") == version)
+        if versions.where(is_moved).isEmpty():
+            raise ModelUnavailableError(f"{name!r} has no version numbered {version}")
+        is_ousted = is_named & (F.col("model_stage") == PRODUCTION) & F.lit(stage == PRODUCTION)
+        restaged = F.when(is_moved, stage).when(is_ousted, ARCHIVED).otherwise(F.col("model_stage"))
+        self.table("model_registry").replace(versions.withColumn("model_stage", restaged))
 
     def delete_model(self, name: str) -> None:
         """Remove all versions of a registered model. An absent one is no error."""

@@ -89,8 +89,8 @@ def duckdb_result(data_dir: str, statement: str) -> pa.Table:
 
 def complete_sales(data_dir: str, start: str, end: str) -> pd.DataFrame:
     """The window's distinct sales that have a price and all inputs, by `sale_id`."""
-    statement = f"-- uses: sale_inputs\nSELECT DISTINCT * FROM sale_inputs WHERE sale_date BETWEEN '{start}' AND '{end}'"
-    sales = duckdb_result(data_dir, statement).to_pandas()
+    statement = f"-- uses: sale_inputs\nFROM sale_inputs WHERE sale_date BETWEEN '{start}' AND '{end}'"
+    sales = duckdb_result(data_dir, statement).to_pandas().drop_duplicates()
     return sales.dropna(subset=[*SALE_INPUTS, "price"]).set_index("sale_id").sort_index()
 
 

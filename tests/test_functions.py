@@ -30,7 +30,8 @@ def test_age_bands_include_their_lower_bound(spark):
 
 
 def test_downtown_includes_both_ends(spark):
-    assert_maps(spark, location, "double", {36.99: "Metro", 37: "Downtown", 38: "Downtown", 38.01: "Metro", None: "Metro"})
+    expected = {36.99: "Metro", 37: "Downtown", 38: "Downtown", 38.01: "Metro", None: "Metro"}
+    assert_maps(spark, location, "double", expected)
 
 
 def test_only_finite_numbers_are_values(spark):

@@ -140,7 +140,8 @@ def test_house_counts_are_close(spark, data_dir):
     estimates = by_key(approx_houses_per_window(spark, data_dir))
     assert list(estimates.index) == list(range(1, 13))
     for month, row in estimates.iterrows():
-        own, so_far = sales.house_id[sales.sale_date.dt.month == month], sales.house_id[sales.sale_date.dt.month <= month]
+        own = sales.house_id[sales.sale_date.dt.month == month]
+        so_far = sales.house_id[sales.sale_date.dt.month <= month]
         assert row.sale_rows == len(own)
         assert (row.houses, row.houses_to_date) == pytest.approx((own.nunique(), so_far.nunique()), rel=0.03)
 

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from pricewright.errors import KeyViolationError
+from pricewright.errors import KeyViolationError, ModelUnavailableError, ParameterError
 from pricewright.plans.feature_tables import date_features
+from pricewright.plans.fitting import train_price_model
 from pricewright.plans.inputs import HousingData
+from pricewright.plans.run_reports import run_overview
+from pricewright.plans.scoring import score_sales
 from pricewright.plans.teardown import clean_up
-from pricewright.plans.versions import promote_staging_model, register_model_versions
+from pricewright.plans.versions import promote_staging_model, register_model_versions, stage_model
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
 from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
-from tests.support import by_key, constant_model, duckdb_result, house, restarted, sale, version, write_tables
+from tests.support import by_key, constant_model, duckdb_result, house, mse, restarted, sale, version, write_tables
 
 
 def test_trailing_slashes_name_the_same_experiment_but_case_does_not(workspace):
     tracker = Tracker(workspace)
-    assert [tracker.experiment(name) for name in ("/a/b/", "/a/b", "/a/B", "/a/b//")] == [1, 1, 2, 1]
+    first, same, other, same_again = map(tracker.experiment, ("/a/b/", "/a/b", "/a/B", "/a/b//"))
+    assert first == same == same_again != other
 
 
 def test_versions_count_per_name_and_a_run_is_registered_once(workspace):
@@ -28,6 +32,30 @@ def test_versions_count_per_name_and_a_run_is_registered_once(workspace):
     assert tracker.read("model_registry").count() == 3
 
 
+def test_only_known_versions_move_to_known_stages(workspace):
+    Tracker(workspace).register("housing", "run")
+    with pytest.raises(ModelUnavailableError):
+        stage_model(workspace, version=2)
+    with pytest.raises(ParameterError):
+        stage_model(workspace, version=1, stage="Retired")
+    assert stage_model(workspace, version=1, stage="Archived").first().model_stage == "Archived"
+
+
+def test_a_trained_model_is_registered_promoted_and_used_by_separate_jobs(spark, sample_dir, workspace):
+    train_price_model(spark, sample_dir, end="2021-11-30", max_epochs=3, workspace=workspace)
+    assert list(by_key(run_overview(spark, sample_dir, workspace=workspace)).epochs) == [3, 3]
+
+    added = register_model_versions(spark, sample_dir, workspace=restarted(workspace)).where("is_new").collect()
+    assert [row.model_name for row in added] == ["housing"] * 2
+    newest = max(row.model_version for row in added)
+    stage_model(workspace, version=newest)
+    contest = by_key(promote_staging_model(spark, sample_dir, workspace=workspace))
+    assert list(contest.index[contest.stage_after == "Production"]) == [newest]
+
+    scored = score_sales(spark, sample_dir, stage="Production", workspace=restarted(workspace))
+    assert mse(scored.dropna().toPandas()) == pytest.approx(contest.mse[newest])
+
+
 def test_registering_again_adds_no_version(spark, odd_dir, workspace):
     first = register_model_versions(spark, odd_dir, workspace=workspace).collect()
     again = register_model_versions(spark, odd_dir, workspace=restarted(workspace)).collect()
