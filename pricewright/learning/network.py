@@ -25,8 +25,8 @@ ADAM_DECAYS = (0.9, 0.999)
 ADADELTA_DECAY = 0.95
 EPSILON = 1e-7
 
-# Rows handled at a time, so that the hidden units' values stay in the processor's cache.
-CHUNK_ROWS = 1024
+# Rows handled at a time: few enough for the processor's cache, and a multiple of the usual BLAS tile widths.
+CHUNK_ROWS = 1152
 
 
 def layer_matrices(layers: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
@@ -47,27 +47,15 @@ def initial_weights(layers: Sequence[int], random: np.random.Generator) -> np.nd
 
 
 def predict(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The output for each column of `inputs`.
+    """The output for each column of `inputs`, which is its error against a label of 0.
 
-    Equal inputs get the same last digit in any batch: all chunks are padded to one width, and
-    einsum, unlike a BLAS product, treats all their columns alike.
+    A matrix product sums up its ragged edge in another order than the rest. Padding every chunk
+    to full size avoids that edge, so equal inputs get the same last digit in any batch.
     """
-    *hidden_layers, output_layer = layer_matrices(layers, weights)
-    floors = [np.zeros((matrix.shape[1], CHUNK_ROWS)) for matrix in hidden_layers]
-    padded = np.pad(inputs, [(0, 0), (0, -inputs.shape[1] % CHUNK_ROWS)])
-    outputs = np.empty(padded.shape[1])
-    for start in range(0, len(outputs), CHUNK_ROWS):
-        values = np.ascontiguousarray(padded[:, start : start + CHUNK_ROWS])
-        for matrix, floor in zip(hidden_layers, floors):
-            values = np.maximum(_weighted_sums(matrix, values), floor)
-        outputs[start : start + CHUNK_ROWS] = _weighted_sums(output_layer, values)[0]
-    return outputs[: inputs.shape[1]]
-
-
-def _weighted_sums(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
-    sums = np.einsum("iu,ic->uc", matrix[:-1], values, order="C")
-    sums += matrix[-1][:, None]
-    return sums
+    count, matrices = inputs.shape[1], layer_matrices(layers, weights)
+    examples = np.zeros(((count // CHUNK_ROWS + 1) * CHUNK_ROWS, len(inputs) + 2), order="F")
+    examples[:count, :-2], examples[:, -2] = inputs.T, 1
+    return np.concatenate([_forward(matrices, chunk)[1][0] for chunk in _chunks(examples)])[:count]
 
 
 def squared_error(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> float:

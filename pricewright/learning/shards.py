@@ -79,10 +79,11 @@ def shard_examples(
         raise TrainingError("there are no complete rows to train on")
     shards = shard_count(sum(counts.values()))
 
+    inputs = [column.alias(f"_input_{number}") for number, column in enumerate(scaler.columns())]
     blocks = (
         rows.repartition(shards, key)
         .sortWithinPartitions(key)
-        .select(F.spark_partition_id().alias("_shard"), "split", *scaler.columns(), F.lit(1.0).alias("_one"), label)
+        .select(F.spark_partition_id().alias("_shard"), "split", *inputs, F.lit(1.0).alias("_one"), label)
         .mapInArrow(_packer(precision), "shard int, split string, block binary")
         .persist()
     )

@@ -97,12 +97,15 @@ def leaders(rows: DataFrame, group: str, score: str, key: str, places: int) -> D
     """
 
     def own_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[pa.RecordBatch] = []
+        kept, scores_to_reach = [], {}
         for batch in batches:
             pool = pa.Table.from_batches([*kept, batch])
-            entries = pool.select([group, score, key]).to_pandas().drop_duplicates(key)
-            ranked = entries.sort_values(key).sort_values(score, ascending=False, kind="stable")
-            kept = pool.take(ranked.groupby(group).head(places).index.to_numpy()).to_batches()
+            entries = pool.select([group, score, key]).to_pandas(use_threads=False)
+            beaten = entries[score] < entries[group].map(scores_to_reach)
+            ranked = entries[~beaten].drop_duplicates(key).sort_values([score, key], ascending=[False, True])
+            best = ranked.groupby(group).head(places)
+            kept = pool.take(best.index.to_numpy()).to_batches()
+            scores_to_reach = best.groupby(group)[score].min(min_count=places)
         yield from kept
 
     ranking = Window.partitionBy(group).orderBy(F.desc(score), key)

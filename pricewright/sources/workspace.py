@@ -90,9 +90,14 @@ class Workspace:
 
     def drop_database(self, database: str) -> None:
         """Drop the database with its tables. An absent one is no error."""
-        for name in self._listed(database):
-            self.table(database, name).drop()
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database_name(database)}")
+        if not self.has_database(database):
+            return
+        name = self.database_name(database)
+        if has_match(self.spark, f"{self.spark.catalog.getDatabase(name).locationUri}/*"):
+            raise StorageError(f"the folder of database {name} holds someone else's data, which Spark would delete")
+        for table in self._listed(database):
+            self.table(database, table).drop()
+        self.spark.sql(f"DROP DATABASE {name}")
 
     def _listed(self, database: str) -> list[str]:
         if not self.has_database(database):
