@@ -94,6 +94,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         run_reports.early_stop_points,
         run_reports.best_checkpoints,
         run_reports.warm_start_lineage,
+        run_reports.orphaned_run_rows,
     ),
     "Model versions": (
         versions.register_model_versions,
@@ -119,6 +120,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         evaluation.largest_errors,
         evaluation.approx_error_quantiles,
         evaluation.unscaled_scoring_gap,
+        evaluation.input_importance,
     ),
     "Streams": (
         stream_ingest_sales,

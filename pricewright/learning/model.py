@@ -75,6 +75,12 @@ class Model:
 
         return predicted
 
+    def blind_to(self, feature: str) -> Model:
+        """The model as it would predict if the feature always had its mean."""
+        weights = self.weights.copy()
+        network.layer_matrices(self.layers, weights)[0][:-1][np.equal(self.features, feature)] = 0
+        return replace(self, weights=weights)
+
     def rebased(self, scaler: Scaler) -> Model:
         """The same function of the raw inputs, expressed for another scaler of the same features."""
         old_scales = np.array(self.scaler.scales)

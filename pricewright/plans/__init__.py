@@ -1,6 +1,6 @@
 """The batch jobs.
 
 Each job is a function of a session and the folder that holds the input tables, and returns a
-DataFrame. Its settings are keyword arguments. A job that saves tables takes a `workspace`, and
-makes a new one in the cluster's shared folder if none is given.
+DataFrame. Its settings are keyword arguments. Given a `workspace`, it goes on from what earlier
+jobs saved there and adds its own tables; otherwise these go to a new one in the shared folder.
 """

@@ -32,7 +32,7 @@ from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import Workspace
-from pricewright.tracking.registry import ModelVersion, prediction_of
+from pricewright.tracking.registry import MODELS_PER_PAGE, ModelVersion, prediction_of
 from pricewright.tracking.tracker import Metric, Run, Tracker
 
 EVALUATION_WINDOWS = {"training": TRAINING_WINDOW, "later": LATER_WINDOW, "scoring": SCORING_WINDOW}
@@ -88,8 +88,11 @@ def evaluate_model_versions(
     to nine decimals the higher comes first; one that cannot predict any sale gets no place.
     """
     data = HousingData(spark, data_dir, workspace)
-    sales = data.sale_inputs(window).where(F.isnotnull("price"))
-    pages = (materialize(_version_errors(sales, page)) for page in data.registry().pages(name))
+    registry = data.registry()
+    sales = data.sale_inputs(window).where(F.isnotnull("price")).select(*SALE_INPUTS, "price")
+    if registry.versions_of(name).count() > MODELS_PER_PAGE:
+        sales = materialize(sales)
+    pages = (materialize(_version_errors(sales, page)) for page in registry.pages(name))
     errors = reduce(DataFrame.unionByName, pages, frame_of(spark, [], _VERSION_ERRORS_SCHEMA))
     ranked = number_rows(errors, [F.round("mse", 9).asc_nulls_last(), F.desc("model_version")], "place", start=1)
     return ranked.withColumn("place", F.when(F.col("pairs") > 0, F.col("place").cast("int")))
@@ -182,6 +185,30 @@ def unscaled_scoring_gap(
     )
 
 
+def input_importance(
+    spark: SparkSession, data_dir: str, *, window: DateWindow = AFTER_TRAINING, workspace: Workspace | None = None
+) -> DataFrame:
+    """Measure how much the error grows without each input, to see which features are worth looking up.
+
+    An input is taken away by holding it at the mean in the model's scaler. All inputs share one pass.
+    """
+    data = HousingData(spark, data_dir, workspace)
+    model = data.production().model
+    blinded = {f"without_{name}": model.blind_to(name).predict(SALE_INPUTS) for name in SALE_INPUTS}
+    scored = data.sale_inputs(window).withColumns({"predicted_price": model.predict(SALE_INPUTS), **blinded})
+    per_input = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("pairs"),
+            F.avg(_error() ** 2).alias("mse"),
+            F.avg((F.col(prediction) - F.col("price")) ** 2).alias("mse_without"),
+        )
+        for name, prediction in zip(SALE_INPUTS, blinded)
+    )
+    measured = scored.where(_error().isNotNull()).agg(F.array(*per_input).alias("inputs")).select(F.inline("inputs"))
+    return measured.withColumn("increase", F.col("mse_without") - F.col("mse"))
+
+
 def _error() -> Column:
     return F.col("predicted_price") - F.col("price")
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.features import FeatureStore, FeatureTable
 from pricewright.operators.keys import key_violations, newest_per_key
-from pricewright.plans.feature_definitions import HOUSE_FEATURES, HOUSE_TABLE, house_feature_table
+from pricewright.plans.feature_definitions import HOUSE_FEATURES, HOUSE_TABLE, house_feature_table, save_feature_tables
 from pricewright.plans.inputs import HousingData
-from pricewright.session import run_together
+from pricewright.session import background
 from pricewright.sources.workspace import SILVER, Workspace
 
 # Of a house's updates the latest change counts, and of simultaneous ones the last entered.
@@ -28,18 +28,19 @@ CANDIDATE_KEYS = {
 def house_features(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Recode the house dimension into the keyed house feature table, with age bands and a location."""
     store = FeatureStore(workspace or Workspace.isolated(spark))
-    return store.save(HousingData(spark, data_dir).house_features())
+    return store.save(HousingData(spark, data_dir, workspace).house_features())
 
 
 def date_features(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Combine the calendar with the vacation days into the keyed date feature table."""
     store = FeatureStore(workspace or Workspace.isolated(spark))
-    return store.save(HousingData(spark, data_dir).date_features())
+    return store.save(HousingData(spark, data_dir, workspace).date_features())
 
 
 def build_feature_store(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Save both feature tables in the `feature_store` database, and describe every column as it is stored."""
-    store = HousingData(spark, data_dir).saved_features(workspace or Workspace.standard(spark))
+    data = HousingData(spark, data_dir, workspace)
+    store = save_feature_tables(workspace or Workspace.standard(spark), data.house_features(), data.date_features())
     return reduce(DataFrame.unionByName, map(describe_columns, store.values()))
 
 
@@ -61,12 +62,12 @@ def describe_columns(table: FeatureTable) -> DataFrame:
     return table.rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def feature_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_key_violations(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """List the null and repeated keys that would stop an input table from becoming a feature table.
 
     This is the check on which `FeatureStore.save` refuses a table; here nothing is saved.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     per_candidate = (
         key_violations(data.table(name), key)
         .withColumnsRenamed({"sale_date": "key_date", "vacation_date": "key_date"})
@@ -82,16 +83,14 @@ def upsert_house_features(spark: SparkSession, data_dir: str, *, workspace: Work
 
     Updates that name no house are quarantined. If the merge fails, the table stays as it was.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
     store, updates = FeatureStore(workspace), data.table("house_updates")
-    before, _ = run_together(
-        spark,
-        partial(store.save, data.house_features()),
-        partial(workspace.table(SILVER, "house_update_quarantine").replace, updates.where(F.isnull("house_id"))),
-    )
     saved = store.storage(HOUSE_TABLE)
-    saved.upsert(house_feature_table(latest_updates(updates)).rows)
+    with background(spark) as submit:
+        submit(workspace.table(SILVER, "house_update_quarantine").replace, updates.where(F.isnull("house_id")))
+        before = saved.read() if HOUSE_TABLE in store else store.save(data.house_features())
+        saved.upsert(house_feature_table(latest_updates(updates)).rows)
 
     features, earlier = F.struct(*HOUSE_FEATURES), F.col("earlier")
     outcome = F.when(earlier.isNull(), "inserted").when(features.eqNullSafe(earlier), "unchanged").otherwise("updated")

@@ -51,7 +51,7 @@ def train_price_model(
     as runs. Returns every complete sale with the final prediction and the test error.
     """
     window = DateWindow.parse(start, end)
-    source = HousingData(spark, data_dir)
+    source = HousingData(spark, data_dir, workspace)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     store, _ = run_together(
         spark,
@@ -110,7 +110,7 @@ def fit_history(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fit the seven-input network with early stopping; report each saved epoch and the checkpoint to keep."""
-    sales = stored_examples(HousingData(spark, data_dir).complete_sales(window))
+    sales = stored_examples(HousingData(spark, data_dir, workspace).complete_sales(window))
     data = PricedRows.prepare(sales, "sale_id", SALE_INPUTS, [VALIDATION], seed)
     checkpoints = Tracker(workspace or Workspace.isolated(spark)).checkpoints(uuid4().hex)
     with data.sharded() as examples:
@@ -173,7 +173,7 @@ def monthly_retrain_backtest(
     """
     tracker = Tracker(workspace or Workspace.isolated(spark))
     experiment_id = tracker.experiment(EXPERIMENT)
-    sales = materialize(HousingData(spark, data_dir).complete_sales(CALENDAR_YEAR).drop("house_id"))
+    sales = materialize(HousingData(spark, data_dir, workspace).complete_sales(CALENDAR_YEAR).drop("house_id"))
 
     def replay(month: DateWindow) -> tuple[Run, DataFrame]:
         known = sales.where(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pricewright.plans.feature_definitions import (
 from pricewright.sources.files import has_table, read_table, without_non_finite
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.scratch import materialize
-from pricewright.sources.workspace import Workspace
+from pricewright.sources.workspace import SILVER, Workspace
 from pricewright.tracking.logs import typed_trials
 from pricewright.tracking.registry import ModelRegistry, ModelVersion
 from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
@@ -31,8 +33,8 @@ from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
 class HousingData:
     """The input tables in one folder.
 
-    Once a `workspace` has runs or model versions of its own, they are read instead of the folder's,
-    so that one job can use what another has trained or promoted.
+    What earlier jobs have saved in `workspace` comes first: its star schema, feature tables, runs and
+    model versions. So one job can go on from what another has prepared, trained or promoted.
     """
 
     spark: SparkSession
@@ -40,13 +42,11 @@ class HousingData:
     workspace: Workspace | None = None
 
     def table(self, name: str) -> DataFrame:
-        if not (self.workspace and name in TRACKING_TABLES and Tracker(self.workspace).table(name).exists()):
-            return read_table(self.spark, self.data_dir, name)
-        own = without_non_finite(Tracker(self.workspace).read(name))
-        if name == "run_models" and has_table(self.spark, self.data_dir, name):
-            # A registry that began as a copy names the models of both places.
-            return own.unionByName(read_table(self.spark, self.data_dir, name).join(own, "run_id", "anti"))
-        return own
+        if self.workspace and name in TRACKING_TABLES:
+            return self._tracked(name)
+        if self.workspace and (prepared := self.workspace.table(SILVER, name)).exists():
+            return prepared.read()
+        return read_table(self.spark, self.data_dir, name)
 
     def sales(self, window: DateWindow) -> DataFrame:
         """The sale rows dated in the window, repeats included."""
@@ -58,13 +58,19 @@ class HousingData:
     def date_features(self) -> FeatureTable:
         return date_feature_table(calendar_of(self.spark, CALENDAR_YEAR), self.table("vacations"))
 
+    def kept_features(self) -> Mapping[str, FeatureTable]:
+        """The feature tables that earlier jobs have saved, and perhaps updated since."""
+        return FeatureStore(self.workspace) if self.workspace else {}
+
     def saved_features(self, workspace: Workspace) -> FeatureStore:
-        return save_feature_tables(workspace, self.house_features(), self.date_features())
+        """The job's store with both feature tables, of which only those not kept are built."""
+        builders, kept = {HOUSE_TABLE: self.house_features, DATE_TABLE: self.date_features}, self.kept_features()
+        return save_feature_tables(workspace, *(build() for name, build in builders.items() if name not in kept))
 
-    def input_features(self) -> dict[str, FeatureTable]:
-        """The tables behind the seven sale inputs, computed on the fly and without the vacation flag."""
+    def input_features(self) -> Mapping[str, FeatureTable]:
+        """The kept feature tables or, in their absence, what the seven sale inputs need, computed on the fly."""
         calendar = FeatureTable(DATE_TABLE, ["calendar_date"], calendar_of(self.spark, CALENDAR_YEAR))
-        return {HOUSE_TABLE: self.house_features(), DATE_TABLE: calendar}
+        return ChainMap(self.kept_features(), {HOUSE_TABLE: self.house_features(), DATE_TABLE: calendar})
 
     def with_inputs(self, sales: DataFrame, distinct: bool = False) -> DataFrame:
         """Add the seven sale inputs. With `distinct`, copies of a sale are dropped first, while they are narrow."""
@@ -100,6 +106,17 @@ class HousingData:
         """Add the Production model's `predicted_price` to sales that have their inputs."""
         return sale_inputs.withColumn("predicted_price", self.production().model.predict(SALE_INPUTS))
 
+    def _tracked(self, name: str) -> DataFrame:
+        tracker = Tracker(self.workspace)
+        own = without_non_finite(tracker.read(name))
+        if not has_table(self.spark, self.data_dir, name):
+            return own
+        given = read_table(self.spark, self.data_dir, name)
+        if name == "run_models":
+            # A registry that began as a copy names the models of both places.
+            return own.unionByName(given.join(own, "run_id", "anti"))
+        return own if tracker.table(name).exists() else given
+
 
 def stored_examples(sale_inputs: DataFrame) -> DataFrame:
     """The sales' ids, inputs and prices, stored so that the many passes of a fit do not repeat the lookups."""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pricewright.functions.dates import start_of_day, year_month
 from pricewright.operators.ordering import number_rows
 from pricewright.parameters import SCORING_WINDOW
+from pricewright.plans.inputs import HousingData
 from pricewright.session import run_together
-from pricewright.sources.files import read_table, read_verified_table
+from pricewright.sources.files import read_verified_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.sources.workspace import SILVER, Table, Workspace
 
@@ -44,10 +45,11 @@ def append_new_houses(spark: SparkSession, data_dir: str, *, workspace: Workspac
 
     The delivery is loaded twice, as happens when a load is retried; the second time adds nothing.
     """
-    houses = read_table(spark, data_dir, "house_data").withColumn("record_id", F.lit(None).cast("bigint"))
+    data = HousingData(spark, data_dir, workspace)
+    houses = data.table("house_data").withColumn("record_id", F.lit(None).cast("bigint"))
     dimension = (workspace or Workspace.isolated(spark)).table(SILVER, "houses")
     dimension.create_if_absent(houses.select("house_id", "record_id", *HOUSE_COLUMNS))
-    delivery = read_table(spark, data_dir, "housing_raw")
+    delivery = data.table("housing_raw")
     add_houses(dimension, delivery)
     add_houses(dimension, delivery)
     return dimension.read()
@@ -71,7 +73,7 @@ def store_sales_by_month(
     The sales booked before `cutoff` come as a first load, and the rest, late ones included, as a second.
     """
     facts = (workspace or Workspace.isolated(spark)).table(SILVER, "sales_by_month")
-    sales = read_table(spark, data_dir, "house_sells")
+    sales = HousingData(spark, data_dir, workspace).table("house_sells")
     booked_early = F.col("recorded_at") < start_of_day(cutoff)
     load_sales(facts, sales.where(booked_early), load_no=1)
     load_sales(facts, sales.where(~booked_early), load_no=2)

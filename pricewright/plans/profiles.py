@@ -12,19 +12,26 @@ from pricewright.plans.inputs import HousingData
 from pricewright.sources.files import read_table
 from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import HOUSE_COLUMNS, HOUSE_INPUTS
+from pricewright.sources.workspace import Workspace
 
 PROFILE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # 2**14 registers give a standard error of 0.8% in a few kilobytes.
 HLL_PRECISION = 14
 
 
-def input_drift(spark: SparkSession, data_dir: str, *, baseline_window: DateWindow = TRAINING_WINDOW) -> DataFrame:
+def input_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline_window: DateWindow = TRAINING_WINDOW,
+    workspace: Workspace | None = None,
+) -> DataFrame:
     """Show month by month how far the house inputs have moved from what the scaler saw in training.
 
     Shift and spread are in units of the baseline's standard deviation. `outside_count` counts the
     values beyond the baseline's extremes, for which a model has to extrapolate.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
 
     def drift(baseline: Row) -> Column:
         value = F.col(baseline.feature)
@@ -53,12 +60,12 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_percentiles(values.unionByName(listed), "column_name", "value", PROFILE_PERCENTILES)
 
 
-def approx_houses_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_houses_per_window(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Estimate from how many different houses each month, and the year up to it, draws its sales.
 
     The sales are read once into monthly sketches; the growing windows are unions of those.
     """
-    sales = HousingData(spark, data_dir).sales(CALENDAR_YEAR).where(F.isnotnull("house_id"))
+    sales = HousingData(spark, data_dir, workspace).sales(CALENDAR_YEAR).where(F.isnotnull("house_id"))
     sketches = (
         sales.withColumn("lane", sketch_lane())
         .groupBy(F.month("sale_date").alias("sold_in"), "lane")

@@ -13,6 +13,7 @@ from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import unseen_rows
 from pricewright.operators.upserts import KeyedTable
 from pricewright.parameters import SCORING_WINDOW, DateWindow
+from pricewright.plans.feature_definitions import HOUSE_TABLE
 from pricewright.plans.feature_tables import latest_updates
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.schemas import DATE_INPUTS, HOUSE_INPUTS, SALE_INPUTS
@@ -66,7 +67,8 @@ def rescore_changed_houses(
     scored = data.sale_inputs(window, distinct=True).select(*columns, prediction.alias("predicted_price"))
     stored = gold.create(scored, ["sale_id"])
 
-    with materialized(changed_houses(data.table("house_data"), data.table("house_updates"))) as changed:
+    houses = data.input_features()[HOUSE_TABLE].rows
+    with materialized(changed_houses(houses, data.table("house_updates"))) as changed:
         revisions = workspace.table(GOLD, "prediction_revisions").replace(
             join_skewed(stored, changed, ["house_id"], "inner", spread_by=["sale_id"]).select(
                 *columns, F.col("predicted_price").alias("old_prediction"), prediction.alias("new_prediction")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ from pricewright.tracking.logs import (
 )
 
 CURVE_METRICS = ("loss", "val_loss", "mse", "val_mse")
+# Every column that names a run, with its table.
+RUN_LINKS = (
+    ("runs", "parent_run_id"),
+    ("runs", "init_run_id"),
+    ("run_params", "run_id"),
+    ("run_metrics", "run_id"),
+    ("run_models", "run_id"),
+    ("model_registry", "run_id"),
+)
 
 
 def run_overview(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
@@ -161,3 +172,31 @@ def warm_start_lineage(spark: SparkSession, data_dir: str, *, workspace: Workspa
         F.col("total_weight").alias("total_epochs"),
         F.when(F.isnull("root"), "cycle").when(F.col("broken"), "lost").otherwise("fresh").alias("origin"),
     )
+
+
+def orphaned_run_rows(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+    """Count the tracking rows that name a run which is gone, as left behind by purges and clean-ups.
+
+    Rows are counted per run before they meet the runs, so the join sees each run only a few times.
+    """
+    data = HousingData(spark, data_dir, workspace)
+    links = (
+        data.table(table).select(F.lit(number).alias("link"), F.col(column).alias("run_id"))
+        for number, (table, column) in enumerate(RUN_LINKS)
+    )
+    named = reduce(DataFrame.unionByName, links).where(F.isnotnull("run_id")).groupBy("run_id", "link").count()
+    present = data.table("runs").select("run_id", F.lit(True).alias("present"))
+
+    def findings(number: int, table: str, column: str) -> Column:
+        rows = F.when(F.col("link") == number, F.col("count"))
+        orphaned = F.when(F.isnull("present"), rows)
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.zeroifnull(F.sum(rows)).alias("linked_rows"),
+            F.zeroifnull(F.sum(orphaned)).alias("orphaned_rows"),
+            F.count(orphaned).alias("missing_runs"),
+        )
+
+    per_link = F.array(*(findings(number, *link) for number, link in enumerate(RUN_LINKS)))
+    return named.join(present, "run_id", "left").agg(per_link.alias("links")).select(F.inline("links"))

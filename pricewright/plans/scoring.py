@@ -17,7 +17,7 @@ from pricewright.parameters import (
     UNSTAGED,
     DateWindow,
 )
-from pricewright.plans.feature_definitions import SALE_INPUT_LOOKUPS
+from pricewright.plans.feature_definitions import HOUSE_TABLE, SALE_INPUT_LOOKUPS
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.schemas import HOUSE_COLUMNS, SALE_INPUTS
 from pricewright.sources.workspace import GOLD, Workspace
@@ -44,12 +44,13 @@ def score_sales(
     data = HousingData(spark, data_dir, workspace)
     model = data.registry().load_stage(SALE_MODEL, stage).model
     store = data.saved_features(workspace or Workspace.standard(spark))
-    return publish_predictions(data.sales(window).drop("recorded_at"), store, model)
+    return publish_predictions(data.sales(window), store, model)
 
 
 def publish_predictions(sales: DataFrame, store: FeatureStore, model: Model) -> DataFrame:
     """Replace the gold table by the sales with their looked-up inputs and prediction; return it as saved."""
-    scored = attach_features(sales, store, SALE_INPUT_LOOKUPS).withColumn("predicted_price", model.predict(SALE_INPUTS))
+    inputs = attach_features(sales, store, SALE_INPUT_LOOKUPS, exclude=["recorded_at"])
+    scored = inputs.withColumn("predicted_price", model.predict(SALE_INPUTS))
     return store.workspace.table(GOLD, PREDICTIONS_TABLE).replace(scored)
 
 
@@ -86,7 +87,7 @@ def value_all_houses(spark: SparkSession, data_dir: str, *, workspace: Workspace
     production = data.production()
     year_end = day_literal(CALENDAR_YEAR.end)
     # The houses hold their own inputs and the day is the same for all, so nothing has to be joined.
-    inputs = data.house_features().rows.select("*", *date_parts(year_end))
+    inputs = data.input_features()[HOUSE_TABLE].rows.select("*", *date_parts(year_end))
     valuations = inputs.select(
         "house_id",
         year_end.alias("valuation_date"),

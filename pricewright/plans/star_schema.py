@@ -48,12 +48,13 @@ def save_star_schema(records: DataFrame, workspace: Workspace, seed: int) -> dic
     spark = workspace.spark
     houses = number_rows(records, ["record_id"], "house_id", start=0)
     sale_date = draw_day("house_id", seed, "sale date", DRAWN_DAYS).alias("sale_date")
+    booked = sale_date.cast("timestamp_ntz").alias("recorded_at")
     vacation_date = draw_day("id", seed, "vacation", DRAWN_DAYS).alias("vacation_date")
     tables = {
         "house_data": houses.select("house_id", *HOUSE_COLUMNS),
         "dates": calendar_of(spark, CALENDAR_YEAR),
         "vacations": spark.range(0, VACATION_DRAWS, 1, 1).select(vacation_date, F.lit(True).alias("is_vacation")),
-        "house_sells": houses.select("house_id", sale_date, "price"),
+        "house_sells": houses.select(F.col("house_id").alias("sale_id"), "house_id", sale_date, "price", booked),
     }
     workspace.create_database(SILVER)
     workspace.create_database(GOLD)
@@ -61,12 +62,12 @@ def save_star_schema(records: DataFrame, workspace: Workspace, seed: int) -> dic
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def star_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_check(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Show every house with its sales, their calendar values and vacation flag, as the check after a load.
 
     Nothing is tidied up: repeated sales stay, and a vacation day listed twice doubles its sales.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     calendar = calendar_of(spark, CALENDAR_YEAR)
     return join_star(data.table("house_data"), data.table("house_sells"), calendar, data.table("vacations"))
 
@@ -86,12 +87,12 @@ def join_star(houses: DataFrame, sales: DataFrame, calendar: DataFrame, vacation
     return sold.unionByName(unsold, allowMissingColumns=True).fillna({"is_vacation": False}).select(*STAR_COLUMNS)
 
 
-def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_integrity_report(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Count what would go missing or multiply when the sale facts meet their dimensions.
 
     Sales are counted per house and per day before any join, so the joins see each key once.
     """
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     sales = data.table("house_sells")
 
     def sale_rows_where(condition: Column) -> Column:
@@ -133,6 +134,6 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_dimension(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Save a calendar of all the years in which sales are dated, so that no dated sale misses its day."""
-    calendar = calendar_covering(read_table(spark, data_dir, "house_sells"), "sale_date")
+    calendar = calendar_covering(HousingData(spark, data_dir, workspace).table("house_sells"), "sale_date")
     table = (workspace or Workspace.isolated(spark)).table(SILVER, "calendar")
     return table.replace(calendar.withColumn("yyyy_mm", year_month(F.col("calendar_date"))))

@@ -24,11 +24,16 @@ from pricewright.sources.workspace import SILVER, TRACKING, Workspace
 
 
 def preview_sales_window(
-    spark: SparkSession, data_dir: str, *, window: DateWindow = TRAINING_WINDOW, rows: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: DateWindow = TRAINING_WINDOW,
+    rows: int = 1000,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Show the first sales of a window, by date and id, to look at before training or scoring."""
     order = ("sale_date", "sale_id")
-    first = HousingData(spark, data_dir).sales(window).orderBy(*order).limit(rows)
+    first = HousingData(spark, data_dir, workspace).sales(window).orderBy(*order).limit(rows)
     row_no = F.row_number().over(Window.orderBy(*order))
     return first.select(row_no.alias("row_no"), "sale_id", "house_id", "sale_date", "price")
 
@@ -41,22 +46,23 @@ def training_set(
     lookups: Sequence[FeatureLookup] = SALE_INPUT_LOOKUPS,
     label: str = "price",
     exclude: Sequence[str] = ("sale_id", "house_id", "sale_date", "recorded_at"),
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Attach the model inputs to the sales of a window, with the label last and the keys dropped."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     return attach_features(data.sales(window), data.input_features(), lookups, label, exclude)
 
 
 def lookup_all_features(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Attach every feature of the saved house and date tables to every sale, keeping keys and label."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     store = data.saved_features(workspace or Workspace.isolated(spark))
     return attach_features(data.table("house_sells"), store, ALL_FEATURE_LOOKUPS, "price", exclude=["recorded_at"])
 
 
-def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_coverage(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Tell per month and model input how many sales get a value from the lookups, and why the others do not."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     sales = attach_features(data.table("house_sells"), data.input_features(), ALL_FEATURE_LOOKUPS)
 
     def coverage(feature: str, key: str, never_null_if_found: str) -> Column:
@@ -79,7 +85,7 @@ def screen_training_sales(
     spark: SparkSession, data_dir: str, *, window: DateWindow = TRAINING_WINDOW, workspace: Workspace | None = None
 ) -> DataFrame:
     """Save the window's sales that a fit can take, and quarantine the others with the reason for each."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
     verdict = (
         F.when(F.isnull("house_id"), "null_house")
@@ -111,9 +117,10 @@ def split_train_test(
     window: DateWindow = TRAINING_WINDOW,
     test_share: float = HOLDOUT_SHARE,
     seed: int = DEFAULT_SEED,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Split the window's distinct sales at random into train and an exact share for test, repeatably."""
-    sales = HousingData(spark, data_dir).sales(window).select("sale_id", "sale_date").distinct()
+    sales = HousingData(spark, data_dir, workspace).sales(window).select("sale_id", "sale_date").distinct()
     return exact_split(materialize(sales), "sale_id", {TEST: test_share}, seed)
 
 
@@ -124,12 +131,13 @@ def split_stable_under_growth(
     test_share: float = HOLDOUT_SHARE,
     seed: int = DEFAULT_SEED,
     cutoff: date = LATER_WINDOW.start,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Hold out about a share of all sales for test, so that no sale changes sides when more arrive.
 
     A side depends on the sale's id alone, so a sale booked before `cutoff` had the same one back then.
     """
-    sales = read_table(spark, data_dir, "house_sells")
+    sales = HousingData(spark, data_dir, workspace).table("house_sells")
     once = sales.select("sale_id", (F.col("recorded_at") < start_of_day(cutoff)).alias("seen_earlier")).distinct()
     earlier_split = F.when(F.col("seen_earlier"), F.col("split")).alias("earlier_split")
     return stable_split(once, "sale_id", test_share, seed).select("sale_id", "seen_earlier", earlier_split, "split")
@@ -145,7 +153,7 @@ def scaler_fit(
     spark: SparkSession, data_dir: str, *, window: DateWindow = TRAINING_WINDOW, workspace: Workspace | None = None
 ) -> DataFrame:
     """Learn each model input's mean and spread from the window's sales, and save them in input order."""
-    statistics = feature_statistics(HousingData(spark, data_dir).sale_inputs(window), SALE_INPUTS)
+    statistics = feature_statistics(HousingData(spark, data_dir, workspace).sale_inputs(window), SALE_INPUTS)
     table = (workspace or Workspace.isolated(spark)).table(TRACKING, "sale_scaler")
     return table.replace(statistics.drop("lowest", "highest"))
 
@@ -156,9 +164,10 @@ def scaler_apply(
     *,
     training_window: DateWindow = TRAINING_WINDOW,
     scoring_window: DateWindow = SCORING_WINDOW,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Standardise training and scoring sales with one scaler that has seen only the training window."""
-    data = HousingData(spark, data_dir)
+    data = HousingData(spark, data_dir, workspace)
     scaler = Scaler.fit(data.sale_inputs(training_window), SALE_INPUTS)
     is_training = training_window.contains("sale_date")
     sales = data.with_inputs(data.table("house_sells").where(is_training | scoring_window.contains("sale_date")))

@@ -104,7 +104,7 @@ def tune_register_predict(
     `objective="validation"` the test rows stay unseen until the end.
     """
     tracker = Tracker(workspace or Workspace.isolated(spark))
-    tracker.adopt({"model_registry": HousingData(spark, data_dir).table("model_registry")})
+    tracker.adopt({"model_registry": HousingData(spark, data_dir, workspace).table("model_registry")})
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "objective": objective, "seed": seed})
     data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
     with data.sharded() as examples:
@@ -157,7 +157,7 @@ def resume_search(
 
     Works on saved copies of the run tables, where the new trials are logged under the same parent.
     """
-    source = HousingData(spark, data_dir)
+    source = HousingData(spark, data_dir, workspace)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     tracker.adopt({name: source.table(name) for name in ("runs", "run_params")})
     logged = typed_trials(tracker.read("runs"), tracker.read("run_params"))

@@ -68,7 +68,7 @@ def source_to_predictions(
     version = int(Workflow(records, workspace, tracker, settings).run()["score"])
 
     predictions = workspace.table(GOLD, PREDICTIONS_TABLE).read().select("house_id", "predicted_price")
-    sales = workspace.table(SILVER, "house_sells").read()
+    sales = workspace.table(SILVER, "house_sells").read().select("house_id", "sale_date", "price")
     return sales.join(predictions, "house_id", "left").withColumn("model_version", F.lit(version).cast("bigint"))
 
 
@@ -133,9 +133,10 @@ class Workflow:
         if self.tracker.has_run(run_id):
             return
         run = Run(self.tracker.experiment(EXPERIMENT), {"window": window, "seed": seed}, run_id=run_id)
+        inputs = attach_features(self._sales(window), self._features(), SALE_INPUT_LOOKUPS)
         with (
-            materialized(attach_features(self._sales(window), self._features(), SALE_INPUT_LOOKUPS)) as sales,
-            PricedRows.prepare(sales, "house_id", SALE_INPUTS, [], seed).sharded() as examples,
+            materialized(inputs.select("sale_id", *SALE_INPUTS, "price")) as sales,
+            PricedRows.prepare(sales, "sale_id", SALE_INPUTS, [], seed).sharded() as examples,
         ):
             untrained = NetworkSettings().new_learner(len(SALE_INPUTS), seed)
             checkpoints = self.tracker.checkpoints(run_id)

@@ -11,6 +11,8 @@ from pricewright.errors import ModelUnavailableError, ParameterError
 from pricewright.learning.model import Model
 from pricewright.parameters import CALENDAR_YEAR
 from pricewright.plans.backfill import HISTORY_TABLE, backfill_months, backfill_predictions
+from pricewright.plans.evaluation import input_importance
+from pricewright.plans.feature_tables import upsert_house_features
 from pricewright.plans.inputs import HousingData
 from pricewright.plans.revisions import merge_late_predictions, rescore_changed_houses
 from pricewright.plans.score_requests import serve_score_requests
@@ -23,6 +25,7 @@ from tests.support import (
     duckdb_result,
     house,
     local_path,
+    plain_output,
     restarted,
     sale,
     version,
@@ -116,3 +119,37 @@ def test_rescoring_replaces_only_the_affected_predictions(spark, odd_dir, worksp
     stored = by_key(workspace.table(GOLD, "current_preds").read()).predicted_price.to_dict()
     assert 0 < len(revised) < len(stored)
     assert stored == pytest.approx(before | revised.new_prediction.to_dict(), nan_ok=True)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_importance_is_the_error_with_an_input_held_at_its_mean(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    model = HousingData(spark, data_dir).production().model
+    statement = "-- uses: sale_inputs\nFROM sale_inputs WHERE sale_date BETWEEN '2021-07-01' AND '2021-12-31'"
+    sales = duckdb_result(data_dir, statement).to_pandas().dropna()
+    scaled = (sales[list(model.features)] - model.scaler.means) / model.scaler.scales
+
+    def error(inputs):
+        predicted = [plain_output(model.layers, model.weights.tolist(), row) for row in inputs.to_numpy().tolist()]
+        return ((predicted - sales.price) ** 2).mean()
+
+    result, whole = by_key(input_importance(spark, data_dir)), error(scaled)
+    for name in model.features:
+        without = error(scaled.assign(**{name: 0}))
+        assert list(result.loc[name]) == pytest.approx([len(sales), whole, without, without - whole], abs=1e-9)
+
+
+def test_scoring_uses_the_features_as_they_were_last_updated(spark, tmp_path, workspace):
+    data_dir = write_tables(
+        tmp_path,
+        house_data=[house(1, med_inc=1.0)],
+        house_updates=[house(1, med_inc=4.0, update_id=1, changed_at=datetime(2021, 5, 1))],
+        house_sells=[sale(1, "2021-12-01")],
+        run_models=[constant_model("income", 0.0) | {"weights": [1.0, 0.0]}],
+        model_registry=[version(1, "None", "income")],
+    )
+    outcomes = [upsert_house_features(spark, data_dir, workspace=workspace).first().outcome for _ in range(2)]
+    assert outcomes == ["updated", "unchanged"]
+    assert score_sales(spark, data_dir, workspace=workspace).first().predicted_price == 4
+    assert score_all_stages(spark, data_dir, workspace=workspace).first().none_prediction == 4
+    assert score_sales(spark, data_dir).first().predicted_price == 1

@@ -6,13 +6,19 @@ import pandas as pd
 import pytest
 
 from pricewright.plans import workflow
+from pricewright.plans.feature_tables import build_feature_store
+from pricewright.plans.fitting import train_price_model
+from pricewright.plans.scoring import score_sales
+from pricewright.plans.star_schema import prep_star_schema, star_check
 from pricewright.plans.teardown import clean_up
+from pricewright.plans.versions import register_model_versions
 from pricewright.plans.workflow import source_to_predictions
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.workspace import FEATURE_STORE, GOLD
 from pricewright.tracking.milestones import Milestones
 from pricewright.tracking.tracker import Tracker
-from tests.support import Stop, assert_same_rows, by_key, duckdb_result, linear_mse, mse, restarted, stop
+from tests.odd_tables import odd_tables
+from tests.support import Stop, assert_same_rows, by_key, deliver, duckdb_result, linear_mse, mse, restarted, stop
 
 
 def test_december_is_predicted_better_than_by_least_squares(spark, sample_dir, workspace):
@@ -56,3 +62,17 @@ def test_restarts_skip_finished_stages_and_a_clean_up_undoes_them(spark, odd_dir
 
     clean_up(workspace)
     assert_same_rows(run(), resumed)
+
+
+def test_the_steps_also_run_as_separate_jobs_from_source_records_alone(spark, tmp_path, workspace):
+    def step(job, **settings):
+        return job(spark, str(tmp_path), workspace=restarted(workspace), **settings)
+
+    deliver(tmp_path, "housing_raw", odd_tables(seed=1)["housing_raw"])
+    star = step(prep_star_schema).toArrow()
+    assert_same_rows(step(star_check), star)
+    step(build_feature_store)
+    trained = by_key(step(train_price_model, max_epochs=1))
+    step(register_model_versions)
+    scored = by_key(step(score_sales, start="2021-01-06", end="2021-06-30"))
+    assert scored.predicted_price[trained.index].equals(trained.predicted_price)
