@@ -28,19 +28,19 @@ def join_skewed(
 ) -> DataFrame:
     """The same rows as `facts.join(dimension, on, how)`, for inner, left, semi and anti joins.
 
-    If either side is under the session's broadcast limit, no task can be overloaded and the plan
-    is left to Spark. Otherwise a sample of the facts shows the hot keys, null included. Their
-    facts are spread over all shuffle partitions and only their dimension rows are repeated.
+    If either side is under the session's broadcast limit, no task can be overloaded. Otherwise a
+    sample of the facts shows the hot keys, null included. Their facts are spread over all shuffle
+    partitions and only their dimension rows are repeated.
 
     Hot facts are parted by their input partition and, more finely, by any `spread_by` columns.
-    If the facts are costly to compute, `keys_like` gives cheaper rows with the same keys to sample.
+    If the facts are costly to compute, `keys_like` gives cheaper rows that have all their keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would keep the repeated dimension rows")
     keys = list(on)
     sampled = facts if keys_like is None else keys_like
     if _fits_broadcast(dimension) or _fits_broadcast(sampled):
-        return facts.join(dimension, keys, how)
+        return facts.join(narrowed(dimension, sampled, keys), keys, how)
 
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
@@ -55,6 +55,17 @@ def join_skewed(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The dimension or, if only the facts are small, just those of its rows that they name.
+
+    Spark cannot broadcast the kept side of a left or anti join, so it would shuffle a whole
+    dimension for the sake of one small batch.
+    """
+    if _fits_broadcast(dimension) or not _fits_broadcast(facts):
+        return dimension
+    return dimension.join(facts.select(*on), list(on), "semi")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which it takes from file sizes without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import KeyViolationError
+from pricewright.operators.joins import narrowed
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,4 +52,4 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str, partition: str | N
     candidates = stored.where(F.col(key).between(lowest, highest))
     if partition:
         candidates = candidates.where(F.col(partition).isin(touched))
-    return once.join(candidates.select(key), key, "anti")
+    return once.join(narrowed(candidates.select(key), rows, [key]), key, "anti")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import ParameterError
-from pricewright.operators.joins import estimated_bytes
+from pricewright.operators.joins import estimated_bytes, narrowed
 from pricewright.operators.keys import require_valid_key
 from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Table
@@ -111,5 +111,5 @@ def _merged(stored: DataFrame, changes: DataFrame, key: list[str], recency: Sequ
         # Within a struct, null compares as older than anything.
         held = stored.select(*key, F.struct(*recency).alias("_held"))
         is_newer = F.isnull("_held") | (F.struct(*recency) > F.col("_held"))
-        changes = changes.join(held, key, "left").where(is_newer).drop("_held")
+        changes = changes.join(narrowed(held, changes, key), key, "left").where(is_newer).drop("_held")
     return stored.join(changes.select(key), key, "anti").unionByName(changes).select(stored.columns)

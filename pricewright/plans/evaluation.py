@@ -26,7 +26,7 @@ from pricewright.parameters import (
     TRAINING_WINDOW,
     DateWindow,
 )
-from pricewright.plans.feature_definitions import ALL_FEATURE_LOOKUPS, DATE_TABLE, HOUSE_TABLE
+from pricewright.plans.feature_definitions import ALL_FEATURE_LOOKUPS
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import SALE_INPUTS
@@ -103,7 +103,7 @@ def error_by_segment(
 ) -> DataFrame:
     """Break the error down by the stored features that the model does not use: age, location and vacation."""
     data = HousingData(spark, data_dir, workspace)
-    tables = {HOUSE_TABLE: data.house_features(), DATE_TABLE: data.date_features()}
+    tables = data.features(with_vacations=True)
     of_known_houses = attach_features(data.sales(window), tables, ALL_FEATURE_LOOKUPS).where(F.isnotnull("location"))
     return (
         _pairs(data, of_known_houses)

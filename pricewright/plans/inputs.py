@@ -42,6 +42,7 @@ class HousingData:
     workspace: Workspace | None = None
 
     def table(self, name: str) -> DataFrame:
+        """One of the tables in `SCHEMAS`, with null for every missing number."""
         if self.workspace and name in TRACKING_TABLES:
             return self._tracked(name)
         if self.workspace and (prepared := self.workspace.table(SILVER, name)).exists():
@@ -58,24 +59,21 @@ class HousingData:
     def date_features(self) -> FeatureTable:
         return date_feature_table(calendar_of(self.spark, CALENDAR_YEAR), self.table("vacations"))
 
-    def kept_features(self) -> Mapping[str, FeatureTable]:
-        """The feature tables that earlier jobs have saved, and perhaps updated since."""
-        return FeatureStore(self.workspace) if self.workspace else {}
-
     def saved_features(self, workspace: Workspace) -> FeatureStore:
-        """The job's store with both feature tables, of which only those not kept are built."""
-        builders, kept = {HOUSE_TABLE: self.house_features, DATE_TABLE: self.date_features}, self.kept_features()
+        """The job's store with both feature tables. Those kept from earlier jobs are not built again."""
+        builders, kept = {HOUSE_TABLE: self.house_features, DATE_TABLE: self.date_features}, self._kept_features()
         return save_feature_tables(workspace, *(build() for name, build in builders.items() if name not in kept))
 
-    def input_features(self) -> Mapping[str, FeatureTable]:
-        """The kept feature tables or, in their absence, what the seven sale inputs need, computed on the fly."""
+    def features(self, with_vacations: bool = False) -> Mapping[str, FeatureTable]:
+        """Both feature tables, as kept or else computed on the fly; the vacations are then read only if asked for."""
         calendar = FeatureTable(DATE_TABLE, ["calendar_date"], calendar_of(self.spark, CALENDAR_YEAR))
-        return ChainMap(self.kept_features(), {HOUSE_TABLE: self.house_features(), DATE_TABLE: calendar})
+        dates = date_feature_table(calendar.rows, self.table("vacations")) if with_vacations else calendar
+        return ChainMap(self._kept_features(), {HOUSE_TABLE: self.house_features(), DATE_TABLE: dates})
 
     def with_inputs(self, sales: DataFrame, distinct: bool = False) -> DataFrame:
         """Add the seven sale inputs. With `distinct`, copies of a sale are dropped first, while they are narrow."""
         once_per = ["sale_id"] if distinct else []
-        return attach_features(sales, self.input_features(), SALE_INPUT_LOOKUPS, once_per=once_per)
+        return attach_features(sales, self.features(), SALE_INPUT_LOOKUPS, once_per=once_per)
 
     def sale_inputs(self, window: DateWindow, distinct: bool = False) -> DataFrame:
         """The window's sale rows, or each of its sales once, with their seven inputs."""
@@ -106,6 +104,9 @@ class HousingData:
         """Add the Production model's `predicted_price` to sales that have their inputs."""
         return sale_inputs.withColumn("predicted_price", self.production().model.predict(SALE_INPUTS))
 
+    def _kept_features(self) -> Mapping[str, FeatureTable]:
+        return FeatureStore(self.workspace) if self.workspace else {}
+
     def _tracked(self, name: str) -> DataFrame:
         tracker = Tracker(self.workspace)
         own = without_non_finite(tracker.read(name))

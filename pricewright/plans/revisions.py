@@ -67,7 +67,7 @@ def rescore_changed_houses(
     scored = data.sale_inputs(window, distinct=True).select(*columns, prediction.alias("predicted_price"))
     stored = gold.create(scored, ["sale_id"])
 
-    houses = data.input_features()[HOUSE_TABLE].rows
+    houses = data.features()[HOUSE_TABLE].rows
     with materialized(changed_houses(houses, data.table("house_updates"))) as changed:
         revisions = workspace.table(GOLD, "prediction_revisions").replace(
             join_skewed(stored, changed, ["house_id"], "inner", spread_by=["sale_id"]).select(

@@ -87,7 +87,7 @@ def value_all_houses(spark: SparkSession, data_dir: str, *, workspace: Workspace
     production = data.production()
     year_end = day_literal(CALENDAR_YEAR.end)
     # The houses hold their own inputs and the day is the same for all, so nothing has to be joined.
-    inputs = data.input_features()[HOUSE_TABLE].rows.select("*", *date_parts(year_end))
+    inputs = data.features()[HOUSE_TABLE].rows.select("*", *date_parts(year_end))
     valuations = inputs.select(
         "house_id",
         year_end.alias("valuation_date"),

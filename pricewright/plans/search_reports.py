@@ -23,7 +23,8 @@ def best_trial_per_search(spark: SparkSession, data_dir: str, *, workspace: Work
     """Find each search's usable trial with the lowest loss, the earliest on ties, and its settings."""
     entry = F.when(F.isnotnull("test_loss"), F.struct("test_loss", "started_at", "run_id", *SETTINGS))
     return (
-        HousingData(spark, data_dir, workspace).trials()
+        HousingData(spark, data_dir, workspace)
+        .trials()
         .groupBy("parent_run_id")
         .agg(F.count("*").alias("trials"), F.count("test_loss").alias("usable_trials"), F.min(entry).alias("best"))
         .select(
@@ -55,7 +56,8 @@ def hyperparameter_effects(spark: SparkSession, data_dir: str, *, workspace: Wor
     """Summarise the ended trials by optimizer and learning-rate band, to see which regions work or fail."""
     region = ["optimizer", "rate_band"]
     trials = materialize(
-        HousingData(spark, data_dir, workspace).trials()
+        HousingData(spark, data_dir, workspace)
+        .trials()
         .where(F.col("trial_status") != "running")
         .select("run_id", "optimizer", F.floor(F.ln("learning_rate")).cast("int").alias("rate_band"), "test_loss")
         .dropna(subset=region)

@@ -50,7 +50,8 @@ def training_set(
 ) -> DataFrame:
     """Attach the model inputs to the sales of a window, with the label last and the keys dropped."""
     data = HousingData(spark, data_dir, workspace)
-    return attach_features(data.sales(window), data.input_features(), lookups, label, exclude)
+    tables = data.features(with_vacations=lookups != SALE_INPUT_LOOKUPS)
+    return attach_features(data.sales(window), tables, lookups, label, exclude)
 
 
 def lookup_all_features(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ def lookup_all_features(spark: SparkSession, data_dir: str, *, workspace: Worksp
 def lookup_coverage(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Tell per month and model input how many sales get a value from the lookups, and why the others do not."""
     data = HousingData(spark, data_dir, workspace)
-    sales = attach_features(data.table("house_sells"), data.input_features(), ALL_FEATURE_LOOKUPS)
+    sales = attach_features(data.table("house_sells"), data.features(), ALL_FEATURE_LOOKUPS)
 
     def coverage(feature: str, key: str, never_null_if_found: str) -> Column:
         keyed, found, filled = F.count(key), F.count(never_null_if_found), F.count(feature)
@@ -95,7 +96,7 @@ def screen_training_sales(
         .otherwise("ok")
     )
     judged = (
-        attach_features(data.sales(window), data.input_features(), ALL_FEATURE_LOOKUPS)
+        attach_features(data.sales(window), data.features(), ALL_FEATURE_LOOKUPS)
         .groupBy("sale_id", *SALE_INPUTS, "price", verdict.alias("verdict"))
         .agg(F.count("*").alias("copies"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.errors import SchemaError
-from pricewright.sources.folders import has_match
+from pricewright.sources.folders import matching_paths
 from pricewright.sources.schemas import SCHEMAS
 
 
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return has_match(spark, _path(data_dir, table))
+    return bool(matching_paths(spark, _path(data_dir, table)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
@@ -52,7 +52,8 @@ def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataF
         .where(F.col("fewest_values") == 0)
         .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"))
     )
-    for suspect in suspects.toLocalIterator():
+    # At most one row per file, all of which Spark has listed here anyway.
+    for suspect in suspects.collect():
         _require_columns(suspect.file, spark.read.parquet(suspect.file).schema, declared)
     return read_table(spark, data_dir, table)
 

@@ -36,10 +36,10 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     path, file_system = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def _resolve(spark: SparkSession, location: str):

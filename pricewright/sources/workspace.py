@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pricewright.errors import StorageError
 from pricewright.sources import catalog
 from pricewright.sources.catalog import DEFINITION_TYPE, INCOMING, Definition, identifier
-from pricewright.sources.folders import OwnFolder, has_match, qualified
+from pricewright.sources.folders import OwnFolder, matching_paths, qualified
 from pricewright.sources.scratch import new_folder
 
 SILVER, FEATURE_STORE, GOLD, TRACKING = "ml_silver", "feature_store", "ml_gold", "ml_tracking"
@@ -47,9 +47,8 @@ class Workspace:
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Workspace:
         """A lasting workspace. Tables that earlier applications left in `root` are entered in the catalog again."""
         workspace = cls(spark, root, prefix)
-        pattern = f"{workspace.root}/tables/*/*/{_NOTE_FILE}"
-        if has_match(spark, pattern):
-            notes = spark.read.json(pattern, _NOTE_SCHEMA, mode="DROPMALFORMED").where(F.col("prefix") == prefix)
+        if files := matching_paths(spark, f"{workspace.root}/tables/*/*/{_NOTE_FILE}"):
+            notes = spark.read.json(files, _NOTE_SCHEMA, mode="DROPMALFORMED").where(F.col("prefix") == prefix)
             one_per_table = notes.groupBy("database", "table").agg(F.max_by("definition", "noted_at"))
             for database, name, definition in one_per_table.collect():
                 table = workspace.table(database, name)
@@ -93,7 +92,7 @@ class Workspace:
         if not self.has_database(database):
             return
         name = self.database_name(database)
-        if has_match(self.spark, f"{self.spark.catalog.getDatabase(name).locationUri}/*"):
+        if matching_paths(self.spark, f"{self.spark.catalog.getDatabase(name).locationUri}/*"):
             raise StorageError(f"the folder of database {name} holds someone else's data, which Spark would delete")
         for table in self._listed(database):
             self.table(database, table).drop()

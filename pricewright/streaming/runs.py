@@ -35,10 +35,10 @@ def stream_run_progress(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         arrived = with_bucket(batch.where(F.col("metric_name") == "loss"), ["run_id"], buckets)
-        losses.append(gathered_by_bucket(arrived, buckets), partition_by=[BUCKET])
+        losses.append(gathered_by_bucket(arrived.distinct(), buckets), partition_by=[BUCKET])
         with materialized(arrived.select("run_id", BUCKET).distinct()) as named:
             nearby = losses.read().where(F.col(BUCKET).isin(buckets_in(named)))
-            own = join_skewed(nearby, named.select("run_id"), ["run_id"], "semi", spread_by=["epoch_no"])
+            own = join_skewed(nearby, named.select("run_id"), ["run_id"], "semi", spread_by=["epoch_no", "logged_at"])
             progress.upsert(run_progress(own))
 
     process_arrivals(data, "run_metrics", progress.table, update, files_per_batch)

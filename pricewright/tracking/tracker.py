@@ -23,6 +23,7 @@ from pricewright.parameters import ARCHIVED, PRODUCTION, UNSTAGED, check_stage
 from pricewright.session import run_together
 from pricewright.sources.records import frame_of, utc_now
 from pricewright.sources.schemas import SCHEMAS
+from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Table, Workspace
 from pricewright.tracking.logs import FINISHED, experiment_name
 from pricewright.tracking.registry import ModelRegistry
@@ -173,9 +174,10 @@ class Tracker:
         doomed = experiments.where(is_named).select("experiment_id")
         if doomed.isEmpty():
             return
-        doomed_runs = join_skewed(runs, doomed, ["experiment_id"], "semi").select("run_id")
-        stored = (*RUN_DETAIL_TABLES, *RUN_ARTIFACT_TABLES)
-        run_together(self.spark, *(partial(self._delete_matching, table, doomed_runs) for table in stored))
+        doomed_runs = join_skewed(runs, doomed, ["experiment_id"], "semi", spread_by=["run_id"])
+        with materialized(doomed_runs.select("run_id")) as run_ids:
+            stored = (*RUN_DETAIL_TABLES, *RUN_ARTIFACT_TABLES)
+            run_together(self.spark, *(partial(self._delete_matching, table, run_ids) for table in stored))
         self._delete_matching("runs", doomed)
         self.table("experiments").replace(experiments.where(~is_named))
 
@@ -183,7 +185,7 @@ class Tracker:
         table = self.table(name)
         if table.exists():
             rows = table.read()
-            table.replace(join_skewed(rows, keys, keys.columns, "anti").select(rows.columns))
+            table.replace(join_skewed(rows, keys, keys.columns, "anti", spread_by=rows.columns).select(rows.columns))
 
     def _append(self, name: str, records: Sequence[Mapping[str, Any]]) -> None:
         self.table(name).append(frame_of(self.spark, records, SCHEMAS[name]))

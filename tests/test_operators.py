@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from random import Random
 
 import numpy as np
@@ -20,6 +21,7 @@ from pricewright.operators.quantiles import approximate_percentiles, exact_media
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION, exact_split
 from pricewright.sources.records import frame_of
+from pricewright.sources.scratch import materialize
 from tests.support import assert_same_rows, by_key, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -62,6 +64,15 @@ def test_a_small_dimension_is_broadcast_without_salt(facts, dimension, configure
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_small_batch_does_not_shuffle_the_whole_dimension(facts, dimension, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "5k")
+    batch = materialize(facts.where("id % 1000 < 3").coalesce(1))
+    joined = join_skewed(batch, dimension, ["key"], how)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(joined))
+    assert_same_rows(joined, batch.join(dimension, "key", how).toArrow())
+
+
 def test_joins_that_keep_the_dimension_are_refused(facts, dimension):
     with pytest.raises(ValueError):
         join_skewed(facts, dimension, ["key"], "full")
