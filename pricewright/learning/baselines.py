@@ -20,6 +20,7 @@ from pricewright.operators.splits import TRAIN
 # Directions with less than this share of the largest variance are rounding noise, not information.
 COLLINEARITY = 1e-12
 
+# A small forest: all trees grow together, so the depth decides how often the rows are read.
 FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7"}
 
 

@@ -20,6 +20,7 @@ from pricewright.operators.splits import TEST, VALIDATION
 WIDTH_RANGE = (10, 30)
 LOG_RATE_RANGE = (-5, 0)
 
+# The trials of a search, and the epochs of each.
 TRIALS = 30
 TRIAL_EPOCHS = 10
 # Bounds what one pass ships to and from each task at about a megabyte.

@@ -26,11 +26,14 @@ from pricewright.learning.network import OPTIMIZERS, Learner
 from pricewright.learning.shards import ShardedExamples, shard_examples
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
+from pricewright.parameters import require_positive
 
 log = logging.getLogger(__name__)
 
+# A fit ends after this many epochs, or after this many in a row without a lower training loss.
 MAX_EPOCHS = 35
 PATIENCE = 3
+
 MIN_BATCH_ROWS = 32
 UPDATES_PER_EPOCH = 64
 
@@ -98,8 +101,7 @@ def fit_network(
     Without `validate`, the validation rows are trained on as well. With `checkpoints`, every epoch
     is saved, and a fit that was stopped goes on after its last saved one.
     """
-    if max_epochs < 1:
-        raise ParameterError("a fit needs at least one epoch")
+    require_positive(max_epochs=max_epochs)
     saved = checkpoints.load() if checkpoints else []
     further = _epochs_until_stop(examples, learner, saved, seed, max_epochs, validate)
     epochs = [*saved, *(checkpoints.saving(further, examples.scaler) if checkpoints else further)]
@@ -115,16 +117,27 @@ def fit_new_network(rows: DataFrame, key: str, features: Sequence[str], label: s
         return fit_network(examples, NetworkSettings().new_learner(len(features), seed), seed, max_epochs)
 
 
-def continue_fit(model: Model, rows: DataFrame, key: str, label: str, seed: int, max_epochs: int = MAX_EPOCHS) -> Fit:
+def continue_fit(
+    model: Model,
+    rows: DataFrame,
+    key: str,
+    label: str,
+    seed: int,
+    max_epochs: int = MAX_EPOCHS,
+    learning_rate: float = NetworkSettings.learning_rate,
+) -> Fit:
     """Go on training a stored model with Adam on all `rows`, keeping its layers, scaler and input order.
 
     The stored scaler may be absent or far from these rows, and Adam moves all weights about equally
     fast. So the model is trained in terms of centred inputs of at most unit spread, and translated back.
+    An input that varies less than the scaler expects, like the date within one month, is learned that
+    much more slowly, since its weights also decide predictions far outside these rows.
     """
     rows = rows.withColumn("split", F.lit(TRAIN))
     seen = training_scaler(rows, model.features)
-    working = model.rebased(replace(seen, scales=tuple(map(max, seen.scales, map(abs, model.scaler.scales)))))
-    learner = Learner.starting_at(model.layers, working.weights, "Adam", NetworkSettings.learning_rate)
+    scales = tuple(max(spread, stored**2 / spread) for spread, stored in zip(seen.scales, model.scaler.scales))
+    working = model.rebased(replace(seen, scales=scales))
+    learner = Learner.starting_at(model.layers, working.weights, "Adam", learning_rate)
     with shard_examples(rows, key, working.scaler, label) as examples:
         fit = fit_network(examples, learner, seed, max_epochs)
     return replace(fit, model=fit.model.rebased(model.scaler))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.ordering import scan_in_order
 
 SKETCH_LANES = 256
+# The sketch, and the points that stand for it, each miss a rank by at most 1/2000.
 SKETCH_ACCURACY = 2000
 POINTS_PER_LANE = 1000
 

@@ -18,6 +18,7 @@ DEFAULT_SEED = 42
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 SCORING_STAGES = (UNSTAGED, STAGING, PRODUCTION)
 
+# The experiment under which runs are logged, and the registered names of the two models.
 EXPERIMENT = "/Shared/housing"
 SALE_MODEL = "housing"
 TUNED_MODEL = "housing_tuned"
@@ -30,6 +31,12 @@ def check_stage(stage: str) -> str:
     return stage
 
 
+def require_positive(**settings: float) -> None:
+    for name, value in settings.items():
+        if not value > 0:
+            raise ParameterError(f"{name} must be above 0, not {value}")
+
+
 def parse_day(text: str) -> date:
     """Read a real day written exactly as yyyy-mm-dd."""
     if not isinstance(text, str) or not re.fullmatch(DAY_PATTERN, text):
@@ -76,6 +83,7 @@ class DateWindow:
         return pieces
 
 
+# The days that the calendar covers, and the default windows for training, later sales and scoring.
 CALENDAR_YEAR = DateWindow.parse("2021-01-01", "2021-12-31")
 TRAINING_WINDOW = DateWindow.parse("2021-01-06", "2021-06-30")
 LATER_WINDOW = DateWindow.parse("2021-07-01", "2021-11-30")

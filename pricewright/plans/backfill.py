@@ -16,7 +16,7 @@ from pricewright.functions.models import is_sound_model, needs_only
 from pricewright.learning.model import predict_by_choice
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import newest_per_key
-from pricewright.parameters import CALENDAR_YEAR, SALE_MODEL, TRAINING_WINDOW, DateWindow
+from pricewright.parameters import CALENDAR_YEAR, SALE_MODEL, TRAINING_WINDOW, DateWindow, require_positive
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.workspace import GOLD, Workspace
@@ -60,6 +60,7 @@ def backfill_months(
     Each month replaces its own folder of the table and is then recorded. Every pass has to read
     all houses, so several months share one; fewer months per pass lose less work to a stop.
     """
+    require_positive(months_per_pass=months_per_pass)
     table, milestones = workspace.table(GOLD, HISTORY_TABLE), Milestones(workspace, HISTORY_TABLE)
     complete = milestones.reached() if table.exists() and not redo else {}
     pending = {label: month for month in months if (label := f"{month.start:%Y-%m}") not in complete}

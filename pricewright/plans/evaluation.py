@@ -25,6 +25,7 @@ from pricewright.parameters import (
     SCORING_WINDOW,
     TRAINING_WINDOW,
     DateWindow,
+    require_positive,
 )
 from pricewright.plans.feature_definitions import ALL_FEATURE_LOOKUPS
 from pricewright.plans.inputs import HousingData
@@ -126,6 +127,7 @@ def observed_vs_predicted(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Reduce all pairs to a grid of counts, which stands in for a scatter plot at any size."""
+    require_positive(bin_width=bin_width)
     data = HousingData(spark, data_dir, workspace)
     return (
         _pairs(data, data.sale_inputs(window))
@@ -145,6 +147,7 @@ def largest_errors(
     spark: SparkSession, data_dir: str, *, places: int = 20, workspace: Workspace | None = None
 ) -> DataFrame:
     """List each month's worst-predicted distinct sales, for someone to look into."""
+    require_positive(places=places)
     data = HousingData(spark, data_dir, workspace)
     reported = ["sale_id", "house_id", "price", "predicted_price"]
     misses = _pairs(data, data.sale_inputs(CALENDAR_YEAR)).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.learning.training import PATIENCE
 from pricewright.operators.chains import trace_to_roots
+from pricewright.parameters import require_positive
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.workspace import TRACKING, Workspace
 from pricewright.tracking.logs import (
@@ -103,6 +104,7 @@ def early_stop_points(
     in the first stretch that is `patience` epochs long. Everything is an aggregate, so no run's
     epochs have to be gathered in one place.
     """
+    require_positive(patience=patience)
     position, waits = F.col("position"), ~F.col("improves")
 
     def where_patience_ends(column: str) -> Column:

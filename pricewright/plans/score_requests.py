@@ -12,6 +12,7 @@ from pricewright.learning.model import no_prediction
 from pricewright.operators.joins import join_skewed
 from pricewright.parameters import CALENDAR_YEAR, SALE_MODEL, SCORING_STAGES, SCORING_WINDOW, UNSTAGED, DateWindow
 from pricewright.plans.inputs import HousingData
+from pricewright.sources.records import empty_table
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.workspace import GOLD, Workspace
 from pricewright.tracking.registry import ModelVersion
@@ -68,7 +69,7 @@ def validate_requests(requests: DataFrame, servable: Mapping[str, ModelVersion])
 def _predictions(data: HousingData, requests: DataFrame, servable: Mapping[str, ModelVersion]) -> DataFrame:
     """One row per request and sale in its window. A sale is scored once per stage, however many ask for it."""
     first, last, stages = requests.agg(F.min("start_date"), F.max("end_date"), F.collect_set("model_stage")).first()
-    sales = data.sales(DateWindow(first, last)) if stages else data.table("house_sells").limit(0)
+    sales = data.sales(DateWindow(first, last)) if stages else empty_table(data.spark, "house_sells")
     sales = sales.select("sale_id", "house_id", "sale_date", _period(F.col("sale_date")).alias("period"))
     predictions = (servable[stage].model.predict(SALE_INPUTS).alias(stage) for stage in stages)
     scored = data.with_inputs(sales).select(*sales.columns, *predictions)

@@ -23,8 +23,9 @@ from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
 
 STAR_COLUMNS = ("house_id", *HOUSE_COLUMNS, "sale_date", *DATE_PARTS, "is_vacation", "price")
+
+# How many vacation days are drawn. They and the sale days fall up to, but not on, the calendar's last day.
 VACATION_DRAWS = 15
-# Days are drawn up to, but excluding, the calendar's last one.
 DRAWN_DAYS = DateWindow(CALENDAR_YEAR.start, CALENDAR_YEAR.end - timedelta(days=1))
 
 

@@ -23,7 +23,7 @@ from pricewright.learning.search import (
 from pricewright.learning.shards import ShardedExamples
 from pricewright.learning.training import MAX_EPOCHS, NetworkSettings, fit_network
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
-from pricewright.parameters import DEFAULT_SEED, EXPERIMENT, TUNED_MODEL
+from pricewright.parameters import DEFAULT_SEED, EXPERIMENT, TUNED_MODEL, require_positive
 from pricewright.plans.inputs import HousingData
 from pricewright.plans.priced_rows import PricedRows, log_tested_fit
 from pricewright.sources.records import frame_of
@@ -47,6 +47,7 @@ def hyperparameter_search(
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Try randomly drawn network settings on the source records; report each trial's test loss and the winner."""
+    require_positive(trials=trials)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "seed": seed})
     with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded() as examples:
@@ -72,6 +73,7 @@ def adaptive_search(
     Smaller waves learn more from each other, and larger ones need fewer passes over the data.
     Returns each trial with its `wave_no` and the lowest test loss so far.
     """
+    require_positive(trials=trials, parallelism=parallelism)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "parallelism": parallelism, "seed": seed})
     tried: list[Trial] = []
@@ -103,6 +105,7 @@ def tune_register_predict(
     Choosing the winner on the test rows flatters the refit's test error a little; with
     `objective="validation"` the test rows stay unseen until the end.
     """
+    require_positive(trials=trials)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     tracker.adopt({"model_registry": HousingData(spark, data_dir, workspace).table("model_registry")})
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "objective": objective, "seed": seed})

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricewright.sources.schemas import SCHEMAS
+
 
 def frame_of(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A one-partition frame of the records. Going through Arrow spares a Python worker."""
@@ -19,6 +21,11 @@ def frame_of(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(table, declared).coalesce(1)
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """No rows, with the columns of an input table."""
+    return frame_of(spark, [], SCHEMAS[table])
+
+
 def utc_now() -> datetime:
     """The current time as the tables keep it: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -27,6 +27,7 @@ from pricewright.sources.catalog import DEFINITION_TYPE, INCOMING, Definition, i
 from pricewright.sources.folders import OwnFolder, matching_paths, qualified
 from pricewright.sources.scratch import new_folder
 
+# The databases for facts and dimensions, feature tables, predictions, and runs and models.
 SILVER, FEATURE_STORE, GOLD, TRACKING = "ml_silver", "feature_store", "ml_gold", "ml_tracking"
 
 _NOTE_FILE = "definition.json"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pricewright.parameters import require_positive
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.files import stream_table
 from pricewright.sources.workspace import Table
@@ -22,6 +23,7 @@ def process_arrivals(
     The stream's position is kept under the id of the `target` table, so that the two cannot get
     out of step: a table that is dropped or replaced is filled again from the start.
     """
+    require_positive(files_per_batch=files_per_batch)
     position = f"{target.workspace.root}/streams/{target.name}/{target.properties()['table_id']}"
     query = (
         stream_table(data.spark, data.data_dir, source, files_per_batch)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.operators.keys import unseen_rows
-from pricewright.sources.records import frame_of
-from pricewright.sources.schemas import SCHEMAS
+from pricewright.sources.records import empty_table
 from pricewright.sources.workspace import Table
 
 _PARTITIONS = ["booked_month", "batch_id"]
@@ -29,7 +28,7 @@ class SaleLedger:
 
     def clear(self) -> DataFrame:
         """Start with an empty table, and return it."""
-        no_sales = frame_of(self.table.spark, [], SCHEMAS["house_sells"])
+        no_sales = empty_table(self.table.spark, "house_sells")
         return self.table.replace(self._entries(_with_month(no_sales), batch_id=0), _PARTITIONS)
 
     def add(self, sales: DataFrame, batch_id: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pricewright.learning.training import PATIENCE
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.upserts import BUCKET, KeyedTable, buckets_for, buckets_in, gathered_by_bucket, with_bucket
 from pricewright.plans.inputs import HousingData
+from pricewright.sources.records import empty_table
 from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Workspace
 from pricewright.streaming.batches import FILES_PER_BATCH, process_arrivals
@@ -28,9 +29,9 @@ def stream_run_progress(
     losses = workspace.table(TRACKING, "arrived_losses")
     progress = KeyedTable(workspace.table(TRACKING, "run_progress"))
     if not progress.table.exists():
-        log = data.table("run_metrics")
         losses.drop()
-        progress.create(run_progress(log.limit(0)), ["run_id"], buckets=buckets_for(log))
+        no_runs = run_progress(empty_table(spark, "run_metrics"))
+        progress.create(no_runs, ["run_id"], buckets=buckets_for(data.table("run_metrics")))
     buckets = progress.buckets()
 
     def update(batch: DataFrame, _batch_id: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.parameters import CALENDAR_YEAR
 from pricewright.plans.inputs import HousingData
 from pricewright.session import run_together
+from pricewright.sources.records import empty_table
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
 from pricewright.streaming.batches import FILES_PER_BATCH, process_arrivals
@@ -73,7 +74,7 @@ def stream_score_sales(
     def score(batch: DataFrame, batch_id: int) -> None:
         gold.replace_partitions(scored(batch, batch_id), ["batch_id"])
 
-    gold.create_if_absent(scored(data.table("house_sells").limit(0), 0), partition_by=["batch_id"])
+    gold.create_if_absent(scored(empty_table(spark, "house_sells"), 0), partition_by=["batch_id"])
     process_arrivals(data, "house_sells", gold, score, files_per_batch)
     return gold.read().drop("batch_id")
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.learning.model import MODEL_SCHEMA, Model
-from pricewright.learning.training import continue_fit
+from pricewright.learning.training import NetworkSettings, continue_fit
 from pricewright.parameters import BEFORE_SCORING, DEFAULT_SEED, SCORING_WINDOW, DateWindow
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.records import frame_of
@@ -49,7 +50,8 @@ def stream_continued_training(
     """Go on training the Production model on each arriving batch of sales, and compare it before and after.
 
     The model is saved in one row together with its batch's id, so a batch that comes again is
-    recognised and not learned twice. Earlier batches are never read again.
+    recognised and not learned twice. Earlier batches are never read again, so a batch takes smaller
+    steps the smaller its share of all rows so far, lest it undo what they taught.
     """
     data = HousingData(spark, data_dir, workspace)
     start = data.trainable_production().model
@@ -66,7 +68,8 @@ def stream_continued_training(
         rows = sales.select(F.monotonically_increasing_id().alias("row_id"), *SALE_INPUTS, "price")
         with materialized(rows.dropna()) as examples:
             if new_rows := examples.count():
-                model = continue_fit(model, examples, "row_id", "price", seed + batch_id, epochs_per_batch).model
+                rate = NetworkSettings.learning_rate * math.sqrt(new_rows / (trained_rows + new_rows))
+                model = continue_fit(model, examples, "row_id", "price", seed + batch_id, epochs_per_batch, rate).model
         Snapshot(batch_id, trained_rows + new_rows, model).save(snapshots)
 
     process_arrivals(data, "house_sells", snapshots, learn, files_per_batch)

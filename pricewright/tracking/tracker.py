@@ -21,7 +21,7 @@ from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import require_valid_key
 from pricewright.parameters import ARCHIVED, PRODUCTION, UNSTAGED, check_stage
 from pricewright.session import run_together
-from pricewright.sources.records import frame_of, utc_now
+from pricewright.sources.records import empty_table, frame_of, utc_now
 from pricewright.sources.schemas import SCHEMAS
 from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Table, Workspace
@@ -83,7 +83,7 @@ class Tracker:
     def read(self, name: str) -> DataFrame:
         """One of `TRACKING_TABLES`; it is empty until something has been written to it."""
         table = self.table(name)
-        return table.read() if table.exists() else frame_of(self.spark, [], SCHEMAS[name])
+        return table.read() if table.exists() else empty_table(self.spark, name)
 
     def adopt(self, history: Mapping[str, DataFrame]) -> None:
         """Begin with copies of existing tables, unless the workspace already has its own."""

@@ -36,6 +36,15 @@ def test_a_refusal_is_one_line(small_dir, capsys):
     assert capsys.readouterr().err == "pricewright: stage must be one of None, Staging, Production, not 'Archived'\n"
 
 
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [("early_stop_points", "--patience"), ("observed_vs_predicted", "--bin-width"), ("adaptive_search", "--trials")],
+)
+def test_sizes_must_be_positive(small_dir, capsys, job, option):
+    assert cli.main([job, small_dir, option, "0"]) == 1
+    assert "must be above 0" in capsys.readouterr().err
+
+
 def test_a_malformed_window_is_explained(small_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["training_set", small_dir, "--window", "2021-03-01..2021-02-30"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -102,11 +103,18 @@ def test_a_revised_loss_no_longer_counts_as_the_best(spark, tmp_path, workspace)
     assert sorted(after) == [other, ("run", 9, 3.0, 3, 2.0, "improving")]
 
 
-def test_continued_training_learns_each_row_once_and_improves(spark, sample_dir, tmp_path, workspace):
+@pytest.fixture
+def before_any_sale(sample_dir, tmp_path):
+    """A folder with the sample's houses and models, and the sales that are yet to arrive in it."""
     names = ("house_sells", "house_data", "run_models", "model_registry")
     tables = {name: duckdb_result(sample_dir, f"FROM {name}").to_pylist() for name in names}
-    sales = tables["house_sells"]
-    data_dir = write_tables(tmp_path, **{**tables, "house_sells": sales[:15_000]})
+    sales = tables.pop("house_sells")
+    return write_tables(tmp_path, **tables), sales
+
+
+def test_continued_training_learns_each_row_once_and_improves(spark, before_any_sale, workspace):
+    data_dir, sales = before_any_sale
+    deliver(data_dir, "house_sells", sales[:15_000])
     with stopping_after_batch(0):
         stream_continued_training(spark, data_dir, workspace=workspace)
 
@@ -116,3 +124,15 @@ def test_continued_training_learns_each_row_once_and_improves(spark, sample_dir,
     assert set(result.trained_rows) == {sum(row["sale_id"] in learnable for row in sales)}
     assert result.price.equals(complete_sales(data_dir, "2021-12-01", "2021-12-31").price)
     assert mse(result, "prediction_after") < mse(result, "prediction_before")
+
+
+def test_continued_training_does_not_forget_december_when_january_comes_last(spark, sample_dir, before_any_sale):
+    data_dir, sales = before_any_sale
+    learnable = set(complete_sales(sample_dir, "2021-01-01", "2021-11-30").index)
+    history = [row for row in sales if row["sale_id"] in learnable]
+    history.sort(key=lambda row: (f"{row['recorded_at']:%Y-%m}", row["sale_date"]), reverse=True)
+    deliver(data_dir, "house_sells", [row for row in sales if row["sale_id"] not in learnable])
+    for delivery in batched(history, len(history) // 12 + 1):
+        deliver(data_dir, "house_sells", delivery)
+    result = by_key(stream_continued_training(spark, data_dir, files_per_batch=1))
+    assert mse(result, "prediction_after") < 0.5 * mse(result, "prediction_before")
