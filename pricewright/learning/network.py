@@ -141,10 +141,7 @@ class Learner(NamedTuple):
         weights = self.weights - self.learning_rate * move
         return Learner(self.layers, weights, self.optimizer, self.learning_rate, moments, self.updates + 1)
 
-    def trained_on(self, batches: Sequence[np.ndarray]) -> Learner:
-        """The learner after one update for each batch of examples."""
-        learner = self
-        for batch in filter(len, batches):
-            _, gradient = error_and_gradient(self.layers, learner.weights, batch)
-            learner = learner.stepped(gradient / len(batch))
-        return learner
+    def trained_on(self, batch: np.ndarray) -> Learner:
+        """The learner after one update on the mean squared error of a batch of examples."""
+        _, gradient = error_and_gradient(self.layers, self.weights, batch)
+        return self.stepped(gradient / len(batch))

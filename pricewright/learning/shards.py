@@ -117,14 +117,14 @@ def _on_whole_shard(work: ShardWork, example: np.dtype):
         # A worker collects garbage after each task. Sparing it the imported modules saves about 40 ms every time.
         if not gc.get_freeze_count():
             gc.freeze()
-        blocks = [block for batch in batches for block in batch.to_pylist()]
-        if not blocks:
+        shard_no, blocks = None, {split: [np.empty(0, example)] for split in SPLITS}
+        for batch in batches:
+            for shard, split, block in zip(*batch.columns):
+                shard_no = shard.as_py()
+                blocks[split.as_py()].append(np.frombuffer(block.as_buffer(), example))
+        if shard_no is None:
             return
-        shard_no = blocks[0]["shard"]
-        by_split = {
-            split: np.frombuffer(b"".join(block["block"] for block in blocks if block["split"] == split), example)
-            for split in SPLITS
-        }
+        by_split = {split: np.concatenate(own) for split, own in blocks.items()}
         with np.errstate(all="ignore"):
             vector = np.asarray(work(shard_no, by_split), dtype=float)
         yield pa.record_batch({"part": pa.array([shard_no], pa.int32()), "vector": [vector.tobytes()]})

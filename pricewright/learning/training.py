@@ -197,17 +197,18 @@ def _one_pass(
     squared_error = network.squared_error
 
     def work(shard_no: int, shard: dict[str, np.ndarray]) -> np.ndarray:
-        train = np.concatenate([shard[split] for split in learned_from])
+        train = shard[TRAIN] if validate else np.concatenate([shard[split] for split in learned_from])
         held_out = shard[VALIDATION] if validate else train[:0]
-        batches = []
+        trained = learners
         if shuffle_seed:
             order = np.random.default_rng([*shuffle_seed, shard_no]).permutation(len(train))
-            batches = np.array_split(train.take(order, axis=0), updates)
+            for picked in filter(len, np.array_split(order, updates)):
+                batch = train.take(picked, axis=0)
+                trained = [learner.trained_on(batch) for learner in trained]
         results = []
-        for learner in learners:
-            errors = [squared_error(learner.layers, learner.weights, rows) for rows in (train, held_out)]
-            trained = learner.trained_on(batches)
-            results += [errors, len(train) * trained.weights, len(train) * trained.moments.ravel()]
+        for before, after in zip(learners, trained):
+            errors = [squared_error(before.layers, before.weights, rows) for rows in (train, held_out)]
+            results += [errors, len(train) * after.weights, len(train) * after.moments.ravel()]
         return np.concatenate(results)
 
     ends = np.cumsum([2 + 3 * len(learner.weights) for learner in learners])

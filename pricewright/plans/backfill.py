@@ -31,19 +31,19 @@ def backfill_predictions(
     spark: SparkSession,
     data_dir: str,
     *,
-    stop_after: date = TRAINING_WINDOW.end,
+    restart_after: date = TRAINING_WINDOW.end,
     months_per_pass: int = MONTHS_PER_PASS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fill the year's predictions month by month, each sale scored by the newest model of its day.
 
-    The work is done in two sittings, the first of which ends with the month of `stop_after`. The
+    The work is done in two sittings, the first of which ends with the month of `restart_after`. The
     second finds out from the saved record which months are left.
     """
     data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
     months = CALENDAR_YEAR.months()
-    backfill_months(data, workspace, [month for month in months if month.start <= stop_after], months_per_pass)
+    backfill_months(data, workspace, [month for month in months if month.start <= restart_after], months_per_pass)
     backfill_months(data, workspace, months, months_per_pass)
     return workspace.table(GOLD, HISTORY_TABLE).read().drop("yyyy_mm")
 

@@ -30,7 +30,7 @@ def resume_stopped_fit(
     window: DateWindow = TRAINING_WINDOW,
     learning_rate: float = 0.001,
     steps: int = 10,
-    stop_after: int = 5,
+    restart_after: int = 5,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Take Adam steps with a checkpoint after each, stop partway, and finish from the saved state alone.
@@ -44,7 +44,7 @@ def resume_stopped_fit(
     checkpoints = tracker.checkpoints(f"descent from {production.run_id} on {window} at {learning_rate}")
     start = Learner.starting_at(model.layers, model.weights, "Adam", learning_rate)
     with _sale_examples(data, window, model) as examples:
-        descend_with_checkpoints(examples, start, min(stop_after, steps), checkpoints)
+        descend_with_checkpoints(examples, start, min(restart_after, steps), checkpoints)
         final = descend_with_checkpoints(examples, start, steps, checkpoints)
 
     weights = (

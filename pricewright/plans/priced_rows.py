@@ -55,9 +55,11 @@ class PricedRows:
         """The source records, with all eight house columns as inputs."""
         return cls.prepare(read_table(spark, data_dir, "housing_raw"), "record_id", HOUSE_COLUMNS, holdouts, seed)
 
-    def sharded(self) -> AbstractContextManager[ShardedExamples]:
-        """The rows as training examples, standardised on all but the test rows."""
-        return shard_examples(self.rows, self.key, training_scaler(self.rows, self.features), "price", self.sizes)
+    def sharded(self, with_test: bool = False) -> AbstractContextManager[ShardedExamples]:
+        """The rows as training examples, standardised on all but the test rows, which only a search needs."""
+        sizes = {split: size for split, size in self.sizes.items() if with_test or split != TEST}
+        rows = self.rows.where(F.col("split").isin(*sizes))
+        return shard_examples(rows, self.key, training_scaler(self.rows, self.features), "price", sizes)
 
     def predicted_by(self, model: Model, split: str | None = None) -> DataFrame:
         """The key, `split`, `price` and `predicted_price` of all rows, or of one split."""

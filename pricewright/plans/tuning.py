@@ -50,7 +50,7 @@ def hyperparameter_search(
     require_positive(trials=trials)
     tracker = Tracker(workspace or Workspace.isolated(spark))
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "seed": seed})
-    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded() as examples:
+    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded(with_test=True) as examples:
         tried = run_trials(examples, draw_settings(seed, range(1, trials + 1)), seed)
     tracker.log(search, *_trial_runs(tried, search.experiment_id, search.run_id))
 
@@ -77,7 +77,7 @@ def adaptive_search(
     tracker = Tracker(workspace or Workspace.isolated(spark))
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "parallelism": parallelism, "seed": seed})
     tried: list[Trial] = []
-    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded() as examples:
+    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded(with_test=True) as examples:
         for numbers in batched(range(1, trials + 1), parallelism):
             tried += run_trials(examples, propose_settings(seed, numbers, tried), seed)
     tracker.log(search, *_trial_runs(tried, search.experiment_id, search.run_id))
@@ -110,7 +110,7 @@ def tune_register_predict(
     tracker.adopt({"model_registry": HousingData(spark, data_dir, workspace).table("model_registry")})
     search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "objective": objective, "seed": seed})
     data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
-    with data.sharded() as examples:
+    with data.sharded(with_test=True) as examples:
         tried = run_trials(examples, draw_settings(seed, range(1, trials + 1)), seed, objective)
         tracker.log(search, *_trial_runs(tried, search.experiment_id, search.run_id))
         winner = best_trial(tried)
@@ -170,7 +170,7 @@ def resume_search(
 
     usable = logged.where((F.col("parent_run_id") == search.parent_run_id) & F.isnotnull("test_loss"))
     kept = usable.orderBy("started_at", "run_id").take(trials)
-    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded() as examples:
+    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded(with_test=True) as examples:
         tried = run_trials(examples, draw_settings(seed, range(len(kept) + 1, trials + 1)), seed)
     tracker.log(*_trial_runs(tried, search.experiment_id, search.parent_run_id))
 

@@ -51,12 +51,12 @@ def source_to_predictions(
     stage: str = UNSTAGED,
     max_epochs: int = MAX_EPOCHS,
     job_name: str = "housing",
-    stop_after: str = "register",
+    restart_after: str = "register",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Prepare, build features, train, register and score; return every house with its prediction, if any.
 
-    The work is done in two sittings. The first ends with the stage `stop_after`, and a new `Workflow`
+    The work is done in two sittings. The first ends with the stage `restart_after`, and a new `Workflow`
     finishes from the saved record alone. In a workspace that is kept, the same settings resume the
     job, and another `job_name` or other settings start afresh.
     """
@@ -64,7 +64,7 @@ def source_to_predictions(
     records = read_table(spark, data_dir, "housing_raw")
     tracker = Tracker(workspace or Workspace.isolated(spark))
     workspace = workspace or Workspace.standard(spark)
-    Workflow(records, workspace, tracker, settings).run(stop_after)
+    Workflow(records, workspace, tracker, settings).run(stop_after=restart_after)
     version = int(Workflow(records, workspace, tracker, settings).run()["score"])
 
     predictions = workspace.table(GOLD, PREDICTIONS_TABLE).read().select("house_id", "predicted_price")

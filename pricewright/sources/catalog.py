@@ -70,6 +70,11 @@ def properties_of(spark: SparkSession, table: str) -> dict[str, str]:
     return {key.removeprefix(PROPERTY_PREFIX): value for key, value in listed if key.startswith(PROPERTY_PREFIX)}
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {row.col_name: row.data_type for row in details}["Location"]
+
+
 def _create(spark: SparkSession, table: str, definition: Definition) -> None:
     fields = StructType.fromJson(json.loads(definition.schema))
     columns = ", ".join(f"`{identifier(field.name)}` {field.dataType.simpleString()}" for field in fields)

@@ -16,6 +16,7 @@ import time
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pricewright.sources.scratch import new_folder
 
 # The databases for facts and dimensions, feature tables, predictions, and runs and models.
 SILVER, FEATURE_STORE, GOLD, TRACKING = "ml_silver", "feature_store", "ml_gold", "ml_tracking"
+DATABASES = (SILVER, FEATURE_STORE, GOLD, TRACKING)
 
 _NOTE_FILE = "definition.json"
 _NOTE_SCHEMA = f"prefix string, database string, table string, noted_at bigint, definition {DEFINITION_TYPE}"
@@ -48,6 +50,7 @@ class Workspace:
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Workspace:
         """A lasting workspace. Tables that earlier applications left in `root` are entered in the catalog again."""
         workspace = cls(spark, root, prefix)
+        workspace._require_own_databases()
         if files := matching_paths(spark, f"{workspace.root}/tables/*/*/{_NOTE_FILE}"):
             notes = spark.read.json(files, _NOTE_SCHEMA, mode="DROPMALFORMED").where(F.col("prefix") == prefix)
             one_per_table = notes.groupBy("database", "table").agg(F.max_by("definition", "noted_at"))
@@ -99,6 +102,13 @@ class Workspace:
             self.table(database, table).drop()
         self.spark.sql(f"DROP DATABASE {name}")
 
+    def _require_own_databases(self) -> None:
+        """Two workspaces with the same database names would read and write each other's tables."""
+        for table in (self.table(database, name) for database in DATABASES for name in self.table_names(database)):
+            location = catalog.location_of(self.spark, table.name) if table.properties() else None
+            if location and not unquote(location).startswith(unquote(f"{self.root}/tables/")):
+                raise StorageError(f"{table.name} belongs to another workspace; give this one a prefix")
+
     def _listed(self, database: str) -> list[str]:
         if not self.has_database(database):
             return []

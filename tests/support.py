@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.sources.schemas import HOUSE_COLUMNS, SALE_INPUTS, SCHEMAS
-from pricewright.sources.workspace import FEATURE_STORE, GOLD, SILVER, TRACKING, Workspace
+from pricewright.sources.workspace import DATABASES, Workspace
 from pricewright.statements import with_shared_parts
 from pricewright.tracking.tracker import Tracker
 
@@ -70,7 +70,7 @@ def version(number: int, stage: str, run_id: str, name: str = "housing", registe
 
 def restarted(workspace: Workspace) -> Workspace:
     """The workspace as a new application would open it, whose catalog knows none of its tables."""
-    for database in (SILVER, FEATURE_STORE, GOLD, TRACKING):
+    for database in DATABASES:
         workspace.spark.sql(f"DROP DATABASE IF EXISTS {workspace.database_name(database)} CASCADE")
     return Workspace.open(workspace.spark, workspace.root, workspace.prefix)
 

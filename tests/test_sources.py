@@ -14,7 +14,7 @@ from pricewright.errors import ParameterError, SchemaError, StorageError
 from pricewright.sources.files import read_verified_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.sources.scratch import materialize, materialized, shared_folder
-from pricewright.sources.workspace import GOLD, SILVER
+from pricewright.sources.workspace import GOLD, SILVER, Workspace
 from tests.support import Stop, deliver, local_path, restarted, stop
 
 RECORD = {"record_id": 1, **dict.fromkeys(HOUSE_COLUMNS, 1.0), "price": 2.0}
@@ -100,6 +100,22 @@ def test_a_workspace_outlives_the_catalog(spark, workspace):
     assert reopened.table(GOLD, "kept").description() == "Kept"
 
 
+def test_two_workspaces_cannot_share_their_databases(spark, tmp_path):
+    own_root = tmp_path / "my work é"
+    Workspace.open(spark, own_root, "shared_").table(GOLD, "numbers").replace(spark.range(1))
+    assert ids(restarted(Workspace.open(spark, own_root, "shared_")).table(GOLD, "numbers").read()) == [0]
+    with pytest.raises(StorageError, match="another workspace"):
+        Workspace.open(spark, tmp_path / "other", "shared_")
+
+
+def test_a_database_with_foreign_files_is_not_dropped(spark, workspace, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    spark.sql(f"CREATE DATABASE {workspace.database_name(GOLD)} LOCATION '{tmp_path}'")
+    with pytest.raises(StorageError):
+        workspace.drop_database(GOLD)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_dropping_deletes_only_the_applications_own_files(spark, workspace):
     inherited = files_of(workspace.table(SILVER, "old").replace(spark.range(1)))
     reopened = restarted(workspace)
