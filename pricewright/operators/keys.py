@@ -38,14 +38,14 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: str, partition: str | None = None) -> DataFrame:
+def unseen_rows(rows: DataFrame, stored: DataFrame | None, key: str, partition: str | None = None) -> DataFrame:
     """One row for each key of `rows` that `stored` does not hold yet; rows with equal keys are copies.
 
     Only the stored files that can hold a copy are read: those within the keys' range and, if a
     never-null `partition` column such as a month is named, those of the partitions that occur in `rows`.
     """
     once = rows.dropDuplicates([key])
-    if stored.isEmpty():
+    if stored is None:
         return once
     partitions = F.collect_set(partition) if partition else F.lit(None)
     lowest, highest, touched = rows.agg(F.min(key), F.max(key), partitions).first()

@@ -46,7 +46,7 @@ def merge_late_predictions(
 
 def add_predictions(gold: Table, data: HousingData, sales: DataFrame, model: Model, load_no: int) -> None:
     """Score and append the sales that the table does not hold yet; stored rows stay as they are."""
-    new_sales = unseen_rows(sales, gold.read(), "sale_id") if gold.exists() else sales.dropDuplicates(["sale_id"])
+    new_sales = unseen_rows(sales, gold.read() if gold.exists() else None, "sale_id")
     prediction = model.predict(SALE_INPUTS).alias("predicted_price")
     gold.append(data.with_inputs(new_sales).select("sale_id", "price", prediction, F.lit(load_no).alias("load_no")))
 

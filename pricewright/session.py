@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A lookup whose partitions turn out this small is hashed, which spares sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Training examples reach Python faster in small batches, whose buffers can be used again.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
