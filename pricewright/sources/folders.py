@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from pricewright.errors import StorageError
+
 
 class OwnFolder:
     """A folder under a new, random name. Such folders are all that the package ever deletes."""
@@ -42,6 +44,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    path, file_system = _resolve(spark, old)
+    if not file_system.rename(path, _resolve(spark, new)[0]):
+        raise StorageError(f"could not rename {old} to {new}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
