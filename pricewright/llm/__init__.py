@@ -12,5 +12,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from pricewright import errors
+
 # Task code travels with the job, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -7,14 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.llm.decontamination import contamination
+from pricewright.llm.frames import WORD_PATTERN, text_bytes
 from pricewright.llm.mixing import cyclic_weights, plan_mix
+from pricewright.llm.near_duplicates import similarity_classes
+from pricewright.llm.quality_model import fit_quality_model, score_quality
 from pricewright.llm.quality_rules import BASE_RULES, apply_rules
+from pricewright.llm.repeats import span_total
 from pricewright.llm.sharding import assign_shards
+from pricewright.llm.substring_dedup import remove_repeated_passages
+from pricewright.llm.suffix_dedup import remove_repeated_bytes
 from pricewright.llm.token_counts import count_tokens
-from pricewright.llm.frames import text_bytes
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
+FOLDS = 5
+GOOD_FROM_SCORE = 0.3
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 
@@ -30,6 +38,32 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = SHARDS)
     return assign_shards(docs, shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of four fifths of the documents, and score all of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(docs, fit_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label"))))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every copy of each repeated 200-byte string, the first too, and digest what is left of each document."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), keep_first=False).select(
+        "doc_id",
+        (F.length("kept") + span_total("removed")).alias("n_bytes"),
+        span_total("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and tell whether the quality rules keep it."""
     judged = apply_rules(read_corpus_table(spark, data_dir, "documents"))
@@ -38,6 +72,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the 50-word passages that an earlier document has, and digest the words left of each document."""
+    kept_words = F.concat_ws(" ", F.regexp_extract_all("kept_text", F.lit(WORD_PATTERN), 0))
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", span_total("removed").alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -51,3 +93,16 @@ def token_lengths(spark: SparkSession, data_dir: str, *, tokenizer_file: str | N
     sized = docs.withColumn("n_bytes", F.length(text_bytes()).cast("bigint"))
     counted = count_tokens(sized, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document lie in ten-word passages of the benchmark, and digest the items."""
+    docs, items = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
