@@ -51,7 +51,7 @@ def as_warc_records(arc_records: DataFrame) -> DataFrame:
     record_type = F.when(F.col("describes_file"), "metadata").when(is_http, "response").otherwise("resource")
     # A cast, unlike a format function, does not take the zoneless timestamp through the session's time zone.
     date = F.concat(F.replace(F.col("captured_at").cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
-    media_type = F.when(F.col("content_type").contains("/"), F.col("content_type")).otherwise("application/octet-stream")
+    media_type = F.expr("IF(contains(content_type, '/'), content_type, 'application/octet-stream')")
     return arc_records.where(F.col("damage").isNull()).select(
         record_type.alias("record_type"),
         _record_id(F.concat_ws("#", "file", "offset")).alias("record_id"),

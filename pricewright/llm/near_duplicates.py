@@ -146,9 +146,10 @@ def _verify_tiles(docs: pa.RecordBatch, tiles: np.ndarray, settings: ForestSetti
     leaders, links = ids.copy(), np.zeros(len(ids), np.int64)
     for first, last in pairwise(tiles.tolist()):
         bounds = sets.bounds[first : last + 1]
+        own_sets = Ragged(sets.values[bounds[0] : bounds[-1]], bounds - bounds[0])
         # In the tile of a block with itself, every document is both a row and a column.
         rows, columns = (first + np.flatnonzero(block[first:last] == side[first]) for side in (low, high))
-        common = overlaps(Ragged(sets.values[bounds[0] : bounds[-1]], bounds - bounds[0]), rows - first, columns - first)
+        common = overlaps(own_sets, rows - first, columns - first)
         union = sizes[rows, None] + sizes[columns] - common
         linked = (common * threshold.denominator >= union * threshold.numerator) & (rows[:, None] != columns)
         links[rows], links[columns] = linked @ copies[columns], copies[rows] @ linked

@@ -194,7 +194,8 @@ def _search_segment(lists: pa.Table, phrases: Phrases, slop: int) -> pa.Table:
         extra_words = stop - start - (terms >= 0).sum(axis=1)
         found = (extra_words <= slop) & (stop <= documents[entry + 1])
         origin = ((2 * phrases.items[phrase].astype(np.int64) + (extra_words == 0)) << 32) + entry
-        starts, stops = merged_spans(np.append(starts, (origin + start)[found]), np.append(stops, (origin + stop)[found]))
+        start, stop = (origin + start)[found], (origin + stop)[found]
+        starts, stops = merged_spans(np.append(starts, start), np.append(stops, stop))
 
     origins = documents + np.arange(len(documents))
     entry = np.searchsorted(origins, starts & _POSITION, side="right") - 1

@@ -10,7 +10,9 @@ texts AS (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+)
 """
 
 
@@ -92,15 +94,22 @@ WITH everything AS (
     )
 ),
 items AS (SELECT item_id, terms, least(len(terms), 10) AS width FROM everything WHERE is_item AND len(terms) > 0),
-phrases AS (SELECT item_id, width, unnest([terms[i:i + width - 1] FOR i IN range(1, len(terms) - width + 2)]) AS phrase FROM items),
-terms AS (SELECT doc_id, unnest(terms) AS term, generate_subscripts(terms, 1) AS place FROM everything WHERE NOT is_item),
+phrases AS (
+    SELECT item_id, width, unnest([terms[i:i + width - 1] FOR i IN range(1, len(terms) - width + 2)]) AS phrase
+    FROM items
+),
+terms AS (
+    SELECT doc_id, unnest(terms) AS term, generate_subscripts(terms, 1) AS place FROM everything WHERE NOT is_item
+),
 ahead AS (
-    SELECT doc_id, place, list(term) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_ten
+    SELECT doc_id, place, list(term) OVER onwards AS next_ten
     FROM terms
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 ),
 matches AS (
     SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
-    FROM (SELECT *, next_ten[1:width] AS phrase FROM ahead, (SELECT DISTINCT width FROM items)) JOIN phrases USING (width, phrase)
+    FROM (SELECT *, next_ten[1:width] AS phrase FROM ahead, (SELECT DISTINCT width FROM items))
+    JOIN phrases USING (width, phrase)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT hit) AS words, count(DISTINCT item_id) AS items,

@@ -103,7 +103,7 @@ def with_revisits(records: DataFrame, revisits: DataFrame) -> DataFrame:
 def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `original`, a struct of these columns of the record that a revisit refers to, and null for other records."""
     revisit = F.col("record_type").eqNullSafe("revisit")
-    originals = records.where(~revisit).select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
+    originals = records.where(~revisit).select("record_id", F.struct(*columns)).toDF("refers_to", "original")
     own = records.drop("original")
     resolved = join_skewed(own.where(revisit), originals, ["refers_to"], spread_by=["record_id"])
     return own.where(~revisit).unionByName(resolved, allowMissingColumns=True)
@@ -151,7 +151,8 @@ def _records(stream: BinaryIO) -> Iterator[Record]:
         _verify(fields, "warc-block-digest", block)
         if fields.get("record_type") in ("response", "resource") and "truncated" not in fields:
             _verify(fields, "payload_digest", payload)
-        yield {column: fields.get(column) for column in HEADER_FIELDS} | {"http_headers": http_headers, "payload": payload}
+        known = {column: fields.get(column) for column in HEADER_FIELDS}
+        yield known | {"http_headers": http_headers, "payload": payload}
 
 
 def _header_fields(stream: BinaryIO) -> dict[str, str]:

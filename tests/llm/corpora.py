@@ -36,9 +36,10 @@ def edited(text: str, edits: int, seed: object) -> str:
 
 
 def repetitive_corpus() -> dict[int, str | None]:
-    """Copies, near copies, passages of all lengths in many places, self-repeating and very long texts, in mixed order."""
+    """Copies, near copies, passages of all lengths in many places, self-repeating and very long texts, shuffled."""
     passage, original = prose(120, "passage"), prose(400, "original")
-    texts = [*ODD_TEXTS, original, original, original, original.replace(" ", "\n  "), prose(60_000, "long") + " " + passage]
+    texts = [*ODD_TEXTS, original, original, original, original.replace(" ", "\n  ")]
+    texts += [f"{prose(60_000, 'long')} {passage}"]
     texts += [edited(original, 3, seed) for seed in range(8)]
     texts += [f"{prose(seed, seed)} {passage} {prose(40 - seed, -seed)}" for seed in range(40)]
     texts += [f"{prose(7, length)} {' '.join(passage.split()[9 : 9 + length])} end" for length in range(30, 55)]

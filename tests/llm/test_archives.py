@@ -90,7 +90,8 @@ def test_conversion_synthesises_fields_and_keeps_every_payload(spark, crawl, con
     assert (revisit.http_headers, revisit.payload, revisit.profile) == (HTTP, b"", REVISIT_PROFILE)
     assert revisit.original == (TRICKY, revisit.refers_to_uri)
     assert revisit.payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(TRICKY).digest()).decode()
-    assert revisit.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'file:{crawl}/arc/one.arc#{len(VERSION_1[0])}').urn}>"
+    place = f"file:{crawl}/arc/one.arc#{len(VERSION_1[0])}"
+    assert revisit.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, place).urn}>"
 
     members = members_of(crawl / "warc")
     assert len(members) == len(records) and members[0].startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")

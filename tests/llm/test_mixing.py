@@ -13,7 +13,7 @@ from pricewright.sources.records import frame_of
 
 
 def sourced(spark, rows, partitions=3):
-    records = ({"doc_id": doc_id, "source": source, "text": size and "w " * size or None} for doc_id, source, size in rows)
+    records = ({"doc_id": doc_id, "source": source, "text": "w " * size or None} for doc_id, source, size in rows)
     return frame_of(spark, records, "doc_id bigint, source string, text string").repartition(partitions)
 
 
@@ -37,7 +37,8 @@ def test_seats_go_to_the_highest_quotients(spark):
 
 def test_excess_is_shared_again_until_no_source_is_over_its_cap(spark):
     # In code point order the weights are 5, 2, 1, 5, 2. Only what "B" and "é" leave pushes "a" over its cap.
-    rows = [(1, "B", 10), (2, "a", 50), (2, "a", 50), (None, "b", 400), (3, "é", 0), *((n, None, 49) for n in range(4, 14))]
+    rows = [(1, "B", 10), (2, "a", 50), (2, "a", 50), (None, "b", 400), (3, "é", 0)]
+    rows += [(doc_id, None, 49) for doc_id in range(4, 14)]
     docs = sourced(spark, rows).withColumns(dict.fromkeys(["size", "weight", "_plan", "group"], F.lit("given")))
     mix = plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).collect()
     targets = {"B": 30, "a": 300, "b": 670 / 3, "é": 0, None: 1340 / 3}

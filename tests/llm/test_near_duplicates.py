@@ -40,7 +40,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = documents(spark, rows).select(F.lit("given").alias("class_id"), "*", F.lit(1).alias("first"))
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.class_id) for row in kept.collect()) == [(0, "given"), (3, "given"), (9, "given")]
+    assert sorted((row.doc_id or 0, row.class_id) for row in kept.collect()) == [(n, "given") for n in (0, 3, 9)]
 
 
 def test_an_empty_table(spark):
@@ -48,7 +48,8 @@ def test_an_empty_table(spark):
 
 
 def test_probes_are_found_as_often_as_expected(spark):
-    settings, docs = ForestSettings(trees=8, target_recall=0.9), documents(spark, {n: prose(104, n) for n in range(2000)})
+    settings = ForestSettings(trees=8, target_recall=0.9)
+    docs = documents(spark, {n: prose(104, n) for n in range(2000)})
     depths = [row.probe_depth for row in label_documents(ids_and_bytes(docs), settings).collect()]
     for depth in (4, 5, 6, 7):
         measured = sum(own >= depth for own in depths) / len(depths)

@@ -19,7 +19,8 @@ def article(seed: object, sentences: int = 30) -> str:
 @pytest.fixture
 def corpus_dir(tmp_path):
     clean = [article(seed) for seed in range(60)]
-    faulty = [*ODD_TEXTS, clean[0], edited(clean[1], 1, 1), f"{article('leak')} {ITEM}", article("junk").replace("w", "#")]
+    faulty = [*ODD_TEXTS, clean[0], edited(clean[1], 1, 1), f"{article('leak')} {ITEM}"]
+    faulty += [article("junk").replace("w", "#")]
     rows = [
         {"doc_id": number, "text": text, "source": ("a", "b", None)[number % 3], "kept": 7, "slot": "given"}
         for number, text in enumerate(clean + faulty)

@@ -72,7 +72,8 @@ def test_the_gradient_matches_finite_differences(model):
 def test_repeats_nulls_and_layout_do_not_change_the_model(spark, model, tmp_path):
     rows = [(number, spoiled(number)) for number in [*range(120), 5, 500]][::-1] + [(None, "no id")]
     labels = [*((number, 1 - number % 2) for number in [*range(120), 7]), (500, None), (None, 1), (600, 0)]
-    again = fit_quality_model(documents(spark, rows, 2).withColumn("label", F.lit(0)), labelled(spark, labels), SETTINGS)
+    docs = documents(spark, rows, 2).withColumn("label", F.lit(0))
+    again = fit_quality_model(docs, labelled(spark, labels), SETTINGS)
     again.save(spark, str(tmp_path / "model"))
     loaded = QualityModel.load(spark, str(tmp_path / "model"))
     assert loaded.passage_words == 20 and all(map(np.array_equal, loaded.weights, model.weights))

@@ -41,7 +41,7 @@ def test_shards_are_balanced_around_a_group_that_is_too_large(spark):
 
     assert len(found) == len(rows) and (found[["part", "_digest", "a.b"]] == "given").all(axis=None)
     assert (found["size"] == found.text.str.encode("utf-8").str.len() + 1).all()
-    assert (found.groupby("text").shard.nunique() == 1).all()
+    assert (found.groupby(found.text.map(str.encode)).shard.nunique() == 1).all()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
     *others, largest = sorted(found.groupby("shard")["size"].sum())
     assert largest == 1500 * 801 and len(others) == 5 and others[-1] - others[0] < 0.0005 * others[0]
