@@ -7,13 +7,15 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, datetime
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import ParameterError, PricewrightError
 from pricewright.jobs import HOUSEKEEPING, JOBS, TOPICS, Job
+from pricewright.learning.training import NetworkSettings, Schedule
 from pricewright.parameters import DateWindow, parse_day
 from pricewright.session import build_session
 from pricewright.sources.workspace import Workspace
@@ -39,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = arguments.job
     settings = {name: getattr(arguments, name) for name in _options_of(job)}
+    for name, group in _option_groups_of(job).items():
+        settings[name] = replace(group, **{field: getattr(arguments, field) for field in asdict(group)})
     if getattr(arguments, "workspace", None):
         settings["workspace"] = Workspace.open(spark, arguments.workspace, arguments.prefix)
     elif getattr(arguments, "prefix", None):
@@ -66,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
             default = parameters[name].default
             given = {"required": True} if default is inspect.Parameter.empty else {"help": "default: %(default)s"}
             command.add_argument(f"--{name.replace('_', '-')}", type=reader, default=default, **given)
+        for group in _option_groups_of(job).values():
+            options = command.add_argument_group(description=inspect.getdoc(group))
+            for name, default in asdict(group).items():
+                flag = f"--{name.replace('_', '-')}"
+                options.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
         if "workspace" in parameters:
             command.add_argument("--workspace", metavar="FOLDER", required=job in HOUSEKEEPING, help="keep tables here")
             command.add_argument("--prefix", default="", help="put this in front of the workspace's database names")
@@ -80,6 +89,12 @@ def _options_of(job: Job) -> dict[str, Callable[[str], Any]]:
     return {name: _READERS[hints[name]] for name in inspect.getfullargspec(job).kwonlyargs if hints[name] in _READERS}
 
 
+def _option_groups_of(job: Job) -> dict[str, NetworkSettings | Schedule]:
+    """The defaults of those keyword arguments whose fields are options of their own."""
+    defaults = inspect.getfullargspec(job).kwonlydefaults or {}
+    return {name: default for name, default in defaults.items() if isinstance(default, NetworkSettings | Schedule)}
+
+
 def _explained(reader: Callable[[str], Any]) -> Callable[[str], Any]:
     """Make argparse show why a value was refused."""
 
@@ -99,4 +114,11 @@ def _read_window(text: str) -> DateWindow:
     return DateWindow.parse(start, end)
 
 
-_READERS = {str: str, int: int, float: float, date: _explained(parse_day), DateWindow: _explained(_read_window)}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: _explained(parse_day),
+    datetime: datetime.fromisoformat,
+    DateWindow: _explained(_read_window),
+}

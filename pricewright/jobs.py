@@ -12,6 +12,7 @@ from pricewright.plans import (
     evaluation,
     feature_tables,
     fitting,
+    live_runs,
     loads,
     optimizers,
     profiles,
@@ -68,7 +69,10 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Training": (
         fitting.train_price_model,
         fitting.train_source_model,
+        fitting.cross_validate_network,
         fitting.fit_history,
+        fitting.checkpoint_to_predictions,
+        live_runs.train_with_live_runs,
         fitting.warm_start_fit,
         fitting.monthly_retrain_backtest,
         optimizers.resume_stopped_fit,
@@ -83,7 +87,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         tuning.resume_search,
         tuning.refit_best_logged_trial,
     ),
-    "Reports on logged searches and runs": (
+    "Logged searches and runs": (
         search_reports.trial_table,
         search_reports.best_trial_per_search,
         search_reports.search_progress,
@@ -95,6 +99,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         run_reports.best_checkpoints,
         run_reports.warm_start_lineage,
         run_reports.orphaned_run_rows,
+        live_runs.close_abandoned_runs,
     ),
     "Model versions": (
         versions.register_model_versions,

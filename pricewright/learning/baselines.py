@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import TrainingError
-from pricewright.learning.shards import shard_count
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splits import TRAIN
 
@@ -59,14 +59,16 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> L
     return LinearModel(float(scaler.means[-1] - weights @ scaler.means[:-1]), dict(zip(features, weights.tolist())))
 
 
-def forest_predictions(rows: DataFrame, key: str, features: Sequence[str], label: str, seed: int) -> DataFrame:
+def forest_predictions(
+    rows: DataFrame, key: str, features: Sequence[str], label: str, seed: int, shard_rows: int
+) -> DataFrame:
     """Grow a random forest on the train split of the complete `rows`, and add `prediction` to all of them."""
     train = rows.where(F.col("split") == TRAIN)
     train_rows = train.count()
     if not train_rows:
         raise TrainingError("there are no complete rows to train on")
     # MLlib seeds its sampling by partition, so the rows get a layout that depends on them alone.
-    train = train.repartition(shard_count(train_rows), key).sortWithinPartitions(key)
+    train = train.repartition(math.ceil(train_rows / shard_rows), key).sortWithinPartitions(key)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="_inputs")
     forest = RandomForestRegressor(featuresCol="_inputs", labelCol=label, seed=seed, bootstrap=False, **FOREST)

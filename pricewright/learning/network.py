@@ -11,7 +11,7 @@ have to be installed on the executors.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,14 +27,17 @@ EPSILON = 1e-7
 
 # Rows handled at a time: few enough for the processor's cache, and a multiple of the usual BLAS tile widths.
 CHUNK_ROWS = 1152
+# The moments of a unit that is never active decay towards subnormal numbers, which are very slow to compute with.
+_NEGLIGIBLE_MOMENT, _UPDATES_BETWEEN_FLUSHES = 1e-30, 64
 
 
 def layer_matrices(layers: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
-    """Each layer as a view into the flat vector: one row per input, and the biases as the last row."""
+    """Each layer as a view into the flat vector, or stack of vectors: one row per input, and the biases last."""
     matrices, start = [], 0
     for inputs, units in pairwise(layers):
-        matrices.append(weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units))
-        start += matrices[-1].size
+        stop = start + (inputs + 1) * units
+        matrices.append(weights[..., start:stop].reshape(*weights.shape[:-1], inputs + 1, units))
+        start = stop
     return matrices
 
 
@@ -141,7 +144,47 @@ class Learner(NamedTuple):
         weights = self.weights - self.learning_rate * move
         return Learner(self.layers, weights, self.optimizer, self.learning_rate, moments, self.updates + 1)
 
-    def trained_on(self, batch: np.ndarray) -> Learner:
-        """The learner after one update on the mean squared error of a batch of examples."""
-        _, gradient = error_and_gradient(self.layers, self.weights, batch)
-        return self.stepped(gradient / len(batch))
+
+def trained_together(learners: Sequence[Learner], batches: Iterable[np.ndarray]) -> list[Learner]:
+    """The learners after one update on the mean squared error of each batch.
+
+    They must agree in depth, optimizer and updates so far. Their weights are stacked, so that one product
+    serves all. Narrower networks are filled up with units of zero weights, which no gradient ever reaches.
+    """
+    layers = np.max([learner.layers for learner in learners], axis=0).tolist()
+    in_use = np.zeros((len(learners), sum((inputs + 1) * units for inputs, units in pairwise(layers))), bool)
+    for learner, flags in zip(learners, in_use):
+        for matrix, (inputs, units) in zip(layer_matrices(layers, flags), pairwise(learner.layers)):
+            matrix[:inputs, :units] = matrix[-1, :units] = True
+
+    weights, slopes = np.zeros((2, *in_use.shape), np.float32)
+    moments = np.zeros((2, *in_use.shape), np.float32)
+    weights[in_use] = np.concatenate([learner.weights for learner in learners])
+    moments[:, in_use] = np.hstack([learner.moments for learner in learners])
+    rates = np.array([[learner.learning_rate] for learner in learners], np.float32)
+    matrices, slope_matrices = layer_matrices(layers, weights), layer_matrices(layers, slopes)
+
+    updates, rule = learners[0].updates, UPDATE_RULES[learners[0].optimizer]
+    for updates, batch in enumerate(batches, updates + 1):
+        _fill_slopes(slope_matrices, matrices, batch)
+        move, moments = rule(slopes, moments, updates)
+        weights -= rates * move
+        if updates % _UPDATES_BETWEEN_FLUSHES == 0:
+            moments[np.abs(moments) < _NEGLIGIBLE_MOMENT] = 0
+    return [
+        learner._replace(weights=weights[at, own], moments=moments[:, at, own], updates=updates)
+        for at, (learner, own) in enumerate(zip(learners, in_use))
+    ]
+
+
+def _fill_slopes(slopes: list[np.ndarray], matrices: list[np.ndarray], batch: np.ndarray) -> None:
+    """Write the gradient of the batch's mean squared error for every network of a stack."""
+    feeds = [batch[:, :-2]]
+    for matrix in matrices[:-1]:
+        feeds.append(np.maximum(feeds[-1] @ matrix[:, :-1] + matrix[:, -1:], 0))
+    blame = (feeds[-1] @ matrices[-1][:, :-1] + matrices[-1][:, -1:] - batch[:, -1:]) * (2 / len(batch))
+    for depth in reversed(range(len(matrices))):
+        np.matmul(feeds[depth].mT, blame, out=slopes[depth][:, :-1])
+        np.add.reduce(blame, axis=1, out=slopes[depth][:, -1])
+        if depth:
+            blame = (blame @ matrices[depth][:, :-1].mT) * (feeds[depth] > 0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -13,7 +13,7 @@ from pricewright.errors import ParameterError
 from pricewright.learning.checkpoints import Step
 from pricewright.learning.network import OPTIMIZERS
 from pricewright.learning.shards import ShardedExamples
-from pricewright.learning.training import NetworkSettings, entropy, mean_squared_errors, run_epochs
+from pricewright.learning.training import NetworkSettings, Schedule, entropy, mean_squared_errors, run_epochs
 from pricewright.operators.splits import TEST, VALIDATION
 
 # The search space: hidden widths, and the natural logarithm of the learning rate.
@@ -77,18 +77,29 @@ def propose_settings(seed: int, numbers: Iterable[int], earlier: Sequence[Trial]
 
 
 def run_trials(
-    examples: ShardedExamples, settings: Mapping[int, NetworkSettings], seed: int, objective: str = TEST
+    examples: ShardedExamples,
+    settings: Mapping[int, NetworkSettings],
+    seed: int,
+    objective: str = TEST,
+    batch_rows: int = Schedule.batch_rows,
+    on_epoch: Callable[[Mapping[int, Step]], None] | None = None,
 ) -> list[Trial]:
     """Fit one network per numbered setting, and judge each on the `objective` split.
 
-    A diverging trial only fills its own part of each pass with NaN; it stops no other.
+    `on_epoch` is given the trials' latest epochs by their numbers. A diverging trial only fills its own
+    part of each pass with NaN; it stops no other.
     """
     if objective not in (TEST, VALIDATION):
         raise ParameterError(f"trials are judged on {TEST!r} or {VALIDATION!r}, not {objective!r}")
     inputs, trials = len(examples.scaler.features), []
     for numbers in batched(settings, TRIALS_PER_PASS):
         learners = [settings[number].new_learner(inputs, seed, number) for number in numbers]
-        histories = list(zip(*run_epochs(examples, learners, seed, range(1, TRIAL_EPOCHS + 1))))
+        passes = []
+        for steps in run_epochs(examples, learners, seed, range(1, TRIAL_EPOCHS + 1), batch_rows):
+            passes.append(steps)
+            if on_epoch:
+                on_epoch(dict(zip(numbers, steps)))
+        histories = list(zip(*passes))
         losses = mean_squared_errors(examples, [epochs[-1].learner for epochs in histories], objective)
         for number, epochs, loss in zip(numbers, histories, losses):
             trials.append(Trial(number, settings[number], epochs, loss if math.isfinite(loss) else None))

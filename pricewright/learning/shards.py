@@ -21,10 +21,6 @@ from pricewright.operators.splits import TEST, TRAIN, VALIDATION
 
 SPLITS = (TRAIN, VALIDATION, TEST)
 
-# A task holds one shard in memory: about 40 MB at this size. Little data is still cut into a few
-# shards, as long as each has enough rows to learn from.
-ROWS_PER_SHARD = 1_000_000
-SMALL_DATA_SHARDS, MIN_ROWS_PER_SHARD = 8, 2_000
 # No task, and no collect, ever takes in more than this many shards' results.
 FAN_IN = 32
 
@@ -67,18 +63,20 @@ def shard_examples(
     key: str,
     scaler: Scaler,
     label: str,
+    shard_rows: int,
     sizes: Mapping[str, int] | None = None,
     precision: type[np.floating] = np.float32,
 ) -> Iterator[ShardedExamples]:
     """Shard complete rows that have a unique `key` and a `split`; the cache is freed on leaving.
 
-    The splits are counted unless their `sizes` are given. Single precision halves both the cache
-    and the time of a pass, and is ample for mini-batch training.
+    There are as few shards as will hold the rows with `shard_rows` in each on average. The splits are
+    counted unless their `sizes` are given. Single precision halves both the cache and the time of a
+    pass, and is ample for mini-batch training.
     """
     counts = dict.fromkeys(SPLITS, 0) | dict(sizes or rows.groupBy("split").count().collect())
     if not counts[TRAIN]:
         raise TrainingError("there are no complete rows to train on")
-    shards = shard_count(sum(counts.values()))
+    shards = math.ceil(sum(counts.values()) / shard_rows)
 
     inputs = [column.alias(f"_input_{number}") for number, column in enumerate(scaler.columns())]
     blocks = (
@@ -94,10 +92,6 @@ def shard_examples(
         blocks.unpersist()
 
 
-def shard_count(rows: int) -> int:
-    return max(math.ceil(rows / ROWS_PER_SHARD), min(SMALL_DATA_SHARDS, rows // MIN_ROWS_PER_SHARD))
-
-
 # The task functions are closures, because those are shipped whole and need no package on the executors.
 
 

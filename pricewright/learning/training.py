@@ -1,9 +1,8 @@
 """Data-parallel training by local updates and weight averaging (McDonald, Hall and Mann, 2010).
 
 An epoch is one Spark job. Every shard starts from the same weights and runs mini-batch updates
-over its own rows; the results are averaged by row count. Any number of networks can share that
-pass. Batches grow with the shard, so a shard takes at most `UPDATES_PER_EPOCH` updates and the
-shards stay close enough to be averaged, however much data there is.
+over all of its own rows; the results are averaged by row count. Any number of networks can share
+that pass. The sizes of batches and shards are set by a `Schedule` and never depend on the data.
 """
 
 from __future__ import annotations
@@ -11,8 +10,9 @@ from __future__ import annotations
 import logging
 import math
 import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,21 +30,35 @@ from pricewright.parameters import require_positive
 
 log = logging.getLogger(__name__)
 
-# A fit ends after this many epochs, or after this many in a row without a lower training loss.
-MAX_EPOCHS = 35
 PATIENCE = 3
 
-MIN_BATCH_ROWS = 32
-UPDATES_PER_EPOCH = 64
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long a fit runs, and in which portions it takes its rows.
+
+    It ends after `max_epochs`, or after `patience` epochs in a row without a lower training loss. A shard
+    gets one update per `batch_rows` of its rows in every epoch. A task holds a shard of `shard_rows`, at
+    about 40 bytes a row; raise this to a few million for billions of rows, so that tasks are not tiny.
+    Both sizes shape the model: the same rows, seed and schedule give the same weights on any cluster.
+    """
+
+    max_epochs: int = 35
+    patience: int = PATIENCE
+    batch_rows: int = 32
+    shard_rows: int = 25_000
+
+    def __post_init__(self) -> None:
+        require_positive(**asdict(self))
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Widths of the two hidden layers, and the optimizer. The default rate suits few, large batches."""
+    """Widths of the two hidden layers, and the optimizer."""
 
     dense_l1: int = 20
     dense_l2: int = 20
-    learning_rate: float = 0.01
+    learning_rate: float = 0.001
     optimizer: str = "Adam"
 
     def __post_init__(self) -> None:
@@ -92,29 +106,45 @@ def fit_network(
     examples: ShardedExamples,
     learner: Learner,
     seed: int,
-    max_epochs: int = MAX_EPOCHS,
+    schedule: Schedule = Schedule(),
     validate: bool = True,
     checkpoints: Checkpoints | None = None,
+    on_epoch: Callable[[Step], None] | None = None,
+    look_ahead: bool = True,
 ) -> Fit:
-    """Train until `max_epochs`, or until `PATIENCE` epochs in a row bring no lower training loss.
+    """Train until the schedule ends the fit, and tell `on_epoch` of each epoch as soon as it is measured.
 
     Without `validate`, the validation rows are trained on as well. With `checkpoints`, every epoch
-    is saved, and a fit that was stopped goes on after its last saved one.
+    is saved, and a fit that was stopped goes on after its last saved one. For `look_ahead`, see `run_epochs`.
     """
-    require_positive(max_epochs=max_epochs)
     saved = checkpoints.load() if checkpoints else []
-    further = _epochs_until_stop(examples, learner, saved, seed, max_epochs, validate)
-    epochs = [*saved, *(checkpoints.saving(further, examples.scaler) if checkpoints else further)]
+    start, numbers = saved[-1].learner if saved else learner, range(len(saved) + 1, schedule.max_epochs + 1)
+    passes = run_epochs(examples, [start], seed, numbers, schedule.batch_rows, validate, look_ahead)
+    further = _epochs_until_stop(passes, saved, schedule)
+    epochs = []
+    for epoch in chain(saved, checkpoints.saving(further, examples.scaler) if checkpoints else further):
+        epochs.append(epoch)
+        if on_epoch:
+            on_epoch(epoch)
     last = epochs[-1]
     log.info("fit ended after %d epochs with a training loss of %.6g", last.number, last.loss)
     return Fit(epochs, Model(examples.scaler, last.learner.layers, last.learner.weights))
 
 
-def fit_new_network(rows: DataFrame, key: str, features: Sequence[str], label: str, seed: int, max_epochs: int) -> Fit:
-    """Train a network with the default settings on all `rows`, standardised on themselves."""
+def fit_new_network(
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    label: str,
+    seed: int,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
+    on_epoch: Callable[[Step], None] | None = None,
+) -> Fit:
+    """Train a new network on all `rows`, standardised on themselves."""
     rows = rows.withColumn("split", F.lit(TRAIN))
-    with shard_examples(rows, key, training_scaler(rows, features), label) as examples:
-        return fit_network(examples, NetworkSettings().new_learner(len(features), seed), seed, max_epochs)
+    with shard_examples(rows, key, training_scaler(rows, features), label, schedule.shard_rows) as examples:
+        return fit_network(examples, settings.new_learner(len(features), seed), seed, schedule, on_epoch=on_epoch)
 
 
 def continue_fit(
@@ -123,8 +153,9 @@ def continue_fit(
     key: str,
     label: str,
     seed: int,
-    max_epochs: int = MAX_EPOCHS,
+    schedule: Schedule = Schedule(),
     learning_rate: float = NetworkSettings.learning_rate,
+    on_epoch: Callable[[Step], None] | None = None,
 ) -> Fit:
     """Go on training a stored model with Adam on all `rows`, keeping its layers, scaler and input order.
 
@@ -138,30 +169,38 @@ def continue_fit(
     scales = tuple(max(spread, stored**2 / spread) for spread, stored in zip(seen.scales, model.scaler.scales))
     working = model.rebased(replace(seen, scales=scales))
     learner = Learner.starting_at(model.layers, working.weights, "Adam", learning_rate)
-    with shard_examples(rows, key, working.scaler, label) as examples:
-        fit = fit_network(examples, learner, seed, max_epochs)
+    with shard_examples(rows, key, working.scaler, label, schedule.shard_rows) as examples:
+        fit = fit_network(examples, learner, seed, schedule, on_epoch=on_epoch)
     return replace(fit, model=fit.model.rebased(model.scaler))
 
 
-def has_stalled(losses: Sequence[float]) -> bool:
-    """Whether none of the last `PATIENCE` losses is below every loss before it."""
-    return len(losses) > PATIENCE and min(losses[-PATIENCE:]) >= min(losses[:-PATIENCE])
+def has_stalled(losses: Sequence[float], patience: int = PATIENCE) -> bool:
+    """Whether none of the last `patience` losses is below every loss before it."""
+    return len(losses) > patience and min(losses[-patience:]) >= min(losses[:-patience])
 
 
 def run_epochs(
-    examples: ShardedExamples, learners: Sequence[Learner], seed: int, numbers: range, validate: bool = True
+    examples: ShardedExamples,
+    learners: Sequence[Learner],
+    seed: int,
+    numbers: range,
+    batch_rows: int,
+    validate: bool = True,
+    look_ahead: bool = True,
 ) -> Iterator[list[Step]]:
     """Train all learners side by side, and yield their state and losses after each epoch.
 
-    The losses are exactly those of the averaged weights. They cost no pass of their own: the pass
-    that trains the next epoch measures them, and its training is discarded if the caller stops.
+    The losses are exactly those of the averaged weights. With `look_ahead` they cost no pass of their
+    own: the pass that trains the next epoch measures them, and its training is discarded if the caller
+    stops. Without it, no epoch starts before the caller has seen the last. The results are the same.
     """
-    learners, _ = _one_pass(examples, learners, entropy(seed, "shuffle", numbers[0]), validate)
+    ahead = None
     for number in numbers:
-        next_epoch = entropy(seed, "shuffle", number + 1) if number + 1 in numbers else None
-        following, losses = _one_pass(examples, learners, next_epoch, validate)
+        learners = ahead or _one_pass(examples, learners, entropy(seed, "shuffle", number), batch_rows, validate)[0]
+        next_epoch = entropy(seed, "shuffle", number + 1) if look_ahead and number + 1 in numbers else None
+        following, losses = _one_pass(examples, learners, next_epoch, batch_rows, validate)
+        ahead = following if next_epoch else None
         yield [Step(number, learner, *pair) for learner, pair in zip(learners, losses)]
-        learners = following
 
 
 def mean_squared_errors(examples: ShardedExamples, learners: Sequence[Learner], split: str) -> list[float]:
@@ -171,14 +210,10 @@ def mean_squared_errors(examples: ShardedExamples, learners: Sequence[Learner],
     return [float(total) / examples.counts[split] if examples.counts[split] else math.nan for total in sums]
 
 
-def _epochs_until_stop(
-    examples: ShardedExamples, start: Learner, done: Sequence[Step], seed: int, max_epochs: int, validate: bool
-) -> Iterator[Step]:
+def _epochs_until_stop(passes: Iterator[list[Step]], done: Sequence[Step], schedule: Schedule) -> Iterator[Step]:
     losses = [epoch.loss for epoch in done]
-    learner = done[-1].learner if done else start
-    following = run_epochs(examples, [learner], seed, range(len(done) + 1, max_epochs + 1), validate)
-    while len(losses) < max_epochs and not has_stalled(losses):
-        (epoch,) = next(following)
+    while len(losses) < schedule.max_epochs and not has_stalled(losses, schedule.patience):
+        (epoch,) = next(passes)
         if not math.isfinite(epoch.loss):
             raise TrainingError(f"the fit diverged in epoch {epoch.number}")
         log.debug("epoch %d: loss %s, val_loss %s", epoch.number, epoch.loss, epoch.val_loss)
@@ -187,34 +222,40 @@ def _epochs_until_stop(
 
 
 def _one_pass(
-    examples: ShardedExamples, learners: Sequence[Learner], shuffle_seed: list[int] | None, validate: bool
+    examples: ShardedExamples,
+    learners: Sequence[Learner],
+    shuffle_seed: list[int] | None,
+    batch_rows: int,
+    validate: bool,
 ) -> tuple[list[Learner], list[tuple[float, float | None]]]:
     """Measure the learners' losses and, given a `shuffle_seed`, also train them for an epoch."""
     learned_from = (TRAIN,) if validate else (TRAIN, VALIDATION)
     train_rows = sum(examples.counts[split] for split in learned_from)
     validation_rows = examples.counts[VALIDATION] if validate else 0
-    updates = min(max(train_rows // examples.shards // MIN_BATCH_ROWS, 1), UPDATES_PER_EPOCH)
-    squared_error = network.squared_error
+    squared_error, trained_together = network.squared_error, network.trained_together
+    teams: dict[tuple, list[int]] = {}
+    for place, learner in enumerate(learners):
+        teams.setdefault((len(learner.layers), learner.optimizer, learner.updates), []).append(place)
 
     def work(shard_no: int, shard: dict[str, np.ndarray]) -> np.ndarray:
         train = shard[TRAIN] if validate else np.concatenate([shard[split] for split in learned_from])
         held_out = shard[VALIDATION] if validate else train[:0]
-        trained = learners
-        if shuffle_seed:
-            order = np.random.default_rng([*shuffle_seed, shard_no]).permutation(len(train))
-            for picked in filter(len, np.array_split(order, updates)):
-                batch = train.take(picked, axis=0)
-                trained = [learner.trained_on(batch) for learner in trained]
+        trained = dict(enumerate(learners))
+        if shuffle_seed and len(train):
+            shuffled = np.random.default_rng([*shuffle_seed, shard_no]).permutation(train)
+            batches = np.array_split(shuffled, math.ceil(len(train) / batch_rows))
+            for team in teams.values():
+                trained.update(zip(team, trained_together([learners[place] for place in team], batches)))
         results = []
-        for before, after in zip(learners, trained):
+        for before, after in zip(learners, trained.values()):
             errors = [squared_error(before.layers, before.weights, rows) for rows in (train, held_out)]
-            results += [errors, len(train) * after.weights, len(train) * after.moments.ravel()]
+            results += [errors, len(train) * np.concatenate([[after.updates], after.weights, after.moments], axis=None)]
         return np.concatenate(results)
 
-    ends = np.cumsum([2 + 3 * len(learner.weights) for learner in learners])
+    ends = np.cumsum([3 + 3 * len(learner.weights) for learner in learners])
     averaged, losses = [], []
     for learner, sums in zip(learners, np.split(examples.sum(work), ends[:-1])):
-        state = sums[2:].reshape(3, -1) / train_rows
-        averaged.append(learner._replace(weights=state[0], moments=state[1:], updates=learner.updates + updates))
+        state = sums[3:].reshape(3, -1) / train_rows
+        averaged.append(learner._replace(weights=state[0], moments=state[1:], updates=round(sums[2] / train_rows)))
         losses.append((float(sums[0] / train_rows), float(sums[1] / validation_rows) if validation_rows else None))
     return averaged, losses

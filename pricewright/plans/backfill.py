@@ -16,8 +16,9 @@ from pricewright.functions.models import is_sound_model, needs_only
 from pricewright.learning.model import predict_by_choice
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import newest_per_key
-from pricewright.parameters import CALENDAR_YEAR, SALE_MODEL, TRAINING_WINDOW, DateWindow, require_positive
+from pricewright.parameters import CALENDAR_YEAR, SALE_MODEL, DateWindow, require_positive
 from pricewright.plans.inputs import HousingData
+from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.workspace import GOLD, Workspace
 from pricewright.tracking.milestones import Milestones
@@ -26,24 +27,25 @@ from pricewright.tracking.registry import ModelRegistry, ModelVersion
 HISTORY_TABLE = "prediction_history"
 MONTHS_PER_PASS = 6
 
+_HISTORY_SCHEMA = "sale_id bigint, sale_date date, model_version bigint, predicted_price double, yyyy_mm string"
+
 
 def backfill_predictions(
     spark: SparkSession,
     data_dir: str,
     *,
-    restart_after: date = TRAINING_WINDOW.end,
+    through: date = CALENDAR_YEAR.end,
     months_per_pass: int = MONTHS_PER_PASS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fill the year's predictions month by month, each sale scored by the newest model of its day.
 
-    The work is done in two sittings, the first of which ends with the month of `restart_after`. The
-    second finds out from the saved record which months are left.
+    It ends with the month of `through`. In a workspace that is kept, a later call scores only the months
+    that are left, unless the sales, houses or models have changed.
     """
     data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
-    months = CALENDAR_YEAR.months()
-    backfill_months(data, workspace, [month for month in months if month.start <= restart_after], months_per_pass)
+    months = [month for month in CALENDAR_YEAR.months() if month.start <= through]
     backfill_months(data, workspace, months, months_per_pass)
     return workspace.table(GOLD, HISTORY_TABLE).read().drop("yyyy_mm")
 
@@ -61,11 +63,15 @@ def backfill_months(
     all houses, so several months share one; fewer months per pass lose less work to a stop.
     """
     require_positive(months_per_pass=months_per_pass)
-    table, milestones = workspace.table(GOLD, HISTORY_TABLE), Milestones(workspace, HISTORY_TABLE)
-    complete = milestones.reached() if table.exists() and not redo else {}
+    table, source = workspace.table(GOLD, HISTORY_TABLE), data.sales_fingerprint("model_registry", "run_models")
+    if not (table.exists() and (redo or table.properties().get("source") == source)):
+        table.replace(frame_of(data.spark, [], _HISTORY_SCHEMA), ["yyyy_mm"], properties={"source": source})
+    milestones = Milestones(workspace, f"backfill of {table.properties()['table_id']}")
+    complete = {} if redo else milestones.reached()
     pending = {label: month for month in months if (label := f"{month.start:%Y-%m}") not in complete}
     for labels in batched(sorted(pending), months_per_pass):
-        table.replace_partitions(_scored(data, [pending[label] for label in labels]), ["yyyy_mm"])
+        scored = _scored(data, [pending[label] for label in labels])
+        table.replace_partitions(scored.hint("rebalance", "yyyy_mm"), ["yyyy_mm"])
         milestones.record(*labels)
 
 

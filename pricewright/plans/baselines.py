@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.learning.baselines import fit_least_squares, forest_predictions
+from pricewright.learning.training import Schedule
 from pricewright.operators.splits import TEST
-from pricewright.parameters import DEFAULT_SEED, SCORING_WINDOW, TRAINING_WINDOW, DateWindow
+from pricewright.parameters import DEFAULT_SEED, SCORING_WINDOW, TRAINING_WINDOW, DateWindow, require_positive
 from pricewright.plans.inputs import HousingData, stored_examples
 from pricewright.plans.priced_rows import PricedRows
 from pricewright.session import run_together
@@ -41,10 +42,13 @@ def linear_baseline(
     return frame_of(spark, rows, schema)
 
 
-def tree_baseline(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def tree_baseline(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, shard_rows: int = Schedule.shard_rows
+) -> DataFrame:
     """Fit a random forest on the source records; return each record's prediction and the test error."""
+    require_positive(shard_rows=shard_rows)
     data = PricedRows.of_source_records(spark, data_dir, [TEST], seed)
-    predicted = forest_predictions(data.rows, data.key, data.features, "price", seed)
+    predicted = forest_predictions(data.rows, data.key, data.features, "price", seed, shard_rows)
     test_rows = predicted.where(F.col("split") == TEST)
     test_error = test_rows.agg(F.avg((F.col("prediction") - F.col("price")) ** 2)).first()[0]
     return predicted.select(

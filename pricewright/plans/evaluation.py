@@ -34,7 +34,7 @@ from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import Workspace
 from pricewright.tracking.registry import MODELS_PER_PAGE, ModelVersion, prediction_of
-from pricewright.tracking.tracker import Metric, Run, Tracker
+from pricewright.tracking.tracker import Metric, Run
 
 EVALUATION_WINDOWS = {"training": TRAINING_WINDOW, "later": LATER_WINDOW, "scoring": SCORING_WINDOW}
 ERROR_PERCENTILES = (50, 90, 99)
@@ -46,7 +46,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, *, workspace: Workspace |
     """Evaluate the model on the training, later and scoring windows, and log the result as a run."""
     data = HousingData(spark, data_dir, workspace)
     production = data.production()
-    tracker = Tracker(workspace or Workspace.isolated(spark))
+    tracker = data.tracker()
     run = Run(tracker.experiment(EXPERIMENT), {"model_name": SALE_MODEL, "model_version": production.version})
 
     window_name = F.coalesce(*(F.when(days.contains("sale_date"), name) for name, days in EVALUATION_WINDOWS.items()))

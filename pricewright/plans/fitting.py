@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from fractions import Fraction
 from functools import partial, reduce
-from uuid import uuid4
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.errors import ParameterError, TrainingError
 from pricewright.functions.dates import day_literal, start_of_day
-from pricewright.learning.model import no_prediction
-from pricewright.learning.training import MAX_EPOCHS, NetworkSettings, continue_fit, fit_network, fit_new_network
+from pricewright.learning.checkpoints import Step
+from pricewright.learning.model import Model, no_prediction, predict_by_choice
+from pricewright.learning.training import Fit, NetworkSettings, Schedule, continue_fit, fit_network, fit_new_network
 from pricewright.operators.features import attach_features
-from pricewright.operators.splits import TEST, TRAIN, VALIDATION
+from pricewright.operators.splits import TEST, TRAIN, VALIDATION, exact_split
 from pricewright.parameters import (
+    BEFORE_SCORING,
     CALENDAR_YEAR,
     DEFAULT_SEED,
     EXPERIMENT,
     LATER_WINDOW,
+    SALE_MODEL,
     SCORING_WINDOW,
     TRAINING_WINDOW,
     DateWindow,
 )
 from pricewright.plans.feature_definitions import SALE_INPUT_LOOKUPS
 from pricewright.plans.inputs import HousingData, stored_examples
-from pricewright.plans.priced_rows import PricedRows, log_tested_fit
-from pricewright.session import background, run_together
+from pricewright.plans.priced_rows import PricedRows, add_tested_model, fit_params
+from pricewright.plans.scoring import PREDICTIONS_TABLE
+from pricewright.session import run_together
 from pricewright.sources.schemas import HOUSE_COLUMNS, SALE_INPUTS
 from pricewright.sources.scratch import materialize
-from pricewright.sources.workspace import Workspace
-from pricewright.tracking.tracker import Run, Tracker
+from pricewright.sources.workspace import GOLD, Workspace
+from pricewright.tracking.tracker import Run, RunLog, Tracker
 
 BACKTEST_WINDOW = DateWindow.parse("2021-10-01", "2021-12-31")
 
@@ -41,40 +48,37 @@ def train_price_model(
     start: str = str(TRAINING_WINDOW.start),
     end: str = str(TRAINING_WINDOW.end),
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Train the seven-input network on a window of sales, test it on a held-out fifth and log the runs.
 
-    One network is fitted three times in a row. The first fit holds out validation rows and keeps
-    checkpoints, the best of which the runs name; the other two use all train rows and are logged
-    as runs. Returns every complete sale with the final prediction and the test error.
+    One network is fitted three times in a row. The first fit holds out validation rows; the other two
+    use all train rows and are logged as runs, the earlier of which owns the first fit's checkpoints and
+    names the best. Returns every complete sale with the final prediction and the test error.
     """
     window = DateWindow.parse(start, end)
     source = HousingData(spark, data_dir, workspace)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    store, _ = run_together(
-        spark,
-        partial(source.saved_features, tracker.workspace),
-        partial(tracker.adopt, {"experiments": source.table("experiments")}),
-    )
-    experiment_id = tracker.experiment(EXPERIMENT)
+    tracker = source.tracker("experiments")
+    store = source.saved_features(tracker.workspace)
     sales = attach_features(source.sales(window), store, SALE_INPUT_LOOKUPS, "price", once_per=["sale_id"])
     data = PricedRows.prepare(stored_examples(sales), "sale_id", SALE_INPUTS, [TEST, VALIDATION], seed)
 
-    with data.sharded() as examples, background(spark) as submit:
-        checkpoints = tracker.checkpoints(uuid4().hex)
-        untrained = NetworkSettings().new_learner(len(SALE_INPUTS), seed)
-        fit = fit_network(examples, untrained, seed, max_epochs, checkpoints=checkpoints)
-        params = {"window": window, "checkpoints": checkpoints.run_id, "best_checkpoint": fit.best_epoch.number}
-        previous_run_id = None
-        for repeat in (1, 2):
-            run = Run(experiment_id, dict(params), init_run_id=previous_run_id)
-            fit = fit_network(examples, fit.learner, seed + repeat, max_epochs, validate=False)
-            test_error = submit(log_tested_fit, tracker, run, fit, data)
-            previous_run_id = run.run_id
-    predicted = data.predicted_by(fit.model).replace(VALIDATION, TRAIN, "split")
-    return predicted.withColumn("eval_result", F.lit(test_error.result()))
+    second = Run(tracker.experiment(EXPERIMENT), fit_params(settings, schedule, window=window))
+    with data.sharded(schedule.shard_rows) as examples:
+        with tracker.running(second) as run_log:
+            untrained = settings.new_learner(len(SALE_INPUTS), seed)
+            fit = fit_network(examples, untrained, seed, schedule, checkpoints=tracker.checkpoints(second.run_id))
+            second.params["best_checkpoint"] = fit.best_epoch.number
+            fit = fit_network(examples, fit.learner, seed + 1, schedule, validate=False, on_epoch=run_log.add_epoch)
+            add_tested_model(tracker, second, fit.model, data)
+
+        third = Run(second.experiment_id, fit_params(settings, schedule, window=window), init_run_id=second.run_id)
+        with tracker.running(third) as run_log:
+            fit = fit_network(examples, fit.learner, seed + 2, schedule, validate=False, on_epoch=run_log.add_epoch)
+            test_error = add_tested_model(tracker, third, fit.model, data)
+    return data.predicted_by(fit.model).replace(VALIDATION, TRAIN, "split").withColumn("eval_result", F.lit(test_error))
 
 
 def train_source_model(
@@ -82,47 +86,126 @@ def train_source_model(
     data_dir: str,
     *,
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Train the eight-input network on the source records, with validation, checkpoints and early stop.
 
     Returns every complete record with the last epoch's prediction and the test error.
     """
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    run = Run(tracker.experiment(EXPERIMENT))
+    tracker = HousingData(spark, data_dir, workspace).tracker()
+    run = Run(tracker.experiment(EXPERIMENT), fit_params(settings, schedule))
     data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
-    with data.sharded() as examples:
-        untrained = NetworkSettings().new_learner(len(HOUSE_COLUMNS), seed)
-        fit = fit_network(examples, untrained, seed, max_epochs, checkpoints=tracker.checkpoints(run.run_id))
-    run.params["best_checkpoint"] = fit.best_epoch.number
-    test_error = log_tested_fit(tracker, run, fit, data)
+    with data.sharded(schedule.shard_rows) as examples, tracker.running(run) as run_log:
+        untrained, checkpoints = settings.new_learner(len(HOUSE_COLUMNS), seed), tracker.checkpoints(run.run_id)
+        fit = fit_network(examples, untrained, seed, schedule, checkpoints=checkpoints, on_epoch=run_log.add_epoch)
+        run.params["best_checkpoint"] = fit.best_epoch.number
+        test_error = add_tested_model(tracker, run, fit.model, data)
     return data.predicted_by(fit.model).withColumn("test_mse", F.lit(test_error))
 
 
+def cross_validate_network(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
+) -> DataFrame:
+    """Predict every source record with a network that never saw it, and report the error of each fold and of all.
+
+    The folds differ in size by at most one record. Each network has a scaler of its own, from its own
+    training records, and all are trained at the same time.
+    """
+    if folds < 2:
+        raise ParameterError(f"folds must be at least 2, not {folds}")
+    records = HousingData(spark, data_dir).table("housing_raw").dropna()
+    if len(records.select("record_id").take(folds)) < folds:
+        raise TrainingError(f"there are no complete rows to train on in some of the {folds} folds")
+    # Each fold takes its share of what the earlier ones have left, and the last one is the rest.
+    shares = {str(fold): Fraction(1, folds - fold) for fold in range(folds - 1)}
+    fold = F.coalesce(F.col("split").try_cast("int"), F.lit(folds - 1))
+    folded = exact_split(records, "record_id", shares, seed).withColumn("fold", fold)
+
+    def trained_without(left_out: int) -> Model:
+        others = folded.where(F.col("fold") != left_out)
+        return fit_new_network(others, "record_id", HOUSE_COLUMNS, "price", seed + left_out, settings, schedule).model
+
+    models = run_together(spark, *(partial(trained_without, left_out) for left_out in range(folds)))
+    prediction = predict_by_choice(models, "fold", HOUSE_COLUMNS).alias("predicted_price")
+    predicted = materialize(folded.select("record_id", (F.col("fold") + 1).alias("fold_no"), "price", prediction))
+    errors = dict(predicted.rollup("fold_no").agg(_mean_squared_error()).collect())
+    fold_error = F.element_at(F.lit([errors[number] for number in range(1, folds + 1)]), F.col("fold_no"))
+    return predicted.withColumns({"fold_mse": fold_error, "overall_mse": F.lit(errors[None])})
+
+
 def fit_history(
     spark: SparkSession,
     data_dir: str,
     *,
     window: DateWindow = TRAINING_WINDOW,
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Fit the seven-input network with early stopping; report each saved epoch and the checkpoint to keep."""
-    sales = stored_examples(HousingData(spark, data_dir, workspace).complete_sales(window))
-    data = PricedRows.prepare(sales, "sale_id", SALE_INPUTS, [VALIDATION], seed)
-    checkpoints = Tracker(workspace or Workspace.isolated(spark)).checkpoints(uuid4().hex)
-    with data.sharded() as examples:
-        untrained = NetworkSettings().new_learner(len(SALE_INPUTS), seed)
-        fit = fit_network(examples, untrained, seed, max_epochs, checkpoints=checkpoints)
-    return checkpoints.rows().select(
+    source = HousingData(spark, data_dir, workspace)
+    tracker = source.tracker()
+    data, run, fit = _checkpointed_fit(source, tracker, window, seed, settings, schedule)
+    return tracker.checkpoints(run.run_id).rows().select(
         F.col("step_no").alias("epoch_no"),
         "loss",
         "val_loss",
         (F.col("step_no") == fit.best_epoch.number).alias("is_checkpoint"),
-        F.lit(examples.counts[TRAIN]).cast("bigint").alias("train_rows"),
-        F.lit(examples.counts[VALIDATION]).cast("bigint").alias("validation_rows"),
+        F.lit(data.sizes[TRAIN]).cast("bigint").alias("train_rows"),
+        F.lit(data.sizes[VALIDATION]).cast("bigint").alias("validation_rows"),
+    )
+
+
+def checkpoint_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training_window: DateWindow = BEFORE_SCORING,
+    scoring_window: DateWindow = SCORING_WINDOW,
+    seed: int = DEFAULT_SEED,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Train the seven-input network, register its best checkpoint instead of its last weights, and score with that.
+
+    Replaces `ml_gold.housing_preds`. Returns the complete sales of both windows with the predictions of
+    the registered version and of the last epoch, to show what choosing by validation loss has gained.
+    """
+    if training_window.start <= scoring_window.end and scoring_window.start <= training_window.end:
+        raise ParameterError(f"the windows {training_window} and {scoring_window} overlap")
+    source = HousingData(spark, data_dir, workspace)
+    tracker = source.tracker("model_registry")
+    data, run, fit = _checkpointed_fit(source, tracker, training_window, seed, settings, schedule)
+    version = tracker.register(SALE_MODEL, run.run_id)
+    prediction = tracker.registry().load_version(SALE_MODEL, version).model.predict(SALE_INPUTS)
+
+    gold = (workspace or Workspace.standard(spark)).table(GOLD, PREDICTIONS_TABLE)
+    unseen = source.complete_sales(scoring_window).drop("recorded_at")
+    scored = gold.replace(unseen.withColumn("predicted_price", prediction))
+    learned_from = data.rows.withColumn("predicted_price", prediction)
+    # Training measures in single precision; this is the error of the very predictions that are returned.
+    best_loss = learned_from.where(F.col("split") == VALIDATION).agg(_mean_squared_error()).first()[0]
+    sales = learned_from.unionByName(scored.withColumn("split", F.lit("score")).select(learned_from.columns))
+    return sales.select(
+        "sale_id",
+        "split",
+        "price",
+        "predicted_price",
+        fit.model.predict(SALE_INPUTS).alias("last_prediction"),
+        F.lit(fit.best_epoch.number).alias("best_epoch"),
+        F.lit(fit.epochs[-1].number).alias("last_epoch"),
+        F.lit(best_loss).alias("best_val_loss"),
+        F.lit(version).cast("bigint").alias("model_version"),
     )
 
 
@@ -133,7 +216,8 @@ def warm_start_fit(
     training_window: DateWindow = LATER_WINDOW,
     scoring_window: DateWindow = SCORING_WINDOW,
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    learning_rate: float = NetworkSettings.learning_rate,
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Go on training the Production model on newer sales, and compare its predictions before and after.
@@ -142,14 +226,15 @@ def warm_start_fit(
     """
     data = HousingData(spark, data_dir, workspace)
     production = data.trainable_production()
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    run = Run(tracker.experiment(EXPERIMENT), {"window": training_window}, init_run_id=production.run_id)
-    run.model = production.model
+    tracker = data.tracker()
+    params = {"window": training_window, "optimizer": "Adam", "learning_rate": learning_rate, **asdict(schedule)}
+    run = Run(tracker.experiment(EXPERIMENT), params, model=production.model, init_run_id=production.run_id)
 
     sales = stored_examples(data.complete_sales(training_window))
-    if not sales.isEmpty():
-        run.add_fit(continue_fit(production.model, sales, "sale_id", "price", seed, max_epochs))
-    tracker.log(run)
+    with tracker.running(run) as run_log:
+        if not sales.isEmpty():
+            fit = continue_fit(run.model, sales, "sale_id", "price", seed, schedule, learning_rate, run_log.add_epoch)
+            run.model = fit.model
     return data.complete_sales(scoring_window).select(
         "sale_id",
         "price",
@@ -164,25 +249,34 @@ def monthly_retrain_backtest(
     *,
     window: DateWindow = BACKTEST_WINDOW,
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Replay monthly retraining: score each month with a new network trained on the sales known before it.
 
     A sale that was booked late counts as known only from its booking. Each month is logged as a run.
     """
-    tracker = Tracker(workspace or Workspace.isolated(spark))
+    data = HousingData(spark, data_dir, workspace)
+    tracker, one_writer = data.tracker(), Lock()
     experiment_id = tracker.experiment(EXPERIMENT)
-    sales = materialize(HousingData(spark, data_dir, workspace).complete_sales(CALENDAR_YEAR).drop("house_id"))
+    sales = materialize(data.complete_sales(CALENDAR_YEAR).drop("house_id"))
+    runs = {
+        month: Run(experiment_id, fit_params(settings, schedule, trained_before=month.start, scored_window=month))
+        for month in window.months()
+    }
+
+    def replay(month: DateWindow, run: Run, run_log: RunLog) -> DataFrame:
+        def note(epoch: Step) -> None:
+            with one_writer:
+                run.add_epoch(epoch)
+                run_log.save_if_due()
 
-    def replay(month: DateWindow) -> tuple[Run, DataFrame]:
         known = sales.where(
             (F.col("sale_date") < day_literal(month.start)) & (F.col("recorded_at") < start_of_day(month.start))
         )
-        train_rows = known.count()
-        run = Run(experiment_id, {"trained_before": month.start, "scored_window": month, "train_rows": train_rows})
-        if train_rows:
-            run.add_fit(fit_new_network(known, "sale_id", SALE_INPUTS, "price", seed, max_epochs))
+        if train_rows := known.count():
+            run.model = fit_new_network(known, "sale_id", SALE_INPUTS, "price", seed, settings, schedule, note).model
         scored = sales.where(month.contains("sale_date")).select(
             "sale_id",
             "month",
@@ -190,9 +284,29 @@ def monthly_retrain_backtest(
             F.lit(train_rows).cast("bigint").alias("train_rows"),
             (run.model.predict(SALE_INPUTS) if run.model else no_prediction()).alias("predicted_price"),
         )
-        run.params["eval_result"] = scored.agg(F.avg((F.col("predicted_price") - F.col("price")) ** 2)).first()[0]
-        return run, scored
+        error = scored.agg(_mean_squared_error()).first()[0]
+        with one_writer:
+            run.params |= {"train_rows": train_rows, "eval_result": error}
+        return scored
 
-    runs, scored_months = zip(*run_together(spark, *(partial(replay, month) for month in window.months())))
-    tracker.log(*runs)
+    with tracker.running(*runs.values()) as shared_log:
+        scored_months = run_together(spark, *(partial(replay, month, run, shared_log) for month, run in runs.items()))
     return reduce(DataFrame.unionByName, scored_months)
+
+
+def _checkpointed_fit(
+    source: HousingData, tracker: Tracker, window: DateWindow, seed: int, settings: NetworkSettings, schedule: Schedule
+) -> tuple[PricedRows, Run, Fit]:
+    """Fit a network on a window's sales, a fifth of which validate, as a run whose model is the best checkpoint."""
+    sales = stored_examples(source.complete_sales(window))
+    data = PricedRows.prepare(sales, "sale_id", SALE_INPUTS, [VALIDATION], seed)
+    run = Run(tracker.experiment(EXPERIMENT), fit_params(settings, schedule, window=window))
+    with data.sharded(schedule.shard_rows) as examples, tracker.running(run) as run_log:
+        untrained, checkpoints = settings.new_learner(len(SALE_INPUTS), seed), tracker.checkpoints(run.run_id)
+        fit = fit_network(examples, untrained, seed, schedule, checkpoints=checkpoints, on_epoch=run_log.add_epoch)
+        run.model, run.params["best_checkpoint"] = checkpoints.best_model(), fit.best_epoch.number
+    return data, run, fit
+
+
+def _mean_squared_error() -> Column:
+    return F.avg((F.col("predicted_price") - F.col("price")) ** 2)

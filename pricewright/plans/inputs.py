@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import ModelUnavailableError
+from pricewright.functions.dates import DATE_PARTS
 from pricewright.operators.calendar import calendar_of
 from pricewright.operators.features import FeatureStore, FeatureTable, attach_features
 from pricewright.parameters import CALENDAR_YEAR, PRODUCTION, SALE_MODEL, DateWindow
@@ -20,21 +22,26 @@ from pricewright.plans.feature_definitions import (
     house_feature_table,
     save_feature_tables,
 )
-from pricewright.sources.files import has_table, read_table, without_non_finite
-from pricewright.sources.schemas import SALE_INPUTS
+from pricewright.sources.files import fingerprint, has_table, read_table, without_non_finite
+from pricewright.sources.schemas import SALE_INPUTS, SCHEMAS
 from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import SILVER, Workspace
 from pricewright.tracking.logs import typed_trials
 from pricewright.tracking.registry import ModelRegistry, ModelVersion
 from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
 
+CALENDAR_TABLE = "dates"
+# The sale facts of a workspace may have been prepared, loaded by month or ingested from a stream.
+LOADED_SALES, INGESTED_SALES = "sales_by_month", "arrived_sales"
+SALE_TABLES = ("house_sells", LOADED_SALES, INGESTED_SALES)
+
 
 @dataclass(frozen=True)
 class HousingData:
     """The input tables in one folder.
 
-    What earlier jobs have saved in `workspace` comes first: its star schema, feature tables, runs and
-    model versions. So one job can go on from what another has prepared, trained or promoted.
+    What earlier jobs have saved in `workspace` comes first: its houses, sales, calendar, feature tables,
+    runs and model versions. So one job can go on from what another has loaded, trained or promoted.
     """
 
     spark: SparkSession
@@ -45,9 +52,33 @@ class HousingData:
         """One of the tables in `SCHEMAS`, with null for every missing number."""
         if self.workspace and name in TRACKING_TABLES:
             return self._tracked(name)
-        if self.workspace and (prepared := self.workspace.table(SILVER, name)).exists():
-            return prepared.read()
-        return read_table(self.spark, self.data_dir, name)
+        saved = self._silver(*SALE_TABLES) if name == "house_sells" else []
+        return reduce(_with_other_sales, saved).select(SCHEMAS[name].names) if saved else self.delivered(name)
+
+    def delivered(self, name: str) -> DataFrame:
+        """A table as prepared or else as given, for the jobs that load it into another."""
+        prepared = self._silver(name)
+        return prepared[0].select(SCHEMAS[name].names) if prepared else read_table(self.spark, self.data_dir, name)
+
+    def tracker(self, *copied: str, but: Collection[str] = ()) -> Tracker:
+        """Where a job logs.
+
+        A kept workspace first takes over all of the input's tracking tables, `but` for some, so that new runs
+        add to the history instead of hiding it. A job without one gets a new one with just the `copied` tables.
+        """
+        tracker = Tracker(self.workspace or Workspace.isolated(self.spark))
+        wanted = [name for name in TRACKING_TABLES if name not in but] if self.workspace else copied
+        given = (name for name in wanted if has_table(self.spark, self.data_dir, name))
+        tracker.adopt({name: read_table(self.spark, self.data_dir, name) for name in given})
+        return tracker
+
+    def calendar(self) -> DataFrame:
+        saved = self._silver(CALENDAR_TABLE)
+        return saved[0].select("calendar_date", *DATE_PARTS) if saved else calendar_of(self.spark, CALENDAR_YEAR)
+
+    def sales_fingerprint(self, *more_tables: str) -> str:
+        """Changes with the sales, the house features or any of the other tables."""
+        return fingerprint(self.features()[HOUSE_TABLE].rows, *map(self.table, ("house_sells", *more_tables)))
 
     def sales(self, window: DateWindow) -> DataFrame:
         """The sale rows dated in the window, repeats included."""
@@ -57,7 +88,7 @@ class HousingData:
         return house_feature_table(self.table("house_data"))
 
     def date_features(self) -> FeatureTable:
-        return date_feature_table(calendar_of(self.spark, CALENDAR_YEAR), self.table("vacations"))
+        return date_feature_table(self.calendar(), self.table("vacations"))
 
     def saved_features(self, workspace: Workspace) -> FeatureStore:
         """The job's store with both feature tables. Those kept from earlier jobs are not built again."""
@@ -66,7 +97,7 @@ class HousingData:
 
     def features(self, with_vacations: bool = False) -> Mapping[str, FeatureTable]:
         """Both feature tables, as kept or else computed on the fly; the vacations are then read only if asked for."""
-        calendar = FeatureTable(DATE_TABLE, ["calendar_date"], calendar_of(self.spark, CALENDAR_YEAR))
+        calendar = FeatureTable(DATE_TABLE, ["calendar_date"], self.calendar())
         dates = date_feature_table(calendar.rows, self.table("vacations")) if with_vacations else calendar
         return ChainMap(self._kept_features(), {HOUSE_TABLE: self.house_features(), DATE_TABLE: dates})
 
@@ -107,18 +138,21 @@ class HousingData:
     def _kept_features(self) -> Mapping[str, FeatureTable]:
         return FeatureStore(self.workspace) if self.workspace else {}
 
+    def _silver(self, *names: str) -> list[DataFrame]:
+        tables = [self.workspace.table(SILVER, name) for name in names] if self.workspace else []
+        return [table.read() for table in tables if table.exists()]
+
     def _tracked(self, name: str) -> DataFrame:
         tracker = Tracker(self.workspace)
-        own = without_non_finite(tracker.read(name))
-        if not has_table(self.spark, self.data_dir, name):
-            return own
-        given = read_table(self.spark, self.data_dir, name)
-        if name == "run_models":
-            # A registry that began as a copy names the models of both places.
-            return own.unionByName(given.join(own, "run_id", "anti"))
-        return own if tracker.table(name).exists() else given
+        if tracker.table(name).exists() or not has_table(self.spark, self.data_dir, name):
+            return without_non_finite(tracker.read(name))
+        return read_table(self.spark, self.data_dir, name)
 
 
 def stored_examples(sale_inputs: DataFrame) -> DataFrame:
     """The sales' ids, inputs and prices, stored so that the many passes of a fit do not repeat the lookups."""
     return materialize(sale_inputs.select("sale_id", *SALE_INPUTS, "price"))
+
+
+def _with_other_sales(sales: DataFrame, more: DataFrame) -> DataFrame:
+    return sales.unionByName(more.join(sales.select("sale_id").distinct(), "sale_id", "anti"), allowMissingColumns=True)

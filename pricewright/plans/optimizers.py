@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from itertools import product
+from uuid import NAMESPACE_OID, uuid5
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,13 @@ from pricewright.learning.descent import descend, descend_with_checkpoints
 from pricewright.learning.model import Model
 from pricewright.learning.network import OPTIMIZERS, Learner
 from pricewright.learning.shards import ShardedExamples, shard_examples
+from pricewright.learning.training import Schedule
 from pricewright.operators.splits import TRAIN
-from pricewright.parameters import TRAINING_WINDOW, DateWindow
+from pricewright.parameters import EXPERIMENT, TRAINING_WINDOW, DateWindow, require_positive
 from pricewright.plans.inputs import HousingData, stored_examples
 from pricewright.sources.records import frame_of
 from pricewright.sources.workspace import Workspace
-from pricewright.tracking.tracker import Tracker
+from pricewright.tracking.tracker import Run
 
 
 def resume_stopped_fit(
@@ -30,22 +32,23 @@ def resume_stopped_fit(
     window: DateWindow = TRAINING_WINDOW,
     learning_rate: float = 0.001,
     steps: int = 10,
-    restart_after: int = 5,
+    shard_rows: int = Schedule.shard_rows,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Take Adam steps with a checkpoint after each, stop partway, and finish from the saved state alone.
+    """Take Adam steps with a checkpoint after each, going on from wherever an earlier call has stopped.
 
-    Returns each weight before and after, which is what an unbroken run would give.
+    Calls with the same model, sales, window and rate are sittings of one run. Returns each weight
+    before and after, which is what an unbroken run would give.
     """
     data = HousingData(spark, data_dir, workspace)
-    production = data.trainable_production()
+    production, tracker = data.trainable_production(), data.tracker()
     model = production.model
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    checkpoints = tracker.checkpoints(f"descent from {production.run_id} on {window} at {learning_rate}")
+    params = {"window": window, "optimizer": "Adam", "learning_rate": learning_rate, "source": data.sales_fingerprint()}
+    run_id = uuid5(NAMESPACE_OID, f"descent from {production.run_id} with {params}").hex
+    run = Run(tracker.experiment(EXPERIMENT), params, init_run_id=production.run_id, run_id=run_id)
     start = Learner.starting_at(model.layers, model.weights, "Adam", learning_rate)
-    with _sale_examples(data, window, model) as examples:
-        descend_with_checkpoints(examples, start, min(restart_after, steps), checkpoints)
-        final = descend_with_checkpoints(examples, start, steps, checkpoints)
+    with _sale_examples(data, window, model, shard_rows) as examples, tracker.running(run):
+        final = descend_with_checkpoints(examples, start, steps, tracker.checkpoints(run_id))
 
     weights = (
         {"weight_no": number, "start_weight": before, "final_weight": after}
@@ -61,6 +64,7 @@ def optimizer_comparison(
     window: DateWindow = TRAINING_WINDOW,
     learning_rates: Sequence[float] = (0.01, 0.1, 1.0),
     steps: int = 10,
+    shard_rows: int = Schedule.shard_rows,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Compare both optimizers at several learning rates, from the same weights and in shared passes.
@@ -71,7 +75,7 @@ def optimizer_comparison(
     model = data.trainable_production().model
     settings = list(product(OPTIMIZERS, learning_rates))
     learners = [Learner.starting_at(model.layers, model.weights, *setting) for setting in settings]
-    with _sale_examples(data, window, model) as examples:
+    with _sale_examples(data, window, model, shard_rows) as examples:
         histories = list(zip(*descend(examples, learners, steps)))
 
     rows = []
@@ -84,6 +88,9 @@ def optimizer_comparison(
     return frame_of(spark, rows, "optimizer string, learning_rate double, step_no int, loss double")
 
 
-def _sale_examples(data: HousingData, window: DateWindow, model: Model) -> AbstractContextManager[ShardedExamples]:
+def _sale_examples(
+    data: HousingData, window: DateWindow, model: Model, shard_rows: int
+) -> AbstractContextManager[ShardedExamples]:
+    require_positive(shard_rows=shard_rows)
     sales = stored_examples(data.complete_sales(window)).withColumn("split", F.lit(TRAIN))
-    return shard_examples(sales, "sale_id", model.scaler, "price", precision=np.float64)
+    return shard_examples(sales, "sale_id", model.scaler, "price", shard_rows, precision=np.float64)

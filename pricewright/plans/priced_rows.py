@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pricewright.errors import TrainingError
 from pricewright.learning.model import Model
 from pricewright.learning.shards import ShardedExamples, shard_examples
-from pricewright.learning.training import Fit, training_scaler
+from pricewright.learning.training import NetworkSettings, Schedule, training_scaler
 from pricewright.operators.splits import HOLDOUT_SHARE, TEST, exact_split, split_sizes
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
@@ -55,11 +56,11 @@ class PricedRows:
         """The source records, with all eight house columns as inputs."""
         return cls.prepare(read_table(spark, data_dir, "housing_raw"), "record_id", HOUSE_COLUMNS, holdouts, seed)
 
-    def sharded(self, with_test: bool = False) -> AbstractContextManager[ShardedExamples]:
+    def sharded(self, shard_rows: int, with_test: bool = False) -> AbstractContextManager[ShardedExamples]:
         """The rows as training examples, standardised on all but the test rows, which only a search needs."""
         sizes = {split: size for split, size in self.sizes.items() if with_test or split != TEST}
         rows = self.rows.where(F.col("split").isin(*sizes))
-        return shard_examples(rows, self.key, training_scaler(self.rows, self.features), "price", sizes)
+        return shard_examples(rows, self.key, training_scaler(self.rows, self.features), "price", shard_rows, sizes)
 
     def predicted_by(self, model: Model, split: str | None = None) -> DataFrame:
         """The key, `split`, `price` and `predicted_price` of all rows, or of one split."""
@@ -67,11 +68,15 @@ class PricedRows:
         return rows.select(self.key, "split", "price", model.predict(self.features).alias("predicted_price"))
 
 
-def log_tested_fit(tracker: Tracker, run: Run, fit: Fit, data: PricedRows) -> float:
-    """Log a fit with its epochs, its model and its test predictions; return its test error."""
-    stored = tracker.log_predictions(run.run_id, data.predicted_by(fit.model, TEST).drop("split"))
+def fit_params(settings: NetworkSettings, schedule: Schedule, **others: Any) -> dict[str, Any]:
+    """The parameters with which the run of a fit starts."""
+    return asdict(settings) | asdict(schedule) | others
+
+
+def add_tested_model(tracker: Tracker, run: Run, model: Model, data: PricedRows) -> float:
+    """Give a run its model, store its test predictions, and note and return its test error."""
+    stored = tracker.log_predictions(run.run_id, data.predicted_by(model, TEST).drop("split"))
     test_error = stored.agg(F.avg((F.col("predicted") - F.col("observed")) ** 2)).first()[0]
-    run.add_fit(fit)
+    run.model = model
     run.params |= {"eval_result": test_error, "rows_left_out": data.left_out}
-    tracker.log(run)
     return test_error

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from dataclasses import asdict
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import TrainingError
+from pricewright.learning.checkpoints import Step
 from pricewright.learning.search import (
     SETTINGS_SCHEMA,
     TRIALS,
@@ -21,11 +22,11 @@ from pricewright.learning.search import (
     run_trials,
 )
 from pricewright.learning.shards import ShardedExamples
-from pricewright.learning.training import MAX_EPOCHS, NetworkSettings, fit_network
+from pricewright.learning.training import NetworkSettings, Schedule, fit_network
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
 from pricewright.parameters import DEFAULT_SEED, EXPERIMENT, TUNED_MODEL, require_positive
 from pricewright.plans.inputs import HousingData
-from pricewright.plans.priced_rows import PricedRows, log_tested_fit
+from pricewright.plans.priced_rows import PricedRows, add_tested_model, fit_params
 from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.sources.workspace import Workspace
@@ -38,21 +39,60 @@ _RESUMED_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class LoggedSearch:
+    """Runs trials and logs them while they train, so that a stop loses at most the wave that was under way."""
+
+    tracker: Tracker
+    examples: ShardedExamples
+    seed: int
+    batch_rows: int
+    objective: str = TEST
+
+    def in_waves(self, trials: int, parallelism: int) -> tuple[Run, list[Trial]]:
+        """A whole search, as one run. The first wave is drawn at random, and each other proposed from all before it."""
+        params = {"max_evals": trials, "parallelism": parallelism, "objective": self.objective, "seed": self.seed}
+        search, tried = Run(self.tracker.experiment(EXPERIMENT), params), []
+        with self.tracker.running(search):
+            for numbers in batched(range(1, trials + 1), parallelism):
+                tried += self.wave(propose_settings(self.seed, numbers, tried), search.experiment_id, search.run_id)
+        return search, tried
+
+    def wave(self, settings: Mapping[int, NetworkSettings], experiment_id: int, parent_run_id: str) -> list[Trial]:
+        runs = {
+            number: Run(experiment_id, {"trial_no": number, **asdict(own)}, parent_run_id=parent_run_id)
+            for number, own in settings.items()
+        }
+        with self.tracker.running(*runs.values()) as run_log:
+
+            def note(epochs: Mapping[int, Step]) -> None:
+                for number, epoch in epochs.items():
+                    runs[number].add_epoch(epoch)
+                run_log.save_if_due()
+
+            tried = run_trials(self.examples, settings, self.seed, self.objective, self.batch_rows, note)
+            for trial in tried:
+                runs[trial.number].params["eval_result"] = trial.loss
+                runs[trial.number].status = FAILED if trial.loss is None else FINISHED
+        return tried
+
+
 def hyperparameter_search(
     spark: SparkSession,
     data_dir: str,
     *,
     trials: int = TRIALS,
     seed: int = DEFAULT_SEED,
+    batch_rows: int = Schedule.batch_rows,
+    shard_rows: int = Schedule.shard_rows,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Try randomly drawn network settings on the source records; report each trial's test loss and the winner."""
-    require_positive(trials=trials)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "seed": seed})
-    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded(with_test=True) as examples:
-        tried = run_trials(examples, draw_settings(seed, range(1, trials + 1)), seed)
-    tracker.log(search, *_trial_runs(tried, search.experiment_id, search.run_id))
+    require_positive(trials=trials, batch_rows=batch_rows, shard_rows=shard_rows)
+    tracker = HousingData(spark, data_dir, workspace).tracker()
+    data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
+    with data.sharded(shard_rows, with_test=True) as examples:
+        _, tried = LoggedSearch(tracker, examples, seed, batch_rows).in_waves(trials, parallelism=trials)
 
     winner = best_trial(tried)
     rows = (_trial_record(trial, winner) | {"test_rows": examples.counts[TEST]} for trial in tried)
@@ -66,6 +106,8 @@ def adaptive_search(
     trials: int = TRIALS,
     parallelism: int = 10,
     seed: int = DEFAULT_SEED,
+    batch_rows: int = Schedule.batch_rows,
+    shard_rows: int = Schedule.shard_rows,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Search network settings in waves, proposing each wave from the losses of all trials before it.
@@ -73,14 +115,11 @@ def adaptive_search(
     Smaller waves learn more from each other, and larger ones need fewer passes over the data.
     Returns each trial with its `wave_no` and the lowest test loss so far.
     """
-    require_positive(trials=trials, parallelism=parallelism)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "parallelism": parallelism, "seed": seed})
-    tried: list[Trial] = []
-    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded(with_test=True) as examples:
-        for numbers in batched(range(1, trials + 1), parallelism):
-            tried += run_trials(examples, propose_settings(seed, numbers, tried), seed)
-    tracker.log(search, *_trial_runs(tried, search.experiment_id, search.run_id))
+    require_positive(trials=trials, parallelism=parallelism, batch_rows=batch_rows, shard_rows=shard_rows)
+    tracker = HousingData(spark, data_dir, workspace).tracker()
+    data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
+    with data.sharded(shard_rows, with_test=True) as examples:
+        _, tried = LoggedSearch(tracker, examples, seed, batch_rows).in_waves(trials, parallelism)
 
     winner, rows = best_trial(tried), []
     for trial in tried:
@@ -95,29 +134,29 @@ def tune_register_predict(
     data_dir: str,
     *,
     trials: int = TRIALS,
+    parallelism: int = TRIALS,
     objective: str = TEST,
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Search settings, refit the best, register it as a new version, load that version and predict.
 
+    With a `parallelism` below `trials`, the search goes in waves, as in `adaptive_search`.
     Choosing the winner on the test rows flatters the refit's test error a little; with
     `objective="validation"` the test rows stay unseen until the end.
     """
-    require_positive(trials=trials)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    tracker.adopt({"model_registry": HousingData(spark, data_dir, workspace).table("model_registry")})
-    search = Run(tracker.experiment(EXPERIMENT), {"max_evals": trials, "objective": objective, "seed": seed})
+    require_positive(trials=trials, parallelism=parallelism)
+    tracker = HousingData(spark, data_dir, workspace).tracker("model_registry")
     data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
-    with data.sharded(with_test=True) as examples:
-        tried = run_trials(examples, draw_settings(seed, range(1, trials + 1)), seed, objective)
-        tracker.log(search, *_trial_runs(tried, search.experiment_id, search.run_id))
+    with data.sharded(schedule.shard_rows, with_test=True) as examples:
+        searcher = LoggedSearch(tracker, examples, seed, schedule.batch_rows, objective)
+        search, tried = searcher.in_waves(trials, parallelism)
         winner = best_trial(tried)
         if winner is None:
             raise TrainingError("every trial diverged")
         refit = Run(search.experiment_id, {"search_run_id": search.run_id})
-        _refit(tracker, refit, data, examples, winner.settings, seed, max_epochs)
+        _refit(tracker, refit, data, examples, winner.settings, seed, schedule)
 
     version = tracker.register(TUNED_MODEL, refit.run_id)
     model = tracker.registry().load_version(TUNED_MODEL, version).model
@@ -130,21 +169,22 @@ def refit_best_logged_trial(
     data_dir: str,
     *,
     seed: int = DEFAULT_SEED,
-    max_epochs: int = MAX_EPOCHS,
+    schedule: Schedule = Schedule(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Train a final model on the source records with the best valid settings of all logged searches."""
-    usable = HousingData(spark, data_dir, workspace).trials().dropna(subset=[*SETTINGS, "test_loss"])
+    source = HousingData(spark, data_dir, workspace)
+    usable = source.trials().dropna(subset=[*SETTINGS, "test_loss"])
     best = usable.orderBy("test_loss", "run_id").first()
     if best is None:
         raise TrainingError("no logged trial has finished with valid settings and a result")
     settings = NetworkSettings(**{name: best[name] for name in SETTINGS})
 
-    tracker = Tracker(workspace or Workspace.isolated(spark))
+    tracker = source.tracker()
     refit = Run(tracker.experiment(EXPERIMENT), {"trial_run_id": best.run_id})
     data = PricedRows.of_source_records(spark, data_dir, [TEST], seed)
-    with data.sharded() as examples:
-        _refit(tracker, refit, data, examples, settings, seed, max_epochs)
+    with data.sharded(schedule.shard_rows) as examples:
+        _refit(tracker, refit, data, examples, settings, seed, schedule)
     return _with_settings(data.predicted_by(refit.model).withColumn("trial_run_id", F.lit(best.run_id)), settings)
 
 
@@ -154,15 +194,16 @@ def resume_search(
     *,
     trials: int = TRIALS,
     seed: int = DEFAULT_SEED,
+    batch_rows: int = Schedule.batch_rows,
+    shard_rows: int = Schedule.shard_rows,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Finish the latest search that is short of usable trials: keep those it has and run only the rest.
 
     Works on saved copies of the run tables, where the new trials are logged under the same parent.
     """
-    source = HousingData(spark, data_dir, workspace)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    tracker.adopt({name: source.table(name) for name in ("runs", "run_params")})
+    require_positive(trials=trials, batch_rows=batch_rows, shard_rows=shard_rows)
+    tracker = HousingData(spark, data_dir, workspace).tracker("runs", "run_params")
     logged = typed_trials(tracker.read("runs"), tracker.read("run_params"))
     search = _latest_unfinished_search(logged, trials)
     if search is None:
@@ -170,9 +211,11 @@ def resume_search(
 
     usable = logged.where((F.col("parent_run_id") == search.parent_run_id) & F.isnotnull("test_loss"))
     kept = usable.orderBy("started_at", "run_id").take(trials)
-    with PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed).sharded(with_test=True) as examples:
-        tried = run_trials(examples, draw_settings(seed, range(len(kept) + 1, trials + 1)), seed)
-    tracker.log(*_trial_runs(tried, search.experiment_id, search.parent_run_id))
+    missing = draw_settings(seed, range(len(kept) + 1, trials + 1))
+    data = PricedRows.of_source_records(spark, data_dir, [TEST, VALIDATION], seed)
+    with data.sharded(shard_rows, with_test=True) as examples:
+        searcher = LoggedSearch(tracker, examples, seed, batch_rows)
+        tried = searcher.wave(missing, search.experiment_id, search.parent_run_id)
 
     rows = [{"logged_run_id": trial.run_id, "logged_loss": trial.test_loss} for trial in kept]
     rows += [{**asdict(trial.settings), "new_loss": trial.loss} for trial in tried]
@@ -196,19 +239,14 @@ def _refit(
     examples: ShardedExamples,
     settings: NetworkSettings,
     seed: int,
-    max_epochs: int,
+    schedule: Schedule,
 ) -> None:
-    """Fit a new network on all but the test rows, and log it as `run`."""
-    fit = fit_network(examples, settings.new_learner(len(HOUSE_COLUMNS), seed), seed, max_epochs, validate=False)
-    log_tested_fit(tracker, run, fit, data)
-
-
-def _trial_runs(trials: Iterable[Trial], experiment_id: int, parent_run_id: str) -> Iterable[Run]:
-    for trial in trials:
-        params = {"trial_no": trial.number, "eval_result": trial.loss}
-        run = Run(experiment_id, params, parent_run_id=parent_run_id, status=FAILED if trial.loss is None else FINISHED)
-        run.add_epochs(trial.epochs)
-        yield run
+    """Fit a new network on all but the test rows, as `run`."""
+    run.params |= fit_params(settings, schedule)
+    with tracker.running(run) as run_log:
+        untrained = settings.new_learner(len(HOUSE_COLUMNS), seed)
+        fit = fit_network(examples, untrained, seed, schedule, validate=False, on_epoch=run_log.add_epoch)
+        add_tested_model(tracker, run, fit.model, data)
 
 
 def _trial_record(trial: Trial, winner: Trial | None) -> dict:

@@ -28,8 +28,7 @@ def register_model_versions(spark: SparkSession, data_dir: str, *, workspace: Wo
     Works on a saved copy of the registry and returns all of it, with the added versions marked.
     """
     data = HousingData(spark, data_dir, workspace)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    tracker.adopt({"model_registry": data.table("model_registry")})
+    tracker = data.tracker("model_registry")
     registry = tracker.read("model_registry")
 
     finished = data.table("runs").where(F.col("run_status") == FINISHED)
@@ -102,8 +101,7 @@ def promote_staging_model(
     Works on a saved copy of the registry; returns the name's versions with their stage before and after.
     """
     data = HousingData(spark, data_dir, workspace)
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    tracker.adopt({"model_registry": data.table("model_registry")})
+    tracker = data.tracker("model_registry")
     before = ModelRegistry(tracker.read("model_registry"), data.table("run_models"))
     stages = before.load_stages(name)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from uuid import uuid4
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import ParameterError
-from pricewright.learning.training import MAX_EPOCHS, NetworkSettings, fit_network
+from pricewright.learning.training import NetworkSettings, Schedule, fit_network
 from pricewright.operators.features import FeatureStore, attach_features
 from pricewright.parameters import (
     BEFORE_SCORING,
@@ -23,23 +24,33 @@ from pricewright.parameters import (
     check_stage,
 )
 from pricewright.plans.feature_definitions import (
+    DATE_TABLE,
+    HOUSE_TABLE,
     SALE_INPUT_LOOKUPS,
     date_feature_table,
     house_feature_table,
     save_feature_tables,
 )
-from pricewright.plans.priced_rows import PricedRows
+from pricewright.plans.inputs import CALENDAR_TABLE, HousingData
+from pricewright.plans.priced_rows import PricedRows, fit_params
 from pricewright.plans.scoring import PREDICTIONS_TABLE, publish_predictions
 from pricewright.plans.star_schema import save_star_schema
-from pricewright.sources.files import read_table
+from pricewright.sources.files import fingerprint, read_table
 from pricewright.sources.schemas import SALE_INPUTS
 from pricewright.sources.scratch import materialized
-from pricewright.sources.workspace import GOLD, SILVER, Workspace
+from pricewright.sources.workspace import FEATURE_STORE, GOLD, SILVER, Workspace
 from pricewright.tracking.milestones import Milestones
 from pricewright.tracking.tracker import Run, Tracker
 
 log = logging.getLogger(__name__)
 
+# The tables that a stage replaces. It counts as finished only while they are still the ones that it wrote.
+STAGE_OUTPUTS = {
+    "prepare": [(SILVER, name) for name in ("house_data", CALENDAR_TABLE, "vacations", "house_sells")],
+    "features": [(FEATURE_STORE, HOUSE_TABLE), (FEATURE_STORE, DATE_TABLE)],
+    "score": [(GOLD, PREDICTIONS_TABLE)],
+}
+
 
 def source_to_predictions(
     spark: SparkSession,
@@ -49,43 +60,34 @@ def source_to_predictions(
     training_window: DateWindow = BEFORE_SCORING,
     scoring_window: DateWindow = SCORING_WINDOW,
     stage: str = UNSTAGED,
-    max_epochs: int = MAX_EPOCHS,
+    settings: NetworkSettings = NetworkSettings(),
+    schedule: Schedule = Schedule(),
     job_name: str = "housing",
-    restart_after: str = "register",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Prepare, build features, train, register and score; return every house with its prediction, if any.
 
-    The work is done in two sittings. The first ends with the stage `restart_after`, and a new `Workflow`
-    finishes from the saved record alone. In a workspace that is kept, the same settings resume the
-    job, and another `job_name` or other settings start afresh.
+    In a workspace that is kept, the same records and settings resume the job after its last finished
+    stage. Other records, other settings or another `job_name` start afresh.
     """
-    settings = WorkflowSettings(job_name, seed, training_window, scoring_window, check_stage(stage), max_epochs)
+    job = WorkflowSettings(job_name, seed, training_window, scoring_window, check_stage(stage), settings, schedule)
+    # The input's versions are models of other houses, so the job begins a registry of its own.
+    tracker = HousingData(spark, data_dir, workspace).tracker(but=["model_registry"])
     records = read_table(spark, data_dir, "housing_raw")
-    tracker = Tracker(workspace or Workspace.isolated(spark))
-    workspace = workspace or Workspace.standard(spark)
-    Workflow(records, workspace, tracker, settings).run(stop_after=restart_after)
-    version = int(Workflow(records, workspace, tracker, settings).run()["score"])
-
-    predictions = workspace.table(GOLD, PREDICTIONS_TABLE).read().select("house_id", "predicted_price")
-    sales = workspace.table(SILVER, "house_sells").read().select("house_id", "sale_date", "price")
-    return sales.join(predictions, "house_id", "left").withColumn("model_version", F.lit(version).cast("bigint"))
+    return Workflow(records, workspace or Workspace.standard(spark), tracker, job).predictions()
 
 
 @dataclass(frozen=True)
 class WorkflowSettings:
-    """Together these identify a job: a run with the same settings is a restart of it."""
-
-    job_name: str
-    seed: int
-    training_window: DateWindow
-    scoring_window: DateWindow
-    stage: str
-    max_epochs: int = MAX_EPOCHS
+    """With the source records, these identify a job: a run with the same ones is a restart of it."""
 
-    @property
-    def job_id(self) -> str:
-        return " ".join(f"{name}={value}" for name, value in vars(self).items())
+    job_name: str = "housing"
+    seed: int = DEFAULT_SEED
+    training_window: DateWindow = BEFORE_SCORING
+    scoring_window: DateWindow = SCORING_WINDOW
+    stage: str = UNSTAGED
+    network: NetworkSettings = NetworkSettings()
+    schedule: Schedule = Schedule()
 
 
 class Workflow:
@@ -96,8 +98,15 @@ class Workflow:
         self.workspace = workspace
         self.tracker = tracker
         self.settings = settings
-        self.milestones = Milestones(tracker.workspace, settings.job_id)
-        self.results = self.milestones.reached()
+        self.milestones = Milestones(tracker.workspace, f"{settings} on {fingerprint(records)}")
+        self.results: dict[str, str | None] = {}
+
+    def predictions(self) -> DataFrame:
+        """Finish the job, and return every house with its sale, its prediction and the version that made it."""
+        version = F.lit(int(self.run()["score"])).cast("bigint")
+        predictions = self.workspace.table(GOLD, PREDICTIONS_TABLE).read().select("house_id", "predicted_price")
+        sales = self._silver("house_sells").select("house_id", "sale_date", "price")
+        return sales.join(predictions, "house_id", "left").withColumn("model_version", version)
 
     def run(self, stop_after: str = "score") -> dict[str, str | None]:
         """Run the unfinished stages through `stop_after`; return the results of all finished ones."""
@@ -110,38 +119,49 @@ class Workflow:
         }
         if stop_after not in stages:
             raise ParameterError(f"the stages are {', '.join(stages)}, not {stop_after!r}")
+        reached, self.results = self.milestones.reached(), {}
         for name, stage in stages.items():
-            if name not in self.results:
+            recorded = json.loads(reached.get(name, "{}"))
+            self.results[name] = recorded.get("results", {}).get(name)
+            if recorded != self._state_after(name):
                 log.info("running stage %s", name)
                 self.results[name] = stage()
-                self.milestones.record(name, result=self.results[name])
+                self.milestones.record(name, result=json.dumps(self._state_after(name)))
             if name == stop_after:
                 break
         return self.results
 
+    def _state_after(self, stage: str) -> dict:
+        """What a milestone vouches for: the results through its stage, and the identity of that stage's tables."""
+        tables = (self.workspace.table(*place) for place in STAGE_OUTPUTS.get(stage, ()))
+        table_ids = [table.properties()["table_id"] if table.exists() else None for table in tables]
+        return {"results": self.results, "tables": table_ids}
+
     def _prepare(self) -> str:
         """Returns the id for the run that will train on these tables, so that a stopped fit finds its checkpoints."""
         save_star_schema(self.records, self.workspace, self.settings.seed)
         return uuid4().hex
 
     def _build_features(self) -> None:
-        dates = date_feature_table(self._silver("dates"), self._silver("vacations"))
+        dates = date_feature_table(self._silver(CALENDAR_TABLE), self._silver("vacations"))
         save_feature_tables(self.workspace, house_feature_table(self._silver("house_data")), dates)
 
     def _train(self) -> None:
         run_id, seed, window = self.results["prepare"], self.settings.seed, self.settings.training_window
-        if self.tracker.has_run(run_id):
+        network, schedule = self.settings.network, self.settings.schedule
+        if self.tracker.has_finished(run_id):
             return
-        run = Run(self.tracker.experiment(EXPERIMENT), {"window": window, "seed": seed}, run_id=run_id)
+        params = fit_params(network, schedule, window=window, seed=seed)
+        run = Run(self.tracker.experiment(EXPERIMENT), params, run_id=run_id)
         inputs = attach_features(self._sales(window), self._features(), SALE_INPUT_LOOKUPS)
         with (
             materialized(inputs.select("sale_id", *SALE_INPUTS, "price")) as sales,
-            PricedRows.prepare(sales, "sale_id", SALE_INPUTS, [], seed).sharded() as examples,
+            PricedRows.prepare(sales, "sale_id", SALE_INPUTS, [], seed).sharded(schedule.shard_rows) as examples,
+            self.tracker.running(run) as run_log,
         ):
-            untrained = NetworkSettings().new_learner(len(SALE_INPUTS), seed)
-            checkpoints = self.tracker.checkpoints(run_id)
-            run.add_fit(fit_network(examples, untrained, seed, self.settings.max_epochs, checkpoints=checkpoints))
-        self.tracker.log(run)
+            untrained, checkpoints = network.new_learner(len(SALE_INPUTS), seed), self.tracker.checkpoints(run_id)
+            fit = fit_network(examples, untrained, seed, schedule, checkpoints=checkpoints, on_epoch=run_log.add_epoch)
+            run.model = fit.model
 
     def _register(self) -> str:
         return str(self.tracker.register(SALE_MODEL, self.results["prepare"], self.settings.stage))

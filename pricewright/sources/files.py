@@ -6,6 +6,11 @@ the jobs have a single kind of missing number to deal with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +40,7 @@ def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataF
     """Like `read_table`, but refuse a delivery in which any file lacks or mistypes a column.
 
     Merging all footers finds wrong types. A column that only some files lack reads as null
-    there, so files with an entirely null column have their own footer checked as well.
+    there, so files with an entirely null column have their own footer checked as well, by the executors.
     """
     path, declared = _path(data_dir, table), SCHEMAS[table]
     try:
@@ -52,17 +57,37 @@ def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataF
         .where(F.col("fewest_values") == 0)
         .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"))
     )
-    # At most one row per file, all of which Spark has listed here anyway.
-    for suspect in suspects.collect():
-        _require_columns(suspect.file, spark.read.parquet(suspect.file).schema, declared)
+    # Only names are collected, all of which Spark has listed here anyway.
+    if files := [suspect.file for suspect in suspects.collect()]:
+        lacks_one = F.size(F.array_except(F.lit(declared.names), "columns")) > 0
+        for file, columns in _column_names(spark, files).where(lacks_one).take(1):
+            _require_columns(file, StructType([field for field in declared if field.name in columns]), declared)
     return read_table(spark, data_dir, table)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A text that changes when a file behind the tables is added, removed or written again. No file is opened."""
+    if not (files := sorted({file for rows in tables for file in rows.inputFiles()})):
+        return "no files"
+    listing = tables[0].sparkSession.read.format("binaryFile").load([unquote(file) for file in files])
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def without_non_finite(rows: DataFrame) -> DataFrame:
     cleaned = "IF(abs({0}) < double('infinity'), {0}, NULL) AS {0}"
     return rows.selectExpr([cleaned.format(name) if kind == "double" else name for name, kind in rows.dtypes])
 
 
+def _column_names(spark: SparkSession, files: list[str]) -> DataFrame:
+    def from_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [pq.read_schema(pa.BufferReader(content.as_buffer())).names for content in batch["content"]]
+            yield pa.record_batch({"path": batch["path"], "columns": pa.array(names, pa.list_(pa.string()))})
+
+    contents = spark.read.format("binaryFile").load(files).select("path", "content")
+    return contents.mapInArrow(from_footers, "path string, columns array<string>")
+
+
 def _require_columns(path: str, found: StructType, declared: StructType) -> None:
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = [

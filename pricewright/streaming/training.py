@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.learning.model import MODEL_SCHEMA, Model
-from pricewright.learning.training import NetworkSettings, continue_fit
+from pricewright.learning.training import Schedule, continue_fit
 from pricewright.parameters import BEFORE_SCORING, DEFAULT_SEED, SCORING_WINDOW, DateWindow
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.records import frame_of
@@ -42,7 +42,8 @@ def stream_continued_training(
     *,
     training_window: DateWindow = BEFORE_SCORING,
     scoring_window: DateWindow = SCORING_WINDOW,
-    epochs_per_batch: int = 3,
+    learning_rate: float = 0.003,
+    schedule: Schedule = Schedule(max_epochs=3),
     seed: int = DEFAULT_SEED,
     files_per_batch: int = FILES_PER_BATCH,
     workspace: Workspace | None = None,
@@ -51,7 +52,8 @@ def stream_continued_training(
 
     The model is saved in one row together with its batch's id, so a batch that comes again is
     recognised and not learned twice. Earlier batches are never read again, so a batch takes smaller
-    steps the smaller its share of all rows so far, lest it undo what they taught.
+    steps the smaller its share of all rows so far, lest it undo what they taught. The `schedule`
+    holds for each batch.
     """
     data = HousingData(spark, data_dir, workspace)
     start = data.trainable_production().model
@@ -68,8 +70,8 @@ def stream_continued_training(
         rows = sales.select(F.monotonically_increasing_id().alias("row_id"), *SALE_INPUTS, "price")
         with materialized(rows.dropna()) as examples:
             if new_rows := examples.count():
-                rate = NetworkSettings.learning_rate * math.sqrt(new_rows / (trained_rows + new_rows))
-                model = continue_fit(model, examples, "row_id", "price", seed + batch_id, epochs_per_batch, rate).model
+                rate = learning_rate * math.sqrt(new_rows / (trained_rows + new_rows))
+                model = continue_fit(model, examples, "row_id", "price", seed + batch_id, schedule, rate).model
         Snapshot(batch_id, trained_rows + new_rows, model).save(snapshots)
 
     process_arrivals(data, "house_sells", snapshots, learn, files_per_batch)

@@ -13,7 +13,7 @@ from pricewright.learning.search import WIDTH_RANGE
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.ordering import scan_in_order
 
-FINISHED, FAILED, RUNNING = "FINISHED", "FAILED", "RUNNING"
+FINISHED, FAILED, KILLED, RUNNING = "FINISHED", "FAILED", "KILLED", "RUNNING"
 SETTINGS = ("dense_l1", "dense_l2", "learning_rate", "optimizer")
 
 # Epoch numbers are 32-bit, so a run has at most 2**16 slices of at most 2**16 epochs.

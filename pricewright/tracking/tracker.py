@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -14,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import ModelUnavailableError
-from pricewright.learning.checkpoints import Checkpoints, Step
+from pricewright.learning.checkpoints import SECONDS_BETWEEN_WRITES, Checkpoints, Step
 from pricewright.learning.model import Model
-from pricewright.learning.training import Fit
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import require_valid_key
 from pricewright.parameters import ARCHIVED, PRODUCTION, UNSTAGED, check_stage
@@ -25,13 +26,16 @@ from pricewright.sources.records import empty_table, frame_of, utc_now
 from pricewright.sources.schemas import SCHEMAS
 from pricewright.sources.scratch import materialized
 from pricewright.sources.workspace import TRACKING, Table, Workspace
-from pricewright.tracking.logs import FINISHED, experiment_name
+from pricewright.tracking.logs import FAILED, FINISHED, KILLED, RUNNING, experiment_name
 from pricewright.tracking.registry import ModelRegistry
 
 RUN_DETAIL_TABLES = ("run_params", "run_metrics", "run_models")
 TRACKING_TABLES = ("experiments", "runs", *RUN_DETAIL_TABLES, "model_registry")
 RUN_ARTIFACT_TABLES = ("run_predictions", "run_checkpoints")
 
+# Runs that start together share a partition of `runs`, so ending them rewrites nothing else.
+LOG_BATCH, ADOPTED = "log_batch", "adopted"
+
 
 class Metric(NamedTuple):
     metric_name: str
@@ -41,11 +45,12 @@ class Metric(NamedTuple):
 
 @dataclass
 class Run:
-    """A run that is being put together; it starts when it is made and ends when it is logged."""
+    """A run with all that it has to log. It starts when it is made, and `status` is how it is going to end."""
 
     experiment_id: int
     params: dict[str, Any] = field(default_factory=dict)
     metrics: list[Metric] = field(default_factory=list)
+    epochs: int | None = None
     model: Model | None = None
     parent_run_id: str | None = None
     init_run_id: str | None = None
@@ -53,21 +58,74 @@ class Run:
     run_id: str = field(default_factory=lambda: uuid4().hex)
     started_at: datetime = field(default_factory=utc_now)
 
-    def add_fit(self, fit: Fit) -> None:
-        """Take over a fit's epochs and its model."""
-        self.add_epochs(fit.epochs)
-        self.model = fit.model
+    def add_epoch(self, epoch: Step) -> None:
+        """Note an epoch's losses. They are mean squared errors, and are logged under that name too."""
+        losses = {"loss": epoch.loss, "mse": epoch.loss, "val_loss": epoch.val_loss, "val_mse": epoch.val_loss}
+        self.metrics += [Metric(name, epoch.number, value) for name, value in losses.items() if value is not None]
+        self.epochs = epoch.number
+
+
+class RunLog:
+    """Saves what some runs have gathered, each parameter and metric once."""
 
-    def add_epochs(self, epochs: Sequence[Step]) -> None:
-        """Note a fit's settings as parameters and its losses as metrics."""
-        learner = epochs[-1].learner
-        widths = {f"dense_l{depth}": width for depth, width in enumerate(learner.layers[1:-1], start=1)}
-        self.params |= widths | {"learning_rate": learner.learning_rate, "optimizer": learner.optimizer}
-        self.params["epochs"] = len(epochs)
-        for epoch in epochs:
-            self.metrics.append(Metric("loss", epoch.number, epoch.loss))
-            if epoch.val_loss is not None:
-                self.metrics.append(Metric("val_loss", epoch.number, epoch.val_loss))
+    def __init__(self, tracker: Tracker, runs: Sequence[Run]):
+        self.tracker = tracker
+        self.runs = runs
+        self._saved: set[tuple] = set()
+        self._last_write = time.monotonic()
+
+    def add_epoch(self, epoch: Step) -> None:
+        """Note an epoch of the only run, and save it in due course."""
+        (run,) = self.runs
+        run.add_epoch(epoch)
+        self.save_if_due()
+
+    def save_if_due(self) -> None:
+        """Like `save`, but epochs that follow each other quickly share a write."""
+        if time.monotonic() - self._last_write >= SECONDS_BETWEEN_WRITES:
+            self.save()
+
+    def save(self) -> None:
+        now = utc_now()
+        params = {
+            (run.run_id, name): {"run_id": run.run_id, "param_name": name, "param_value": str(value)}
+            for run in self.runs
+            for name, value in run.params.items()
+            if value is not None
+        }
+        metrics = {
+            (run.run_id, place): {"run_id": run.run_id, **entry._asdict(), "logged_at": now}
+            for run in self.runs
+            for place, entry in enumerate(run.metrics)
+        }
+        writes = partial(self._append_new, "run_params", params), partial(self._append_new, "run_metrics", metrics)
+        run_together(self.tracker.spark, *writes)
+        self._last_write = time.monotonic()
+
+    def start(self) -> None:
+        run_together(self.tracker.spark, partial(self._list_runs, RUNNING, None), self.save)
+
+    def end(self, status: str | None = None) -> None:
+        """End the runs with `status` and no models, or else each as it says. A run listed as ended is complete."""
+        for run in self.runs if status is None else ():
+            run.params.setdefault("epochs", run.epochs)
+        models = {
+            (run.run_id,): {"run_id": run.run_id, **run.model.to_record()}
+            for run in self.runs
+            if run.model and status is None
+        }
+        run_together(self.tracker.spark, partial(self._append_new, "run_models", models), self.save)
+        self._list_runs(status, utc_now())
+
+    def _append_new(self, table: str, records: Mapping[tuple, Mapping[str, Any]]) -> None:
+        if new := [record for key, record in records.items() if key not in self._saved]:
+            self.tracker.append(table, new)
+            self._saved.update(records)
+
+    def _list_runs(self, status: str | None, ended_at: datetime | None) -> None:
+        records = (vars(run) | {"run_status": status or run.status, "ended_at": ended_at} for run in self.runs)
+        rows = frame_of(self.tracker.spark, records, SCHEMAS["runs"]).withColumn(LOG_BATCH, F.lit(self.runs[0].run_id))
+        self.tracker.table("runs").replace_partitions(rows, [LOG_BATCH])
 
 
 class Tracker:
@@ -83,11 +141,19 @@ class Tracker:
     def read(self, name: str) -> DataFrame:
         """One of `TRACKING_TABLES`; it is empty until something has been written to it."""
         table = self.table(name)
-        return table.read() if table.exists() else empty_table(self.spark, name)
+        return table.read().drop(LOG_BATCH) if table.exists() else empty_table(self.spark, name)
+
+    def append(self, name: str, records: Sequence[Mapping[str, Any]]) -> None:
+        self.table(name).append(frame_of(self.spark, records, SCHEMAS[name]))
 
     def adopt(self, history: Mapping[str, DataFrame]) -> None:
         """Begin with copies of existing tables, unless the workspace already has its own."""
-        run_together(self.spark, *(partial(self.table(name).create_if_absent, rows) for name, rows in history.items()))
+
+        def copy(name: str, rows: DataFrame) -> None:
+            partitions = {LOG_BATCH: F.lit(ADOPTED)} if name == "runs" else {}
+            self.table(name).create_if_absent(rows.withColumns(partitions), list(partitions))
+
+        run_together(self.spark, *(partial(copy, name, rows) for name, rows in history.items()))
 
     def experiment(self, name: str) -> int:
         """The id of the oldest experiment with this name, which is created if there is none."""
@@ -96,26 +162,35 @@ class Tracker:
             return oldest.experiment_id
         # Unlike the next free number, a random one cannot clash with the ids in runs that are adopted later.
         new_id = secrets.randbits(53)
-        self._append("experiments", [{"experiment_id": new_id, "experiment_name": name, "created_at": utc_now()}])
+        self.append("experiments", [{"experiment_id": new_id, "experiment_name": name, "created_at": utc_now()}])
         return new_id
 
+    @contextmanager
+    def running(self, *runs: Run) -> Iterator[RunLog]:
+        """List the runs as RUNNING, with their parameters so far, and end them on leaving: FAILED after an error."""
+        run_log = RunLog(self, runs)
+        run_log.start()
+        try:
+            yield run_log
+        except BaseException:
+            run_log.end(FAILED)
+            raise
+        run_log.end()
+
     def log(self, *runs: Run) -> None:
-        """Save finished runs. Their `runs` rows come last, so a run that is listed is complete."""
-        now = utc_now()
-        params = [
-            {"run_id": run.run_id, "param_name": name, "param_value": str(value)}
-            for run in runs
-            for name, value in run.params.items()
-            if value is not None
-        ]
-        metrics = [{"run_id": run.run_id, **entry._asdict(), "logged_at": now} for run in runs for entry in run.metrics]
-        models = [{"run_id": run.run_id, **run.model.to_record()} for run in runs if run.model]
-        details = zip(RUN_DETAIL_TABLES, (params, metrics, models))
-        run_together(self.spark, *(partial(self._append, name, records) for name, records in details if records))
-        self._append("runs", [_run_record(run, now) for run in runs])
+        """Save runs that are already over."""
+        RunLog(self, runs).end()
 
-    def has_run(self, run_id: str) -> bool:
-        return not self.read("runs").where(F.col("run_id") == run_id).isEmpty()
+    def has_finished(self, run_id: str) -> bool:
+        return not self.read("runs").where((F.col("run_id") == run_id) & (F.col("run_status") == FINISHED)).isEmpty()
+
+    def mark_killed(self, ends: DataFrame) -> None:
+        """Give the status KILLED and an end to the runs of `ends`, which has one `run_id` and time for each."""
+        runs, end = self.table("runs").read(), F.col("killed_at")
+        ended = runs.join(ends.toDF("run_id", "killed_at"), "run_id", "left").withColumns(
+            {"run_status": F.nvl2(end, F.lit(KILLED), "run_status"), "ended_at": F.coalesce(end, "ended_at")}
+        )
+        self.table("runs").rewrite(ended.select(runs.columns).hint("rebalance", LOG_BATCH))
 
     def log_predictions(self, run_id: str, pairs: DataFrame) -> DataFrame:
         """Store a run's held-out rows, whose three columns become `row_id`, `observed` and `predicted`."""
@@ -185,19 +260,4 @@ class Tracker:
         table = self.table(name)
         if table.exists():
             rows = table.read()
-            table.replace(join_skewed(rows, keys, keys.columns, "anti", spread_by=rows.columns).select(rows.columns))
-
-    def _append(self, name: str, records: Sequence[Mapping[str, Any]]) -> None:
-        self.table(name).append(frame_of(self.spark, records, SCHEMAS[name]))
-
-
-def _run_record(run: Run, ended_at: datetime) -> dict[str, Any]:
-    return {
-        "run_id": run.run_id,
-        "experiment_id": run.experiment_id,
-        "parent_run_id": run.parent_run_id,
-        "init_run_id": run.init_run_id,
-        "run_status": run.status,
-        "started_at": run.started_at,
-        "ended_at": ended_at,
-    }
+            table.rewrite(join_skewed(rows, keys, keys.columns, "anti", spread_by=rows.columns).select(rows.columns))

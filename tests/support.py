@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pricewright.sources.schemas import HOUSE_COLUMNS, SALE_INPUTS, SCHEMAS
 from pricewright.sources.workspace import DATABASES, Workspace
 from pricewright.statements import with_shared_parts
-from pricewright.tracking.tracker import Tracker
+from pricewright.tracking.tracker import ADOPTED, LOG_BATCH, Tracker
 
 NEW_YEAR = datetime(2021, 1, 1)
 
@@ -63,6 +63,11 @@ def constant_model(run_id: str, price: float) -> dict:
     return {"run_id": run_id, "features": ["med_inc"], "layers": [1, 1], "weights": [0.0, price]}
 
 
+def income_model(run_id: str) -> dict:
+    """A stored network that predicts the income of a sale's house as its price."""
+    return constant_model(run_id, 0.0) | {"weights": [1.0, 0.0]}
+
+
 def version(number: int, stage: str, run_id: str, name: str = "housing", registered_at: datetime = NEW_YEAR) -> dict:
     keys = ("model_name", "model_version", "model_stage", "run_id", "registered_at")
     return dict(zip(keys, (name, number, stage, run_id, registered_at)))
@@ -105,9 +110,10 @@ def by_key(rows: DataFrame) -> pd.DataFrame:
 
 
 def logged_runs(tracker: Tracker) -> pd.DataFrame:
-    """The runs by id, with a column of text for each parameter."""
-    params = tracker.read("run_params").toPandas().pivot(index="run_id", columns="param_name", values="param_value")
-    return by_key(tracker.read("runs")).join(params)
+    """The runs that the workspace's own jobs have logged, by id, with a column of text for each parameter."""
+    runs = tracker.table("runs").read().where(f"{LOG_BATCH} != '{ADOPTED}'")
+    params = tracker.read("run_params").join(runs, "run_id", "semi").toPandas()
+    return by_key(runs).join(params.pivot(index="run_id", columns="param_name", values="param_value"))
 
 
 def mse(rows: pd.DataFrame, prediction: str = "predicted_price") -> float:

@@ -23,6 +23,13 @@ def test_options_reach_the_job_and_the_result_is_written(spark, small_dir, tmp_p
     assert [row.sale_date.month for row in spark.read.parquet(output).collect()] == [3] * 5
 
 
+def test_network_settings_and_the_schedule_are_options(spark, small_dir, tmp_path):
+    options = ["--dense-l1", "5", "--optimizer", "Adadelta", "--max-epochs", "1", "--output", str(tmp_path / "run")]
+    assert cli.main(["train_with_live_runs", small_dir, *options]) == 0
+    last = spark.read.parquet(str(tmp_path / "run")).where("run_status = 'FINISHED'").first()
+    assert (last.dense_l1, last.dense_l2, last.optimizer, last.epoch_no) == (5, 20, "Adadelta", 1)
+
+
 def test_a_workspace_is_filled_and_cleaned_up(spark, small_dir, tmp_path):
     workspace = ["--workspace", str(tmp_path), "--prefix", "cli_"]
     assert cli.main(["date_features", small_dir, *workspace]) == 0

@@ -12,7 +12,7 @@ from pricewright.learning import shards
 from pricewright.learning.baselines import fit_least_squares
 from pricewright.learning.search import best_trial, run_trials
 from pricewright.learning.shards import ShardedExamples, shard_examples
-from pricewright.learning.training import NetworkSettings, fit_network, training_scaler
+from pricewright.learning.training import NetworkSettings, Schedule, fit_network, training_scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
 from pricewright.tracking.tracker import Tracker
 from tests.support import Stop, restarted
@@ -44,12 +44,29 @@ def unbroken(examples):
     return short_fit(examples)
 
 
-def sharded(rows):
-    return shard_examples(rows, "id", training_scaler(rows, INPUTS), "label")
+def sharded(rows, shard_rows=2000):
+    return shard_examples(rows, "id", training_scaler(rows, INPUTS), "label", shard_rows)
 
 
-def short_fit(examples, settings=NetworkSettings(), **options):
-    return fit_network(examples, settings.new_learner(len(INPUTS), seed=5), seed=5, max_epochs=4, **options)
+def short_fit(examples, settings=NetworkSettings(learning_rate=0.01), **options):
+    return fit_network(examples, settings.new_learner(len(INPUTS), seed=5), 5, Schedule(max_epochs=4), **options)
+
+
+@pytest.mark.parametrize(
+    ("shard_rows", "batch_rows", "updates"), [(12_000, 32, 250), (12_000, 8, 1000), (3000, 8, 250)]
+)
+def test_updates_per_epoch_follow_the_rows_of_a_shard(rows, shard_rows, batch_rows, updates):
+    untrained = NetworkSettings().new_learner(len(INPUTS), seed=5)
+    with sharded(rows.repartition(2), shard_rows) as examples:
+        fit = fit_network(examples, untrained, 5, Schedule(max_epochs=1, batch_rows=batch_rows))
+    assert examples.shards == 12_000 / shard_rows and fit.learner.updates == pytest.approx(updates, abs=1)
+
+
+def test_looking_ahead_does_not_change_the_fit(examples, unbroken):
+    seen = []
+    fit = short_fit(examples, look_ahead=False, on_epoch=seen.append)
+    assert np.array_equal(fit.model.weights, unbroken.model.weights)
+    assert [epoch.loss for epoch in seen] == [epoch.loss for epoch in unbroken.epochs]
 
 
 def test_the_label_is_learned_and_the_losses_are_the_models_own(rows, examples, unbroken):

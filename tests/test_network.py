@@ -63,6 +63,18 @@ def test_adams_first_step_is_as_long_as_its_rate():
     assert learner.weights == pytest.approx([-0.1, 0.1])
 
 
+@pytest.mark.parametrize("optimizer", network.OPTIMIZERS)
+def test_stacked_networks_of_different_widths_learn_as_each_would_alone(optimizer, random):
+    shapes = [(3, 4, 2, 1), (3, 2, 5, 1)]
+    learners = [Learner.starting_at(own, any_weights(own, random), optimizer, 0.01 * own[1]) for own in shapes]
+    batches = random.normal(size=(70, 8, 5))
+    batches[..., -2] = 1
+    for alone, stacked in zip(learners, network.trained_together(learners, batches.astype(np.float32))):
+        for batch in batches:
+            alone = alone.stepped(network.error_and_gradient(alone.layers, alone.weights, batch)[1] / len(batch))
+        assert stacked.updates == 70 and stacked.weights == pytest.approx(alone.weights, abs=1e-4)
+
+
 def test_a_rebased_model_is_the_same_function(random):
     names = ("a", "b", "c")
     model = Model(Scaler(names, (1.0, 2.0, 3.0), (0.5, -2.0, 1.0)), SHAPES[1], any_weights(SHAPES[1], random))

@@ -5,16 +5,33 @@ from __future__ import annotations
 import pytest
 
 from pricewright.errors import KeyViolationError, ModelUnavailableError, ParameterError
+from pricewright.learning.training import NetworkSettings, Schedule
+from pricewright.plans.evaluation import evaluate_model
 from pricewright.plans.feature_tables import date_features
-from pricewright.plans.fitting import train_price_model
+from pricewright.plans.fitting import fit_history, train_price_model
 from pricewright.plans.inputs import HousingData
+from pricewright.plans.live_runs import close_abandoned_runs, train_with_live_runs
+from pricewright.plans.optimizers import resume_stopped_fit
 from pricewright.plans.run_reports import run_overview
 from pricewright.plans.scoring import score_sales
 from pricewright.plans.teardown import clean_up
+from pricewright.plans.tuning import refit_best_logged_trial
 from pricewright.plans.versions import promote_staging_model, register_model_versions, stage_model
 from pricewright.sources.workspace import GOLD, SILVER, Workspace
-from pricewright.tracking.tracker import TRACKING_TABLES, Tracker
-from tests.support import by_key, constant_model, duckdb_result, house, mse, restarted, sale, version, write_tables
+from pricewright.tracking.tracker import TRACKING_TABLES, Run, Tracker
+from tests.support import (
+    Stop,
+    by_key,
+    constant_model,
+    duckdb_result,
+    house,
+    logged_runs,
+    mse,
+    restarted,
+    sale,
+    version,
+    write_tables,
+)
 
 
 def test_trailing_slashes_name_the_same_experiment_but_case_does_not(workspace):
@@ -42,10 +59,12 @@ def test_only_known_versions_move_to_known_stages(workspace):
 
 
 def test_a_trained_model_is_registered_promoted_and_used_by_separate_jobs(spark, sample_dir, workspace):
-    train_price_model(spark, sample_dir, end="2021-11-30", max_epochs=3, workspace=workspace)
-    assert list(by_key(run_overview(spark, sample_dir, workspace=workspace)).epochs) == [3, 3]
+    train_price_model(spark, sample_dir, end="2021-11-30", schedule=Schedule(max_epochs=3), workspace=workspace)
+    trained = logged_runs(Tracker(workspace)).index
+    assert list(by_key(run_overview(spark, sample_dir, workspace=workspace)).epochs[trained]) == [3, 3]
 
     added = register_model_versions(spark, sample_dir, workspace=restarted(workspace)).where("is_new").collect()
+    added = [row for row in added if row.run_id in trained]
     assert [row.model_name for row in added] == ["housing"] * 2
     newest = max(row.model_version for row in added)
     stage_model(workspace, version=newest)
@@ -102,3 +121,60 @@ def test_a_clean_up_removes_the_housing_work_and_nothing_else(spark, odd_dir, wo
     assert set(clean_up(workspace).collect()) == {(name, len(given[name]), kept[name], 0) for name in given}
     assert set(clean_up(restarted(workspace)).collect()) == {(name, kept[name], kept[name], 0) for name in given}
     assert neighbour.table(GOLD, "any").read().count() == 1
+
+
+def test_a_logged_evaluation_adds_to_the_history_of_a_kept_workspace(spark, sample_dir, workspace):
+    evaluated, tracker = by_key(evaluate_model(spark, sample_dir, workspace=workspace)), Tracker(workspace)
+    (run,) = logged_runs(tracker).itertuples()
+    assert int(run.model_version) == HousingData(spark, sample_dir).production().version
+    assert (run.run_status, run.scoring_window) == ("FINISHED", "2021-12-01..2021-12-31")
+    metrics = tracker.read("run_metrics").where(f"run_id = '{run.Index}'").select("metric_name", "metric_value")
+    assert dict(metrics.collect()) == {"_".join(names): value for names, value in evaluated.stack().items()}
+
+    earlier_runs = duckdb_result(sample_dir, "FROM runs").num_rows
+    assert run_overview(spark, sample_dir, workspace=restarted(workspace)).count() == earlier_runs + 1
+    assert refit_best_logged_trial(spark, sample_dir, schedule=Schedule(max_epochs=1), workspace=workspace).first()
+
+
+def test_a_run_has_one_row_from_its_start_to_its_failure_and_leaves_other_files_alone(workspace):
+    tracker, run = Tracker(workspace), Run(1, {"seed": 3})
+    tracker.log(Run(1))
+    earlier_files = set(tracker.read("runs").inputFiles())
+    with pytest.raises(Stop), tracker.running(run):
+        running = logged_runs(tracker).loc[run.run_id]
+        raise Stop
+    failed = logged_runs(Tracker(restarted(workspace))).loc[run.run_id]
+    assert (running.run_status, running.seed, running.isna().ended_at) == ("RUNNING", "3", True)
+    assert failed.run_status == "FAILED" and failed.ended_at > failed.started_at == running.started_at
+    assert earlier_files < set(tracker.read("runs").inputFiles())
+
+
+def test_every_epoch_is_saved_while_the_fit_goes_on(spark, odd_dir):
+    settings, schedule = NetworkSettings(4, 3, 0.5, "Adadelta"), Schedule(max_epochs=2)
+    readings = train_with_live_runs(spark, odd_dir, settings=settings, schedule=schedule).collect()
+    assert [row[1:3] for row in readings] == [(0, "RUNNING"), (1, "RUNNING"), (2, "RUNNING"), (2, "FINISHED")]
+    assert {row[3:7] for row in readings} == {(4, 3, "Adadelta", 0.5)}
+    assert {row.saved_runs for row in readings} == {duckdb_result(odd_dir, "FROM runs").num_rows + 1}
+    assert readings[0].loss is None and all(row.loss == row.mse != row.val_loss == row.val_mse for row in readings[1:])
+
+
+def test_closing_abandoned_runs_again_changes_nothing(spark, sample_dir, workspace):
+    first = by_key(close_abandoned_runs(spark, sample_dir, workspace=workspace))
+    files = set(Tracker(workspace).read("runs").inputFiles())
+    again = by_key(close_abandoned_runs(spark, sample_dir, workspace=workspace))
+    assert first.was_closed.any() and again.equals(first.assign(was_closed=False))
+    assert files == set(Tracker(workspace).read("runs").inputFiles())
+
+
+def test_a_clean_up_removes_checkpoints_and_deleted_history_stays_deleted(spark, odd_dir, workspace):
+    for job in (train_price_model, fit_history):
+        job(spark, odd_dir, schedule=Schedule(max_epochs=1), workspace=workspace)
+    resume_stopped_fit(spark, odd_dir, steps=1, workspace=workspace)
+    checkpoints = Tracker(workspace).table("run_checkpoints")
+    assert checkpoints.read().count() == 3
+
+    left = by_key(clean_up(workspace)).rows_after
+    assert checkpoints.read().isEmpty()
+    data = HousingData(spark, odd_dir, workspace)
+    data.tracker()
+    assert {name: data.table(name).count() for name in TRACKING_TABLES} == left.to_dict()

@@ -8,11 +8,14 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.errors import ModelUnavailableError, TrainingError
-from pricewright.learning.training import has_stalled
+from pricewright.learning.training import NetworkSettings, Schedule, has_stalled
 from pricewright.plans.baselines import linear_baseline, tree_baseline
 from pricewright.plans.fitting import (
+    checkpoint_to_predictions,
+    cross_validate_network,
     fit_history,
     monthly_retrain_backtest,
     train_price_model,
@@ -22,6 +25,7 @@ from pricewright.plans.fitting import (
 from pricewright.plans.inputs import HousingData
 from pricewright.plans.optimizers import optimizer_comparison, resume_stopped_fit
 from pricewright.sources.schemas import HOUSE_COLUMNS, SALE_INPUTS
+from pricewright.sources.workspace import GOLD
 from pricewright.tracking.tracker import Tracker
 from tests.support import (
     by_key,
@@ -48,6 +52,10 @@ def assert_beats_least_squares(result, rows, inputs, error_column):
     assert mse(result[is_test]) < 0.7 * linear_mse(rows[result.split == "train"], rows[is_test], inputs)
 
 
+def new_models(tracker):
+    return tracker.read("run_models").where(F.col("run_id").isin(*logged_runs(tracker).index)).collect()
+
+
 def plain_descent(model, sales, optimizer, rate):
     """The losses at the start and after each of ten full-batch steps, and the final weights."""
     inputs = (sales[list(model.features)].to_numpy(float) - model.scaler.means) / model.scaler.scales
@@ -95,10 +103,10 @@ def test_the_sale_model_beats_least_squares_and_logs_two_runs(spark, sample_dir,
     assert int(third.rows_left_out) > 0
     assert experiments.experiment_name[third.experiment_id].rstrip("/") == "/Shared/housing"
     assert len(experiments) == HousingData(spark, sample_dir).table("experiments").count()
-    assert [row.features for row in tracker.read("run_models").collect()] == [list(SALE_INPUTS)] * 2
+    assert [row.features for row in new_models(tracker)] == [list(SALE_INPUTS)] * 2
     assert tracker.table("run_predictions").read().count() == 2 * (result.split == "test").sum()
-    first_fit = tracker.checkpoints(third.checkpoints).load()
-    assert min(first_fit, key=lambda epoch: epoch.val_loss).number == int(third.best_checkpoint)
+    first_fit = tracker.checkpoints(second.Index).load()
+    assert min(first_fit, key=lambda epoch: epoch.val_loss).number == int(second.best_checkpoint)
 
 
 def test_the_source_model_beats_least_squares(spark, sample_dir, workspace):
@@ -107,11 +115,49 @@ def test_the_source_model_beats_least_squares(spark, sample_dir, workspace):
     assert_beats_least_squares(result, records, HOUSE_COLUMNS, "test_mse")
 
     seen = records[result.split != "test"][list(HOUSE_COLUMNS)]
-    stored = Tracker(workspace).read("run_models").first()
+    (stored,) = new_models(Tracker(workspace))
     assert (result.split == "validation").sum() == math.ceil(len(seen) / 5)
     assert stored.means + stored.stds == pytest.approx([*seen.mean(), *seen.std(ddof=0)])
 
 
+def test_the_best_checkpoint_is_registered_and_scores_with_the_given_settings(spark, small_dir, workspace):
+    # So high a rate makes the validation loss jump about, and the last epoch is not the best.
+    options = {"settings": NetworkSettings(12, 5, 0.1), "schedule": Schedule(patience=2), "workspace": workspace}
+    result, tracker = by_key(checkpoint_to_predictions(spark, small_dir, **options)), Tracker(workspace)
+    assert result.price.equals(complete_sales(small_dir, "2021-01-01", "2021-12-31").price)
+    validation, facts = result[result.split == "validation"], result.iloc[0]
+    assert len(validation) == math.ceil((result.split != "score").sum() / 5) and facts.best_epoch < facts.last_epoch
+    assert mse(validation, "last_prediction") > mse(validation) == pytest.approx(facts.best_val_loss, rel=1e-9)
+
+    earlier = HousingData(spark, small_dir).registry().versions_of("housing").toPandas()
+    assert facts.model_version == earlier.model_version.max() + 1
+    assert tracker.registry().load_stage("housing", "None").model.layers == (7, 12, 5, 1)
+    gold = by_key(workspace.table(GOLD, "housing_preds").read())
+    assert gold.predicted_price.equals(result.predicted_price[result.split == "score"])
+
+
+def test_cross_validation_has_even_folds_and_beats_least_squares(spark, sample_dir):
+    records = complete_records(sample_dir)
+    result = by_key(cross_validate_network(spark, sample_dir, folds=3, schedule=Schedule(max_epochs=12)))
+    folds = result.groupby("fold_no")
+    assert result.price.equals(records.price) and list(folds.groups) == [1, 2, 3] and np.ptp(folds.size()) <= 1
+    assert all(list(fold.fold_mse.unique()) == [pytest.approx(mse(fold))] for _, fold in folds)
+    assert list(result.overall_mse.unique()) == [pytest.approx(mse(result))]
+    assert mse(result) < linear_mse(records, records, HOUSE_COLUMNS)
+
+
+def test_a_folds_prices_do_not_reach_its_own_predictions(spark, tmp_path):
+    def validated(prices):
+        records = [house(None, record_id=key, med_inc=key % 7, price=price) for key, price in prices.items()]
+        data_dir = write_tables(tmp_path / str(sum(prices.values())), housing_raw=records)
+        return by_key(cross_validate_network(spark, data_dir, folds=2, schedule=Schedule(max_epochs=1)))
+
+    before = validated(dict.fromkeys(range(40), 1.0))
+    in_first = before.fold_no == 1
+    after = validated(before.price.mask(in_first, -9.0).to_dict())
+    assert list(after.predicted_price == before.predicted_price) == list(in_first)
+
+
 def test_the_forest_beats_least_squares(spark, sample_dir):
     result = by_key(tree_baseline(spark, sample_dir))
     assert_beats_least_squares(result, complete_records(sample_dir), HOUSE_COLUMNS, "test_mse")
@@ -133,7 +179,7 @@ def test_a_warm_start_improves_on_the_production_model(spark, sample_dir, worksp
     assert mse(result, "prediction_after") < mse(result, "prediction_before")
 
     production, tracker = HousingData(spark, sample_dir).production(), Tracker(workspace)
-    before, after = production.model.to_record(), tracker.read("run_models").first()
+    before, after = production.model.to_record(), new_models(tracker)[0]
     assert [name for name in before if before[name] != after[name]] == ["weights"]
     assert list(logged_runs(tracker).init_run_id) == [production.run_id]
 
@@ -191,6 +237,7 @@ def test_the_optimizers_take_the_published_steps(spark, request, folder):
 
 def test_a_stopped_descent_ends_like_an_unbroken_one(spark, sample_dir, workspace):
     model, sales = HousingData(spark, sample_dir).production().model, complete_sales(sample_dir, *TRAINING_DAYS)
+    resume_stopped_fit(spark, sample_dir, steps=5, workspace=workspace)
     result = by_key(resume_stopped_fit(spark, sample_dir, workspace=workspace))
     assert list(result.start_weight) == list(model.weights)
     assert list(result.final_weight) == pytest.approx(plain_descent(model, sales, "Adam", 0.001)[1], abs=1e-11)
@@ -200,7 +247,7 @@ def test_a_stopped_descent_ends_like_an_unbroken_one(spark, sample_dir, workspac
 
 @pytest.mark.usefixtures("as_if_large")
 def test_training_on_odd_rows_predicts_each_complete_one(spark, odd_dir):
-    result = by_key(train_price_model(spark, odd_dir, max_epochs=2))
+    result = by_key(train_price_model(spark, odd_dir, schedule=Schedule(max_epochs=2)))
     assert result.price.equals(complete_sales(odd_dir, *TRAINING_DAYS).price)
     assert np.isfinite(result.predicted_price).all()
 

@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 
 from pricewright.errors import TrainingError
+from pricewright.learning.training import Schedule
+from pricewright.plans import tuning
 from pricewright.plans.tuning import (
     adaptive_search,
     hyperparameter_search,
@@ -19,7 +21,7 @@ from pricewright.sources.schemas import HOUSE_COLUMNS
 from pricewright.tracking.logs import SETTINGS, typed_trials
 from pricewright.tracking.tracker import Tracker
 from tests.odd_tables import odd_tables
-from tests.support import by_key, complete_records, duckdb_result, linear_mse, logged_runs, mse, write_tables
+from tests.support import Stop, by_key, complete_records, duckdb_result, linear_mse, logged_runs, mse, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,8 @@ def records(sample_dir):
 
 def logged_trials(workspace):
     tracker = Tracker(workspace)
-    return by_key(typed_trials(tracker.read("runs"), tracker.read("run_params"))).sort_values("test_loss")
+    trials = by_key(typed_trials(tracker.read("runs"), tracker.read("run_params")))
+    return trials[trials.index.isin(logged_runs(tracker).index)].sort_values("test_loss")
 
 
 def settings_in(rows):
@@ -53,7 +56,49 @@ def test_a_random_search_logs_every_trial_and_finds_a_good_one(spark, sample_dir
     logged, tracker = logged_trials(workspace), Tracker(workspace)
     assert settings_in(logged) == settings_in(trials.sort_values("test_loss"))
     assert set(logged.parent_run_id) == set(logged_runs(tracker).index) - set(logged.index)
-    assert dict(tracker.read("run_metrics").groupBy("metric_name").count().collect()) == {"loss": 300, "val_loss": 300}
+    metrics = tracker.read("run_metrics").toPandas()
+    entries = metrics[metrics.run_id.isin(logged.index)].metric_name.value_counts()
+    assert entries.to_dict() == dict.fromkeys(["loss", "val_loss", "mse", "val_mse"], 300)
+
+
+def test_a_search_stopped_in_its_third_wave_is_resumed_with_ten_trials(spark, small_dir, workspace, monkeypatch):
+    plain_trials, seen = tuning.run_trials, []
+
+    def stop_in_the_third_wave(examples, settings, *others):
+        if 21 in settings:
+            seen.append(logged_runs(Tracker(workspace)).run_status.value_counts().to_dict())
+            raise Stop
+        return plain_trials(examples, settings, *others)
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(tuning, "run_trials", stop_in_the_third_wave)
+        adaptive_search(spark, small_dir, workspace=workspace)
+    assert seen == [{"FINISHED": 20, "RUNNING": 11}]
+    assert logged_runs(Tracker(workspace)).run_status.value_counts().to_dict() == {"FINISHED": 20, "FAILED": 11}
+
+    resumed = by_key(resume_search(spark, small_dir, workspace=workspace))
+    assert (resumed.logged_run_id.count(), resumed.optimizer.count()) == (20, 10)
+
+
+def test_the_tuned_model_can_be_searched_in_waves(spark, odd_dir, workspace):
+    tune_register_predict(spark, odd_dir, trials=3, parallelism=2, schedule=Schedule(max_epochs=1), workspace=workspace)
+    trials = logged_runs(Tracker(workspace)).dropna(subset="trial_no").set_index("trial_no")
+    assert trials.started_at["2"] < trials.ended_at["1"] < trials.started_at["3"]
+
+
+def test_a_slow_adadelta_refit_beats_least_squares_on_many_records(spark, large_dir, tmp_path):
+    params = {"dense_l1": "20", "dense_l2": "20", "optimizer": "Adadelta", "learning_rate": "0.05", "eval_result": "1"}
+    trial = {"run_id": "trial", "parent_run_id": "search", "run_status": "FINISHED"}
+    records = complete_records(large_dir)
+    data_dir = write_tables(
+        tmp_path,
+        runs=[trial],
+        run_params=[trial | {"param_name": name, "param_value": value} for name, value in params.items()],
+        housing_raw=records.reset_index().to_dict("records"),
+    )
+    result = by_key(refit_best_logged_trial(spark, data_dir))
+    is_test = result.split == "test"
+    assert mse(result[is_test]) < linear_mse(records[~is_test], records[is_test], HOUSE_COLUMNS)
 
 
 def test_an_adaptive_search_gets_better_from_wave_to_wave(spark, sample_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from pricewright.learning.training import Schedule
 from pricewright.plans import workflow
 from pricewright.plans.feature_tables import build_feature_store
 from pricewright.plans.fitting import train_price_model
@@ -39,7 +40,7 @@ def test_december_is_predicted_better_than_by_least_squares(spark, sample_dir, w
 
 def test_restarts_skip_finished_stages_and_a_clean_up_undoes_them(spark, odd_dir, workspace, monkeypatch):
     def run():
-        return source_to_predictions(spark, odd_dir, max_epochs=2, workspace=restarted(workspace))
+        return source_to_predictions(spark, odd_dir, schedule=Schedule(max_epochs=2), workspace=restarted(workspace))
 
     plain_record, unlucky = Milestones.record, {"train", "register"}
 
@@ -58,12 +59,27 @@ def test_restarts_skip_finished_stages_and_a_clean_up_undoes_them(spark, odd_dir
         with pytest.raises(Stop):
             run()
         resumed = run().toArrow()
-    assert [Tracker(workspace).read(name).count() for name in ("runs", "model_registry")] == [1, 1]
+    earlier_runs = duckdb_result(odd_dir, "FROM runs").num_rows
+    assert [Tracker(workspace).read(name).count() for name in ("runs", "model_registry")] == [earlier_runs + 1, 1]
 
     clean_up(workspace)
     assert_same_rows(run(), resumed)
 
 
+def test_other_seeds_and_records_never_return_what_an_earlier_job_left(spark, tmp_path, workspace):
+    def run(seed):
+        settings = {"seed": seed, "schedule": Schedule(max_epochs=1), "workspace": workspace}
+        return by_key(source_to_predictions(spark, str(tmp_path), **settings))
+
+    records = odd_tables(seed=1)["housing_raw"]
+    deliver(tmp_path, "housing_raw", records[10:])
+    first, second, third = map(run, (1, 2, 1))
+    assert not second.sale_date.equals(first.sale_date) and third.equals(first.assign(model_version=3))
+
+    deliver(tmp_path, "housing_raw", records[:10])
+    assert list(run(1).model_version) == [4] * len(records)
+
+
 def test_the_steps_also_run_as_separate_jobs_from_source_records_alone(spark, tmp_path, workspace):
     def step(job, **settings):
         return job(spark, str(tmp_path), workspace=restarted(workspace), **settings)
@@ -72,7 +88,7 @@ def test_the_steps_also_run_as_separate_jobs_from_source_records_alone(spark, tm
     star = step(prep_star_schema).toArrow()
     assert_same_rows(step(star_check), star)
     step(build_feature_store)
-    trained = by_key(step(train_price_model, max_epochs=1))
+    trained = by_key(step(train_price_model, schedule=Schedule(max_epochs=1)))
     step(register_model_versions)
     scored = by_key(step(score_sales, start="2021-01-06", end="2021-06-30"))
     assert scored.predicted_price[trained.index].equals(trained.predicted_price)
