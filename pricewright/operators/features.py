@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import FeatureLookupError
-from pricewright.operators.joins import join_skewed
+from pricewright.operators.joins import estimated_bytes, join_skewed
 from pricewright.operators.upserts import KeyedTable
 from pricewright.sources.workspace import FEATURE_STORE, Workspace
 
+MAX_FIXED_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -32,8 +34,8 @@ class FeatureTable:
 class FeatureLookup:
     """Take `features`, or all of them, from the row of `table` whose key equals the facts' `by`.
 
-    A table of `fixed_size`, one that does not grow with the data, is always broadcast. For any other,
-    its size decides.
+    A table of `fixed_size`, one that does not grow with the data, is broadcast whatever the session's
+    limit, as long as it is estimated at no more than `MAX_FIXED_BYTES`.
     """
 
     table: str
@@ -52,7 +54,7 @@ class FeatureStore(Mapping[str, FeatureTable]):
         saved = self.storage(name)
         if not saved.table.exists():
             raise KeyError(name)
-        return FeatureTable(name, saved.key(), saved.read(), saved.table.description())
+        return FeatureTable(name, saved.key(), saved.read().drop(*saved.recency()), saved.table.description())
 
     def __contains__(self, name: str) -> bool:
         return self.storage(name).table.exists()
@@ -66,9 +68,9 @@ class FeatureStore(Mapping[str, FeatureTable]):
     def storage(self, name: str) -> KeyedTable:
         return KeyedTable(self.workspace.table(FEATURE_STORE, name))
 
-    def save(self, table: FeatureTable, partition_by: Sequence[str] = (), buckets: int = 0) -> DataFrame:
+    def save(self, table: FeatureTable, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save the table with its key and description, unless its key is null or repeated."""
-        return self.storage(table.name).create(table.rows, table.key, table.description, partition_by, buckets)
+        return self.storage(table.name).create(table.rows, table.key, table.description, partition_by)
 
     def drop(self, name: str) -> None:
         self.storage(name).table.drop()
@@ -108,7 +110,7 @@ def attach_features(
             continue
         keys = [F.col(own).alias(in_facts) for own, in_facts in zip(table.key, lookup.by)]
         offered = table.rows.select(*keys, *wanted)
-        if lookup.fixed_size:
+        if lookup.fixed_size and estimated_bytes(offered) <= MAX_FIXED_BYTES:
             rows = rows.join(F.broadcast(offered), list(lookup.by), "left")
         else:
             rows = join_skewed(rows, offered, lookup.by, spread_by=all_keys, keys_like=facts)

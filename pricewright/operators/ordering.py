@@ -7,11 +7,10 @@ bring together only a few rows for each slice.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,22 +91,8 @@ def scan_in_order(
 def leaders(rows: DataFrame, group: str, score: str, key: str, places: int) -> DataFrame:
     """Each group's rows with the highest `score`, then the lowest `key`, with their `place` from 1.
 
-    None of the three columns may be null. Rows with equal keys are copies and take one place. Every
-    task keeps only its own leaders as the rows pass by, so the rest are neither sorted nor shuffled.
+    None of the three columns may be null. Rows with equal keys are copies and take one place. Spark
+    applies a limit on a rank in every task before the shuffle, so a large group stays spread out.
     """
-
-    def own_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, scores_to_reach = [], {}
-        for batch in batches:
-            pool = pa.Table.from_batches([*kept, batch])
-            entries = pool.select([group, score, key]).to_pandas(use_threads=False)
-            beaten = entries[score] < entries[group].map(scores_to_reach)
-            ranked = entries[~beaten].drop_duplicates(key).sort_values([score, key], ascending=[False, True])
-            best = ranked.groupby(group).head(places)
-            kept = pool.take(best.index.to_numpy()).to_batches()
-            scores_to_reach = best.groupby(group)[score].min(min_count=places)
-        yield from kept
-
     ranking = Window.partitionBy(group).orderBy(F.desc(score), key)
-    contenders = rows.mapInArrow(own_leaders, rows.schema).dropDuplicates([key])
-    return contenders.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    return rows.withColumn("place", F.dense_rank().over(ranking)).where(F.col("place") <= places).distinct()

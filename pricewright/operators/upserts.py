@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,33 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import ParameterError
-from pricewright.operators.joins import estimated_bytes, narrowed
-from pricewright.operators.keys import require_valid_key
+from pricewright.operators.keys import newest_per_key, require_valid_key
 from pricewright.sources.scratch import materialized
-from pricewright.sources.workspace import TRACKING, Table
+from pricewright.sources.workspace import Table
 
-BUCKET = "key_bucket"
-BYTES_PER_BUCKET = 2**30
-MIN_BUCKETS, MAX_BUCKETS = 4, 4096
-
-
-def buckets_for(rows: DataFrame) -> int:
-    """A number of key buckets that suits a table about as large as the files behind `rows`."""
-    return min(max(math.ceil(estimated_bytes(rows) / BYTES_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-
-
-def with_bucket(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")) if buckets else rows
-
-
-def buckets_in(rows: DataFrame) -> list[int]:
-    """The buckets that hold any of the rows."""
-    return rows.agg(F.collect_set(BUCKET)).first()[0]
-
-
-def gathered_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """The rows ready for writing: with many buckets, not every task should open a file in each."""
-    return rows.hint("rebalance", BUCKET) if buckets > MIN_BUCKETS else rows
+# The partition column of a layered table: 0 for its base, and then one number for each upsert.
+LAYER = "layer"
+# Layers are merged when there are this many, or when together they are this many times the largest.
+MAX_LAYERS, GROWTH = 200, 4
 
 
 class KeyedTable:
@@ -51,65 +31,74 @@ class KeyedTable:
         key: Sequence[str],
         description: str | None = None,
         partition_by: Sequence[str] = (),
-        buckets: int = 0,
+        recency: Sequence[str] = (),
+        layered: bool = False,
     ) -> DataFrame:
         """Save `rows` in place of any earlier table, unless their key is null or repeated.
 
-        With `buckets`, the table is divided by a hash of the key, and a small upsert rewrites only
-        the buckets that it changes.
+        With `recency` columns, a stored row never gives way to one that is lower in them; null is lowest.
+
+        An upsert rewrites a plain table. To a `layered` one it only adds a partition with its changes, and
+        `read` picks each key's newest row. Call `compact` before querying such a table by its name.
         """
-        if buckets and partition_by:
-            raise ParameterError("a keyed table is divided either into buckets or by columns")
+        if layered and partition_by:
+            raise ParameterError("a keyed table is divided either into layers or by columns")
         return self.table.replace(
-            gathered_by_bucket(with_bucket(rows, key, buckets), buckets),
-            [BUCKET] if buckets else partition_by,
+            rows.withColumn(LAYER, F.lit(0)) if layered else rows,
+            [LAYER] if layered else partition_by,
             description,
-            {"primary_key": " ".join(key), "key_buckets": str(buckets)},
+            {"primary_key": " ".join(key), "recency": " ".join(recency)},
             check=partial(require_valid_key, key=key, subject=self.table.name),
-        ).drop(BUCKET)
+        ).drop(LAYER)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(BUCKET)
+        """One row per key, as of now: the next upsert does not change what this returns."""
+        stored = self.table.read()
+        if not self.is_layered():
+            return stored
+        base, top = stored.where(F.col(LAYER) == 0).drop(LAYER), self._top_layer()
+        if not top:
+            return base
+        key, recency = self.key(), self.recency()
+        changes = newest_per_key(stored.where(F.col(LAYER).between(1, top)), key, [*recency, LAYER])
+        return _merged(base, changes, key, recency)
 
     def key(self) -> list[str]:
         return self.table.properties()["primary_key"].split()
 
-    def buckets(self) -> int:
-        return int(self.table.properties()["key_buckets"])
+    def recency(self) -> list[str]:
+        return self.table.properties().get("recency", "").split()
 
-    def upsert(self, changes: DataFrame, recency: Sequence[str] = ()) -> None:
-        """Insert or replace whole rows by key. Repeating an upsert changes nothing.
+    def is_layered(self) -> bool:
+        return self.table.properties()["partition_by"] == LAYER
 
-        With `recency` columns, a stored row gives way only to one that is higher in them.
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace whole rows by key. Repeating an upsert, also one that was stopped, changes nothing.
 
-        Spark overwrites a partition by deleting it first. So new buckets are saved apart before they
-        replace the old ones, and the next upsert finishes what a stop has interrupted. Once half of
-        the buckets change, writing the whole table anew is cheaper than writing those twice.
+        The larger a layered table, the more rarely it is compacted, so the cost follows the changes.
         """
-        key, buckets = self.key(), self.buckets()
-        pending = self.table.workspace.table(TRACKING, f"pending_{self.table.properties()['table_id']}")
-        self._take_over(pending)
-        stored = self.table.read()
-        with materialized(with_bucket(changes, key, buckets).select(stored.columns)) as changed:
+        key, stored = self.key(), self.table.read().drop(LAYER)
+        with materialized(changes.select(stored.columns)) as changed:
             require_valid_key(changed, key, f"the changes to {self.table.name}")
-            touched = buckets_in(changed) if buckets else []
-            if 2 * len(touched) < buckets:
-                merged = _merged(stored.where(F.col(BUCKET).isin(touched)), changed, key, recency)
-                pending.replace(gathered_by_bucket(merged, buckets))
-                self._take_over(pending)
-            else:
-                self.table.rewrite(gathered_by_bucket(_merged(stored, changed, key, recency), buckets))
+            if not self.is_layered():
+                self.table.rewrite(_merged(stored, changed, key, self.recency()))
+                return
+            self.table.append(changed.withColumn(LAYER, F.lit(self._top_layer() + 1)))
+        layer_rows = dict(self.table.read().groupBy(LAYER).count().collect())
+        if len(layer_rows) > MAX_LAYERS or GROWTH * max(layer_rows.values(), default=0) < sum(layer_rows.values()):
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the layers of a layered table into its base."""
+        self.table.rewrite(self.read().withColumn(LAYER, F.lit(0)))
 
-    def _take_over(self, pending: Table) -> None:
-        if pending.exists():
-            self.table.replace_partitions(pending.read(), [BUCKET])
-            pending.drop()
+    def _top_layer(self) -> int:
+        partitions = self.table.spark.sql(f"SHOW PARTITIONS {self.table.name}").collect()
+        return max((int(row.partition.removeprefix(f"{LAYER}=")) for row in partitions), default=0)
 
 
 def _merged(stored: DataFrame, changes: DataFrame, key: list[str], recency: Sequence[str]) -> DataFrame:
     if recency:
-        # Within a struct, null compares as older than anything.
-        held = stored.select(*key, F.struct(*recency).alias("_held"))
-        is_newer = F.isnull("_held") | (F.struct(*recency) > F.col("_held"))
-        changes = changes.join(narrowed(held, changes, key), key, "left").where(is_newer).drop("_held")
-    return stored.join(changes.select(key), key, "anti").unionByName(changes).select(stored.columns)
+        contested = stored.join(changes.select(key), key, "semi").withColumn(LAYER, F.lit(0))
+        changes = newest_per_key(contested.unionByName(changes.withColumn(LAYER, F.lit(1))), key, [*recency, LAYER])
+    return stored.join(changes.select(key), key, "anti").unionByName(changes.drop(LAYER)).select(stored.columns)

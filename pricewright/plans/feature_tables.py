@@ -12,6 +12,7 @@ from pricewright.operators.keys import key_violations, newest_per_key
 from pricewright.plans.feature_definitions import HOUSE_FEATURES, HOUSE_TABLE, house_feature_table, save_feature_tables
 from pricewright.plans.inputs import HousingData
 from pricewright.session import background
+from pricewright.sources.schemas import SCHEMAS
 from pricewright.sources.workspace import SILVER, Workspace
 
 # Of a house's updates the latest change counts, and of simultaneous ones the last entered.
@@ -55,7 +56,7 @@ def describe_columns(table: FeatureTable) -> DataFrame:
             F.lit(table.description).cast("string").alias("description"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            (F.count(name) if [name] == list(table.key) else F.count_distinct(name)).alias("distinct_count"),
         )
         for number, name in enumerate(table.rows.columns, start=1)
     ]
@@ -90,7 +91,7 @@ def upsert_house_features(spark: SparkSession, data_dir: str, *, workspace: Work
     with background(spark) as submit:
         submit(workspace.table(SILVER, "house_update_quarantine").replace, updates.where(F.isnull("house_id")))
         before = saved.read() if HOUSE_TABLE in store else store.save(data.house_features())
-        saved.upsert(house_feature_table(latest_updates(updates)).rows)
+        saved.upsert(house_feature_table(latest_updates(updates), *UPDATE_ORDER).rows)
 
     features, earlier = F.struct(*HOUSE_FEATURES), F.col("earlier")
     outcome = F.when(earlier.isNull(), "inserted").when(features.eqNullSafe(earlier), "unchanged").otherwise("updated")
@@ -104,3 +105,9 @@ def upsert_house_features(spark: SparkSession, data_dir: str, *, workspace: Work
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each house's winning update. It holds the whole new row, so its nulls count as well."""
     return newest_per_key(updates.where(F.isnotnull("house_id")), ["house_id"], UPDATE_ORDER)
+
+
+def never_updated(features: DataFrame) -> DataFrame:
+    """Add the `UPDATE_ORDER` columns as nulls, with which a row gives way to any update."""
+    declared = SCHEMAS["house_updates"]
+    return features.withColumns({name: F.lit(None).cast(declared[name].dataType) for name in UPDATE_ORDER})

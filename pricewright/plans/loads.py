@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import start_of_day, year_month
+from pricewright.operators.features import FeatureStore
 from pricewright.operators.ordering import number_rows
 from pricewright.parameters import SCORING_WINDOW
-from pricewright.plans.inputs import HousingData
+from pricewright.plans.feature_definitions import HOUSE_TABLE, house_feature_table
+from pricewright.plans.feature_tables import never_updated
+from pricewright.plans.inputs import LOADED_SALES, HousingData
 from pricewright.session import run_together
 from pricewright.sources.files import read_verified_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
@@ -41,17 +44,24 @@ def load_source_records(spark: SparkSession, data_dir: str, *, workspace: Worksp
 
 
 def append_new_houses(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
-    """Add the source records to a saved copy of the house dimension, under the next free ids.
+    """Add the source records to the saved house dimension, under the next free ids.
 
-    The delivery is loaded twice, as happens when a load is retried; the second time adds nothing.
+    The dimension remembers which records this job has added, so a repeated load adds nothing. If the
+    workspace has house features, the new houses get theirs too.
     """
     data = HousingData(spark, data_dir, workspace)
-    houses = data.table("house_data").withColumn("record_id", F.lit(None).cast("bigint"))
-    dimension = (workspace or Workspace.isolated(spark)).table(SILVER, "houses")
-    dimension.create_if_absent(houses.select("house_id", "record_id", *HOUSE_COLUMNS))
-    delivery = data.table("housing_raw")
-    add_houses(dimension, delivery)
-    add_houses(dimension, delivery)
+    workspace = workspace or Workspace.isolated(spark)
+    dimension, store = workspace.table(SILVER, "house_data"), FeatureStore(workspace)
+    houses = data.table("house_data").select("house_id", F.lit(None).cast("bigint").alias("record_id"), *HOUSE_COLUMNS)
+    dimension.create_if_absent(houses)
+    if "record_id" not in dimension.read().columns:
+        dimension.rewrite(houses)
+    add_houses(dimension, data.table("housing_raw"))
+
+    if HOUSE_TABLE in store:
+        featureless = dimension.read().dropna(subset="record_id").join(store[HOUSE_TABLE].rows, "house_id", "anti")
+        if not featureless.isEmpty():
+            store.storage(HOUSE_TABLE).upsert(never_updated(house_feature_table(featureless).rows))
     return dimension.read()
 
 
@@ -72,8 +82,8 @@ def store_sales_by_month(
 
     The sales booked before `cutoff` come as a first load, and the rest, late ones included, as a second.
     """
-    facts = (workspace or Workspace.isolated(spark)).table(SILVER, "sales_by_month")
-    sales = HousingData(spark, data_dir, workspace).table("house_sells")
+    facts = (workspace or Workspace.isolated(spark)).table(SILVER, LOADED_SALES)
+    sales = HousingData(spark, data_dir, workspace).delivered("house_sells")
     booked_early = F.col("recorded_at") < start_of_day(cutoff)
     load_sales(facts, sales.where(booked_early), load_no=1)
     load_sales(facts, sales.where(~booked_early), load_no=2)
@@ -97,4 +107,4 @@ def load_sales(facts: Table, sales: DataFrame, load_no: int) -> None:
     Rows of other loads are never rewritten, and a repeated load only replaces its own subfolders.
     """
     folders = {"yyyy_mm": year_month(F.col("sale_date")), "load_no": F.lit(load_no)}
-    facts.replace_partitions(sales.withColumns(folders), list(folders))
+    facts.replace_partitions(sales.withColumns(folders).hint("rebalance", "yyyy_mm"), list(folders))

@@ -13,11 +13,9 @@ from pricewright.operators.joins import join_skewed
 from pricewright.operators.keys import unseen_rows
 from pricewright.operators.upserts import KeyedTable
 from pricewright.parameters import SCORING_WINDOW, DateWindow
-from pricewright.plans.feature_definitions import HOUSE_TABLE
 from pricewright.plans.feature_tables import latest_updates
 from pricewright.plans.inputs import HousingData
-from pricewright.sources.schemas import DATE_INPUTS, HOUSE_INPUTS, SALE_INPUTS
-from pricewright.sources.scratch import materialized
+from pricewright.sources.schemas import HOUSE_INPUTS, SALE_INPUTS
 from pricewright.sources.workspace import GOLD, Table, Workspace
 
 
@@ -56,31 +54,36 @@ def rescore_changed_houses(
 ) -> DataFrame:
     """After house updates, refresh the saved predictions of only those sales whose model inputs changed.
 
+    Each prediction is saved with the inputs that it came from. So in a workspace that is kept, a later call
+    writes only new sales and those of houses that have changed again; another model or window starts afresh.
     Returns the revised sales with their old and new prediction, which are also saved as a trail.
     """
     data = HousingData(spark, data_dir, workspace)
     workspace = workspace or Workspace.isolated(spark)
-    prediction = data.production().model.predict(SALE_INPUTS)
-    columns = ["sale_id", "house_id", "sale_date", *DATE_INPUTS]
+    production = data.production()
+    prediction, columns = production.model.predict(SALE_INPUTS), ["sale_id", "house_id", "sale_date", *SALE_INPUTS]
 
     gold = KeyedTable(workspace.table(GOLD, "current_preds"))
-    scored = data.sale_inputs(window, distinct=True).select(*columns, prediction.alias("predicted_price"))
-    stored = gold.create(scored, ["sale_id"])
-
-    houses = data.features()[HOUSE_TABLE].rows
-    with materialized(changed_houses(houses, data.table("house_updates"))) as changed:
-        revisions = workspace.table(GOLD, "prediction_revisions").replace(
-            join_skewed(stored, changed, ["house_id"], "inner", spread_by=["sale_id"]).select(
-                *columns, F.col("predicted_price").alias("old_prediction"), prediction.alias("new_prediction")
-            )
-        )
-    gold.upsert(revisions.select(*columns, F.col("new_prediction").alias("predicted_price")))
+    description = f"Predictions by the model of run {production.run_id} for {window}"
+    is_kept = gold.table.exists() and gold.table.description() == description
+    new_sales = unseen_rows(data.sales(window), gold.table.read() if is_kept else None, "sale_id")
+    scored = data.with_inputs(new_sales).select(*columns, prediction.alias("predicted_price"))
+    if is_kept:
+        gold.upsert(scored)
+    else:
+        gold.create(scored, ["sale_id"], description, layered=True)
+
+    revised = with_changed_inputs(gold.read(), data.table("house_updates"))
+    revisions = workspace.table(GOLD, "prediction_revisions").replace(
+        revised.select(*columns, F.col("predicted_price").alias("old_prediction"), prediction.alias("new_prediction"))
+    )
+    gold.upsert(revisions.withColumnRenamed("new_prediction", "predicted_price"))
     return revisions.select("sale_id", "house_id", "old_prediction", "new_prediction")
 
 
-def changed_houses(houses: DataFrame, updates: DataFrame) -> DataFrame:
-    """The new inputs of the houses whose latest update alters one. An unknown house had only nulls."""
-    before = houses.select("house_id", *(F.col(name).alias(f"old_{name}") for name in HOUSE_INPUTS))
-    differences = (~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in HOUSE_INPUTS)
-    compared = latest_updates(updates).join(before, "house_id", "left")
-    return compared.where(F.greatest(*differences)).select("house_id", *HOUSE_INPUTS)
+def with_changed_inputs(sales: DataFrame, updates: DataFrame) -> DataFrame:
+    """The sales of which their house's latest update alters an input, with the new inputs. Null equals null."""
+    latest = latest_updates(updates).select("house_id", F.struct(*HOUSE_INPUTS).alias("latest"))
+    joined = join_skewed(sales, latest, ["house_id"], "inner", spread_by=["sale_id"])
+    changed = joined.where(~F.struct(*HOUSE_INPUTS).eqNullSafe(F.col("latest")))
+    return changed.drop(*HOUSE_INPUTS).select("*", "latest.*")

@@ -11,6 +11,7 @@ from pricewright.learning.training import PATIENCE
 from pricewright.operators.chains import trace_to_roots
 from pricewright.parameters import require_positive
 from pricewright.plans.inputs import HousingData
+from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import TRACKING, Workspace
 from pricewright.tracking.logs import (
     FINISHED,
@@ -78,6 +79,7 @@ def experiment_leaderboard(
     finished = data.table("runs").where(F.col("run_status") == FINISHED)
     candidates = with_experiment_name(finished, data.table("experiments"), "inner")
     candidates = candidates.join(eval_results(data.table("run_params")), "run_id")
+    candidates = materialize(candidates.select("experiment_name", "run_id", "started_at", "eval_result"))
 
     # Spark applies a limit on a rank in every task before the shuffle, so a large experiment stays spread out.
     ranking = Window.partitionBy("experiment_name").orderBy("eval_result", "started_at", "run_id")

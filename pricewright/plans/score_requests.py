@@ -37,7 +37,8 @@ def serve_score_requests(spark: SparkSession, data_dir: str, *, workspace: Works
     is_served = F.col("outcome") == "ok"
 
     table = (workspace or Workspace.isolated(spark)).table(GOLD, "requested_preds")
-    saved = table.replace(_predictions(data, requests.where(is_served), servable), partition_by=["request_id"])
+    predictions = _predictions(data, requests.where(is_served), servable)
+    saved = table.replace(predictions.hint("rebalance", "request_id"), partition_by=["request_id"])
     totals = saved.groupBy("request_id").agg(
         F.count("*").alias("sale_rows"),
         F.count("predicted_price").alias("scored_rows"),

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pricewright.functions.dates import DATE_PARTS, year_month
 from pricewright.functions.draws import draw_day
 from pricewright.operators.calendar import calendar_covering, calendar_of
-from pricewright.operators.features import attach_features
+from pricewright.operators.features import FeatureStore, attach_features
 from pricewright.operators.joins import join_skewed
 from pricewright.operators.ordering import number_rows
 from pricewright.parameters import CALENDAR_YEAR, DEFAULT_SEED, DateWindow
 from pricewright.plans.feature_definitions import DATE_LOOKUP, DATE_TABLE, date_feature_table
-from pricewright.plans.inputs import HousingData
+from pricewright.plans.inputs import CALENDAR_TABLE, HousingData
 from pricewright.session import run_together
 from pricewright.sources.files import read_table
 from pricewright.sources.schemas import HOUSE_COLUMNS
@@ -36,7 +36,7 @@ def prep_star_schema(
     saved = save_star_schema(read_table(spark, data_dir, "housing_raw"), workspace or Workspace.standard(spark), seed)
     # Every house has exactly one sale here, so no key is hot.
     sold = saved["house_data"].join(saved["house_sells"], "house_id", "left")
-    one_per_day = date_feature_table(saved["dates"], saved["vacations"])
+    one_per_day = date_feature_table(saved[CALENDAR_TABLE], saved["vacations"])
     return attach_features(sold, {DATE_TABLE: one_per_day}, [DATE_LOOKUP]).select(*STAR_COLUMNS)
 
 
@@ -53,7 +53,7 @@ def save_star_schema(records: DataFrame, workspace: Workspace, seed: int) -> dic
     vacation_date = draw_day("id", seed, "vacation", DRAWN_DAYS).alias("vacation_date")
     tables = {
         "house_data": houses.select("house_id", *HOUSE_COLUMNS),
-        "dates": calendar_of(spark, CALENDAR_YEAR),
+        CALENDAR_TABLE: calendar_of(spark, CALENDAR_YEAR),
         "vacations": spark.range(0, VACATION_DRAWS, 1, 1).select(vacation_date, F.lit(True).alias("is_vacation")),
         "house_sells": houses.select(F.col("house_id").alias("sale_id"), "house_id", sale_date, "price", booked),
     }
@@ -69,8 +69,7 @@ def star_check(spark: SparkSession, data_dir: str, *, workspace: Workspace | Non
     Nothing is tidied up: repeated sales stay, and a vacation day listed twice doubles its sales.
     """
     data = HousingData(spark, data_dir, workspace)
-    calendar = calendar_of(spark, CALENDAR_YEAR)
-    return join_star(data.table("house_data"), data.table("house_sells"), calendar, data.table("vacations"))
+    return join_star(data.table("house_data"), data.table("house_sells"), data.calendar(), data.table("vacations"))
 
 
 def join_star(houses: DataFrame, sales: DataFrame, calendar: DataFrame, vacations: DataFrame) -> DataFrame:
@@ -134,7 +133,14 @@ def star_integrity_report(spark: SparkSession, data_dir: str, *, workspace: Work
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
-    """Save a calendar of all the years in which sales are dated, so that no dated sale misses its day."""
-    calendar = calendar_covering(HousingData(spark, data_dir, workspace).table("house_sells"), "sale_date")
-    table = (workspace or Workspace.isolated(spark)).table(SILVER, "calendar")
-    return table.replace(calendar.withColumn("yyyy_mm", year_month(F.col("calendar_date"))))
+    """Save a calendar of all the years in which sales are dated, so that no dated sale misses its day.
+
+    The later jobs of a workspace use this calendar, and its date features are brought up to date.
+    """
+    data = HousingData(spark, data_dir, workspace)
+    calendar = calendar_covering(data.table("house_sells"), "sale_date")
+    table = (workspace or Workspace.isolated(spark)).table(SILVER, CALENDAR_TABLE)
+    saved = table.replace(calendar.withColumn("yyyy_mm", year_month(F.col("calendar_date"))))
+    if workspace and DATE_TABLE in FeatureStore(workspace):
+        FeatureStore(workspace).save(data.date_features())
+    return saved

@@ -2,42 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewright.operators.features import FeatureStore
-from pricewright.operators.upserts import buckets_for
-from pricewright.plans.feature_definitions import house_feature_table
-from pricewright.plans.feature_tables import UPDATE_ORDER, latest_updates
+from pricewright.plans.feature_definitions import HOUSE_TABLE, house_feature_table
+from pricewright.plans.feature_tables import UPDATE_ORDER, latest_updates, never_updated
 from pricewright.plans.inputs import HousingData
-from pricewright.sources.schemas import SCHEMAS
 from pricewright.sources.workspace import Workspace
 from pricewright.streaming.batches import FILES_PER_BATCH, process_arrivals
 
-LIVE_HOUSE_TABLE = "live_house_features"
-
 
 def stream_house_features(
     spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Merge house updates into a keyed feature table as they arrive, however late, repeated or disordered.
+    """Merge house updates into the house feature table as they arrive, however late, repeated or disordered.
 
-    Each row remembers the update that wrote it and gives way only to a newer one. A small batch
-    rewrites only the key buckets in which its houses lie.
+    Each row remembers the update that wrote it and gives way only to a newer one. A batch writes just
+    its own winners, as a new layer of the table from which training and scoring look their inputs up.
     """
     data = HousingData(spark, data_dir, workspace)
-    store = FeatureStore(workspace or Workspace.isolated(spark))
-    if LIVE_HOUSE_TABLE not in store:
-        houses = data.table("house_data")
-        no_update = {name: F.lit(None).cast(SCHEMAS["house_updates"][name].dataType) for name in UPDATE_ORDER}
-        initial = house_feature_table(houses.withColumns(no_update), *UPDATE_ORDER)
-        store.save(replace(initial, name=LIVE_HOUSE_TABLE), buckets=buckets_for(houses))
-    saved = store.storage(LIVE_HOUSE_TABLE)
+    saved = FeatureStore(workspace or Workspace.isolated(spark)).storage(HOUSE_TABLE)
+    if not (saved.table.exists() and saved.is_layered()):
+        initial = data.features()[HOUSE_TABLE]
+        saved.create(never_updated(initial.rows), initial.key, initial.description, recency=UPDATE_ORDER, layered=True)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        saved.upsert(house_feature_table(latest_updates(batch), *UPDATE_ORDER).rows, recency=UPDATE_ORDER)
+        saved.upsert(house_feature_table(latest_updates(batch), *UPDATE_ORDER).rows)
 
     process_arrivals(data, "house_updates", saved.table, merge, files_per_batch)
     return saved.read().drop("changed_at")

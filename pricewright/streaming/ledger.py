@@ -35,7 +35,7 @@ class SaleLedger:
         """Store those of a batch's sales that no earlier batch has brought, and return them as stored."""
         earlier = self.table.read().where(F.col("batch_id") < batch_id) if batch_id else None
         new_sales = unseen_rows(_with_month(sales), earlier, "sale_id", partition="booked_month")
-        self.table.replace_partitions(self._entries(new_sales, batch_id), _PARTITIONS)
+        self.table.replace_partitions(self._entries(new_sales.hint("rebalance", "booked_month"), batch_id), _PARTITIONS)
         return self.table.read().where(F.col("batch_id") == batch_id)
 
     def _entries(self, sales: DataFrame, batch_id: int) -> DataFrame:

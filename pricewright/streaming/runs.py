@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.learning.training import PATIENCE
-from pricewright.operators.joins import join_skewed
-from pricewright.operators.upserts import BUCKET, KeyedTable, buckets_for, buckets_in, gathered_by_bucket, with_bucket
+from pricewright.operators.joins import join_skewed, narrowed
+from pricewright.operators.upserts import KeyedTable
 from pricewright.plans.inputs import HousingData
 from pricewright.sources.records import empty_table
 from pricewright.sources.scratch import materialized
@@ -21,8 +21,9 @@ def stream_run_progress(
 ) -> DataFrame:
     """Keep each run's latest and best loss as the metric log grows, and flag stalled or diverged runs.
 
-    A late entry can revise any epoch, even the best, so the losses are kept, in buckets by run. A
-    batch adds its own and sums up again only the runs that it names. Copies change nothing.
+    A late entry can revise any epoch, even the best, so the losses are kept, filed under the batch in which
+    their run first appeared. A batch adds its own, and sums up again only the runs that it names, from those
+    partitions alone; the losses of runs that ended long ago are not read again. Copies change nothing.
     """
     data = HousingData(spark, data_dir)
     workspace = workspace or Workspace.isolated(spark)
@@ -31,19 +32,23 @@ def stream_run_progress(
     if not progress.table.exists():
         losses.drop()
         no_runs = run_progress(empty_table(spark, "run_metrics"))
-        progress.create(no_runs, ["run_id"], buckets=buckets_for(data.table("run_metrics")))
-    buckets = progress.buckets()
+        progress.create(no_runs.withColumn("first_batch", F.lit(0).cast("bigint")), ["run_id"], layered=True)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        arrived = with_bucket(batch.where(F.col("metric_name") == "loss"), ["run_id"], buckets)
-        losses.append(gathered_by_bucket(arrived.distinct(), buckets), partition_by=[BUCKET])
-        with materialized(arrived.select("run_id", BUCKET).distinct()) as named:
-            nearby = losses.read().where(F.col(BUCKET).isin(buckets_in(named)))
-            own = join_skewed(nearby, named.select("run_id"), ["run_id"], "semi", spread_by=["epoch_no", "logged_at"])
-            progress.upsert(run_progress(own))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived, spread_by = batch.where(F.col("metric_name") == "loss"), ["epoch_no", "logged_at"]
+        # All of a run's stored rows have the same first batch, so there is no need to pick the newest.
+        known = narrowed(progress.table.read().select("run_id", "first_batch"), arrived, ["run_id"])
+        first_batch = F.coalesce(F.min("first_batch"), F.lit(batch_id)).alias("first_batch")
+        named_runs = arrived.select("run_id").distinct().join(known, "run_id", "left")
+        with materialized(named_runs.groupBy("run_id").agg(first_batch)) as named:
+            filed = join_skewed(arrived, named, ["run_id"], "inner", spread_by=spread_by)
+            losses.append(filed.hint("rebalance", "first_batch"), partition_by=["first_batch"])
+            nearby = losses.read().where(F.col("first_batch").isin(named.agg(F.collect_set("first_batch")).first()[0]))
+            own = join_skewed(nearby, named.select("run_id"), ["run_id"], "semi", spread_by=spread_by)
+            progress.upsert(run_progress(own).join(named, "run_id"))
 
     process_arrivals(data, "run_metrics", progress.table, update, files_per_batch)
-    return progress.read()
+    return progress.read().drop("first_batch")
 
 
 def run_progress(run_metrics: DataFrame) -> DataFrame:

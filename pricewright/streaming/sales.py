@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.parameters import CALENDAR_YEAR
-from pricewright.plans.inputs import HousingData
+from pricewright.plans.inputs import INGESTED_SALES, HousingData
 from pricewright.session import run_together
 from pricewright.sources.records import empty_table
 from pricewright.sources.schemas import SALE_INPUTS
@@ -26,7 +26,7 @@ def stream_ingest_sales(
     """
     data = HousingData(spark, data_dir)
     workspace = workspace or Workspace.isolated(spark)
-    facts, quarantine = workspace.table(SILVER, "arrived_sales"), workspace.table(SILVER, "arrived_sale_quarantine")
+    facts, quarantine = workspace.table(SILVER, INGESTED_SALES), workspace.table(SILVER, "arrived_sale_quarantine")
     verdict = (
         F.when(F.isnull("house_id"), "null_house")
         .when(F.isnull("sale_date"), "null_date")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.errors import FeatureLookupError, KeyViolationError
+from pricewright.operators import features
 from pricewright.operators.features import FeatureLookup, FeatureStore, FeatureTable, attach_features
-from pricewright.operators.upserts import BUCKET
+from pricewright.operators.upserts import GROWTH
 from pricewright.plans.feature_tables import build_feature_store, upsert_house_features
 from pricewright.sources.records import frame_of
-from pricewright.sources.workspace import SILVER, Table
-from tests.support import Stop, assert_same_rows, local_path, restarted
+from pricewright.sources.workspace import SILVER
+from tests.support import assert_same_rows, plan_of, restarted
 
 
 def sizes(spark, *rows):
@@ -21,8 +22,9 @@ def sizes(spark, *rows):
 
 def saved_sizes(spark, workspace, count, **layout):
     rows = sizes(spark, *((number, number) for number in range(count)))
-    FeatureStore(workspace).save(FeatureTable("sizes", ["id"], rows, "Sizes"), **layout)
-    return FeatureStore(workspace).storage("sizes")
+    table = FeatureStore(workspace).storage("sizes")
+    table.create(rows, ["id"], "Sizes", **layout)
+    return table
 
 
 def content(table):
@@ -36,11 +38,11 @@ def test_a_table_without_a_valid_key_is_not_created(spark, workspace, keys):
     assert list(FeatureStore(workspace)) == list(FeatureStore(restarted(workspace))) == []
 
 
-@pytest.mark.parametrize("layout", [{}, {"partition_by": ["size"]}, {"buckets": 16}], ids=str)
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["size"]}, {"layered": True}], ids=str)
 def test_upserts_replace_whole_rows_by_newer_ones(spark, workspace, layout):
-    table = saved_sizes(spark, workspace, 3, **layout)
-    table.upsert(sizes(spark, (1, None, 5), (7, 70, 5)), recency=["revision"])
-    table.upsert(sizes(spark, (1, 11, 4), (7, 71, 6)), recency=["revision"])
+    table = saved_sizes(spark, workspace, 3, recency=["revision"], **layout)
+    table.upsert(sizes(spark, (1, None, 5), (7, 70, 5)))
+    table.upsert(sizes(spark, (1, 11, 4), (7, 71, 6)))
     with pytest.raises(KeyViolationError):
         table.upsert(sizes(spark, (2, 20), (2, 21)))
 
@@ -49,26 +51,31 @@ def test_upserts_replace_whole_rows_by_newer_ones(spark, workspace, layout):
     assert (stored.key, stored.description) == (["id"], "Sizes")
 
 
-def test_a_small_upsert_rewrites_only_its_bucket(spark, workspace):
-    table = saved_sizes(spark, workspace, 100, buckets=8)
-    before = set(table.read().inputFiles())
-    table.upsert(sizes(spark, (1, 10)))
-    assert len({local_path(file).parent for file in before ^ set(table.read().inputFiles())}) == 1
+def test_layers_leave_earlier_files_alone_until_they_outgrow_the_base(spark, workspace):
+    def change_all(size):
+        table.upsert(sizes(spark, *((number, size) for number in range(100))))
+        assert content(table) == [(number, size) for number in range(100)]
 
+    table = saved_sizes(spark, workspace, 100, layered=True)
+    for size in range(1, GROWTH):
+        before = set(table.table.read().inputFiles())
+        change_all(size)
+        assert before < set(table.table.read().inputFiles())
+    table = FeatureStore(restarted(workspace)).storage("sizes")
+    change_all(GROWTH)
+    assert table.table.read().count() == 100
 
-def test_an_upsert_that_stops_with_a_bucket_gone_loses_no_row(spark, workspace, monkeypatch):
-    def lose_the_bucket(table, rows, _partition_by):
-        spark.sql(f"ALTER TABLE {table.name} DROP PARTITION ({BUCKET} = {rows.first()[BUCKET]})")
-        raise Stop
 
-    table = saved_sizes(spark, workspace, 100, buckets=8)
-    with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(Table, "replace_partitions", lose_the_bucket)
-        table.upsert(sizes(spark, (0, -1)))
-    assert len(content(table)) < 99
+@pytest.mark.usefixtures("as_if_large")
+def test_a_table_of_fixed_size_is_broadcast_only_while_it_is_small(spark, monkeypatch):
+    def is_broadcast():
+        tables = {"sizes": FeatureTable("sizes", ["id"], sizes(spark, (1, 10)))}
+        lookups = [FeatureLookup("sizes", ["id"], fixed_size=True)]
+        return "BroadcastExchange" in plan_of(attach_features(spark.range(3), tables, lookups))
 
-    table.upsert(sizes(spark, (0, -1)))
-    assert content(table) == [(0, -1), *((number, number) for number in range(1, 100))]
+    assert is_broadcast()
+    monkeypatch.setattr(features, "MAX_FIXED_BYTES", 1)
+    assert not is_broadcast()
 
 
 def test_lookups_keep_every_fact_and_put_the_label_last(spark):

@@ -41,3 +41,8 @@ def test_the_metric_log_is_read_once(spark, odd_dir, job):
 
 def test_the_leaderboard_is_cut_short_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(experiment_leaderboard(spark, sample_dir)))
+
+
+def test_the_largest_errors_are_cut_short_before_their_shuffle_and_without_python(spark, sample_dir):
+    plan = plan_of(largest_errors(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan) and "MapInArrow" not in plan

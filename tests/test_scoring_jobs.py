@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import ModelUnavailableError, ParameterError
 from pricewright.learning.model import Model
+from pricewright.operators.upserts import KeyedTable
 from pricewright.parameters import CALENDAR_YEAR
 from pricewright.plans.backfill import HISTORY_TABLE, backfill_months, backfill_predictions
 from pricewright.plans.evaluation import input_importance
@@ -17,13 +18,16 @@ from pricewright.plans.inputs import HousingData
 from pricewright.plans.revisions import merge_late_predictions, rescore_changed_houses
 from pricewright.plans.score_requests import serve_score_requests
 from pricewright.plans.scoring import PREDICTIONS_TABLE, score_all_stages, score_sales
+from pricewright.plans.star_schema import calendar_dimension
 from pricewright.sources.workspace import GOLD
 from tests.support import (
     assert_same_rows,
     by_key,
     constant_model,
+    deliver,
     duckdb_result,
     house,
+    income_model,
     local_path,
     plain_output,
     restarted,
@@ -116,7 +120,7 @@ def test_rescoring_replaces_only_the_affected_predictions(spark, odd_dir, worksp
     revised = by_key(rescore_changed_houses(spark, odd_dir, workspace=workspace))
     statement = "-- uses: scored_sales\nFROM scored_sales WHERE sale_date BETWEEN '2021-12-01' AND '2021-12-31'"
     before = duckdb_result(odd_dir, statement).to_pandas().set_index("sale_id").predicted_price.to_dict()
-    stored = by_key(workspace.table(GOLD, "current_preds").read()).predicted_price.to_dict()
+    stored = by_key(KeyedTable(workspace.table(GOLD, "current_preds")).read()).predicted_price.to_dict()
     assert 0 < len(revised) < len(stored)
     assert stored == pytest.approx(before | revised.new_prediction.to_dict(), nan_ok=True)
 
@@ -145,7 +149,7 @@ def test_scoring_uses_the_features_as_they_were_last_updated(spark, tmp_path, wo
         house_data=[house(1, med_inc=1.0)],
         house_updates=[house(1, med_inc=4.0, update_id=1, changed_at=datetime(2021, 5, 1))],
         house_sells=[sale(1, "2021-12-01")],
-        run_models=[constant_model("income", 0.0) | {"weights": [1.0, 0.0]}],
+        run_models=[income_model("income")],
         model_registry=[version(1, "None", "income")],
     )
     outcomes = [upsert_house_features(spark, data_dir, workspace=workspace).first().outcome for _ in range(2)]
@@ -153,3 +157,46 @@ def test_scoring_uses_the_features_as_they_were_last_updated(spark, tmp_path, wo
     assert score_sales(spark, data_dir, workspace=workspace).first().predicted_price == 4
     assert score_all_stages(spark, data_dir, workspace=workspace).first().none_prediction == 4
     assert score_sales(spark, data_dir).first().predicted_price == 1
+
+
+@pytest.fixture
+def income_dir(tmp_path):
+    """Fifty houses with a sale each, and a Production model that predicts their incomes."""
+    return write_tables(
+        tmp_path,
+        house_data=[house(number) for number in range(50)],
+        house_sells=[sale(number, "2021-12-01", house_id=number) for number in range(50)],
+        run_models=[income_model("income")],
+        model_registry=[version(1, "Production", "income")],
+    )
+
+
+def test_rescoring_again_writes_only_what_has_changed_since(spark, income_dir, workspace):
+    def revise(houses, income):
+        changed = {"med_inc": income, "update_id": income, "changed_at": datetime(2021, 5, 1)}
+        deliver(income_dir, "house_updates", [house(number, **changed) for number in houses])
+        return sorted(rescore_changed_houses(spark, income_dir, workspace=workspace).collect())
+
+    gold = workspace.table(GOLD, "current_preds")
+    assert revise(range(30), 2) == [(number, number, 1, 2) for number in range(30)]
+    earlier_files = set(gold.read().inputFiles())
+    deliver(income_dir, "house_sells", [sale(50, "2021-12-02", house_id=40)])
+    assert revise([29, 30], 3) == [(29, 29, 2, 3), (30, 30, 1, 3)]
+    assert earlier_files < set(gold.read().inputFiles()) and gold.read().count() == 50 + 30 + 1 + 2
+
+
+def test_a_backfill_starts_afresh_when_its_sales_have_changed(spark, income_dir, workspace):
+    assert backfill_predictions(spark, income_dir, workspace=workspace).count() == 50
+    deliver(income_dir, "house_sells", [sale(50, "2021-12-02")])
+    assert backfill_predictions(spark, income_dir, workspace=workspace).count() == 51
+
+
+def test_a_longer_calendar_lets_later_sales_be_scored(spark, income_dir, workspace):
+    def scored():
+        window = {"start": "2022-01-01", "end": "2022-12-31"}
+        return score_sales(spark, income_dir, stage="Production", workspace=workspace, **window).first()
+
+    deliver(income_dir, "house_sells", [sale(50, "2022-02-01")])
+    assert scored().day_of_year is None
+    calendar_dimension(spark, income_dir, workspace=workspace)
+    assert scored().day_of_year == 32

@@ -10,7 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricewright.sources.workspace import GOLD, Table
+from pricewright.plans.loads import append_new_houses
+from pricewright.plans.scoring import score_sales
+from pricewright.sources.workspace import FEATURE_STORE, GOLD, TRACKING, Table
 from pricewright.statements import duckdb_statements
 from pricewright.streaming.features import stream_house_features
 from pricewright.streaming.runs import stream_run_progress
@@ -18,15 +20,21 @@ from pricewright.streaming.sales import stream_daily_error, stream_ingest_sales,
 from pricewright.streaming.training import stream_continued_training
 from tests.odd_tables import odd_tables
 from tests.support import (
+    NEW_YEAR,
     Stop,
     assert_same_rows,
     by_key,
     complete_sales,
     deliver,
     duckdb_result,
+    house,
+    income_model,
+    local_path,
     mse,
     restarted,
+    sale,
     stop,
+    version,
     write_tables,
 )
 
@@ -103,6 +111,43 @@ def test_a_revised_loss_no_longer_counts_as_the_best(spark, tmp_path, workspace)
     assert sorted(after) == [other, ("run", 9, 3.0, 3, 2.0, "improving")]
 
 
+def test_updated_and_appended_houses_and_ingested_sales_reach_scoring(spark, tmp_path, workspace):
+    def scored():
+        return by_key(score_sales(spark, data_dir, workspace=workspace)).predicted_price.to_dict()
+
+    data_dir = write_tables(
+        tmp_path / "given",
+        house_data=[house(number) for number in range(200)],
+        housing_raw=[house(None, record_id=1, med_inc=7.0)],
+        run_models=[income_model("income")],
+        model_registry=[version(1, "None", "income")],
+    )
+    arrivals = write_tables(tmp_path / "new", house_sells=[sale(1, "2021-12-01"), sale(2, "2021-12-02", house_id=200)])
+    stream_ingest_sales(spark, arrivals, workspace=workspace)
+    files = set()
+    for income in (2, 3):
+        updates = [house(number, med_inc=income, update_id=income, changed_at=NEW_YEAR) for number in range(150)]
+        deliver(data_dir, "house_updates", updates)
+        stream_house_features(spark, data_dir, workspace=workspace)
+        earlier_files, files = files, set(workspace.table(FEATURE_STORE, "house_features").read().inputFiles())
+        assert earlier_files < files
+    append_new_houses(spark, data_dir, workspace=workspace)
+    assert scored() == {1: 3.0, 2: 7.0}
+
+
+def test_a_batch_of_new_runs_reads_and_rewrites_nothing_of_earlier_ones(spark, tmp_path, workspace):
+    def arrive(runs):
+        entry = {"metric_name": "loss", "epoch_no": 1, "metric_value": 1.0, "logged_at": NEW_YEAR}
+        deliver(tmp_path, "run_metrics", [entry | {"run_id": str(number)} for number in runs])
+        assert stream_run_progress(spark, str(tmp_path), workspace=workspace).count() == runs.stop
+        return set(workspace.table(TRACKING, "run_progress").read().inputFiles())
+
+    earlier_files = arrive(range(100))
+    for file in workspace.table(TRACKING, "arrived_losses").read().inputFiles():
+        local_path(file).write_text("corrupted for the test, so that reading it again would fail")
+    assert earlier_files < arrive(range(100, 200))
+
+
 @pytest.fixture
 def before_any_sale(sample_dir, tmp_path):
     """A folder with the sample's houses and models, and the sales that are yet to arrive in it."""
