@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import date, datetime
 from typing import Any, get_type_hints
@@ -14,16 +14,18 @@ from typing import Any, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import ParameterError, PricewrightError
-from pricewright.jobs import HOUSEKEEPING, JOBS, TOPICS, Job
+from pricewright.jobs import HOUSEKEEPING, TOPICS, Job
 from pricewright.learning.training import NetworkSettings, Schedule
 from pricewright.parameters import DateWindow, parse_day
 from pricewright.session import build_session
 from pricewright.sources.workspace import Workspace
 
+COMMANDS = {**TOPICS, "Housekeeping": HOUSEKEEPING}
 
-def main(argv: Sequence[str] | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None, topics: Mapping[str, Sequence[Job]] = COMMANDS) -> int:
     """Run one command. A refusal is reported in one line, with exit status 1."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(topics).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pricewright").setLevel(logging.INFO)
     try:
@@ -50,8 +52,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job(**settings) if job in HOUSEKEEPING else job(spark, arguments.data_dir, **settings)
 
 
-def _parser() -> argparse.ArgumentParser:
-    topics = {**TOPICS, "Housekeeping": HOUSEKEEPING}
+def _parser(topics: Mapping[str, Sequence[Job]]) -> argparse.ArgumentParser:
     listing = "\n\n".join(
         "\n".join([f"{topic}:", *(f"  {job.__name__:27}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)])
         for topic, jobs in topics.items()
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricewright", epilog=listing, formatter_class=verbatim)
     commands = parser.add_subparsers(required=True, metavar="JOB", help="one of the jobs below; try JOB --help")
 
-    for job in (*JOBS.values(), *HOUSEKEEPING):
+    for job in (job for jobs in topics.values() for job in jobs):
         command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=verbatim)
         command.set_defaults(job=job)
         parameters = inspect.signature(job).parameters
@@ -116,6 +117,7 @@ def _read_window(text: str) -> DateWindow:
 
 _READERS = {
     str: str,
+    str | None: str,
     int: int,
     float: float,
     date: _explained(parse_day),
