@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.llm.arc_conversion import convert_arc
 from pricewright.llm.decontamination import contamination
 from pricewright.llm.frames import WORD_PATTERN, text_bytes
 from pricewright.llm.mixing import cyclic_weights, plan_mix
@@ -31,6 +32,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
+def convert_archives(spark: SparkSession, data_dir: str, *, warc_folder: str, min_revisit_bytes: int = 0) -> DataFrame:
+    """Convert a folder of ARC files to WARC, and tell for each file how many records it had and any damage."""
+    return convert_arc(spark, data_dir, warc_folder, min_revisit_bytes=min_revisit_bytes, strict=False)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = SHARDS) -> DataFrame:
     """Give every document a shard and a slot, so that shards have nearly equal bytes and equal texts stay together."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_bytes()))

@@ -12,6 +12,8 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from pricewright.cli import main
+from pricewright.llm.__main__ import TOPICS
 from pricewright.llm.arc import read_arc
 from pricewright.llm.arc_conversion import UNKNOWN_DATE, convert_arc
 from pricewright.llm.warc import REVISIT_PROFILE, read_warc, with_originals, write_warc
@@ -107,7 +109,9 @@ def test_damage_fails_the_job_or_is_reported(spark, crawl):
     with pytest.raises(PythonException, match="ArchiveError"):
         convert_arc(spark, str(crawl / "arc"), str(crawl / "warc"))
 
-    report = convert_arc(spark, str(crawl / "arc"), str(crawl / "warc"), min_revisit_bytes=1, strict=False)
+    options = ["--warc-folder", str(crawl / "warc"), "--min-revisit-bytes", "1", "--output", str(crawl / "report")]
+    assert main(["convert_archives", str(crawl / "arc"), *options], TOPICS) == 0
+    report = spark.read.parquet(str(crawl / "report"))
     damaged = {row.file.rsplit("/", 1)[1]: row.records for row in report.collect() if row.damage}
     assert damaged == {"cut.arc": 3, "cut.arc.gz": 0, "headless.arc": 0}
     assert read_warc(spark, str(crawl / "warc")).where("record_type = 'revisit'").count() == 2
