@@ -8,7 +8,7 @@ own method judges them.
 
 Most anchors occur once, so pieces travel as hashes and positions at first, and only those in shared
 buckets get their symbols. Two steps keep a bucket small however often a passage recurs: identical
-pieces are reduced to their outermost copies by aggregation, and a bucket of too many different
+pieces are reduced to one or two by aggregation, and a bucket of too many different
 pieces is divided by ranges of leads, whose windows have a longer stretch in common.
 """
 
@@ -56,12 +56,14 @@ class Method:
     - `anchors` turns documents into batches of `anchor_rows`.
     - `judge` turns whole buckets of pieces, with their `symbols`, into `span_rows` of repeated windows.
     - `within_documents` tells whether a window can repeat one of its own document.
+    - `keeps_first` tells whether the first copy of a window stays.
     """
 
     window: int
     max_lead: int
     symbol_bytes: int
     within_documents: bool
+    keeps_first: bool
     symbols: Callable[[pa.Array], Ragged]
     anchors: Callable[[pa.RecordBatch], Batches]
     judge: Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -167,16 +169,17 @@ def _place(method: Method) -> Column:
 
 
 def _with_copies_marked(pieces: DataFrame, method: Method, steps: Steps) -> DataFrame:
-    """Add `is_copy`, true between the first and the last of identical pieces.
+    """Add `is_copy`, true for the pieces that repeat an identical earlier one and need no judging.
 
-    Those two are judged for all. The ones between them are later copies in full, and can tell no
-    other piece anything that the two do not.
+    They are repeated in full, and can tell no other piece anything that the first does not. If the first
+    is to be removed as well, the last is judged along with it, as the match that shows it to be repeated.
     """
-    place, same = _place(method), ["bucket", "content"]
+    place, same, first, last = _place(method), ["bucket", "content"], F.col("first"), F.col("last")
     ends = pieces.groupBy(same).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
-    joined = join_skewed(pieces, steps.save(ends.where("n > 2").drop("n")), same, spread_by=["doc_id"])
-    is_copy = F.coalesce((F.col("first") < place) & (place < F.col("last")), F.lit(False))
-    return steps.save(joined.select(*pieces.columns, is_copy.alias("is_copy")))
+    with_copies = steps.save(ends.where(F.col("n") > (1 if method.keeps_first else 2)).drop("n"))
+    is_copy = (first < place) & (F.lit(method.keeps_first) | (place < last))
+    joined = join_skewed(pieces, with_copies, same, spread_by=["doc_id"])
+    return steps.save(joined.select(*pieces.columns, F.coalesce(is_copy, F.lit(False)).alias("is_copy")))
 
 
 def _contenders(pieces: DataFrame, method: Method, steps: Steps) -> DataFrame:

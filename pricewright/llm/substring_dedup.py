@@ -87,6 +87,7 @@ def remove_repeated_passages(
         max_lead=cover.period - 1,
         symbol_bytes=_WORD_BYTES,
         within_documents=False,
+        keeps_first=True,
         symbols=_word_symbols,
         anchors=partial(_cover_pieces, window=min_words, cover=cover),
         judge=partial(_extended_matches, window=min_words, reach=cover.period - 1),

@@ -61,6 +61,7 @@ def remove_repeated_bytes(
         max_lead=min_bytes - anchor,
         symbol_bytes=1,
         within_documents=True,
+        keeps_first=keep_first,
         symbols=bytes_of,
         anchors=partial(_minimizer_pieces, window=min_bytes, anchor=anchor),
         judge=partial(_repeated_suffixes, window=min_bytes, keep_first=keep_first),
