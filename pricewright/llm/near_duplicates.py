@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import PORTION_BYTES, Ragged, cut_out, mixed, run_bounds, stretches, whole_groups
@@ -37,7 +37,10 @@ _COLUMNS_PER_PRODUCT = 1024
 
 
 def similarity_classes(
-    docs: DataFrame, settings: ForestSettings = ForestSettings(), block_documents: int = BLOCK_DOCUMENTS
+    docs: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    block_documents: int = BLOCK_DOCUMENTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per `doc_id`, with its `class_id` and `n_links`.
 
@@ -46,6 +49,9 @@ def similarity_classes(
     id that a chain of links leads to. Words are compared exactly, by 64-bit hashes of the shingles.
     No link is false; one on the threshold is found with the target recall, and closer ones more surely.
 
+    Without `count_links`, the classes are the same but `n_links` is left out. Documents that are known to
+    be in one class then need not be compared, so a huge group of near copies takes linear time.
+
     A text shorter than a shingle is linked only to those with the same words; so null, empty and blank
     texts form one class. Rows that share an id are one document and must have the same text. Rows with
     a null id are left out, and other columns are ignored.
@@ -60,20 +66,23 @@ def similarity_classes(
 
         depth = matching_depth(dict(firsts.groupBy("probe_depth").count().collect()), settings)
         leaves = steps.save(neighbouring_leaves(firsts, depth))
-        meetings = _meetings(leaves, firsts.select("doc_id", "n_shingles", "copies"), block_documents, steps)
-        verified = steps.save(_verified(meetings, texts, settings))
+        candidates = steps.save(_candidates(leaves, firsts))
+        tied = candidates.limit(0) if count_links else _tied_to_hub(candidates, texts, settings, block_documents, steps)
+        ties = tied.select("doc_id", "hub")
+        verified = steps.save(_verified(_seats(candidates, ties, block_documents, steps), texts, settings))
 
-        roots = component_roots(verified.select("first", "leader"), steps).toDF("first", "root")
-        linked = verified.groupBy("first").agg(F.sum("links").alias("links")).join(roots, "first", "left")
+        roots = component_roots(verified.select("first", "leader").union(ties), steps).toDF("first", "root")
+        linked = verified.groupBy("first").agg(F.sum("links").alias("links")).join(roots, "first", "full")
         everyone = members.select("doc_id", "first", "copies")
         classes = join_skewed(everyone, steps.save(linked), ["first"], spread_by=["doc_id"]).groupBy("doc_id")
-        n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-        return saved(classes.agg(F.min(F.coalesce("root", "first")).alias("class_id"), F.max(n_links).alias("n_links")))
+        n_links = F.max(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        result = saved(classes.agg(F.min(F.coalesce("root", "first")).alias("class_id"), n_links))
+    return result if count_links else result.drop("n_links")
 
 
 def without_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One row, unchanged, of the first document of each of the `similarity_classes`, and all rows with a null id."""
-    firsts = similarity_classes(docs, settings).where("doc_id = class_id").select("doc_id")
+    firsts = similarity_classes(docs, settings, count_links=False).where("doc_id = class_id").select("doc_id")
     kept = docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"]).select(*map(quoted, docs.columns))
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
@@ -100,29 +109,62 @@ def overlaps(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return counts.astype(np.int64)
 
 
-def _meetings(leaves: DataFrame, firsts: DataFrame, block_documents: int, steps: Steps) -> DataFrame:
-    """For each document that shares a trie node: its `copies`, its `block`, and the blocks that it `meets`.
+def _candidates(leaves: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The documents that share trie `nodes` with others, each with the least id among these, its `hub`.
 
-    A document joins the least id that it shares a node with, its hub, so a group of similar documents
-    mostly has one hub. A hub's documents are dealt into as many blocks as their size needs.
+    A group of similar documents mostly has one hub, so dealing blocks by hub keeps it together.
     """
     nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     shared = join_skewed(leaves, nodes.where("hub < last"), ["node"], "inner", spread_by=["doc_id"])
-    candidates = shared.groupBy("doc_id").agg(F.min("hub").alias("hub"), F.collect_set("node").alias("nodes"))
-    candidates = steps.save(candidates.join(firsts.dropDuplicates(["doc_id"]), "doc_id"))
+    hubs = shared.groupBy("doc_id").agg(F.min("hub").alias("hub"), F.collect_set("node").alias("nodes"))
+    return hubs.join(firsts.select("doc_id", "n_shingles", "copies").dropDuplicates(["doc_id"]), "doc_id")
+
+
+def _in_blocks(candidates: DataFrame, group: list[str], block_documents: int) -> DataFrame:
+    """Add the number of `blocks` that a document's group needs, and its own `block`."""
+    places = F.sum(F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_documents)))
+    groups = candidates.groupBy(group).agg(F.ceil(places / block_documents).alias("blocks"))
+    dealt = join_skewed(candidates, groups, group, "inner", spread_by=["doc_id"])
+    return dealt.withColumn("block", F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), "blocks")))
+
+
+def _all_blocks(group: list[str]) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda number: F.xxhash64(*group, number))
+
 
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    hubs = candidates.groupBy("hub").agg(F.ceil(places / block_documents).alias("blocks"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    dealt = join_skewed(candidates, hubs, ["hub"], "inner", spread_by=["doc_id"])
-    visits = steps.save(dealt.select("doc_id", "copies", block, F.explode("nodes").alias("node")))
+def _tied_to_hub(
+    candidates: DataFrame, texts: DataFrame, settings: ForestSettings, block_documents: int, steps: Steps
+) -> DataFrame:
+    """The documents of large hubs that are linked to their hub within their own block, once it is added to each."""
+    crowds = steps.save(_in_blocks(candidates.drop("nodes"), ["hub"], block_documents).where("blocks > 2"))
+    if crowds.isEmpty():
+        return crowds
+    hubs = crowds.select("hub", "blocks").distinct().select("hub", F.explode(_all_blocks(["hub"])))
+    guests = crowds.select("doc_id", "block").union(hubs).groupBy("doc_id", F.lit(1).alias("copies"))
+    seats = guests.agg(F.collect_set(F.struct("block", F.col("block").alias("met"))).alias("seats"))
+    led = _verified(seats, texts, settings).select("first", "leader").toDF("doc_id", "hub")
+    return steps.save(crowds.join(led, ["doc_id", "hub"], "semi"))
+
+
+def _seats(candidates: DataFrame, ties: DataFrame, block_documents: int, steps: Steps) -> DataFrame:
+    """Each document's `seats`: its block paired with every block of the groups that it meets in a trie node.
+
+    Those of a hub's documents that have `ties` to it are a group of their own, which does not meet itself.
+    """
+    group = ["hub", "tied"]
+    marked = candidates.join(ties.withColumn("tied", F.lit(True)), ["doc_id", "hub"], "left").fillna({"tied": False})
+    dealt = _in_blocks(marked, group, block_documents)
+    visits = steps.save(dealt.withColumn("node", F.explode("nodes")).drop("nodes", "n_shingles"))
 
-    blocks_at_node = visits.select("node", F.col("block").alias("met")).distinct()
-    met = join_skewed(visits, blocks_at_node, ["node"], "inner", spread_by=["doc_id"])
-    return met.groupBy("doc_id", "copies", "block").agg(F.collect_set("met").alias("meets"))
+    groups_at_node = visits.select("node", F.struct(*group, "blocks").alias("other")).distinct()
+    meetings = join_skewed(visits, groups_at_node, ["node"], "inner", spread_by=["doc_id"])
+    needed = meetings.where("NOT (tied AND other.tied AND hub = other.hub)")
+    met = needed.select("doc_id", "copies", "block", "other.*").distinct().withColumn("met", _all_blocks(group))
+    seats = F.transform("met", lambda other: F.struct("block", other.alias("met")))
+    return met.groupBy("doc_id", "copies").agg(F.flatten(F.collect_list(seats)).alias("seats"))
 
 
-def _verified(meetings: DataFrame, texts: DataFrame, settings: ForestSettings) -> DataFrame:
+def _verified(seats: DataFrame, texts: DataFrame, settings: ForestSettings) -> DataFrame:
     """Per tile and linked document (`first`): its `links` there, and the `leader` that they connect it to."""
 
     def verify(batches: Batches) -> Batches:
@@ -132,7 +174,7 @@ def _verified(meetings: DataFrame, texts: DataFrame, settings: ForestSettings) -
             for first, last in stretches(tile_bytes, PORTION_BYTES):
                 yield _verify_tiles(batch[tiles[first] : tiles[last]], tiles[first : last + 1] - tiles[first], settings)
 
-    candidates = texts.join(meetings, "doc_id").dropDuplicates(["doc_id"]).withColumn("met", F.explode("meets"))
+    candidates = texts.join(seats, "doc_id").dropDuplicates(["doc_id"]).select("*", F.inline("seats"))
     tile = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
     tiled = candidates.select(*tile, "block", "doc_id", "copies", "text")
     together = tiled.repartition("low", "high").sortWithinPartitions("low", "high")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.llm import near_duplicates
 from pricewright.llm.components import component_roots
 from pricewright.llm.frames import Steps, ids_and_bytes
 from pricewright.llm.lsh_forest import ForestSettings, label_documents, matching_depth
@@ -34,6 +35,20 @@ def test_classes_and_links_match_all_pairs(spark, percent, block_documents):
     assert {row.doc_id: (row.class_id, row.n_links) for row in found.collect()} == jaccard_classes(texts, percent)
 
 
+def test_classes_alone_are_the_same_and_spare_the_tiles_within_a_crowd(spark, monkeypatch):
+    texts = similar_texts() | {1000 + seed: edited(prose(300, "template"), 1, seed) for seed in range(600)}
+    plain_verified, seats_taken = near_duplicates._verified, []
+
+    def counting(seats, *others):
+        seats_taken.append(seats.select(F.explode("seats")).count())
+        return plain_verified(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    found = similarity_classes(documents(spark, texts), block_documents=10, count_links=False)
+    assert dict(found.collect()) == {doc_id: class_id for doc_id, (class_id, _) in jaccard_classes(texts).items()}
+    assert sum(seats_taken) < 3 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(300, 1)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (9, prose(300, 2))]
