@@ -8,6 +8,7 @@ mean of the encodings is scored. One bad passage can thus decide about a long, o
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from pricewright.llm.arrays import (
     hash_words,
     mixed,
     run_bounds,
+    stretches,
     unrolled,
 )
 from pricewright.llm.frames import Batches, Steps, across_cores, computed, require, with_fields
@@ -59,6 +61,7 @@ class QualitySettings:
 
     The fit sees a seeded sample of whole labelled documents, at most `sample_documents` of them with at
     most `sample_passages` passages together. A passage takes about 0.75 kB where the job is started.
+    It makes `updates` on batches of about `batch_passages`; a far longer document counts as several.
     """
 
     passage_words: int = 64
@@ -67,13 +70,13 @@ class QualitySettings:
     sample_documents: int = 10_000
     sample_passages: int = 100_000
     updates: int = 1000
-    batch_documents: int = 64
+    batch_passages: int = 512
     learning_rate: float = 0.01
     weight_decay: float = 3e-4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        sizes = self.passage_words, self.encoding_units, self.attention_units, self.batch_documents
+        sizes = self.passage_words, self.encoding_units, self.attention_units, self.batch_passages
         require(min(*sizes, self.sample_documents, self.sample_passages) >= 1, "all sizes must be at least 1")
 
 
@@ -132,11 +135,10 @@ def fit_quality_model(
     random = np.random.default_rng(settings.seed)
     weights = _initial_weights(settings, random)
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
-    for update in range(1, settings.updates + 1) if len(targets) else ():
-        chosen = random.integers(len(targets), size=settings.batch_documents)
+    for update, (chosen, progress) in enumerate(_batches(bags.lengths, settings, random), 1):
         batch = cut_out(bags.values, bags.bounds[chosen], bags.lengths[chosen])
         # Adam, with a rate that falls to zero so that the last batches leave no mark of their own.
-        rate = settings.learning_rate * (1 - update / (settings.updates + 1))
+        rate = settings.learning_rate * (1 - progress)
         for array, slope, mean, square in zip(weights, gradient(weights, batch, targets[chosen]), means, squares):
             slope = slope + settings.weight_decay * array
             mean += 0.1 * (slope - mean)
@@ -255,6 +257,20 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettin
     return Ragged(features, bounds_of(sample["passages"].to_numpy())), sample["label"].to_numpy()
 
 
+def _batches(
+    passages: np.ndarray, settings: QualitySettings, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, float]]:
+    """The documents of each update, shuffled anew in every epoch, and the share of the fit that lies behind it."""
+    spent = 0
+    while len(passages):
+        order = random.permutation(len(passages))
+        for first, last in stretches(passages[order], settings.batch_passages):
+            if spent >= settings.updates:
+                return
+            yield order[first:last], spent / settings.updates
+            spent += max(1, passages[order[first:last]].sum() // settings.batch_passages)
+
+
 def _initial_weights(settings: QualitySettings, random: np.random.Generator) -> Weights:
     def drawn(*shape: int) -> np.ndarray:
         return random.normal(scale=shape[0] ** -0.5, size=shape)
