@@ -201,8 +201,10 @@ def _with_symbols(pieces: DataFrame, texts: DataFrame, method: Method) -> DataFr
             # Only a row that shares its id with a longer text can lack a piece.
             present = starts + lengths <= symbols.bounds[owner + 1]
             found = wanted.append_column("doc_id", portion["doc_id"].take(owner)).filter(present)
-            own_symbols = cut_out(symbols.values, starts[present], lengths[present])
-            yield found.append_column("symbols", binary_column(own_symbols))
+            starts, lengths = starts[present], lengths[present]
+            for first, last in stretches(lengths, PORTION_BYTES):
+                own_symbols = cut_out(symbols.values, starts[first:last], lengths[first:last])
+                yield found[first:last].append_column("symbols", binary_column(own_symbols))
 
     # In the order of the text, neighbouring pieces overlap and compress to a fraction.
     in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "lead", "bucket", "pieces")))
