@@ -12,6 +12,7 @@ from pricewright.plans.inputs import HousingData
 from pricewright.sources.files import read_table
 from pricewright.sources.records import frame_of
 from pricewright.sources.schemas import HOUSE_COLUMNS, HOUSE_INPUTS
+from pricewright.sources.scratch import materialize
 from pricewright.sources.workspace import Workspace
 
 PROFILE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -46,8 +47,12 @@ def input_drift(
             F.count_if(~value.between(lowest, highest)).alias("outside_count"),
         )
 
-    baselines = feature_statistics(data.sale_inputs(baseline_window), HOUSE_INPUTS).collect()
-    months = data.sale_inputs(CALENDAR_YEAR).groupBy("month").agg(F.array(*map(drift, baselines)).alias("inputs"))
+    both_windows = baseline_window.contains("sale_date") | CALENDAR_YEAR.contains("sale_date")
+    looked_up = data.with_inputs(data.table("house_sells").where(both_windows))
+    inputs = materialize(looked_up.select("sale_date", "month", *HOUSE_INPUTS))
+    baselines = feature_statistics(inputs.where(baseline_window.contains("sale_date")), HOUSE_INPUTS).collect()
+    in_year = inputs.where(CALENDAR_YEAR.contains("sale_date"))
+    months = in_year.groupBy("month").agg(F.array(*map(drift, baselines)).alias("inputs"))
     return months.select("month", F.inline("inputs"))
 
 

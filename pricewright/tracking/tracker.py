@@ -105,17 +105,18 @@ class RunLog:
     def start(self) -> None:
         run_together(self.tracker.spark, partial(self._list_runs, RUNNING, None), self.save)
 
-    def end(self, status: str | None = None) -> None:
-        """End the runs with `status` and no models, or else each as it says. A run listed as ended is complete."""
-        for run in self.runs if status is None else ():
+    def end(self) -> None:
+        """End each run with its own status. Its `runs` row comes last, so a run listed as ended is complete."""
+        for run in self.runs:
             run.params.setdefault("epochs", run.epochs)
-        models = {
-            (run.run_id,): {"run_id": run.run_id, **run.model.to_record()}
-            for run in self.runs
-            if run.model and status is None
-        }
+        models = {(run.run_id,): {"run_id": run.run_id, **run.model.to_record()} for run in self.runs if run.model}
         run_together(self.tracker.spark, partial(self._append_new, "run_models", models), self.save)
-        self._list_runs(status, utc_now())
+        self._list_runs(None, utc_now())
+
+    def fail(self) -> None:
+        """End all runs as FAILED, with what they have gathered but without their models."""
+        self.save()
+        self._list_runs(FAILED, utc_now())
 
     def _append_new(self, table: str, records: Mapping[tuple, Mapping[str, Any]]) -> None:
         if new := [record for key, record in records.items() if key not in self._saved]:
@@ -173,7 +174,7 @@ class Tracker:
         try:
             yield run_log
         except BaseException:
-            run_log.end(FAILED)
+            run_log.fail()
             raise
         run_log.end()
 
