@@ -14,6 +14,7 @@ at a *seam* instead: a place that no token can span, whatever comes before or af
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -32,6 +33,9 @@ CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
 # How far a word pattern may look beyond the word that it finds, as for the ending "'ll".
 _LOOK_AHEAD_CHARS = 4
+# The byte-level word pattern always ends a word where a space or line feed follows anything but white space.
+_UP_TO_A_SURE_SEAM = re.compile(r"\s*+\S*+(?:[^ \n]\s*+\S*+)*+")
+_REMEMBERED_TEXTS, _REMEMBERED_CHARS = 600_000, 40
 
 
 class Encoded(NamedTuple):
@@ -41,6 +45,19 @@ class Encoded(NamedTuple):
     seams: dict[tuple[int, int], int]
 
 
+class _RememberedCounts(dict[str, int]):
+    """Token counts by text. Only the first short texts are kept; the frequent words are bound to be among them."""
+
+    def __init__(self, model: tokenizers.Tokenizer):
+        self._encode = model.encode_batch_fast
+
+    def __missing__(self, text: str) -> int:
+        count = len(self._encode([text], add_special_tokens=False)[0])
+        if len(text) <= _REMEMBERED_CHARS and len(self) < _REMEMBERED_TEXTS:
+            self[text] = count
+        return count
+
+
 class WordTokenizer:
     """A model of the `tokenizers` library, from the content of its JSON file."""
 
@@ -50,12 +67,23 @@ class WordTokenizer:
         self._model = tokenizers.Tokenizer.from_buffer(model)
         self._model.no_truncation()
         self._model.no_padding()
-        special_lengths = (len(token.content) for token in self._model.get_added_tokens_decoder().values())
+        specials = self._model.get_added_tokens_decoder().values()
         # A cut through a special string turns its halves into ordinary words.
-        self.margin = max(special_lengths, default=0) + _LOOK_AHEAD_CHARS
+        self.margin = max((len(token.content) for token in specials), default=0) + _LOOK_AHEAD_CHARS
+        splitter = self._model.pre_tokenizer
+        self._has_sure_seams = (
+            self._model.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.rstrip or re.search(r"\s", token.content) for token in specials)
+        )
+        self._counts = _RememberedCounts(self._model)
 
     def count(self, text: str) -> int:
-        return len(self._model.encode_batch_fast([text], add_special_tokens=False)[0])
+        """Where seams are known beforehand, the stretches between them, mostly single words, are encoded only once."""
+        stretches = _UP_TO_A_SURE_SEAM.findall(text) if self._has_sure_seams else [text]
+        return sum(map(self._counts.__getitem__, stretches))
 
     def encode(self, chunk: str, offset: int) -> Encoded:
         encoding = self._model.encode(chunk, add_special_tokens=False)

@@ -16,7 +16,7 @@ from pricewright.llm.token_counts import TOKENIZER_KINDS, count_tokens, spliced_
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "a", "the", "ing", "'", "'ll", "1", "2024", ".", "===", "é", "é"]
-FRAGMENTS += ["中文", "😀", "𒀀", "İ", "<|endoftext|>", "<|end", "</s>", "▁", "x" * 40, " " * 40]
+FRAGMENTS += ["中文", "😀", "𒀀", "İ", "<|endoftext|>", "<|end", "</s>", "▁", "x" * 40, " " * 40, "\x1f", "\x85"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -42,7 +42,7 @@ def whole_ids(file):
 def test_splicing_gives_the_ids_of_the_whole_text(tokenizer, whole_ids, fragments, chunk_chars, overlap_chars):
     text = "".join(fragments)
     spliced = [token for ids in spliced_ids(tokenizer, text, chunk_chars, overlap_chars) for token in ids]
-    assert spliced == whole_ids(text)
+    assert spliced == whole_ids(text) and tokenizer.count(text) == len(spliced)
 
 
 def test_overlaps_widen_only_around_a_stretch_without_seams(tokenizer, whole_ids):
