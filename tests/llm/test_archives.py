@@ -9,6 +9,7 @@ import uuid
 import zlib
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -128,6 +129,18 @@ def test_odd_records_survive_a_round_trip(spark, tmp_path):
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_a_task_that_fails_while_writing_leaves_each_record_once(spark, tmp_path):
+    def fails_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    records = spark.range(0, 30_000, numPartitions=1).selectExpr("string(id) AS record_id")
+    write_warc(records.mapInArrow(fails_at_first, records.schema), str(tmp_path / "warc"))
+    written = read_warc(spark, str(tmp_path / "warc")).where("record_type IS NULL")
+    assert written.agg(F.count("*"), F.countDistinct("record_id")).first() == (30_000, 30_000)
+
+
 def test_a_changed_byte_is_noticed(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha1(b"right").digest())
     (tmp_path / "a.warc").write_bytes(b"WARC/1.0\nwarc-block-digest: sha1:%s\ncontent-length: 5\n\nwrong" % digest)
