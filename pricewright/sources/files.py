@@ -6,15 +6,12 @@ the jobs have a single kind of missing number to deal with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pricewright.errors import SchemaError
 from pricewright.sources.folders import matching_paths
@@ -39,8 +36,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
 def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like `read_table`, but refuse a delivery in which any file lacks or mistypes a column.
 
-    Merging all footers finds wrong types. A column that only some files lack reads as null
-    there, so files with an entirely null column have their own footer checked as well, by the executors.
+    Merging all footers finds wrong types. A column that only some files lack reads as null there,
+    just like one without values, so a second check tells the two apart. Both run on the executors.
     """
     path, declared = _path(data_dir, table), SCHEMAS[table]
     try:
@@ -51,17 +48,8 @@ def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataF
         raise SchemaError(f"the files of {path} disagree about a column's type") from error
     _require_columns(path, delivered.schema, declared)
 
-    suspects = (
-        delivered.groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.least(*(F.count(name) for name in declared.names)).alias("fewest_values"))
-        .where(F.col("fewest_values") == 0)
-        .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"))
-    )
-    # Only names are collected, all of which Spark has listed here anyway.
-    if files := [suspect.file for suspect in suspects.collect()]:
-        lacks_one = F.size(F.array_except(F.lit(declared.names), "columns")) > 0
-        for file, columns in _column_names(spark, files).where(lacks_one).take(1):
-            _require_columns(file, StructType([field for field in declared if field.name in columns]), declared)
+    for file, absent in _absent_columns(spark, path, declared).take(1):
+        _require_columns(unquote(file), StructType([field for field in declared if field.name not in absent]), declared)
     return read_table(spark, data_dir, table)
 
 
@@ -78,14 +66,27 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
     return rows.selectExpr([cleaned.format(name) if kind == "double" else name for name, kind in rows.dtypes])
 
 
-def _column_names(spark: SparkSession, files: list[str]) -> DataFrame:
-    def from_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = [pq.read_schema(pa.BufferReader(content.as_buffer())).names for content in batch["content"]]
-            yield pa.record_batch({"path": batch["path"], "columns": pa.array(names, pa.list_(pa.string()))})
+def _absent_columns(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Each `file` whose rows lack declared columns, with the names of those that are `absent`.
 
-    contents = spark.read.format("binaryFile").load(files).select("path", "content")
-    return contents.mapInArrow(from_footers, "path string, columns array<string>")
+    Spark fills in a column's default only where a file lacks the column, never for a stored null.
+    So such a file has more values when it is read with defaults than without.
+    """
+
+    def values_per_file(schema: StructType, name: str) -> DataFrame:
+        by_file = spark.read.schema(schema).parquet(path).groupBy(F.col("_metadata.file_path").alias("file"))
+        return by_file.agg(F.array(*map(F.count, schema.names)).alias(name))
+
+    with_defaults = StructType([_with_default(field) for field in declared])
+    counts = values_per_file(declared, "stored").join(values_per_file(with_defaults, "filled"), "file")
+    absent = F.filter(F.lit(declared.names), lambda _, at: F.get("stored", at) < F.get("filled", at))
+    return counts.where("stored != filled").select("file", absent.alias("absent"))
+
+
+def _with_default(field: StructField) -> StructField:
+    kind = field.dataType
+    any_value = "array()" if kind.typeName() == "array" else "true" if kind.typeName() == "boolean" else "'1970'"
+    return StructField(field.name, kind, metadata={"EXISTS_DEFAULT": f"CAST({any_value} AS {kind.simpleString()})"})
 
 
 def _require_columns(path: str, found: StructType, declared: StructType) -> None:

@@ -45,6 +45,30 @@ def test_a_column_without_values_is_not_a_missing_column(spark, tmp_path):
     assert read_verified_table(spark, tmp_path, "housing_raw").first().price is None
 
 
+def test_a_refusal_names_the_faulty_file_among_many_without_values(spark, tmp_path):
+    deliver(tmp_path, "housing_raw", [RECORD | {"price": None, "latitude": None}])
+    folder = tmp_path / "housing_raw.parquet"
+    without_values = pq.read_table(folder)
+    for number in range(40):
+        pq.write_table(without_values, folder / f"sound-{number}.parquet")
+    pq.write_table(without_values.drop_columns("price"), folder / "late part.parquet")
+    with pytest.raises(SchemaError, match=r"late part\.parquet: price should be double but is missing$"):
+        read_verified_table(spark, tmp_path, "housing_raw")
+
+
+@pytest.mark.parametrize("table", ["house_sells", "vacations", "run_models"])
+def test_columns_of_every_type_are_verified(spark, small_dir, tmp_path, table):
+    sound, folder = pq.read_table(f"{small_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    pq.write_table(sound, folder / "sound.parquet")
+    assert read_verified_table(spark, tmp_path, table).count() == len(sound)
+
+    pq.write_table(pa.table({"unrelated": [1]}), folder / "faulty.parquet")
+    with pytest.raises(SchemaError) as refusal:
+        read_verified_table(spark, tmp_path, table)
+    assert str(refusal.value).count("is missing") == sound.num_columns
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(file.is_relative_to(shared) for file in files_of(materialize(spark.range(3))))
