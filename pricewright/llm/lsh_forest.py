@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import Ragged, RunHashes, bounds_of, mixed, portions, run_bounds, unrolled, word_hashes
@@ -45,6 +46,11 @@ class ForestSettings:
         """The chance that a pair on the threshold shares a prefix of `depth` digits in some tree."""
         return 1 - (1 - self.threshold**depth) ** self.trees
 
+    def reached[Counts: (np.ndarray, Column)](self, common: Counts, union: Counts) -> Counts:
+        """Whether `common` of `union` shingles reach the threshold, in whole numbers so that a tie does."""
+        exact = Fraction(self.threshold).limit_denominator(1_000_000)
+        return common * exact.denominator >= union * exact.numerator
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     """Each text's distinct shingles as sorted 64-bit hashes. A text of fewer words, even none, is one shingle."""
@@ -60,8 +66,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
 
 
 def label_documents(texts: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Per document: a `digest` and the size of its shingle set, its `labels`, and its `probe_depth`.
+    """Per document: a `digest`, a `checksum` and the size of its shingle set, its `labels`, and its `probe_depth`.
 
+    The checksum is the exclusive or of the shingles, so that some can be taken out of it again.
     The probe is the least similar partner that a document can have: itself with only the threshold's
     share of its shingles. Its depth is the longest prefix that the two share in any tree.
     """
@@ -80,14 +87,15 @@ def label_documents(texts: DataFrame, settings: ForestSettings) -> DataFrame:
                 {
                     "doc_id": portion["doc_id"],
                     "digest": [xxhash.xxh3_128_digest(sets.values[first:last]) for first, last in spans],
+                    "checksum": np.bitwise_xor.reduceat(sets.values, sets.bounds[:-1]).view(np.int64),
                     "n_shingles": sets.lengths,
                     "labels": pa.ListArray.from_arrays(np.arange(len(portion) + 1) * settings.trees, labels.T.ravel()),
                     "probe_depth": np.logical_and.accumulate(of_probe == of_whole, axis=1).sum(axis=1).max(axis=0),
                 }
             )
 
-    schema = "doc_id bigint, digest binary, n_shingles bigint, labels array<bigint>, probe_depth bigint"
-    return texts.mapInArrow(label, schema)
+    of_set = "digest binary, checksum bigint, n_shingles bigint"
+    return texts.mapInArrow(label, f"doc_id bigint, {of_set}, labels array<bigint>, probe_depth bigint")
 
 
 def matching_depth(probes_by_depth: Mapping[int, int], settings: ForestSettings) -> int:

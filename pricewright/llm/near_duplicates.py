@@ -4,12 +4,12 @@ No step lists the pairs of a group. Documents with equal shingle sets are repres
 Representatives that share a trie node are gathered in *blocks* of bounded size, and two blocks that
 meet in a node form a *tile*. A task computes all overlaps of a tile as one matrix product, and
 returns a single row per document: how many links it has there, and the least id that they lead to.
-A small group is one tile, and a huge one is many tiles on many executors.
+A small group is one tile. A huge one is first thinned out (see `crowds`), and what is left of it
+is many tiles on many executors.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import PORTION_BYTES, Ragged, cut_out, mixed, run_bounds, stretches, whole_groups
 from pricewright.llm.components import component_roots
+from pricewright.llm.crowds import linkable_candidates, with_twins_as_copies
 from pricewright.llm.frames import Batches, Steps, across_cores, ids_and_bytes, quoted, require, saved
 from pricewright.llm.lsh_forest import (
     ForestSettings,
@@ -33,6 +34,8 @@ from pricewright.operators.joins import join_skewed
 BLOCK_DOCUMENTS = 1024
 # A document with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_PLACE = 512
+# The documents of a hub are a crowd if they need this many blocks.
+_CROWD_BLOCKS = 3
 _COLUMNS_PER_PRODUCT = 1024
 
 
@@ -62,18 +65,23 @@ def similarity_classes(
         labelled = steps.save(label_documents(across_cores(texts), settings))
         sets = labelled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.countDistinct("doc_id").alias("copies"))
         members = steps.save(join_skewed(labelled, sets, ["digest"], "inner", spread_by=["doc_id"]).drop("digest"))
-        firsts = members.where("doc_id = first")
+        firsts, everyone = members.where("doc_id = first"), members.select("doc_id", "first", "copies")
 
         depth = matching_depth(dict(firsts.groupBy("probe_depth").count().collect()), settings)
         leaves = steps.save(neighbouring_leaves(firsts, depth))
-        candidates = steps.save(_candidates(leaves, firsts))
-        tied = candidates.limit(0) if count_links else _tied_to_hub(candidates, texts, settings, block_documents, steps)
-        ties = tied.select("doc_id", "hub")
+        candidates = steps.save(_candidates(leaves, firsts.withColumn("distant", F.lit(False))))
+        ties = candidates.select("doc_id", "hub").limit(0)
+        if _has_crowd(candidates, block_documents):
+            texts = steps.save(texts.join(candidates, "doc_id", "semi"))
+            linkable = linkable_candidates(candidates, texts, settings, steps)
+            everyone, left = steps.save(with_twins_as_copies(everyone, linkable)), linkable.where("doc_id = twin")
+            candidates = steps.save(_candidates(left.select("doc_id", F.explode("nodes").alias("node")), left))
+            if not count_links and _has_crowd(candidates, block_documents):
+                ties = _ties_to_hubs(candidates, texts, settings, block_documents, steps)
         verified = steps.save(_verified(_seats(candidates, ties, block_documents, steps), texts, settings))
 
         roots = component_roots(verified.select("first", "leader").union(ties), steps).toDF("first", "root")
         linked = verified.groupBy("first").agg(F.sum("links").alias("links")).join(roots, "first", "full")
-        everyone = members.select("doc_id", "first", "copies")
         classes = join_skewed(everyone, steps.save(linked), ["first"], spread_by=["doc_id"]).groupBy("doc_id")
         n_links = F.max(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
         result = saved(classes.agg(F.min(F.coalesce("root", "first")).alias("class_id"), n_links))
@@ -117,13 +125,18 @@ def _candidates(leaves: DataFrame, firsts: DataFrame) -> DataFrame:
     nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     shared = join_skewed(leaves, nodes.where("hub < last"), ["node"], "inner", spread_by=["doc_id"])
     hubs = shared.groupBy("doc_id").agg(F.min("hub").alias("hub"), F.collect_set("node").alias("nodes"))
-    return hubs.join(firsts.select("doc_id", "n_shingles", "copies").dropDuplicates(["doc_id"]), "doc_id")
+    facts = firsts.select("doc_id", "n_shingles", "checksum", "copies", "distant").dropDuplicates(["doc_id"])
+    return hubs.join(facts, "doc_id")
+
+
+def _blocks_needed(candidates: DataFrame, group: list[str], block_documents: int) -> DataFrame:
+    places = F.sum(F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_documents)))
+    return candidates.groupBy(group).agg(F.ceil(places / block_documents).alias("blocks"))
 
 
 def _in_blocks(candidates: DataFrame, group: list[str], block_documents: int) -> DataFrame:
     """Add the number of `blocks` that a document's group needs, and its own `block`."""
-    places = F.sum(F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_documents)))
-    groups = candidates.groupBy(group).agg(F.ceil(places / block_documents).alias("blocks"))
+    groups = _blocks_needed(candidates, group, block_documents)
     dealt = join_skewed(candidates, groups, group, "inner", spread_by=["doc_id"])
     return dealt.withColumn("block", F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), "blocks")))
 
@@ -132,33 +145,37 @@ def _all_blocks(group: list[str]) -> Column:
     return F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda number: F.xxhash64(*group, number))
 
 
-def _tied_to_hub(
+def _has_crowd(candidates: DataFrame, block_documents: int) -> bool:
+    return not _blocks_needed(candidates, ["hub"], block_documents).where(F.col("blocks") >= _CROWD_BLOCKS).isEmpty()
+
+
+def _ties_to_hubs(
     candidates: DataFrame, texts: DataFrame, settings: ForestSettings, block_documents: int, steps: Steps
 ) -> DataFrame:
-    """The documents of large hubs that are linked to their hub within their own block, once it is added to each."""
-    crowds = steps.save(_in_blocks(candidates.drop("nodes"), ["hub"], block_documents).where("blocks > 2"))
-    if crowds.isEmpty():
-        return crowds
-    hubs = crowds.select("hub", "blocks").distinct().select("hub", F.explode(_all_blocks(["hub"])))
-    guests = crowds.select("doc_id", "block").union(hubs).groupBy("doc_id", F.lit(1).alias("copies"))
+    """`doc_id` and `hub` of those in a crowd that are linked to their hub within their block, once it joins each."""
+    dealt = _in_blocks(candidates.drop("nodes"), ["hub"], block_documents)
+    crowded = steps.save(dealt.where(F.col("blocks") >= _CROWD_BLOCKS))
+    hubs = crowded.select("hub", "blocks").distinct().select("hub", F.explode(_all_blocks(["hub"])))
+    guests = crowded.select("doc_id", "block").union(hubs).groupBy("doc_id", F.lit(1).alias("copies"))
     seats = guests.agg(F.collect_set(F.struct("block", F.col("block").alias("met"))).alias("seats"))
     led = _verified(seats, texts, settings).select("first", "leader").toDF("doc_id", "hub")
-    return steps.save(crowds.join(led, ["doc_id", "hub"], "semi"))
+    return steps.save(crowded.select("doc_id", "hub").join(led, ["doc_id", "hub"], "semi"))
 
 
 def _seats(candidates: DataFrame, ties: DataFrame, block_documents: int, steps: Steps) -> DataFrame:
     """Each document's `seats`: its block paired with every block of the groups that it meets in a trie node.
 
     Those of a hub's documents that have `ties` to it are a group of their own, which does not meet itself.
+    So are its distant documents, which meet no distant ones at all.
     """
-    group = ["hub", "tied"]
+    group = ["hub", "tied", "distant"]
     marked = candidates.join(ties.withColumn("tied", F.lit(True)), ["doc_id", "hub"], "left").fillna({"tied": False})
     dealt = _in_blocks(marked, group, block_documents)
-    visits = steps.save(dealt.withColumn("node", F.explode("nodes")).drop("nodes", "n_shingles"))
+    visitors = steps.save(dealt.withColumn("node", F.explode("nodes")).drop("nodes", "n_shingles"))
 
-    groups_at_node = visits.select("node", F.struct(*group, "blocks").alias("other")).distinct()
-    meetings = join_skewed(visits, groups_at_node, ["node"], "inner", spread_by=["doc_id"])
-    needed = meetings.where("NOT (tied AND other.tied AND hub = other.hub)")
+    groups_at_node = visitors.select("node", F.struct(*group, "blocks").alias("other")).distinct()
+    meetings = join_skewed(visitors, groups_at_node, ["node"], "inner", spread_by=["doc_id"])
+    needed = meetings.where("NOT (tied AND other.tied AND hub = other.hub) AND NOT (distant AND other.distant)")
     met = needed.select("doc_id", "copies", "block", "other.*").distinct().withColumn("met", _all_blocks(group))
     seats = F.transform("met", lambda other: F.struct("block", other.alias("met")))
     return met.groupBy("doc_id", "copies").agg(F.flatten(F.collect_list(seats)).alias("seats"))
@@ -183,7 +200,7 @@ def _verified(seats: DataFrame, texts: DataFrame, settings: ForestSettings) -> D
 
 def _verify_tiles(docs: pa.RecordBatch, tiles: np.ndarray, settings: ForestSettings) -> pa.RecordBatch:
     sets = shingle_sets(docs["text"], settings.shingle_words)
-    sizes, threshold = sets.lengths, Fraction(settings.threshold).limit_denominator(1_000_000)
+    sizes = sets.lengths
     ids, copies, block, low, high = (docs[name].to_numpy() for name in ("doc_id", "copies", "block", "low", "high"))
     leaders, links = ids.copy(), np.zeros(len(ids), np.int64)
     for first, last in pairwise(tiles.tolist()):
@@ -193,7 +210,7 @@ def _verify_tiles(docs: pa.RecordBatch, tiles: np.ndarray, settings: ForestSetti
         rows, columns = (first + np.flatnonzero(block[first:last] == side[first]) for side in (low, high))
         common = overlaps(own_sets, rows - first, columns - first)
         union = sizes[rows, None] + sizes[columns] - common
-        linked = (common * threshold.denominator >= union * threshold.numerator) & (rows[:, None] != columns)
+        linked = settings.reached(common, union) & (rows[:, None] != columns)
         links[rows], links[columns] = linked @ copies[columns], copies[rows] @ linked
         _spread_least(leaders, linked, rows, columns)
     return pa.record_batch({"first": ids, "leader": leaders, "links": links}).filter(links > 0)

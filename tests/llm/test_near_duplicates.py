@@ -35,15 +35,39 @@ def test_classes_and_links_match_all_pairs(spark, percent, block_documents):
     assert {row.doc_id: (row.class_id, row.n_links) for row in found.collect()} == jaccard_classes(texts, percent)
 
 
-def test_classes_alone_are_the_same_and_spare_the_tiles_within_a_crowd(spark, monkeypatch):
-    texts = similar_texts() | {1000 + seed: edited(prose(300, "template"), 1, seed) for seed in range(600)}
-    plain_verified, seats_taken = near_duplicates._verified, []
+@pytest.fixture
+def seats_taken(monkeypatch):
+    """For every verification, how many texts it sends to tiles."""
+    plain_verified, counts = near_duplicates._verified, []
 
     def counting(seats, *others):
-        seats_taken.append(seats.select(F.explode("seats")).count())
+        counts.append(seats.select(F.explode("seats")).count())
         return plain_verified(seats, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_crowds_from_templates_keep_exact_links_in_linear_work(spark, as_if_large, seats_taken):
+    def filled(template: str, own_words: int, count: int) -> list[str]:
+        own = ([f"{template}-{own_words}-{page}-{word}" for word in range(own_words)] for page in range(count))
+        return [" ".join([prose(84, template), *words]) for words in own]
+
+    # A template has 80 shingles. With 10 of their own, pages are just linked to each other, with 11 to 20
+    # only to pages that have fewer, and with 21 to none.
+    pages = [page for own_words in (0, 1, 9, 10, 11, 20, 21) for page in filled("mixed", own_words, 60)]
+    pages += [*filled("twins", 10, 80), *filled("distant", 11, 80), *filled("boilerplate", 40, 80)]
+    pages += pages[::7]
+    random.Random(2).shuffle(pages)
+    texts = dict(enumerate(pages))
+    docs = documents(spark, [*texts.items(), *list(texts.items())[:50]])
+    found = similarity_classes(docs, block_documents=10)
+    assert {row.doc_id: (row.class_id, row.n_links) for row in found.collect()} == jaccard_classes(texts)
+    assert sum(seats_taken) < len(texts)
+
+
+def test_classes_alone_are_the_same_and_spare_the_tiles_within_a_crowd(spark, seats_taken):
+    texts = similar_texts() | {1000 + seed: edited(prose(300, "template"), 1, seed) for seed in range(600)}
     found = similarity_classes(documents(spark, texts), block_documents=10, count_links=False)
     assert dict(found.collect()) == {doc_id: class_id for doc_id, (class_id, _) in jaccard_classes(texts).items()}
     assert sum(seats_taken) < 3 * len(texts)
