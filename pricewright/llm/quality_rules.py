@@ -137,12 +137,10 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together. Most texts have none and are spared the sort."""
+    """Sorting the windows brings equal ones together. Most texts are spared this, as no two of their hashes agree."""
 
-    def if_any_repeat(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        covered = given(given(F.sort_array(numbered), repeated_starts), words_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -154,6 +152,18 @@ def _repeat_words(words: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, given(all_windows, if_any_repeat)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window_at)
+    covered = given(given(F.sort_array(windows), repeated_starts), words_covered)
+    may_repeat = given(_run_keys(words, REPEAT_WINDOW), lambda keys: F.size(F.array_distinct(keys)) < F.size(keys))
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(may_repeat, covered).otherwise(0)
+
+
+def _run_keys(words: Column, length: int) -> Column:
+    """A key for every run of `length` words, hashed from those of its two halves so that no run is ever built."""
+    shift = length // 2
+
+    def paired(halves: Column) -> Column:
+        fronts, backs = (F.slice(halves, first, F.size(halves) - shift) for first in (1, 1 + shift))
+        return F.zip_with(fronts, backs, lambda front, back: F.xxhash64(front, back))
+
+    return given(_run_keys(words, length - shift), paired) if shift else words
