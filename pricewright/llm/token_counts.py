@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -45,17 +48,17 @@ class Encoded(NamedTuple):
     seams: dict[tuple[int, int], int]
 
 
-class _RememberedCounts(dict[str, int]):
-    """Token counts by text. Only the first short texts are kept; the frequent words are bound to be among them."""
+class _RememberedIds(dict[str, array]):
+    """Token ids by text. Only the first short texts are kept; the frequent words are bound to be among them."""
 
     def __init__(self, model: tokenizers.Tokenizer):
         self._encode = model.encode_batch_fast
 
-    def __missing__(self, text: str) -> int:
-        count = len(self._encode([text], add_special_tokens=False)[0])
+    def __missing__(self, text: str) -> array:
+        ids = array("I", self._encode([text], add_special_tokens=False)[0].ids)
         if len(text) <= _REMEMBERED_CHARS and len(self) < _REMEMBERED_TEXTS:
-            self[text] = count
-        return count
+            self[text] = ids
+        return ids
 
 
 class WordTokenizer:
@@ -78,18 +81,31 @@ class WordTokenizer:
             and not splitter.add_prefix_space
             and not any(token.rstrip or re.search(r"\s", token.content) for token in specials)
         )
-        self._counts = _RememberedCounts(self._model)
+        self._remembered = _RememberedIds(self._model)
 
     def count(self, text: str) -> int:
-        """Where seams are known beforehand, the stretches between them, mostly single words, are encoded only once."""
-        stretches = _UP_TO_A_SURE_SEAM.findall(text) if self._has_sure_seams else [text]
-        return sum(map(self._counts.__getitem__, stretches))
+        return sum(map(len, map(self._remembered.__getitem__, self._stretches(text))))
 
     def encode(self, chunk: str, offset: int) -> Encoded:
-        encoding = self._model.encode(chunk, add_special_tokens=False)
-        ids, spans = encoding.ids, encoding.offsets
-        word_starts = run_bounds(np.array(encoding.word_ids))[1:-1].tolist()
-        return Encoded(ids, {(offset + spans[at][0], ids[at]): at for at in word_starts})
+        """Each stretch starts at a seam. A long one, as in scripts without spaces, also has those of its words."""
+        ids, seams = array("I"), {}
+        for stretch in self._stretches(chunk):
+            if len(stretch) <= _REMEMBERED_CHARS:
+                own_ids = self._remembered[stretch]
+            else:
+                encoding = self._model.encode(stretch, add_special_tokens=False)
+                own_ids, spans = encoding.ids, encoding.offsets
+                for at in run_bounds(np.array(encoding.word_ids))[1:-1].tolist():
+                    seams[offset + spans[at][0], own_ids[at]] = len(ids) + at
+            if ids and own_ids:
+                seams[offset, own_ids[0]] = len(ids)
+            ids.extend(own_ids)
+            offset += len(stretch)
+        return Encoded(ids, seams)
+
+    def _stretches(self, text: str) -> list[str]:
+        """The text cut at the seams that are known beforehand: mostly single words, which are encoded only once."""
+        return _UP_TO_A_SURE_SEAM.findall(text) if self._has_sure_seams else [text]
 
 
 class PieceTokenizer:
@@ -119,6 +135,18 @@ class PieceTokenizer:
 TOKENIZER_KINDS = {".json": WordTokenizer, ".model": PieceTokenizer}
 
 
+@dataclass
+class _TokenizerFile:
+    """A worker keeps a broadcast between tasks, and with it the loaded tokenizer and the words that it remembers."""
+
+    kind: type[WordTokenizer | PieceTokenizer]
+    content: bytes
+
+    @cached_property
+    def loaded(self) -> WordTokenizer | PieceTokenizer:
+        return self.kind(self.content)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:
@@ -132,10 +160,10 @@ def count_tokens(
     kind = TOKENIZER_KINDS.get(Path(tokenizer_file).suffix)
     require(kind is not None, f"{tokenizer_file} is neither a .json nor a .model file")
     require(min(chunk_chars, overlap_chars) >= 1, "chunks and overlaps must be at least one character long")
-    model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    model = docs.sparkSession.sparkContext.broadcast(_TokenizerFile(kind, Path(tokenizer_file).read_bytes()))
 
     def count(batches: Batches) -> Batches:
-        tokenizer = kind(model.value)
+        tokenizer = model.value.loaded
 
         def tokens_in(text: str) -> int:
             if len(text) <= chunk_chars:

@@ -52,6 +52,13 @@ def test_overlaps_widen_only_around_a_stretch_without_seams(tokenizer, whole_ids
     assert len(chunks) > 60
 
 
+def test_a_script_without_spaces_is_spliced_from_small_chunks(tokenizer, whole_ids):
+    text = "".join(f"中文的句子{number}，没有空格。" for number in range(1000))
+    chunks = list(spliced_ids(tokenizer, text, 500, 64))
+    assert [token for ids in chunks for token in ids] == whole_ids(text)
+    assert len(chunks) >= len(text) // 500
+
+
 def test_counts_of_odd_rows(spark, file, whole_ids):
     rows = [*enumerate([*ODD_TEXTS, prose(20_000, 1), "a<|endoftext|>b"]), (None, "no id"), (0, "twice"), (0, "twice")]
     docs = documents(spark, rows, 1).withColumn("n_tokens", F.lit("given"))
