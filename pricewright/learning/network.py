@@ -10,9 +10,10 @@ have to be installed on the executors.
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ EPSILON = 1e-7
 CHUNK_ROWS = 1152
 # The moments of a unit that is never active decay towards subnormal numbers, which are very slow to compute with.
 _NEGLIGIBLE_MOMENT, _UPDATES_BETWEEN_FLUSHES = 1e-30, 64
+# Weights updated at a time: enough to make the cost of a NumPy call small, few enough for the processor's cache.
+STACK_WEIGHTS = 60_000
 
 
 def layer_matrices(layers: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
@@ -103,22 +106,46 @@ def _chunks(examples: np.ndarray) -> list[np.ndarray]:
     return [examples[start : start + CHUNK_ROWS] for start in range(0, len(examples), CHUNK_ROWS)]
 
 
-def _adam(slope: np.ndarray, moments: np.ndarray, step_no: int) -> tuple[np.ndarray, np.ndarray]:
+def _adam(slope: np.ndarray, moments: np.ndarray, step_nos: Sequence[int]) -> np.ndarray:
     """Kingma and Ba (2015); the moments are running means of the gradient and of its square."""
-    first, second = ADAM_DECAYS
-    mean = first * moments[0] + (1 - first) * slope
-    square = second * moments[1] + (1 - second) * slope**2
-    move = mean / (1 - first**step_no) / (np.sqrt(square / (1 - second**step_no)) + EPSILON)
-    return move, np.array([mean, square])
+    (first, second), (mean, square) = ADAM_DECAYS, moments
+    move, spread = slope.copy(), np.square(slope)
+    _blend(mean, move, first)
+    _blend(square, spread, second)
+    np.divide(mean, _weight_so_far(first, step_nos, slope), out=move)
+    np.divide(square, _weight_so_far(second, step_nos, slope), out=spread)
+    np.sqrt(spread, out=spread)
+    spread += EPSILON
+    move /= spread
+    return move
+
+
+def _adadelta(slope: np.ndarray, moments: np.ndarray, _step_nos: Sequence[int]) -> np.ndarray:
+    """Zeiler (2012); the moments are running means of the squared gradient and of the squared move."""
+    spare, move = np.square(slope), moments[1] + EPSILON
+    _blend(moments[0], spare, ADADELTA_DECAY)
+    np.sqrt(move, out=move)
+    move *= slope
+    move /= np.sqrt(np.add(moments[0], EPSILON, out=spare), out=spare)
+    _blend(moments[1], np.square(move, out=spare), ADADELTA_DECAY)
+    return move
 
 
-def _adadelta(slope: np.ndarray, moments: np.ndarray, _step_no: int) -> tuple[np.ndarray, np.ndarray]:
-    """Zeiler (2012); the moments are running means of the squared gradient and of the squared move."""
-    square = ADADELTA_DECAY * moments[0] + (1 - ADADELTA_DECAY) * slope**2
-    move = slope * np.sqrt(moments[1] + EPSILON) / np.sqrt(square + EPSILON)
-    return move, np.array([square, ADADELTA_DECAY * moments[1] + (1 - ADADELTA_DECAY) * move**2])
+def _blend(running_mean: np.ndarray, latest: np.ndarray, decay: float) -> None:
+    """Take `latest`, which is overwritten, into the running mean."""
+    running_mean *= decay
+    latest *= 1 - decay
+    running_mean += latest
+
 
+def _weight_so_far(decay: float, step_nos: Sequence[int], like: np.ndarray) -> float | np.ndarray:
+    """What all values in a running mean weigh together; if the step numbers differ, per entry of `like`."""
+    if min(step_nos) == max(step_nos):
+        return 1 - decay ** step_nos[0]
+    return np.array([1 - decay**step_no for step_no in step_nos], like.dtype, ndmin=like.ndim).T
 
+
+# A rule updates the moments in place and returns the move.
 # In the order of the indexes under which logged searches may name them.
 UPDATE_RULES = {"Adadelta": _adadelta, "Adam": _adam}
 OPTIMIZERS = tuple(UPDATE_RULES)
@@ -140,7 +167,8 @@ class Learner(NamedTuple):
 
     def stepped(self, slope: np.ndarray) -> Learner:
         """The learner after one update along the gradient `slope`."""
-        move, moments = UPDATE_RULES[self.optimizer](slope, self.moments, self.updates + 1)
+        moments = self.moments.astype(float)
+        move = UPDATE_RULES[self.optimizer](slope, moments, [self.updates + 1])
         weights = self.weights - self.learning_rate * move
         return Learner(self.layers, weights, self.optimizer, self.learning_rate, moments, self.updates + 1)
 
@@ -148,43 +176,117 @@ class Learner(NamedTuple):
 def trained_together(learners: Sequence[Learner], batches: Iterable[np.ndarray]) -> list[Learner]:
     """The learners after one update on the mean squared error of each batch.
 
-    They must agree in depth, optimizer and updates so far. Their weights are stacked, so that one product
-    serves all. Narrower networks are filled up with units of zero weights, which no gradient ever reaches.
+    They must agree in depth, optimizer and updates so far.
     """
-    layers = np.max([learner.layers for learner in learners], axis=0).tolist()
-    in_use = np.zeros((len(learners), sum((inputs + 1) * units for inputs, units in pairwise(layers))), bool)
-    for learner, flags in zip(learners, in_use):
-        for matrix, (inputs, units) in zip(layer_matrices(layers, flags), pairwise(learner.layers)):
-            matrix[:inputs, :units] = matrix[-1, :units] = True
-
-    weights, slopes = np.zeros((2, *in_use.shape), np.float32)
-    moments = np.zeros((2, *in_use.shape), np.float32)
-    weights[in_use] = np.concatenate([learner.weights for learner in learners])
-    moments[:, in_use] = np.hstack([learner.moments for learner in learners])
-    rates = np.array([[learner.learning_rate] for learner in learners], np.float32)
-    matrices, slope_matrices = layer_matrices(layers, weights), layer_matrices(layers, slopes)
+    stack = _Stack(learners, copies=1)
+    for _, alike in groupby(batches, len):
+        stack.train({0: np.array(list(alike))})
+    return stack.learners(0)
 
-    updates, rule = learners[0].updates, UPDATE_RULES[learners[0].optimizer]
-    for updates, batch in enumerate(batches, updates + 1):
-        _fill_slopes(slope_matrices, matrices, batch)
-        move, moments = rule(slopes, moments, updates)
-        weights -= rates * move
-        if updates % _UPDATES_BETWEEN_FLUSHES == 0:
-            moments[np.abs(moments) < _NEGLIGIBLE_MOMENT] = 0
-    return [
-        learner._replace(weights=weights[at, own], moments=moments[:, at, own], updates=updates)
-        for at, (learner, own) in enumerate(zip(learners, in_use))
-    ]
-
-
-def _fill_slopes(slopes: list[np.ndarray], matrices: list[np.ndarray], batch: np.ndarray) -> None:
-    """Write the gradient of the batch's mean squared error for every network of a stack."""
-    feeds = [batch[:, :-2]]
-    for matrix in matrices[:-1]:
-        feeds.append(np.maximum(feeds[-1] @ matrix[:, :-1] + matrix[:, -1:], 0))
-    blame = (feeds[-1] @ matrices[-1][:, :-1] + matrices[-1][:, -1:] - batch[:, -1:]) * (2 / len(batch))
-    for depth in reversed(range(len(matrices))):
-        np.matmul(feeds[depth].mT, blame, out=slopes[depth][:, :-1])
-        np.add.reduce(blame, axis=1, out=slopes[depth][:, -1])
-        if depth:
-            blame = (blame @ matrices[depth][:, :-1].mT) * (feeds[depth] > 0)
+
+def trained_per_shard(
+    learners: Sequence[Learner], shards: Sequence[np.ndarray], batch_rows: int
+) -> list[list[Learner]]:
+    """For each shard of examples, what `trained_together` makes of the learners, to the last digit.
+
+    A shard is cut into the fewest batches of at most `batch_rows`, as equal as can be and the longer ones first.
+    """
+    at_once = math.ceil(STACK_WEIGHTS / (len(learners) * max(len(learner.weights) for learner in learners)))
+    trained = []
+    for some in batched(shards, at_once):
+        stack, cut = _Stack(learners, len(some)), [_batches_by_size(shard, batch_rows) for shard in some]
+        for size in sorted(set().union(*cut), reverse=True):
+            stack.train({copy: batches[size] for copy, batches in enumerate(cut) if size in batches})
+        trained += map(stack.learners, range(len(some)))
+    return trained
+
+
+def _batches_by_size(examples: np.ndarray, batch_rows: int) -> dict[int, np.ndarray]:
+    if not len(examples):
+        return {}
+    size, longer = divmod(len(examples), math.ceil(len(examples) / batch_rows))
+    parts = zip((size + 1, size), np.split(examples, [longer * (size + 1)]))
+    return {rows: part.reshape(-1, rows, part.shape[1]) for rows, part in parts if len(part)}
+
+
+class _Stack:
+    """Copies of a team of learners, stacked so that one NumPy call serves all. Each copy has its own batches.
+
+    Narrower networks are filled up with units of zero weights, which no gradient ever reaches.
+    """
+
+    def __init__(self, team: Sequence[Learner], copies: int) -> None:
+        self.team, self.updates = team, np.full(copies, team[0].updates)
+        self.layers = np.max([learner.layers for learner in team], axis=0).tolist()
+        self.in_use = np.zeros((len(team), sum((inputs + 1) * units for inputs, units in pairwise(self.layers))), bool)
+        for learner, flags in zip(team, self.in_use):
+            for matrix, (inputs, units) in zip(layer_matrices(self.layers, flags), pairwise(learner.layers)):
+                matrix[:inputs, :units] = matrix[-1, :units] = True
+        # The weights and both moments, each by copy and learner.
+        self.state = np.zeros((3, copies, *self.in_use.shape), np.float32)
+        self.state[..., self.in_use] = np.hstack([[learner.weights, *learner.moments] for learner in team])[:, None]
+
+    def learners(self, copy: int) -> list[Learner]:
+        state, updates = self.state[:, copy], int(self.updates[copy])
+        return [
+            learner._replace(weights=state[0, at, own], moments=state[1:, at, own], updates=updates)
+            for at, (learner, own) in enumerate(zip(self.team, self.in_use))
+        ]
+
+    def train(self, batches: Mapping[int, np.ndarray]) -> None:
+        """Update the numbered copies once per batch of theirs. All batches have the same size."""
+        for start, stop in pairwise(sorted({0, *map(len, batches.values())})):
+            busy = [copy for copy, own in batches.items() if len(own) >= stop]
+            self._train_in_step(busy, np.stack([batches[copy][start:stop] for copy in busy], axis=1))
+
+    def _train_in_step(self, copies: list[int], steps: np.ndarray) -> None:
+        state, updates = self.state.take(copies, axis=1), self.updates[copies].tolist()
+        weights, moments, rule = state[0], state[1:], UPDATE_RULES[self.team[0].optimizer]
+        rates = np.full_like(weights, [[learner.learning_rate] for learner in self.team])
+        slopes_on = _slope_function(self.layers, weights, batch_rows=steps.shape[2])
+        for batches in steps[:, :, None]:
+            updates = [count + 1 for count in updates]
+            move = rule(slopes_on(batches), moments, updates)
+            move *= rates
+            weights -= move
+            for place, count in enumerate(updates):
+                if count % _UPDATES_BETWEEN_FLUSHES == 0:
+                    own = moments[:, place]
+                    own[np.abs(own) < _NEGLIGIBLE_MOMENT] = 0
+        self.state[:, copies], self.updates[copies] = state, updates
+
+
+def _slope_function(layers: Sequence[int], weights: np.ndarray, batch_rows: int) -> Callable[[np.ndarray], np.ndarray]:
+    """From one batch per copy to the gradients of their mean squared errors, at the stack's current `weights`.
+
+    All calls share their arrays, so each result is overwritten by the next. A network's matrices are laid
+    out alike in a stack of any size, because their layout decides the order in which BLAS adds.
+    """
+    slopes = np.empty_like(weights)
+    matrices, slope_matrices = layer_matrices(layers, weights), layer_matrices(layers, slopes)
+    factors, factor_slopes = ([matrix[..., :-1, :] for matrix in each] for each in (matrices, slope_matrices))
+    biases, bias_slopes = ([matrix[..., -1:, :] for matrix in each] for each in (matrices, slope_matrices))
+    shapes = [(*weights.shape[:-1], batch_rows, units) for units in layers[1:-1]]
+    hidden, zeros = ([np.zeros(shape, weights.dtype) for shape in shapes] for _ in range(2))
+
+    def slopes_on(batches: np.ndarray) -> np.ndarray:
+        feeds = [batches[..., :-2], *hidden]
+        for depth, output in enumerate(hidden):
+            np.matmul(feeds[depth], factors[depth], out=output)
+            output += biases[depth]
+            np.maximum(output, zeros[depth], out=output)
+        blame = (feeds[-1] @ factors[-1] + biases[-1] - batches[..., -1:]) * (2 / batch_rows)
+        for depth, feed in reversed(list(enumerate(feeds))):
+            np.matmul(feed.mT, blame, out=factor_slopes[depth])
+            np.add.reduce(blame, axis=-2, keepdims=True, out=bias_slopes[depth])
+            if depth:
+                active = feed > 0
+                if blame.shape[-1] == 1:
+                    # A product over a single unit needs no sums, and `matmul` is slow at it.
+                    blame = np.einsum("clru,cliu->clri", blame, factors[depth], out=feed)
+                else:
+                    blame = np.matmul(blame, factors[depth].mT, out=feed)
+                blame *= active
+        return slopes
+
+    return slopes_on

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gc
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,15 @@ SPLITS = (TRAIN, VALIDATION, TEST)
 
 # No task, and no collect, ever takes in more than this many shards' results.
 FAN_IN = 32
+# Shards share a task up to this many rows, so that the fixed cost of a task is small beside its work.
+TASK_ROWS = 1_000_000
 
-# Given a shard's number and its examples by split (in the form that `network` takes), returns a vector.
-ShardWork = Callable[[int, dict[str, np.ndarray]], np.ndarray]
+# A shard's examples by split, in the form that `network` takes.
+Shard = dict[str, np.ndarray]
+# Given a shard's number and its examples, returns a vector.
+ShardWork = Callable[[int, Shard], np.ndarray]
+# Given some shards by their numbers, returns their vectors in the same order.
+JointWork = Callable[[Mapping[int, Shard]], list[np.ndarray]]
 
 _PART_SCHEMA = StructType().add("part", IntegerType()).add("vector", BinaryType())
 
@@ -36,6 +44,7 @@ class ShardedExamples:
 
     Shards, their order and the order of all sums depend on the rows alone, not on their layout
     or the cluster. The same rows therefore train the same model, also when a task is lost.
+    A task holds `shards_per_task` consecutive shards, which has no bearing on any result.
     """
 
     blocks: DataFrame
@@ -43,12 +52,15 @@ class ShardedExamples:
     counts: dict[str, int]
     scaler: Scaler
     precision: type[np.floating]
+    shards_per_task: int
 
     def sum(self, work: ShardWork) -> np.ndarray:
         """Make one pass over all shards and return the sum of their vectors."""
         example = np.dtype((self.precision, len(self.scaler.features) + 2))
-        parts = self.blocks.mapInArrow(_on_whole_shard(work, example), _PART_SCHEMA)
-        remaining = self.shards
+        # A task that holds a whole team adds it up on the spot, in the same order as after a shuffle.
+        per_part = FAN_IN if self.shards_per_task == FAN_IN else 1
+        parts = self.blocks.mapInArrow(_on_whole_shards(work, example, per_part), _PART_SCHEMA)
+        remaining = math.ceil(self.shards / per_part)
         while remaining > FAN_IN:
             teams = parts.withColumn("team", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("team")
             parts = teams.applyInArrow(_team_adder(), _PART_SCHEMA)
@@ -77,17 +89,20 @@ def shard_examples(
     if not counts[TRAIN]:
         raise TrainingError("there are no complete rows to train on")
     shards = math.ceil(sum(counts.values()) / shard_rows)
+    per_core = math.ceil(shards / rows.sparkSession.sparkContext.defaultParallelism)
+    per_task = max(1, min(per_core, FAN_IN, TASK_ROWS // shard_rows))
 
     inputs = [column.alias(f"_input_{number}") for number, column in enumerate(scaler.columns())]
     blocks = (
-        rows.repartition(shards, key)
-        .sortWithinPartitions(key)
-        .select(F.spark_partition_id().alias("_shard"), "split", *inputs, F.lit(1.0).alias("_one"), label)
+        rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards)))
+        .repartitionById(math.ceil(shards / per_task), F.floor(F.col("_shard") / per_task).cast("int"))
+        .sortWithinPartitions("_shard", key)
+        .select("_shard", "split", *inputs, F.lit(1.0).alias("_one"), label)
         .mapInArrow(_packer(precision), "shard int, split string, block binary")
         .persist()
     )
     try:
-        yield ShardedExamples(blocks, shards, counts, scaler, precision)
+        yield ShardedExamples(blocks, shards, counts, scaler, precision, per_task)
     finally:
         blocks.unpersist()
 
@@ -95,33 +110,51 @@ def shard_examples(
 # The task functions are closures, because those are shipped whole and need no package on the executors.
 
 
+def jointly(work: JointWork) -> ShardWork:
+    """Work that a task does for all of its shards at once. No shard's vector may depend on the other shards."""
+
+    def alone(shard_no: int, shard: Shard) -> np.ndarray:
+        return work({shard_no: shard})[0]
+
+    alone.jointly = work
+    return alone
+
+
 def _packer(precision: type[np.floating]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for split in batch["split"].unique():
-                columns = batch.filter(pc.equal(batch["split"], split)).columns[2:]
-                block = np.column_stack([column.to_numpy() for column in columns]).astype(precision)
-                yield pa.record_batch({"shard": batch["_shard"][:1], "split": [split], "block": [block.tobytes()]})
+            for shard in batch["_shard"].unique():
+                own = batch.filter(pc.equal(batch["_shard"], shard))
+                for split in own["split"].unique():
+                    columns = own.filter(pc.equal(own["split"], split)).columns[2:]
+                    block = np.column_stack([column.to_numpy() for column in columns]).astype(precision)
+                    yield pa.record_batch({"shard": [shard], "split": [split], "block": [block.tobytes()]})
 
     return pack
 
 
-def _on_whole_shard(work: ShardWork, example: np.dtype):
+def _on_whole_shards(work: ShardWork, example: np.dtype, per_part: int):
+    on_all = getattr(work, "jointly", lambda shards: [work(*numbered) for numbered in shards.items()])
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> dict[int, Shard]:
+        blocks = defaultdict(lambda: {split: [np.empty(0, example)] for split in SPLITS})
+        for batch in batches:
+            for shard, split, block in zip(*batch.columns):
+                blocks[shard.as_py()][split.as_py()].append(np.frombuffer(block.as_buffer(), example))
+        return {no: {split: np.concatenate(own) for split, own in blocks.pop(no).items()} for no in sorted(blocks)}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker collects garbage after each task. Sparing it the imported modules saves about 40 ms every time.
         if not gc.get_freeze_count():
             gc.freeze()
-        shard_no, blocks = None, {split: [np.empty(0, example)] for split in SPLITS}
-        for batch in batches:
-            for shard, split, block in zip(*batch.columns):
-                shard_no = shard.as_py()
-                blocks[split.as_py()].append(np.frombuffer(block.as_buffer(), example))
-        if shard_no is None:
+        shards = gathered(batches)
+        if not shards:
             return
-        by_split = {split: np.concatenate(own) for split, own in blocks.items()}
         with np.errstate(all="ignore"):
-            vector = np.asarray(work(shard_no, by_split), dtype=float)
-        yield pa.record_batch({"part": pa.array([shard_no], pa.int32()), "vector": [vector.tobytes()]})
+            vectors = dict(zip(shards, on_all(shards), strict=True))
+            parts = groupby(shards, lambda no: no // per_part)
+            sums = {part: np.sum([vectors[no] for no in own], axis=0, dtype=float).tobytes() for part, own in parts}
+        yield pa.record_batch({"part": pa.array(list(sums), pa.int32()), "vector": list(sums.values())})
 
     return run
 

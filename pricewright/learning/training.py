@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import chain
 
@@ -23,7 +23,7 @@ from pricewright.learning import network
 from pricewright.learning.checkpoints import Checkpoints, Step
 from pricewright.learning.model import Model
 from pricewright.learning.network import OPTIMIZERS, Learner
-from pricewright.learning.shards import ShardedExamples, shard_examples
+from pricewright.learning.shards import Shard, ShardedExamples, jointly, shard_examples
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
 from pricewright.parameters import require_positive
@@ -38,8 +38,8 @@ class Schedule:
     """How long a fit runs, and in which portions it takes its rows.
 
     It ends after `max_epochs`, or after `patience` epochs in a row without a lower training loss. A shard
-    gets one update per `batch_rows` of its rows in every epoch. A task holds a shard of `shard_rows`, at
-    about 40 bytes a row; raise this to a few million for billions of rows, so that tasks are not tiny.
+    gets one update per `batch_rows` of its rows in every epoch. A task holds at least one shard of
+    `shard_rows`, at about 40 bytes a row; small shards share a task and are trained side by side.
     Both sizes shape the model: the same rows, seed and schedule give the same weights on any cluster.
     """
 
@@ -232,26 +232,36 @@ def _one_pass(
     learned_from = (TRAIN,) if validate else (TRAIN, VALIDATION)
     train_rows = sum(examples.counts[split] for split in learned_from)
     validation_rows = examples.counts[VALIDATION] if validate else 0
-    squared_error, trained_together = network.squared_error, network.trained_together
+    squared_error, trained_per_shard = network.squared_error, network.trained_per_shard
     teams: dict[tuple, list[int]] = {}
     for place, learner in enumerate(learners):
         teams.setdefault((len(learner.layers), learner.optimizer, learner.updates), []).append(place)
 
-    def work(shard_no: int, shard: dict[str, np.ndarray]) -> np.ndarray:
-        train = shard[TRAIN] if validate else np.concatenate([shard[split] for split in learned_from])
-        held_out = shard[VALIDATION] if validate else train[:0]
-        trained = dict(enumerate(learners))
-        if shuffle_seed and len(train):
-            shuffled = np.random.default_rng([*shuffle_seed, shard_no]).permutation(train)
-            batches = np.array_split(shuffled, math.ceil(len(train) / batch_rows))
-            for team in teams.values():
-                trained.update(zip(team, trained_together([learners[place] for place in team], batches)))
+    def shuffled(shard_no: int, train: np.ndarray) -> np.ndarray:
+        return train.take(np.random.default_rng([*shuffle_seed, shard_no]).permutation(len(train)), axis=0)
+
+    def summary(train: np.ndarray, held_out: np.ndarray, trained: Iterable[Learner]) -> np.ndarray:
         results = []
-        for before, after in zip(learners, trained.values()):
+        for before, after in zip(learners, trained):
             errors = [squared_error(before.layers, before.weights, rows) for rows in (train, held_out)]
             results += [errors, len(train) * np.concatenate([[after.updates], after.weights, after.moments], axis=None)]
         return np.concatenate(results)
 
+    @jointly
+    def work(shards: Mapping[int, Shard]) -> list[np.ndarray]:
+        trains = [
+            shard[TRAIN] if validate else np.concatenate([shard[split] for split in learned_from])
+            for shard in shards.values()
+        ]
+        held_out = [shard[VALIDATION] if validate else shard[VALIDATION][:0] for shard in shards.values()]
+        trained = [dict(enumerate(learners)) for _ in shards]
+        if shuffle_seed:
+            mixed = list(map(shuffled, shards, trains))
+            for team in teams.values():
+                for own, after in zip(trained, trained_per_shard([learners[at] for at in team], mixed, batch_rows)):
+                    own.update(zip(team, after))
+        return list(map(summary, trains, held_out, map(dict.values, trained)))
+
     ends = np.cumsum([3 + 3 * len(learner.weights) for learner in learners])
     averaged, losses = [], []
     for learner, sums in zip(learners, np.split(examples.sum(work), ends[:-1])):

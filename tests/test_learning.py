@@ -108,6 +108,22 @@ def test_many_shards_are_added_up_in_a_tree(examples, monkeypatch):
     assert list(total) == [2**examples.shards - 1, 8_000, 2_000]
 
 
+def test_small_shards_share_tasks_without_changing_the_fit(spark, rows, monkeypatch):
+    def tasks_and_fit():
+        with sharded(rows.repartition(4), shard_rows=1100) as examples:
+            fit = short_fit(examples)
+            losses = [(epoch.loss, epoch.val_loss) for epoch in fit.epochs]
+            return examples.blocks.rdd.getNumPartitions(), (losses, list(fit.model.weights))
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(shards, "FAN_IN", 4)
+    tasks, in_whole_teams = tasks_and_fit()
+    assert tasks == 3
+    for task_rows, tasks in [(3300, 4), (1000, 11)]:
+        monkeypatch.setattr(shards, "TASK_ROWS", task_rows)
+        assert tasks_and_fit() == (tasks, in_whole_teams)
+
+
 def test_a_stopped_fit_goes_on_from_its_checkpoints(examples, unbroken, workspace, monkeypatch):
     passes, plain_sum = [], ShardedExamples.sum
 

@@ -75,6 +75,18 @@ def test_stacked_networks_of_different_widths_learn_as_each_would_alone(optimize
         assert stacked.updates == 70 and stacked.weights == pytest.approx(alone.weights, abs=1e-4)
 
 
+@pytest.mark.parametrize("optimizer", network.OPTIMIZERS)
+@pytest.mark.parametrize("shapes", [*([shape] for shape in SHAPES), [(3, 20, 12, 1), (3, 11, 30, 1)]], ids=str)
+def test_shards_of_any_lengths_learn_side_by_side_exactly_as_alone(shapes, optimizer, random):
+    learners = [Learner.starting_at(own, any_weights(own, random), optimizer, 0.01) for own in shapes]
+    shards = [random.normal(size=(rows, 5)).astype(np.float32) for rows in (2200, 1, 2240, 0, 33, 2113)]
+    for shard, team in zip(shards, network.trained_per_shard(learners, shards, 32), strict=True):
+        batches = np.array_split(shard, math.ceil(len(shard) / 32)) if len(shard) else []
+        for alone, stacked in zip(network.trained_together(learners, batches), team, strict=True):
+            assert stacked.updates == len(batches)
+            assert np.array_equal(stacked.weights, alone.weights) and np.array_equal(stacked.moments, alone.moments)
+
+
 def test_a_rebased_model_is_the_same_function(random):
     names = ("a", "b", "c")
     model = Model(Scaler(names, (1.0, 2.0, 3.0), (0.5, -2.0, 1.0)), SHAPES[1], any_weights(SHAPES[1], random))
