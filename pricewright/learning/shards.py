@@ -12,7 +12,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
@@ -27,8 +26,10 @@ SPLITS = (TRAIN, VALIDATION, TEST)
 FAN_IN = 32
 # Shards share a task up to this many rows, so that the fixed cost of a task is small beside its work.
 TASK_ROWS = 1_000_000
+# The most examples in one cached block.
+BLOCK_ROWS = 32_768
 
-# A shard's examples by split, in the form that `network` takes.
+# A shard's examples by split, in the form that `network` takes. They may be read-only.
 Shard = dict[str, np.ndarray]
 # Given a shard's number and its examples, returns a vector.
 ShardWork = Callable[[int, Shard], np.ndarray]
@@ -93,11 +94,14 @@ def shard_examples(
     per_task = max(1, min(per_core, FAN_IN, TASK_ROWS // shard_rows))
 
     inputs = [column.alias(f"_input_{number}") for number, column in enumerate(scaler.columns())]
+    split_no = F.coalesce(*(F.when(F.col("split") == split, number) for number, split in enumerate(SPLITS)))
+    pile = (F.col("_shard") * len(SPLITS) + split_no).alias("_pile")
+    # Spark sorts by a single number several times faster than by two, so the packer parts the shards.
     blocks = (
         rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards)))
         .repartitionById(math.ceil(shards / per_task), F.floor(F.col("_shard") / per_task).cast("int"))
-        .sortWithinPartitions("_shard", key)
-        .select("_shard", "split", *inputs, F.lit(1.0).alias("_one"), label)
+        .sortWithinPartitions(key)
+        .select(pile, *inputs, label)
         .mapInArrow(_packer(precision), "shard int, split string, block binary")
         .persist()
     )
@@ -122,13 +126,19 @@ def jointly(work: JointWork) -> ShardWork:
 
 def _packer(precision: type[np.floating]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piles = defaultdict(list)
         for batch in batches:
-            for shard in batch["_shard"].unique():
-                own = batch.filter(pc.equal(batch["_shard"], shard))
-                for split in own["split"].unique():
-                    columns = own.filter(pc.equal(own["split"], split)).columns[2:]
-                    block = np.column_stack([column.to_numpy() for column in columns]).astype(precision)
-                    yield pa.record_batch({"shard": [shard], "split": [split], "block": [block.tobytes()]})
+            pile_nos, *inputs, labels = (column.to_numpy() for column in batch.columns)
+            order = np.argsort(pile_nos, stable=True)
+            examples = np.column_stack([*inputs, np.ones(len(labels)), labels]).astype(precision).take(order, axis=0)
+            present, starts = np.unique(pile_nos[order], return_index=True)
+            for pile_no, own in zip(present.tolist(), np.split(examples, starts[1:])):
+                piles[pile_no].append(own)
+        for pile_no in sorted(piles):
+            (shard, split_no), examples = divmod(pile_no, len(SPLITS)), np.concatenate(piles.pop(pile_no))
+            for block in np.split(examples, range(BLOCK_ROWS, len(examples), BLOCK_ROWS)):
+                shard_no = pa.array([shard], pa.int32())
+                yield pa.record_batch({"shard": shard_no, "split": [SPLITS[split_no]], "block": [block.tobytes()]})
 
     return pack
 
@@ -136,12 +146,15 @@ def _packer(precision: type[np.floating]):
 def _on_whole_shards(work: ShardWork, example: np.dtype, per_part: int):
     on_all = getattr(work, "jointly", lambda shards: [work(*numbered) for numbered in shards.items()])
 
+    def joined(blocks: list[np.ndarray]) -> np.ndarray:
+        return blocks[0] if len(blocks) == 1 else np.concatenate([np.empty(0, example), *blocks])
+
     def gathered(batches: Iterator[pa.RecordBatch]) -> dict[int, Shard]:
-        blocks = defaultdict(lambda: {split: [np.empty(0, example)] for split in SPLITS})
+        blocks = defaultdict(lambda: {split: [] for split in SPLITS})
         for batch in batches:
             for shard, split, block in zip(*batch.columns):
                 blocks[shard.as_py()][split.as_py()].append(np.frombuffer(block.as_buffer(), example))
-        return {no: {split: np.concatenate(own) for split, own in blocks.pop(no).items()} for no in sorted(blocks)}
+        return {no: {split: joined(own) for split, own in blocks.pop(no).items()} for no in sorted(blocks)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker collects garbage after each task. Sparing it the imported modules saves about 40 ms every time.

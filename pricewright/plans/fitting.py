@@ -127,7 +127,8 @@ def cross_validate_network(
     # Each fold takes its share of what the earlier ones have left, and the last one is the rest.
     shares = {str(fold): Fraction(1, folds - fold) for fold in range(folds - 1)}
     fold = F.coalesce(F.col("split").try_cast("int"), F.lit(folds - 1))
-    folded = exact_split(records, "record_id", shares, seed).withColumn("fold", fold)
+    # Stored, because every fit reads the records three times and would clean and divide them anew each time.
+    folded = materialize(exact_split(records, "record_id", shares, seed).withColumn("fold", fold).drop("split"))
 
     def trained_without(left_out: int) -> Model:
         others = folded.where(F.col("fold") != left_out)

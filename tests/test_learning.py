@@ -124,6 +124,19 @@ def test_small_shards_share_tasks_without_changing_the_fit(spark, rows, monkeypa
         assert tasks_and_fit() == (tasks, in_whole_teams)
 
 
+@pytest.mark.parametrize(("block_rows", "blocks"), [(12_000, 9), (2000, 12)])
+def test_examples_are_packed_in_few_blocks_and_in_key_order(rows, configure, monkeypatch, block_rows, blocks):
+    def rising_labels(_shard_no, shard):
+        return [np.sum(np.diff(own[:, -1], prepend=-1) > 0) for own in shard.values()]
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(type(rows.sparkSession.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(shards, "BLOCK_ROWS", block_rows)
+    with sharded(rows.repartition(5).withColumn("label", F.col("id")), shard_rows=4000) as examples:
+        assert examples.blocks.count() == blocks
+        assert list(examples.sum(rising_labels)) == [8000, 2000, 2000]
+
+
 def test_a_stopped_fit_goes_on_from_its_checkpoints(examples, unbroken, workspace, monkeypatch):
     passes, plain_sum = [], ShardedExamples.sum
 

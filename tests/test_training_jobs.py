@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import ModelUnavailableError, TrainingError
 from pricewright.learning.training import NetworkSettings, Schedule, has_stalled
+from pricewright.plans import fitting
 from pricewright.plans.baselines import linear_baseline, tree_baseline
 from pricewright.plans.fitting import (
     checkpoint_to_predictions,
@@ -158,6 +159,20 @@ def test_a_folds_prices_do_not_reach_its_own_predictions(spark, tmp_path):
     assert list(after.predicted_price == before.predicted_price) == list(in_first)
 
 
+def test_the_fits_of_a_cross_validation_do_not_read_the_source_again(spark, tmp_path, monkeypatch):
+    files, plain_fit = [], fitting.fit_new_network
+
+    def noting_the_files(rows, *others):
+        files.extend(rows.inputFiles())
+        return plain_fit(rows, *others)
+
+    monkeypatch.setattr(fitting, "fit_new_network", noting_the_files)
+    data_dir = write_tables(tmp_path, housing_raw=[house(None, record_id=key, price=1.0) for key in range(9)])
+    result = by_key(cross_validate_network(spark, data_dir, folds=3, schedule=Schedule(max_epochs=1)))
+    assert result.fold_no.value_counts().to_dict() == {1: 3, 2: 3, 3: 3}
+    assert files and not any("housing_raw" in file for file in files)
+
+
 def test_the_forest_beats_least_squares(spark, sample_dir):
     result = by_key(tree_baseline(spark, sample_dir))
     assert_beats_least_squares(result, complete_records(sample_dir), HOUSE_COLUMNS, "test_mse")
