@@ -196,7 +196,8 @@ def run_epochs(
     """
     ahead = None
     for number in numbers:
-        learners = ahead or _one_pass(examples, learners, entropy(seed, "shuffle", number), batch_rows, validate)[0]
+        this_epoch = entropy(seed, "shuffle", number)
+        learners = ahead or _one_pass(examples, learners, this_epoch, batch_rows, validate, measure=False)[0]
         next_epoch = entropy(seed, "shuffle", number + 1) if look_ahead and number + 1 in numbers else None
         following, losses = _one_pass(examples, learners, next_epoch, batch_rows, validate)
         ahead = following if next_epoch else None
@@ -227,8 +228,9 @@ def _one_pass(
     shuffle_seed: list[int] | None,
     batch_rows: int,
     validate: bool,
+    measure: bool = True,
 ) -> tuple[list[Learner], list[tuple[float, float | None]]]:
-    """Measure the learners' losses and, given a `shuffle_seed`, also train them for an epoch."""
+    """Measure the learners' losses (NaN without `measure`) and, given a `shuffle_seed`, train them for an epoch."""
     learned_from = (TRAIN,) if validate else (TRAIN, VALIDATION)
     train_rows = sum(examples.counts[split] for split in learned_from)
     validation_rows = examples.counts[VALIDATION] if validate else 0
@@ -243,7 +245,9 @@ def _one_pass(
     def summary(train: np.ndarray, held_out: np.ndarray, trained: Iterable[Learner]) -> np.ndarray:
         results = []
         for before, after in zip(learners, trained):
-            errors = [squared_error(before.layers, before.weights, rows) for rows in (train, held_out)]
+            errors = [
+                squared_error(before.layers, before.weights, rows) if measure else np.nan for rows in (train, held_out)
+            ]
             results += [errors, len(train) * np.concatenate([[after.updates], after.weights, after.moments], axis=None)]
         return np.concatenate(results)
 

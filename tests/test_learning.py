@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pricewright.errors import TrainingError
-from pricewright.learning import shards
+from pricewright.learning import network, shards
 from pricewright.learning.baselines import fit_least_squares
 from pricewright.learning.search import best_trial, run_trials
 from pricewright.learning.shards import ShardedExamples, shard_examples
@@ -69,6 +69,19 @@ def test_looking_ahead_does_not_change_the_fit(examples, unbroken):
     assert [epoch.loss for epoch in seen] == [epoch.loss for epoch in unbroken.epochs]
 
 
+@pytest.mark.parametrize("look_ahead", [False, True])
+def test_each_example_is_measured_once_per_epoch(spark, examples, monkeypatch, look_ahead):
+    measured, plain_error = spark.sparkContext.accumulator(0), network.squared_error
+
+    def counted_error(layers, weights, own):
+        measured.add(len(own))
+        return plain_error(layers, weights, own)
+
+    monkeypatch.setattr(network, "squared_error", counted_error)
+    fit = short_fit(examples, look_ahead=look_ahead)
+    assert measured.value == len(fit.epochs) * 10_000
+
+
 def test_the_label_is_learned_and_the_losses_are_the_models_own(rows, examples, unbroken):
     scored = rows.withColumn("error", unbroken.model.predict(INPUTS) - F.col("label"))
     errors = dict(scored.groupBy("split").agg(F.avg(F.col("error") ** 2)).collect())
