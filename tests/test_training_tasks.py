@@ -41,3 +41,8 @@ def passes(spark, monkeypatch):
 def test_three_fits_in_a_row_share_the_same_few_tasks(spark, data_dir, passes):
     result = by_key(fitting.train_price_model(spark, data_dir, schedule=SMALL_SHARDS))
     assert list(passes) == [(8, 2, 80)] and result.predicted_price.count() == 100
+
+
+def test_a_registered_checkpoint_is_trained_in_few_tasks(spark, data_dir, workspace, passes):
+    result = by_key(fitting.checkpoint_to_predictions(spark, data_dir, schedule=SMALL_SHARDS, workspace=workspace))
+    assert list(passes) == [(10, 2, 100)] and (result.predicted_price == result.last_prediction).sum() == 100
