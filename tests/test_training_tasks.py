@@ -6,7 +6,7 @@ import pytest
 
 from pricewright.learning.shards import ShardedExamples
 from pricewright.learning.training import Schedule
-from pricewright.plans import fitting
+from pricewright.plans import fitting, tuning
 from tests.support import by_key, house, sale, write_tables
 
 SMALL_SHARDS = Schedule(max_epochs=1, shard_rows=10)
@@ -46,3 +46,8 @@ def test_three_fits_in_a_row_share_the_same_few_tasks(spark, data_dir, passes):
 def test_a_registered_checkpoint_is_trained_in_few_tasks(spark, data_dir, workspace, passes):
     result = by_key(fitting.checkpoint_to_predictions(spark, data_dir, schedule=SMALL_SHARDS, workspace=workspace))
     assert list(passes) == [(10, 2, 100)] and (result.predicted_price == result.last_prediction).sum() == 100
+
+
+def test_a_search_and_its_refit_share_the_same_few_tasks(spark, data_dir, passes):
+    result = by_key(tuning.tune_register_predict(spark, data_dir, trials=3, schedule=SMALL_SHARDS))
+    assert list(passes) == [(10, 2, 100)] and result.predicted_price.count() == 100
