@@ -51,3 +51,10 @@ def test_a_registered_checkpoint_is_trained_in_few_tasks(spark, data_dir, worksp
 def test_a_search_and_its_refit_share_the_same_few_tasks(spark, data_dir, passes):
     result = by_key(tuning.tune_register_predict(spark, data_dir, trials=3, schedule=SMALL_SHARDS))
     assert list(passes) == [(10, 2, 100)] and result.predicted_price.count() == 100
+
+
+def test_the_history_is_the_same_on_any_number_of_cores(spark, data_dir, passes, monkeypatch):
+    on_two = by_key(fitting.fit_history(spark, data_dir, schedule=SMALL_SHARDS))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 10)
+    assert by_key(fitting.fit_history(spark, data_dir, schedule=SMALL_SHARDS)).equals(on_two)
+    assert list(passes) == [(10, 2, 100), (10, 10, 100)]
