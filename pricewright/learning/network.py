@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
@@ -31,7 +32,9 @@ CHUNK_ROWS = 1152
 # The moments of a unit that is never active decay towards subnormal numbers, which are very slow to compute with.
 _NEGLIGIBLE_MOMENT, _UPDATES_BETWEEN_FLUSHES = 1e-30, 64
 # Weights updated at a time: enough to make the cost of a NumPy call small, few enough for the processor's cache.
-STACK_WEIGHTS = 60_000
+STACK_WEIGHTS = 30_000
+# Single-precision numbers in one line of the processor's cache.
+_LINE = 16
 
 
 def layer_matrices(layers: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
@@ -61,21 +64,20 @@ def predict(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> n
     count, matrices = inputs.shape[1], layer_matrices(layers, weights)
     examples = np.zeros(((count // CHUNK_ROWS + 1) * CHUNK_ROWS, len(inputs) + 2), order="F")
     examples[:count, :-2], examples[:, -2] = inputs.T, 1
-    return np.concatenate([_forward(matrices, chunk)[1][0] for chunk in _chunks(examples)])[:count]
+    return np.concatenate([errors[0] for _, errors in _forward(matrices, examples)])[:count]
 
 
 def squared_error(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> float:
     """The summed squared error over the examples."""
     matrices = layer_matrices(layers, weights.astype(examples.dtype))
-    return sum(np.square(_forward(matrices, chunk)[1], dtype=float).sum() for chunk in _chunks(examples))
+    return sum(np.square(errors, dtype=float).sum() for _, errors in _forward(matrices, examples))
 
 
 def error_and_gradient(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> tuple[float, np.ndarray]:
     """The summed squared error and its gradient. The rectifier's slope at 0 is taken as 0."""
     matrices = layer_matrices(layers, weights.astype(examples.dtype))
     error, half_gradient = 0.0, np.zeros(len(weights))
-    for chunk in _chunks(examples):
-        layer_inputs, slope = _forward(matrices, chunk)
+    for layer_inputs, slope in _forward(matrices, examples):
         error += float(np.vdot(slope, slope))
         parts = []
         for depth in reversed(range(len(matrices))):
@@ -87,48 +89,45 @@ def error_and_gradient(layers: Sequence[int], weights: np.ndarray, examples: np.
     return error, 2 * half_gradient
 
 
-def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """What each layer is fed, and the errors, with one column per example.
+def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """For each chunk, what each layer is fed, and the errors, with one column per example.
 
     Every layer's feed ends in a row of ones, so a single product applies weights and biases.
+    The next chunk overwrites the feeds.
     """
-    layer_inputs = [examples[:, :-1].T]
-    for matrix in matrices[:-1]:
-        hidden = np.zeros((matrix.shape[1] + 1, len(examples)), examples.dtype)
-        hidden[-1] = 1
+    for rows, chunks in groupby(_chunks(examples), len):
+        hidden = [np.ones((matrix.shape[1] + 1, rows), examples.dtype) for matrix in matrices[:-1]]
         # NumPy compares with an array of zeros several times faster than with the number 0.
-        np.maximum(matrix.T @ layer_inputs[-1], hidden[:-1], out=hidden[:-1])
-        layer_inputs.append(hidden)
-    return layer_inputs, matrices[-1].T @ layer_inputs[-1] - examples[:, -1]
+        zeros = np.zeros((max(map(len, hidden), default=0), rows), examples.dtype)
+        steps = [(matrix.T, layer[:-1], zeros[: len(layer) - 1]) for matrix, layer in zip(matrices, hidden)]
+        for chunk in chunks:
+            layer_inputs = [chunk[:, :-1].T, *hidden]
+            for feed, (factors, units, floor) in zip(layer_inputs, steps):
+                np.maximum(np.matmul(factors, feed, out=units), floor, out=units)
+            yield layer_inputs, matrices[-1].T @ layer_inputs[-1] - chunk[:, -1]
 
 
 def _chunks(examples: np.ndarray) -> list[np.ndarray]:
     return [examples[start : start + CHUNK_ROWS] for start in range(0, len(examples), CHUNK_ROWS)]
 
 
-def _adam(slope: np.ndarray, moments: np.ndarray, step_nos: Sequence[int]) -> np.ndarray:
+def _adam(slope: np.ndarray, moments: np.ndarray, step_nos: Sequence[int], spare: np.ndarray) -> np.ndarray:
     """Kingma and Ba (2015); the moments are running means of the gradient and of its square."""
-    (first, second), (mean, square) = ADAM_DECAYS, moments
-    move, spread = slope.copy(), np.square(slope)
-    _blend(mean, move, first)
-    _blend(square, spread, second)
-    np.divide(mean, _weight_so_far(first, step_nos, slope), out=move)
-    np.divide(square, _weight_so_far(second, step_nos, slope), out=spread)
-    np.sqrt(spread, out=spread)
-    spread += EPSILON
-    move /= spread
-    return move
-
-
-def _adadelta(slope: np.ndarray, moments: np.ndarray, _step_nos: Sequence[int]) -> np.ndarray:
+    (first, second), mean, square = ADAM_DECAYS, moments[0], moments[1]
+    _blend(square, np.square(slope, out=spare), second)
+    np.sqrt(_unbiased(square, second, step_nos, spare), out=spare)
+    spare += EPSILON
+    _blend(mean, slope, first)
+    return np.divide(_unbiased(mean, first, step_nos, slope), spare, out=slope)
+
+
+def _adadelta(slope: np.ndarray, moments: np.ndarray, _step_nos: Sequence[int], spare: np.ndarray) -> np.ndarray:
     """Zeiler (2012); the moments are running means of the squared gradient and of the squared move."""
-    spare, move = np.square(slope), moments[1] + EPSILON
-    _blend(moments[0], spare, ADADELTA_DECAY)
-    np.sqrt(move, out=move)
-    move *= slope
-    move /= np.sqrt(np.add(moments[0], EPSILON, out=spare), out=spare)
-    _blend(moments[1], np.square(move, out=spare), ADADELTA_DECAY)
-    return move
+    _blend(moments[0], np.square(slope, out=spare), ADADELTA_DECAY)
+    slope *= np.sqrt(np.add(moments[1], EPSILON, out=spare), out=spare)
+    slope /= np.sqrt(np.add(moments[0], EPSILON, out=spare), out=spare)
+    _blend(moments[1], np.square(slope, out=spare), ADADELTA_DECAY)
+    return slope
 
 
 def _blend(running_mean: np.ndarray, latest: np.ndarray, decay: float) -> None:
@@ -138,14 +137,16 @@ def _blend(running_mean: np.ndarray, latest: np.ndarray, decay: float) -> None:
     running_mean += latest
 
 
-def _weight_so_far(decay: float, step_nos: Sequence[int], like: np.ndarray) -> float | np.ndarray:
-    """What all values in a running mean weigh together; if the step numbers differ, per entry of `like`."""
-    if min(step_nos) == max(step_nos):
-        return 1 - decay ** step_nos[0]
-    return np.array([1 - decay**step_no for step_no in step_nos], like.dtype, ndmin=like.ndim).T
+def _unbiased(running_mean: np.ndarray, decay: float, step_nos: Sequence[int], spare: np.ndarray) -> np.ndarray:
+    """The running mean over what all its values weigh together, given one step number or one for each row."""
+    least = running_mean.dtype.type(1 - decay ** min(step_nos))
+    if least == 1:
+        return running_mean
+    weights = least if len(step_nos) == 1 else np.array([[1 - decay**no] for no in step_nos], running_mean.dtype)
+    return np.divide(running_mean, weights, out=spare)
 
 
-# A rule updates the moments in place and returns the move.
+# A rule updates the moments in place and returns the move. It overwrites the slope and a spare array of that shape.
 # In the order of the indexes under which logged searches may name them.
 UPDATE_RULES = {"Adadelta": _adadelta, "Adam": _adam}
 OPTIMIZERS = tuple(UPDATE_RULES)
@@ -168,7 +169,7 @@ class Learner(NamedTuple):
     def stepped(self, slope: np.ndarray) -> Learner:
         """The learner after one update along the gradient `slope`."""
         moments = self.moments.astype(float)
-        move = UPDATE_RULES[self.optimizer](slope, moments, [self.updates + 1])
+        move = UPDATE_RULES[self.optimizer](slope.copy(), moments, [self.updates + 1], np.empty_like(slope))
         weights = self.weights - self.learning_rate * move
         return Learner(self.layers, weights, self.optimizer, self.learning_rate, moments, self.updates + 1)
 
@@ -178,7 +179,7 @@ def trained_together(learners: Sequence[Learner], batches: Iterable[np.ndarray])
 
     They must agree in depth, optimizer and updates so far.
     """
-    stack = _Stack(learners, copies=1)
+    stack = _Stack(learners, copies=1, top_width=max(learner.layers[-2] for learner in learners))
     for _, alike in groupby(batches, len):
         stack.train({0: np.array(list(alike))})
     return stack.learners(0)
@@ -190,14 +191,19 @@ def trained_per_shard(
     """For each shard of examples, what `trained_together` makes of the learners, to the last digit.
 
     A shard is cut into the fewest batches of at most `batch_rows`, as equal as can be and the longer ones first.
+    A stack is filled with shards before it takes a second learner, because shards share all of its calls.
     """
-    at_once = math.ceil(STACK_WEIGHTS / (len(learners) * max(len(learner.weights) for learner in learners)))
-    trained = []
-    for some in batched(shards, at_once):
-        stack, cut = _Stack(learners, len(some)), [_batches_by_size(shard, batch_rows) for shard in some]
-        for size in sorted(set().union(*cut), reverse=True):
-            stack.train({copy: batches[size] for copy, batches in enumerate(cut) if size in batches})
-        trained += map(stack.learners, range(len(some)))
+    top_width = max(learner.layers[-2] for learner in learners)
+    room = math.ceil(STACK_WEIGHTS / np.mean([len(learner.weights) for learner in learners]))
+    cut, trained = [_batches_by_size(shard, batch_rows) for shard in shards], [[] for _ in shards]
+    for places in batched(range(len(shards)), room):
+        some = [cut[place] for place in places]
+        for team in batched(learners, room // len(places)):
+            stack = _Stack(team, len(places), top_width)
+            for size in sorted(set().union(*some), reverse=True):
+                stack.train({copy: batches[size] for copy, batches in enumerate(some) if size in batches})
+            for copy, place in enumerate(places):
+                trained[place] += stack.learners(copy)
     return trained
 
 
@@ -209,84 +215,149 @@ def _batches_by_size(examples: np.ndarray, batch_rows: int) -> dict[int, np.ndar
     return {rows: part.reshape(-1, rows, part.shape[1]) for rows, part in parts if len(part)}
 
 
+def _aligned(*shape: int) -> np.ndarray:
+    """Single-precision zeros that start on a cache line, where vector instructions are fastest."""
+    memory = np.zeros(math.prod(shape) + _LINE, np.float32)
+    start = -(memory.ctypes.data // memory.itemsize) % _LINE
+    return memory[start : start + math.prod(shape)].reshape(shape)
+
+
+def _shaped_like(like: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    return memory[: like.size].reshape(like.shape)
+
+
 class _Stack:
-    """Copies of a team of learners, stacked so that one NumPy call serves all. Each copy has its own batches.
+    """Copies of a team of learners, stacked so that one NumPy call serves many. Each copy has its own batches.
 
-    Narrower networks are filled up with units of zero weights, which no gradient ever reaches.
+    A copy holds the hidden layers of every learner at their own widths, and then all output layers. Only those
+    are filled up, to `top_width` inputs, with zero weights that no gradient ever reaches. A network's matrices
+    are laid out alike in a stack of any size, because their layout decides the order in which BLAS adds.
     """
 
-    def __init__(self, team: Sequence[Learner], copies: int) -> None:
-        self.team, self.updates = team, np.full(copies, team[0].updates)
-        self.layers = np.max([learner.layers for learner in team], axis=0).tolist()
-        self.in_use = np.zeros((len(team), sum((inputs + 1) * units for inputs, units in pairwise(self.layers))), bool)
-        for learner, flags in zip(team, self.in_use):
-            for matrix, (inputs, units) in zip(layer_matrices(self.layers, flags), pairwise(learner.layers)):
-                matrix[:inputs, :units] = matrix[-1, :units] = True
-        # The weights and both moments, each by copy and learner.
-        self.state = np.zeros((3, copies, *self.in_use.shape), np.float32)
-        self.state[..., self.in_use] = np.hstack([[learner.weights, *learner.moments] for learner in team])[:, None]
+    def __init__(self, team: Sequence[Learner], copies: int, top_width: int) -> None:
+        self.team, self.top_width, self.updates = team, top_width, np.full(copies, team[0].updates)
+        hidden_sizes = [len(learner.weights) - learner.layers[-2] - 1 for learner in team]
+        self.ends = np.cumsum([*hidden_sizes, len(team) * (top_width + 1)])
+        size = math.ceil(self.ends[-1] / _LINE) * _LINE
+        self.places = [
+            np.concatenate([hidden, output[: learner.layers[-2]], output[-1]], axis=None)
+            for learner, hidden, output in zip(team, *self._parts(np.arange(size)))
+        ]
+        # The weights and both moments, each by copy.
+        self.state, self.rates = np.zeros((3, copies, size), np.float32), np.zeros(size, np.float32)
+        for learner, own in zip(team, self.places):
+            self.state[..., own] = np.array([learner.weights, *learner.moments])[:, None]
+            self.rates[own] = learner.learning_rate
 
     def learners(self, copy: int) -> list[Learner]:
         state, updates = self.state[:, copy], int(self.updates[copy])
         return [
-            learner._replace(weights=state[0, at, own], moments=state[1:, at, own], updates=updates)
-            for at, (learner, own) in enumerate(zip(self.team, self.in_use))
+            learner._replace(weights=state[0, own], moments=state[1:, own], updates=updates)
+            for learner, own in zip(self.team, self.places)
         ]
 
     def train(self, batches: Mapping[int, np.ndarray]) -> None:
-        """Update the numbered copies once per batch of theirs. All batches have the same size."""
-        for start, stop in pairwise(sorted({0, *map(len, batches.values())})):
-            busy = [copy for copy, own in batches.items() if len(own) >= stop]
-            self._train_in_step(busy, np.stack([batches[copy][start:stop] for copy in busy], axis=1))
-
-    def _train_in_step(self, copies: list[int], steps: np.ndarray) -> None:
-        state, updates = self.state.take(copies, axis=1), self.updates[copies].tolist()
-        weights, moments, rule = state[0], state[1:], UPDATE_RULES[self.team[0].optimizer]
-        rates = np.full_like(weights, [[learner.learning_rate] for learner in self.team])
-        slopes_on = _slope_function(self.layers, weights, batch_rows=steps.shape[2])
-        for batches in steps[:, :, None]:
-            updates = [count + 1 for count in updates]
-            move = rule(slopes_on(batches), moments, updates)
+        """Update the numbered copies once per batch of theirs. All batches have the same size.
+
+        A copy is saved after its last batch. Its place then runs idle, which costs less than a new, smaller stack.
+        """
+        busy = sorted(batches, key=lambda copy: len(batches[copy]), reverse=True)
+        queues, updates = [iter(batches[copy]) for copy in busy], self.updates[busy]
+        state = self.state.take(busy, axis=1, out=_aligned(3, len(busy), len(self.rates)))
+        current = _aligned(len(busy), *batches[busy[0]].shape[1:])
+        update, rows = self._update_function(state, updates, current), current.reshape(-1, current.shape[2])
+        for step_no in range(1, len(batches[busy[0]]) + 1):
+            np.concatenate([*map(next, queues[: len(busy)])], out=rows[: len(busy) * current.shape[1]])
+            update(step_no)
+            while busy and len(batches[busy[-1]]) == step_no:
+                copy = busy.pop()
+                self.state[:, copy] = state[:, len(busy)]
+                self.updates[copy] += step_no
+
+    def _parts(self, values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Views of each learner's hidden layers as a flat vector, and of all output layers as one-column matrices."""
+        *hidden, output, _ = np.split(values, self.ends, axis=-1)
+        return hidden, output.reshape(*values.shape[:-1], len(self.team), -1, 1)
+
+    def _update_function(self, state: np.ndarray, earlier: np.ndarray, batches: np.ndarray) -> Callable[[int], None]:
+        """Makes the n-th update after each copy's `earlier` ones, on whatever `batches` holds by then."""
+        weights, moments, slopes = state[0], state[1:], _aligned(*state.shape[1:])
+        widest = max(self.top_width, *(max(learner.layers) + 1 for learner in self.team))
+        # One array holds all intermediate results in turn, so that it stays in the processor's cache.
+        memory = _aligned(max(slopes.size, math.prod(batches.shape[:2]) * len(self.team) * widest))
+        calls, spare = self._slope_calls(weights, batches, slopes, memory), _shaped_like(slopes, memory)
+        rule = UPDATE_RULES[self.team[0].optimizer]
+        rates = self.rates[0] if len(self.team) == 1 else self.rates
+        counts = (earlier if np.ptp(earlier) else earlier[:1]).tolist()
+        turns = -earlier % _UPDATES_BETWEEN_FLUSHES
+        flushed = {turn: (turns == turn)[:, None] for turn in set(turns.tolist())}
+
+        def update(step_no: int) -> None:
+            for call in calls:
+                call()
+            move = rule(slopes, moments, [count + step_no for count in counts], spare)
             move *= rates
-            weights -= move
-            for place, count in enumerate(updates):
-                if count % _UPDATES_BETWEEN_FLUSHES == 0:
-                    own = moments[:, place]
-                    own[np.abs(own) < _NEGLIGIBLE_MOMENT] = 0
-        self.state[:, copies], self.updates[copies] = state, updates
-
-
-def _slope_function(layers: Sequence[int], weights: np.ndarray, batch_rows: int) -> Callable[[np.ndarray], np.ndarray]:
-    """From one batch per copy to the gradients of their mean squared errors, at the stack's current `weights`.
-
-    All calls share their arrays, so each result is overwritten by the next. A network's matrices are laid
-    out alike in a stack of any size, because their layout decides the order in which BLAS adds.
-    """
-    slopes = np.empty_like(weights)
-    matrices, slope_matrices = layer_matrices(layers, weights), layer_matrices(layers, slopes)
-    factors, factor_slopes = ([matrix[..., :-1, :] for matrix in each] for each in (matrices, slope_matrices))
-    biases, bias_slopes = ([matrix[..., -1:, :] for matrix in each] for each in (matrices, slope_matrices))
-    shapes = [(*weights.shape[:-1], batch_rows, units) for units in layers[1:-1]]
-    hidden, zeros = ([np.zeros(shape, weights.dtype) for shape in shapes] for _ in range(2))
-
-    def slopes_on(batches: np.ndarray) -> np.ndarray:
-        feeds = [batches[..., :-2], *hidden]
-        for depth, output in enumerate(hidden):
-            np.matmul(feeds[depth], factors[depth], out=output)
-            output += biases[depth]
-            np.maximum(output, zeros[depth], out=output)
-        blame = (feeds[-1] @ factors[-1] + biases[-1] - batches[..., -1:]) * (2 / batch_rows)
-        for depth, feed in reversed(list(enumerate(feeds))):
-            np.matmul(feed.mT, blame, out=factor_slopes[depth])
-            np.add.reduce(blame, axis=-2, keepdims=True, out=bias_slopes[depth])
-            if depth:
-                active = feed > 0
-                if blame.shape[-1] == 1:
-                    # A product over a single unit needs no sums, and `matmul` is slow at it.
-                    blame = np.einsum("clru,cliu->clri", blame, factors[depth], out=feed)
-                else:
-                    blame = np.matmul(blame, factors[depth].mT, out=feed)
-                blame *= active
-        return slopes
-
-    return slopes_on
+            np.subtract(weights, move, out=weights)
+            if (turn := step_no % _UPDATES_BETWEEN_FLUSHES) in flushed:
+                moments[(np.abs(moments) < _NEGLIGIBLE_MOMENT) & flushed[turn]] = 0
+
+        return update
+
+    def _slope_calls(
+        self, weights: np.ndarray, batches: np.ndarray, slopes: np.ndarray, memory: np.ndarray
+    ) -> list[Callable]:
+        """The calls that fill `slopes` with the gradient of each copy's mean squared error on its batch.
+
+        On the way back, the outputs of a layer's units are overwritten by their blame for the error.
+        """
+        (hidden, output), (hidden_slopes, output_slopes) = self._parts(weights), self._parts(slopes)
+        shapes = [learner.layers[:-1] for learner in self.team]
+        matrices, slope_matrices = (list(zip(*map(layer_matrices, shapes, each))) for each in (hidden, hidden_slopes))
+        layer, feeds, units = batches[:, None, :, :-2], [batches[..., :-1]] * len(shapes), []
+        forward, backward, zeros = [], [], _aligned(len(memory))
+        for depth, (factors, factor_slopes) in enumerate(zip(matrices, slope_matrices), start=1):
+            widths, inputs, units_below = [shape[depth] for shape in shapes], feeds, units
+            layer, feeds = self._layer(*batches.shape[:2], widths, is_top=depth == len(matrices))
+            units = [feed[..., :width] for feed, width in zip(feeds, widths)]
+            active, gate = np.empty(layer.shape, bool), _shaped_like(layer, memory)
+            forward += [partial(np.matmul, *operands) for operands in zip(inputs, factors, units)]
+            forward.append(partial(np.maximum, layer, _shaped_like(layer, zeros), out=layer))
+            forward.append(partial(np.greater, layer, 0, active))
+            back = [partial(np.copyto, gate, active.view(np.uint8)), partial(np.multiply, layer, gate, layer)]
+            back += [partial(np.matmul, feed.mT, *others) for feed, *others in zip(inputs, units, factor_slopes)]
+            for blame, matrix, blame_below in zip(units, factors, units_below):
+                # BLAS takes longer over a transposed right side than it takes to copy it.
+                turned = _shaped_like(matrix[:, :-1].mT, memory)
+                back += [partial(np.copyto, turned, matrix[:, :-1].mT), partial(np.matmul, blame, turned, blame_below)]
+            backward = back + backward
+
+        # A product over a single unit needs no sums and `matmul` is slow at it, so it gets a second one of zeros.
+        blames, factors = (_aligned(*output.shape[:2], 2, size) for size in layer.shape[2:])
+        blame = _aligned(*output.shape[:2], batches.shape[1], 1)
+        forward += [
+            partial(np.matmul, layer, output[..., :-1, :], blame),
+            partial(np.add, blame, output[..., -1:, :], blame),
+            partial(np.subtract, blame, batches[:, None, :, -1:], blame),
+            partial(np.multiply, blame, 2 / batches.shape[1], blame),
+            partial(np.matmul, layer.mT, blame, output_slopes[..., :-1, :]),
+            partial(np.add.reduce, blame, axis=-2, keepdims=True, out=output_slopes[..., -1:, :]),
+        ]
+        handing_down = [
+            partial(np.copyto, blames[..., 0, :], blame[..., 0]),
+            partial(np.copyto, factors[..., 0, :], output[..., :-1, 0]),
+            partial(np.matmul, blames.mT, factors, layer),
+        ]
+        return forward + handing_down + backward if backward else forward
+
+    def _layer(self, copies: int, rows: int, widths: list[int], is_top: bool) -> tuple[np.ndarray, list[np.ndarray]]:
+        """An array for what one hidden layer of all learners feeds to the next, and each learner's view of it.
+
+        Below the top, a view ends in a column of ones, so that the products take care of the biases as well.
+        """
+        if is_top:
+            layer = _aligned(copies, len(widths), rows, self.top_width)
+            return layer, list(layer.swapaxes(0, 1))
+        ends = np.cumsum([copies * rows * (width + 1) for width in widths])
+        layer = _aligned(ends[-1])
+        layer.fill(1)
+        return layer, [part.reshape(copies, rows, -1) for part in np.split(layer, ends[:-1])]

@@ -5,16 +5,18 @@ from __future__ import annotations
 import gc
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pricewright.errors import TrainingError
 from pricewright.operators.scaling import Scaler
@@ -26,6 +28,8 @@ SPLITS = (TRAIN, VALIDATION, TEST)
 FAN_IN = 32
 # Shards share a task up to this many rows, so that the fixed cost of a task is small beside its work.
 TASK_ROWS = 1_000_000
+# Full tasks are the cheapest, so they are kept until the busiest core has this many times its share of the shards.
+MAX_OVERLOAD = 1.2
 # The most examples in one cached block.
 BLOCK_ROWS = 32_768
 
@@ -33,10 +37,8 @@ BLOCK_ROWS = 32_768
 Shard = dict[str, np.ndarray]
 # Given a shard's number and its examples, returns a vector.
 ShardWork = Callable[[int, Shard], np.ndarray]
-# Given some shards by their numbers, returns their vectors in the same order.
-JointWork = Callable[[Mapping[int, Shard]], list[np.ndarray]]
-
-_PART_SCHEMA = StructType().add("part", IntegerType()).add("vector", BinaryType())
+# Given some shards with their numbers, which can be gone through once, returns their vectors by number.
+JointWork = Callable[[Iterable[tuple[int, Shard]]], dict[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,13 @@ class ShardedExamples:
     Shards, their order and the order of all sums depend on the rows alone, not on their layout
     or the cluster. The same rows therefore train the same model, also when a task is lost.
     A task holds `shards_per_task` consecutive shards, which has no bearing on any result.
+
+    Passes read the rows of `blocks` from `cached`, where they lie in the form in which Python takes them.
+    A cached DataFrame would be decoded and turned into Arrow batches again in every pass.
     """
 
     blocks: DataFrame
+    cached: RDD
     shards: int
     counts: dict[str, int]
     scaler: Scaler
@@ -60,14 +66,15 @@ class ShardedExamples:
         example = np.dtype((self.precision, len(self.scaler.features) + 2))
         # A task that holds a whole team adds it up on the spot, in the same order as after a shuffle.
         per_part = FAN_IN if self.shards_per_task == FAN_IN else 1
-        parts = self.blocks.mapInArrow(_on_whole_shards(work, example, per_part), _PART_SCHEMA)
+        parts, added = self.cached.mapPartitions(_on_whole_shards(work, example, per_part)), _adder()
         remaining = math.ceil(self.shards / per_part)
         while remaining > FAN_IN:
-            teams = parts.withColumn("team", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("team")
-            parts = teams.applyInArrow(_team_adder(), _PART_SCHEMA)
             remaining = math.ceil(remaining / FAN_IN)
-        with np.errstate(all="ignore"):
-            return np.sum([np.frombuffer(vector) for _, vector in sorted(parts.collect())], axis=0)
+            tasks = min(remaining, parts.context.defaultParallelism)
+            parts = parts.groupBy(lambda part: part[0] // FAN_IN, tasks).mapValues(added)
+        total = added(parts.collect())
+        parts.cleanShuffleDependencies()
+        return total
 
 
 @contextmanager
@@ -90,25 +97,33 @@ def shard_examples(
     if not counts[TRAIN]:
         raise TrainingError("there are no complete rows to train on")
     shards = math.ceil(sum(counts.values()) / shard_rows)
-    per_core = math.ceil(shards / rows.sparkSession.sparkContext.defaultParallelism)
-    per_task = max(1, min(per_core, FAN_IN, TASK_ROWS // shard_rows))
+    per_task = _shards_per_task(shards, shard_rows, rows.sparkSession.sparkContext.defaultParallelism)
 
-    inputs = [column.alias(f"_input_{number}") for number, column in enumerate(scaler.columns())]
+    kind = "float" if precision == np.float32 else "double"
+    values = [column.cast(kind).alias(f"value_{no}") for no, column in enumerate([*scaler.columns(), F.col(label)])]
     split_no = F.coalesce(*(F.when(F.col("split") == split, number) for number, split in enumerate(SPLITS)))
-    pile = (F.col("_shard") * len(SPLITS) + split_no).alias("_pile")
-    # Spark sorts by a single number several times faster than by two, so the packer parts the shards.
+    pile = F.pmod(F.hash(key), F.lit(shards)) * len(SPLITS) + split_no
+    # The packer sorts, because a pile fits the processor's cache and the rows of a whole task do not.
     blocks = (
-        rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards)))
-        .repartitionById(math.ceil(shards / per_task), F.floor(F.col("_shard") / per_task).cast("int"))
-        .sortWithinPartitions(key)
-        .select(pile, *inputs, label)
-        .mapInArrow(_packer(precision), "shard int, split string, block binary")
-        .persist()
+        rows.select(pile.alias("pile"), F.col(key).alias("key"), *values)
+        .repartitionById(math.ceil(shards / per_task), F.floor(F.col("pile") / (per_task * len(SPLITS))).cast("int"))
+        .mapInArrow(_packer(), "shard int, split string, block binary")
     )
+    cached = blocks.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield ShardedExamples(blocks, shards, counts, scaler, precision, per_task)
+        yield ShardedExamples(blocks, cached, shards, counts, scaler, precision, per_task)
     finally:
-        blocks.unpersist()
+        cached.unpersist()
+
+
+def _shards_per_task(shards: int, shard_rows: int, cores: int) -> int:
+    """As many as a task may hold or, if the last tasks would then leave many cores idle, an even share."""
+    most = max(1, min(FAN_IN, TASK_ROWS // shard_rows))
+    full_waves, left = divmod(shards, most * cores)
+    busiest = full_waves * most + min(left, most)
+    if full_waves and busiest <= MAX_OVERLOAD * math.ceil(shards / cores):
+        return most
+    return math.ceil(shards / ((full_waves + 1) * cores))
 
 
 # The task functions are closures, because those are shipped whole and need no package on the executors.
@@ -118,24 +133,27 @@ def jointly(work: JointWork) -> ShardWork:
     """Work that a task does for all of its shards at once. No shard's vector may depend on the other shards."""
 
     def alone(shard_no: int, shard: Shard) -> np.ndarray:
-        return work({shard_no: shard})[0]
+        return work([(shard_no, shard)])[shard_no]
 
     alone.jointly = work
     return alone
 
 
-def _packer(precision: type[np.floating]):
+def _packer():
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piles = defaultdict(list)
         for batch in batches:
-            pile_nos, *inputs, labels = (column.to_numpy() for column in batch.columns)
+            pile_nos, *inputs, labels = (column.to_numpy() for column in batch.drop_columns("key").columns)
             order = np.argsort(pile_nos, stable=True)
-            examples = np.column_stack([*inputs, np.ones(len(labels)), labels]).astype(precision).take(order, axis=0)
+            keys = batch["key"].take(order)
+            examples = np.column_stack([*inputs, np.ones_like(labels), labels]).take(order, axis=0)
             present, starts = np.unique(pile_nos[order], return_index=True)
-            for pile_no, own in zip(present.tolist(), np.split(examples, starts[1:])):
-                piles[pile_no].append(own)
+            for pile_no, (start, stop) in zip(present.tolist(), pairwise([*starts.tolist(), len(order)])):
+                piles[pile_no].append((keys[start:stop], examples[start:stop]))
         for pile_no in sorted(piles):
-            (shard, split_no), examples = divmod(pile_no, len(SPLITS)), np.concatenate(piles.pop(pile_no))
+            (shard, split_no), (keys, parts) = divmod(pile_no, len(SPLITS)), zip(*piles.pop(pile_no))
+            by_key = pc.array_sort_indices(pa.concat_arrays(keys), null_placement="at_start")
+            examples = np.concatenate(parts).take(by_key.to_numpy().astype(int), axis=0)
             for block in np.split(examples, range(BLOCK_ROWS, len(examples), BLOCK_ROWS)):
                 shard_no = pa.array([shard], pa.int32())
                 yield pa.record_batch({"shard": shard_no, "split": [SPLITS[split_no]], "block": [block.tobytes()]})
@@ -144,38 +162,33 @@ def _packer(precision: type[np.floating]):
 
 
 def _on_whole_shards(work: ShardWork, example: np.dtype, per_part: int):
-    on_all = getattr(work, "jointly", lambda shards: [work(*numbered) for numbered in shards.items()])
+    on_all = getattr(work, "jointly", lambda shards: {no: work(no, shard) for no, shard in shards})
 
     def joined(blocks: list[np.ndarray]) -> np.ndarray:
         return blocks[0] if len(blocks) == 1 else np.concatenate([np.empty(0, example), *blocks])
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> dict[int, Shard]:
-        blocks = defaultdict(lambda: {split: [] for split in SPLITS})
-        for batch in batches:
-            for shard, split, block in zip(*batch.columns):
-                blocks[shard.as_py()][split.as_py()].append(np.frombuffer(block.as_buffer(), example))
-        return {no: {split: joined(own) for split, own in blocks.pop(no).items()} for no in sorted(blocks)}
+    def gathered(blocks: Iterable[tuple[int, str, bytes]]) -> Shard:
+        by_split = {split: [] for split in SPLITS}
+        for _, split, block in blocks:
+            by_split[split].append(np.frombuffer(block, example))
+        return {split: joined(own) for split, own in by_split.items()}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(blocks: Iterable[tuple[int, str, bytes]]) -> list[tuple[int, np.ndarray]]:
         # A worker collects garbage after each task. Sparing it the imported modules saves about 40 ms every time.
         if not gc.get_freeze_count():
             gc.freeze()
-        shards = gathered(batches)
-        if not shards:
-            return
         with np.errstate(all="ignore"):
-            vectors = dict(zip(shards, on_all(shards), strict=True))
-            parts = groupby(shards, lambda no: no // per_part)
-            sums = {part: np.sum([vectors[no] for no in own], axis=0, dtype=float).tobytes() for part, own in parts}
-        yield pa.record_batch({"part": pa.array(list(sums), pa.int32()), "vector": list(sums.values())})
+            # The packer has put the blocks in the order of their shards, so each shard is handed on as it arrives.
+            vectors = on_all((no, gathered(own)) for no, own in groupby(blocks, itemgetter(0)))
+            parts = groupby(vectors, lambda no: no // per_part)
+            return [(part, np.sum([vectors[no] for no in own], axis=0, dtype=float)) for part, own in parts]
 
     return run
 
 
-def _team_adder():
-    def add(team: pa.Table) -> pa.Table:
-        vectors = [np.frombuffer(vector.as_buffer()) for vector in team.sort_by("part")["vector"]]
+def _adder():
+    def add(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
         with np.errstate(all="ignore"):
-            return pa.table({"part": team["team"][:1], "vector": [np.sum(vectors, axis=0).tobytes()]})
+            return np.sum([vector for _, vector in sorted(parts, key=itemgetter(0))], axis=0)
 
     return add

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import chain
 
@@ -27,10 +27,13 @@ from pricewright.learning.shards import Shard, ShardedExamples, jointly, shard_e
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
 from pricewright.parameters import require_positive
+from pricewright.session import prefetched
 
 log = logging.getLogger(__name__)
 
 PATIENCE = 3
+# How far training may get ahead while an epoch is being saved and reported.
+EPOCHS_AHEAD = 4
 
 
 @dataclass(frozen=True)
@@ -115,17 +118,18 @@ def fit_network(
     """Train until the schedule ends the fit, and tell `on_epoch` of each epoch as soon as it is measured.
 
     Without `validate`, the validation rows are trained on as well. With `checkpoints`, every epoch
-    is saved, and a fit that was stopped goes on after its last saved one. For `look_ahead`, see `run_epochs`.
+    is saved, and a fit that was stopped goes on after its last saved one. With `look_ahead`, training
+    goes on while an epoch is saved and reported; see also `run_epochs`.
     """
     saved = checkpoints.load() if checkpoints else []
     start, numbers = saved[-1].learner if saved else learner, range(len(saved) + 1, schedule.max_epochs + 1)
     passes = run_epochs(examples, [start], seed, numbers, schedule.batch_rows, validate, look_ahead)
-    further = _epochs_until_stop(passes, saved, schedule)
-    epochs = []
-    for epoch in chain(saved, checkpoints.saving(further, examples.scaler) if checkpoints else further):
-        epochs.append(epoch)
-        if on_epoch:
-            on_epoch(epoch)
+    epochs, ahead = [], EPOCHS_AHEAD if look_ahead else 0
+    with prefetched(examples.blocks.sparkSession, _epochs_until_stop(passes, saved, schedule), ahead) as further:
+        for epoch in chain(saved, checkpoints.saving(further, examples.scaler) if checkpoints else further):
+            epochs.append(epoch)
+            if on_epoch:
+                on_epoch(epoch)
     last = epochs[-1]
     log.info("fit ended after %d epochs with a training loss of %.6g", last.number, last.loss)
     return Fit(epochs, Model(examples.scaler, last.learner.layers, last.learner.weights))
@@ -242,29 +246,30 @@ def _one_pass(
     def shuffled(shard_no: int, train: np.ndarray) -> np.ndarray:
         return train.take(np.random.default_rng([*shuffle_seed, shard_no]).permutation(len(train)), axis=0)
 
-    def summary(train: np.ndarray, held_out: np.ndarray, trained: Iterable[Learner]) -> np.ndarray:
+    def errors_on(rows: np.ndarray) -> list[float]:
+        return [squared_error(each.layers, each.weights, rows) if measure else np.nan for each in learners]
+
+    def summary(rows: int, errors: Iterable[tuple[float, float]], trained: Iterable[Learner]) -> np.ndarray:
         results = []
-        for before, after in zip(learners, trained):
-            errors = [
-                squared_error(before.layers, before.weights, rows) if measure else np.nan for rows in (train, held_out)
-            ]
-            results += [errors, len(train) * np.concatenate([[after.updates], after.weights, after.moments], axis=None)]
+        for pair, after in zip(errors, trained):
+            results += [pair, rows * np.concatenate([[after.updates], after.weights, after.moments], axis=None)]
         return np.concatenate(results)
 
     @jointly
-    def work(shards: Mapping[int, Shard]) -> list[np.ndarray]:
-        trains = [
-            shard[TRAIN] if validate else np.concatenate([shard[split] for split in learned_from])
-            for shard in shards.values()
-        ]
-        held_out = [shard[VALIDATION] if validate else shard[VALIDATION][:0] for shard in shards.values()]
-        trained = [dict(enumerate(learners)) for _ in shards]
-        if shuffle_seed:
-            mixed = list(map(shuffled, shards, trains))
-            for team in teams.values():
-                for own, after in zip(trained, trained_per_shard([learners[at] for at in team], mixed, batch_rows)):
-                    own.update(zip(team, after))
-        return list(map(summary, trains, held_out, map(dict.values, trained)))
+    def work(shards: Iterable[tuple[int, Shard]]) -> dict[int, np.ndarray]:
+        measured, mixed = {}, []
+        # A shard is measured and shuffled while it is in the processor's cache, and only the shuffled copy is kept.
+        for shard_no, shard in shards:
+            train = shard[TRAIN] if validate else np.concatenate([shard[split] for split in learned_from])
+            held_out = shard[VALIDATION] if validate else shard[VALIDATION][:0]
+            measured[shard_no] = len(train), list(zip(errors_on(train), errors_on(held_out)))
+            if shuffle_seed:
+                mixed.append(shuffled(shard_no, train))
+        trained = [dict(enumerate(learners)) for _ in measured]
+        for team in teams.values():
+            for own, after in zip(trained, trained_per_shard([learners[at] for at in team], mixed, batch_rows)):
+                own.update(zip(team, after))
+        return {shard_no: summary(*measured[shard_no], own.values()) for shard_no, own in zip(measured, trained)}
 
     ends = np.cumsum([3 + 3 * len(learner.weights) for learner in learners])
     averaged, losses = [], []

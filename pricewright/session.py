@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,3 +55,23 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with background(spark, threads=max(len(actions), 1)) as submit:
         futures = [submit(action) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def prefetched(spark: SparkSession, items: Iterator[Any], most: int) -> Iterator[Iterator[Any]]:
+    """Yield the same items, of which up to `most` are computed in the background before they are asked for.
+
+    A failure is raised in its item's turn. Leaving the block waits for the item that is under way, and drops the rest.
+    """
+    end, fetch = object(), inheritable_thread_target(spark)(next)
+    pool, waiting = ThreadPoolExecutor(1), deque()
+
+    def following() -> Any:
+        while len(waiting) <= most:
+            waiting.append(pool.submit(fetch, items, end))
+        return waiting.popleft().result()
+
+    try:
+        yield iter(following, end)
+    finally:
+        pool.shutdown(cancel_futures=True)

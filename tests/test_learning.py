@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import count
+from threading import Event
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -14,6 +17,7 @@ from pricewright.learning.search import best_trial, run_trials
 from pricewright.learning.shards import ShardedExamples, shard_examples
 from pricewright.learning.training import NetworkSettings, Schedule, fit_network, training_scaler
 from pricewright.operators.splits import TEST, TRAIN, VALIDATION
+from pricewright.session import prefetched
 from pricewright.tracking.tracker import Tracker
 from tests.support import Stop, restarted
 
@@ -115,6 +119,55 @@ def test_failed_tasks_and_a_lost_cache_do_not_change_the_model(rows, unbroken, m
         assert np.array_equal(short_fit(examples).model.weights, unbroken.model.weights)
 
 
+def test_passes_read_one_cache_without_converting_it_and_it_is_freed(rows, monkeypatch):
+    with sharded(rows) as examples:
+        monkeypatch.setattr(type(rows), "mapInArrow", lambda *_: pytest.fail("the examples are converted again"))
+        assert list(examples.sum(lambda _, shard: list(map(len, shard.values())))) == [8000, 2000, 2000]
+        assert examples.cached.is_cached
+    assert not examples.cached.is_cached
+
+
+def test_examples_that_are_packed_again_in_every_pass_give_the_same_model(rows, unbroken):
+    with sharded(rows.coalesce(2)) as examples:
+        examples.cached.count()
+        examples.cached.unpersist(blocking=True)
+        assert np.array_equal(short_fit(examples).model.weights, unbroken.model.weights)
+
+
+def test_shards_are_dealt_evenly_if_full_tasks_would_leave_a_core_idle(spark, rows, monkeypatch):
+    def tasks_and_weights(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with sharded(rows, shard_rows=1000) as examples:
+            return examples.blocks.rdd.getNumPartitions(), list(short_fit(examples).model.weights)
+
+    monkeypatch.setattr(shards, "FAN_IN", 4)
+    tasks, weights = tasks_and_weights(cores=3)
+    assert tasks == 3 and tasks_and_weights(cores=2) == (4, weights)
+
+
+def test_training_goes_on_while_an_epoch_is_reported(examples, unbroken, monkeypatch):
+    pass_nos, third_pass, plain_sum, waits = count(1), Event(), ShardedExamples.sum, []
+
+    def noted_sum(examples, work):
+        if next(pass_nos) == 3:
+            third_pass.set()
+        return plain_sum(examples, work)
+
+    monkeypatch.setattr(ShardedExamples, "sum", noted_sum)
+    fit = short_fit(examples, on_epoch=lambda epoch: waits.append((epoch.number, third_pass.wait(20))))
+    assert waits == [(1, True), (2, True), (3, True), (4, True)]
+    assert np.array_equal(fit.model.weights, unbroken.model.weights)
+
+
+@pytest.mark.parametrize("most", [0, 3])
+def test_prefetching_is_bounded_and_ends_with_its_block(spark, most):
+    numbers = count()
+    with pytest.raises(Stop), prefetched(spark, numbers, most) as early:
+        assert [next(early), next(early)] == [0, 1]
+        raise Stop
+    assert 2 <= next(numbers) <= 2 + most
+
+
 def test_many_shards_are_added_up_in_a_tree(examples, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
     total = examples.sum(lambda shard_no, shard: [2**shard_no, len(shard["train"]), len(shard["test"])])
