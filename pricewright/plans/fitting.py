@@ -188,21 +188,23 @@ def checkpoint_to_predictions(
     tracker = source.tracker("model_registry")
     data, run, fit = _checkpointed_fit(source, tracker, training_window, seed, settings, schedule)
     version = tracker.register(SALE_MODEL, run.run_id)
-    prediction = tracker.registry().load_version(SALE_MODEL, version).model.predict(SALE_INPUTS)
+    registered = tracker.registry().load_version(SALE_MODEL, version).model
 
     gold = (workspace or Workspace.standard(spark)).table(GOLD, PREDICTIONS_TABLE)
     unseen = source.complete_sales(scoring_window).drop("recorded_at")
-    scored = gold.replace(unseen.withColumn("predicted_price", prediction))
-    learned_from = data.rows.withColumn("predicted_price", prediction)
+    scored = gold.replace(unseen.withColumn("predicted_price", registered.predict(SALE_INPUTS)))
     # Training measures in single precision; this is the error of the very predictions that are returned.
-    best_loss = learned_from.where(F.col("split") == VALIDATION).agg(_mean_squared_error()).first()[0]
-    sales = learned_from.unionByName(scored.withColumn("split", F.lit("score")).select(learned_from.columns))
+    best_loss = data.predicted_by(registered, VALIDATION).agg(_mean_squared_error()).first()[0]
+    # Predictions that are added in one step share a single trip of the rows to Python.
+    last = {"last_prediction": fit.model.predict(SALE_INPUTS)}
+    learned_from = data.rows.withColumns({"predicted_price": registered.predict(SALE_INPUTS), **last})
+    sales = learned_from.unionByName(scored.withColumns({"split": F.lit("score"), **last}).select(learned_from.columns))
     return sales.select(
         "sale_id",
         "split",
         "price",
         "predicted_price",
-        fit.model.predict(SALE_INPUTS).alias("last_prediction"),
+        "last_prediction",
         F.lit(fit.best_epoch.number).alias("best_epoch"),
         F.lit(fit.epochs[-1].number).alias("last_epoch"),
         F.lit(best_loss).alias("best_val_loss"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from pricewright.learning import network
 from pricewright.learning.shards import ShardedExamples
 from pricewright.learning.training import Schedule
 from pricewright.plans import fitting, tuning
@@ -48,6 +49,18 @@ def test_a_registered_checkpoint_is_trained_in_few_tasks(spark, data_dir, worksp
     assert list(passes) == [(10, 2, 100)] and (result.predicted_price == result.last_prediction).sum() == 100
 
 
+def test_a_checkpoints_error_is_measured_on_the_validation_sales_alone(spark, data_dir, workspace, monkeypatch):
+    predicted, plain_predict = spark.sparkContext.accumulator(0), network.predict
+
+    def counted_predict(layers, weights, inputs):
+        predicted.add(inputs.shape[1])
+        return plain_predict(layers, weights, inputs)
+
+    monkeypatch.setattr(network, "predict", counted_predict)
+    fitting.checkpoint_to_predictions(spark, data_dir, schedule=SMALL_SHARDS, workspace=workspace)
+    assert predicted.value == 20
+
+
 def test_a_search_and_its_refit_share_the_same_few_tasks(spark, data_dir, passes):
     result = by_key(tuning.tune_register_predict(spark, data_dir, trials=3, schedule=SMALL_SHARDS))
     assert list(passes) == [(10, 2, 100)] and result.predicted_price.count() == 100
