@@ -87,6 +87,37 @@ def test_shards_of_any_lengths_learn_side_by_side_exactly_as_alone(shapes, optim
             assert np.array_equal(stacked.weights, alone.weights) and np.array_equal(stacked.moments, alone.moments)
 
 
+def test_narrow_networks_are_not_updated_at_the_size_of_the_widest(random, monkeypatch):
+    updated, plain_rule = [], network.UPDATE_RULES["Adam"]
+
+    def counted_rule(slope, *others):
+        updated.append(slope.size)
+        return plain_rule(slope, *others)
+
+    monkeypatch.setitem(network.UPDATE_RULES, "Adam", counted_rule)
+    shapes = [(8, 10, 10, 1), (8, 30, 10, 1), (8, 10, 30, 1)]
+    learners = [Learner.starting_at(own, any_weights(own, random), "Adam", 0.01) for own in shapes]
+    network.trained_per_shard(learners, [random.normal(size=(32, 10)).astype(np.float32)], 32)
+    assert 1 <= sum(updated) / sum(len(learner.weights) for learner in learners) < 1.1
+
+
+@pytest.mark.parametrize("optimizer", network.OPTIMIZERS)
+@pytest.mark.parametrize("stack_weights", [1, 1000, 4000])
+def test_the_size_of_a_stack_changes_no_digit(optimizer, stack_weights, random, monkeypatch):
+    def trained():
+        teams = network.trained_per_shard(learners, shards, 32)
+        return np.hstack([[learner.weights, *learner.moments] for team in teams for learner in team])
+
+    shapes = [(8, 13, 10, 1), (8, 30, 17, 1), (8, 10, 29, 1)]
+    learners = [Learner.starting_at(own, any_weights(own, random), optimizer, 0.001 * own[1]) for own in shapes]
+    shards = [random.normal(size=(rows, 10)).astype(np.float32) for rows in (2200, 2113, 40)]
+    for shard in shards:
+        shard[:, -2] = 1
+    in_one_stack = trained()
+    monkeypatch.setattr(network, "STACK_WEIGHTS", stack_weights)
+    assert np.array_equal(trained(), in_one_stack)
+
+
 def test_a_rebased_model_is_the_same_function(random):
     names = ("a", "b", "c")
     model = Model(Scaler(names, (1.0, 2.0, 3.0), (0.5, -2.0, 1.0)), SHAPES[1], any_weights(SHAPES[1], random))
