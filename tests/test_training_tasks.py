@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 import pytest
 
-from pricewright.learning import network
+from pricewright.learning import checkpoints, network
 from pricewright.learning.shards import ShardedExamples
 from pricewright.learning.training import Schedule
 from pricewright.plans import fitting, tuning
@@ -71,3 +73,24 @@ def test_the_history_is_the_same_on_any_number_of_cores(spark, data_dir, passes,
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 10)
     assert by_key(fitting.fit_history(spark, data_dir, schedule=SMALL_SHARDS)).equals(on_two)
     assert list(passes) == [(10, 2, 100), (10, 10, 100)]
+
+
+def test_a_history_is_trained_on_while_its_checkpoints_are_saved(spark, data_dir, monkeypatch):
+    made, third_pass, waits = [], Event(), []
+    plain_sum, plain_save = ShardedExamples.sum, checkpoints.Checkpoints.save
+
+    def noted_sum(examples, work):
+        made.append(work)
+        if len(made) == 3:
+            third_pass.set()
+        return plain_sum(examples, work)
+
+    def slow_save(own, steps, scaler):
+        waits.append(third_pass.wait(20))
+        plain_save(own, steps, scaler)
+
+    monkeypatch.setattr(ShardedExamples, "sum", noted_sum)
+    monkeypatch.setattr(checkpoints.Checkpoints, "save", slow_save)
+    monkeypatch.setattr(checkpoints, "SECONDS_BETWEEN_WRITES", 0)
+    history = fitting.fit_history(spark, data_dir, schedule=Schedule(max_epochs=3))
+    assert waits == [True] * 3 and sorted(row.epoch_no for row in history.collect()) == [1, 2, 3]
