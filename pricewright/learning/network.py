@@ -181,7 +181,7 @@ def trained_together(learners: Sequence[Learner], batches: Iterable[np.ndarray])
     """
     stack = _Stack(learners, copies=1, top_width=max(learner.layers[-2] for learner in learners))
     for _, alike in groupby(batches, len):
-        stack.train({0: np.array(list(alike))})
+        stack.train(_Steps.of({0: np.array(list(alike))}))
     return stack.learners(0)
 
 
@@ -198,10 +198,14 @@ def trained_per_shard(
     cut, trained = [_batches_by_size(shard, batch_rows) for shard in shards], [[] for _ in shards]
     for places in batched(range(len(shards)), room):
         some = [cut[place] for place in places]
+        by_size = [
+            _Steps.of({copy: batches[size] for copy, batches in enumerate(some) if size in batches})
+            for size in sorted(set().union(*some), reverse=True)
+        ]
         for team in batched(learners, room // len(places)):
             stack = _Stack(team, len(places), top_width)
-            for size in sorted(set().union(*some), reverse=True):
-                stack.train({copy: batches[size] for copy, batches in enumerate(some) if size in batches})
+            for steps in by_size:
+                stack.train(steps)
             for copy, place in enumerate(places):
                 trained[place] += stack.learners(copy)
     return trained
@@ -226,6 +230,26 @@ def _shaped_like(like: np.ndarray, memory: np.ndarray) -> np.ndarray:
     return memory[: like.size].reshape(like.shape)
 
 
+class _Steps(NamedTuple):
+    """Equally large batches for the numbered `copies` of a stack, laid out so that one step reads one piece of memory.
+
+    `batches[n]` holds the n-th batch of every copy that has as many. The copies with the highest `counts` come first.
+    """
+
+    copies: list[int]
+    counts: list[int]
+    batches: np.ndarray
+
+    @classmethod
+    def of(cls, by_copy: Mapping[int, np.ndarray]) -> _Steps:
+        copies = sorted(by_copy, key=lambda copy: len(by_copy[copy]), reverse=True)
+        counts = [len(by_copy[copy]) for copy in copies]
+        batches = np.empty((counts[0], len(copies), *by_copy[copies[0]].shape[1:]), np.float32)
+        for place, (copy, count) in enumerate(zip(copies, counts)):
+            batches[:count, place] = by_copy[copy]
+        return cls(copies, counts, batches)
+
+
 class _Stack:
     """Copies of a team of learners, stacked so that one NumPy call serves many. Each copy has its own batches.
 
@@ -256,23 +280,24 @@ class _Stack:
             for learner, own in zip(self.team, self.places)
         ]
 
-    def train(self, batches: Mapping[int, np.ndarray]) -> None:
-        """Update the numbered copies once per batch of theirs. All batches have the same size.
+    def train(self, steps: _Steps) -> None:
+        """Update the copies once per batch of theirs.
 
-        A copy is saved after its last batch. Its place then runs idle, which costs less than a new, smaller stack.
+        A copy is saved after its last batch. Its place then runs idle until half of the places do, which is when
+        the calls for a smaller stack pay for being set up.
         """
-        busy = sorted(batches, key=lambda copy: len(batches[copy]), reverse=True)
-        queues, updates = [iter(batches[copy]) for copy in busy], self.updates[busy]
-        state = self.state.take(busy, axis=1, out=_aligned(3, len(busy), len(self.rates)))
-        current = _aligned(len(busy), *batches[busy[0]].shape[1:])
-        update, rows = self._update_function(state, updates, current), current.reshape(-1, current.shape[2])
-        for step_no in range(1, len(batches[busy[0]]) + 1):
-            np.concatenate([*map(next, queues[: len(busy)])], out=rows[: len(busy) * current.shape[1]])
+        busy, updates, current = len(steps.copies), self.updates[steps.copies], None
+        state = self.state.take(steps.copies, axis=1, out=_aligned(3, busy, len(self.rates)))
+        for step_no, batches in enumerate(steps.batches, start=1):
+            if current is None or 2 * busy <= len(current):
+                current = _aligned(busy, *batches.shape[1:])
+                update = self._update_function(state[:, :busy], updates[:busy], current)
+            current[:busy] = batches[:busy]
             update(step_no)
-            while busy and len(batches[busy[-1]]) == step_no:
-                copy = busy.pop()
-                self.state[:, copy] = state[:, len(busy)]
-                self.updates[copy] += step_no
+            while busy and steps.counts[busy - 1] == step_no:
+                busy -= 1
+                self.state[:, steps.copies[busy]] = state[:, busy]
+        self.updates[steps.copies] += steps.counts
 
     def _parts(self, values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Views of each learner's hidden layers as a flat vector, and of all output layers as one-column matrices."""
@@ -282,7 +307,7 @@ class _Stack:
     def _update_function(self, state: np.ndarray, earlier: np.ndarray, batches: np.ndarray) -> Callable[[int], None]:
         """Makes the n-th update after each copy's `earlier` ones, on whatever `batches` holds by then."""
         weights, moments, slopes = state[0], state[1:], _aligned(*state.shape[1:])
-        widest = max(self.top_width, *(max(learner.layers) + 1 for learner in self.team))
+        widest = max(max(learner.layers) for learner in self.team) + 1
         # One array holds all intermediate results in turn, so that it stays in the processor's cache.
         memory = _aligned(max(slopes.size, math.prod(batches.shape[:2]) * len(self.team) * widest))
         calls, spare = self._slope_calls(weights, batches, slopes, memory), _shaped_like(slopes, memory)
@@ -308,56 +333,57 @@ class _Stack:
     ) -> list[Callable]:
         """The calls that fill `slopes` with the gradient of each copy's mean squared error on its batch.
 
+        A hidden layer has one column per example, because the tiles of BLAS fit a batch better than an odd width.
         On the way back, the outputs of a layer's units are overwritten by their blame for the error.
         """
         (hidden, output), (hidden_slopes, output_slopes) = self._parts(weights), self._parts(slopes)
-        shapes = [learner.layers[:-1] for learner in self.team]
+        shapes, (copies, rows) = [learner.layers[:-1] for learner in self.team], batches.shape[:2]
         matrices, slope_matrices = (list(zip(*map(layer_matrices, shapes, each))) for each in (hidden, hidden_slopes))
-        layer, feeds, units = batches[:, None, :, :-2], [batches[..., :-1]] * len(shapes), []
-        forward, backward, zeros = [], [], _aligned(len(memory))
+        zeros, ones = _aligned(len(memory)), np.ones(len(memory), np.uint32)
+        feeds, forward, backward, gating = [batches[..., :-1].mT] * len(shapes), [], [], []
         for depth, (factors, factor_slopes) in enumerate(zip(matrices, slope_matrices), start=1):
-            widths, inputs, units_below = [shape[depth] for shape in shapes], feeds, units
-            layer, feeds = self._layer(*batches.shape[:2], widths, is_top=depth == len(matrices))
-            units = [feed[..., :width] for feed, width in zip(feeds, widths)]
-            active, gate = np.empty(layer.shape, bool), _shaped_like(layer, memory)
-            forward += [partial(np.matmul, *operands) for operands in zip(inputs, factors, units)]
+            inputs, (layer, feeds) = feeds, _hidden_layer(copies, rows, [shape[depth] for shape in shapes])
+            # Read as integers, the bits of a rectified output are 0 or at least 1. So one call turns them into a gate.
+            bits, gate = layer.view(np.uint32), _shaped_like(layer, memory).view(np.uint32)
+            back, handing_down = [partial(np.multiply, bits, gate, bits)], []
+            for below, matrix, matrix_slopes, feed in zip(inputs, factors, factor_slopes, feeds):
+                forward.append(partial(np.matmul, matrix.mT, below, feed[:, :-1]))
+                back.append(partial(np.matmul, below, feed[:, :-1].mT, matrix_slopes))
+                if depth > 1:
+                    handing_down.append(partial(np.matmul, matrix[:, :-1], feed[:, :-1], below[:, :-1]))
             forward.append(partial(np.maximum, layer, _shaped_like(layer, zeros), out=layer))
-            forward.append(partial(np.greater, layer, 0, active))
-            back = [partial(np.copyto, gate, active.view(np.uint8)), partial(np.multiply, layer, gate, layer)]
-            back += [partial(np.matmul, feed.mT, *others) for feed, *others in zip(inputs, units, factor_slopes)]
-            for blame, matrix, blame_below in zip(units, factors, units_below):
-                # BLAS takes longer over a transposed right side than it takes to copy it.
-                turned = _shaped_like(matrix[:, :-1].mT, memory)
-                back += [partial(np.copyto, turned, matrix[:, :-1].mT), partial(np.matmul, blame, turned, blame_below)]
-            backward = back + backward
+            backward = back + gating + handing_down + backward
+            gating = [partial(np.minimum, bits, _shaped_like(layer, ones), out=gate)]
 
+        # The output layers take one row per example, because that decides the order in which BLAS adds for a vector.
+        top, blame = (_aligned(copies, len(shapes), rows, width) for width in (self.top_width, 1))
         # A product over a single unit needs no sums and `matmul` is slow at it, so it gets a second one of zeros.
-        blames, factors = (_aligned(*output.shape[:2], 2, size) for size in layer.shape[2:])
-        blame = _aligned(*output.shape[:2], batches.shape[1], 1)
+        blames, factors = (_aligned(copies, len(shapes), 2, size) for size in top.shape[2:])
+        handing_down = [
+            partial(np.copyto, blames[..., 0, :], blame[..., 0]),
+            partial(np.copyto, factors[..., 0, :], output[..., :-1, 0]),
+        ]
+        for place, (feed, shape) in enumerate(zip(feeds, shapes)):
+            units, width = feed[:, :-1], shape[-1]
+            forward.append(partial(np.copyto, top[:, place, :, :width], units.mT))
+            handing_down.append(partial(np.matmul, factors[:, place, :, :width].mT, blames[:, place], units))
         forward += [
-            partial(np.matmul, layer, output[..., :-1, :], blame),
+            partial(np.matmul, top, output[..., :-1, :], blame),
             partial(np.add, blame, output[..., -1:, :], blame),
             partial(np.subtract, blame, batches[:, None, :, -1:], blame),
-            partial(np.multiply, blame, 2 / batches.shape[1], blame),
-            partial(np.matmul, layer.mT, blame, output_slopes[..., :-1, :]),
+            partial(np.multiply, blame, 2 / rows, blame),
+            partial(np.matmul, top.mT, blame, output_slopes[..., :-1, :]),
             partial(np.add.reduce, blame, axis=-2, keepdims=True, out=output_slopes[..., -1:, :]),
         ]
-        handing_down = [
-            partial(np.copyto, blames[..., 0, :], blame[..., 0]),
-            partial(np.copyto, factors[..., 0, :], output[..., :-1, 0]),
-            partial(np.matmul, blames.mT, factors, layer),
-        ]
-        return forward + handing_down + backward if backward else forward
+        return forward + gating + handing_down + backward if backward else forward
 
-    def _layer(self, copies: int, rows: int, widths: list[int], is_top: bool) -> tuple[np.ndarray, list[np.ndarray]]:
-        """An array for what one hidden layer of all learners feeds to the next, and each learner's view of it.
 
-        Below the top, a view ends in a column of ones, so that the products take care of the biases as well.
-        """
-        if is_top:
-            layer = _aligned(copies, len(widths), rows, self.top_width)
-            return layer, list(layer.swapaxes(0, 1))
-        ends = np.cumsum([copies * rows * (width + 1) for width in widths])
-        layer = _aligned(ends[-1])
-        layer.fill(1)
-        return layer, [part.reshape(copies, rows, -1) for part in np.split(layer, ends[:-1])]
+def _hidden_layer(copies: int, rows: int, widths: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """An array for what one hidden layer of all learners feeds to the next, and each learner's view of it.
+
+    A view ends in a row of ones, so that the products take care of the biases as well.
+    """
+    ends = np.cumsum([copies * rows * (width + 1) for width in widths])
+    layer = _aligned(ends[-1])
+    layer.fill(1)
+    return layer, [part.reshape(copies, -1, rows) for part in np.split(layer, ends[:-1])]

@@ -101,6 +101,30 @@ def test_narrow_networks_are_not_updated_at_the_size_of_the_widest(random, monke
     assert 1 <= sum(updated) / sum(len(learner.weights) for learner in learners) < 1.1
 
 
+def test_short_shards_do_not_run_idle_until_the_longest_is_done(random, monkeypatch):
+    updated, plain_rule = [], network.UPDATE_RULES["Adam"]
+
+    def counted_rule(slope, *others):
+        updated.append(len(slope))
+        return plain_rule(slope, *others)
+
+    monkeypatch.setitem(network.UPDATE_RULES, "Adam", counted_rule)
+    learner = Learner.starting_at(SHAPES[1], any_weights(SHAPES[1], random), "Adam", 0.01)
+    shards = [random.normal(size=(32 * batches, 5)).astype(np.float32) for batches in (2, 9, 2, 5)]
+    teams = network.trained_per_shard([learner], shards, 32)
+    assert [trained.updates for (trained,) in teams] == [2, 9, 2, 5] and sum(updated) == 18
+
+
+@pytest.mark.parametrize("layers", SHAPES)
+def test_a_stacked_update_follows_the_gradient_also_where_units_are_exactly_zero(layers, random):
+    learner = Learner.starting_at(layers, np.abs(network.initial_weights(layers, random)), "Adam", 0.01)
+    batch = random.normal(size=(32, 5))
+    batch[:8, :3], batch[:, -2] = 0, 1
+    alone = learner.stepped(network.error_and_gradient(layers, learner.weights, batch)[1] / len(batch))
+    (stacked,) = network.trained_together([learner], [batch.astype(np.float32)])
+    assert stacked.moments == pytest.approx(alone.moments, rel=1e-4)
+
+
 @pytest.mark.parametrize("optimizer", network.OPTIMIZERS)
 @pytest.mark.parametrize("stack_weights", [1, 1000, 4000])
 def test_the_size_of_a_stack_changes_no_digit(optimizer, stack_weights, random, monkeypatch):
