@@ -30,6 +30,8 @@ FAN_IN = 32
 TASK_ROWS = 1_000_000
 # Full tasks are the cheapest, so they are kept until the busiest core has this many times its share of the shards.
 MAX_OVERLOAD = 1.2
+# What they spare is one shuffle, so they are also given up if that relieves the busiest core of more rows than this.
+MAX_OVERLOAD_ROWS = 200_000
 # The most examples in one cached block.
 BLOCK_ROWS = 32_768
 
@@ -100,12 +102,13 @@ def shard_examples(
     per_task = _shards_per_task(shards, shard_rows, rows.sparkSession.sparkContext.defaultParallelism)
 
     kind = "float" if precision == np.float32 else "double"
-    values = [column.cast(kind).alias(f"value_{no}") for no, column in enumerate([*scaler.columns(), F.col(label)])]
+    # One array is cheaper to hand to Python than a column for each value, because Spark sizes up every column per row.
+    values = F.array(*(column.cast(kind) for column in [*scaler.columns(), F.col(label)]))
     split_no = F.coalesce(*(F.when(F.col("split") == split, number) for number, split in enumerate(SPLITS)))
     pile = F.pmod(F.hash(key), F.lit(shards)) * len(SPLITS) + split_no
     # The packer sorts, because a pile fits the processor's cache and the rows of a whole task do not.
     blocks = (
-        rows.select(pile.alias("pile"), F.col(key).alias("key"), *values)
+        rows.select(pile.alias("pile"), F.col(key).alias("key"), values.alias("values"))
         .repartitionById(math.ceil(shards / per_task), F.floor(F.col("pile") / (per_task * len(SPLITS))).cast("int"))
         .mapInArrow(_packer(), "shard int, split string, block binary")
     )
@@ -120,10 +123,11 @@ def _shards_per_task(shards: int, shard_rows: int, cores: int) -> int:
     """As many as a task may hold or, if the last tasks would then leave many cores idle, an even share."""
     most = max(1, min(FAN_IN, TASK_ROWS // shard_rows))
     full_waves, left = divmod(shards, most * cores)
-    busiest = full_waves * most + min(left, most)
-    if full_waves and busiest <= MAX_OVERLOAD * math.ceil(shards / cores):
+    busiest, even = full_waves * most + min(left, most), math.ceil(shards / ((full_waves + 1) * cores))
+    relief = (busiest - (full_waves + 1) * even) * shard_rows
+    if full_waves and busiest <= MAX_OVERLOAD * math.ceil(shards / cores) and relief <= MAX_OVERLOAD_ROWS:
         return most
-    return math.ceil(shards / ((full_waves + 1) * cores))
+    return even
 
 
 # The task functions are closures, because those are shipped whole and need no package on the executors.
@@ -143,10 +147,10 @@ def _packer():
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piles = defaultdict(list)
         for batch in batches:
-            pile_nos, *inputs, labels = (column.to_numpy() for column in batch.drop_columns("key").columns)
+            pile_nos, values = batch["pile"].to_numpy(), batch["values"].flatten().to_numpy().reshape(len(batch), -1)
             order = np.argsort(pile_nos, stable=True)
             keys = batch["key"].take(order)
-            examples = np.column_stack([*inputs, np.ones_like(labels), labels]).take(order, axis=0)
+            examples = np.insert(values, -1, 1, axis=1).take(order, axis=0)
             present, starts = np.unique(pile_nos[order], return_index=True)
             for pile_no, (start, stop) in zip(present.tolist(), pairwise([*starts.tolist(), len(order)])):
                 piles[pile_no].append((keys[start:stop], examples[start:stop]))

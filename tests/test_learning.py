@@ -145,6 +145,15 @@ def test_shards_are_dealt_evenly_if_full_tasks_would_leave_a_core_idle(spark, ro
     assert tasks == 3 and tasks_and_weights(cores=2) == (4, weights)
 
 
+@pytest.mark.parametrize(("shard_count", "cores", "per_task"), [(641, 8, 27), (641, 12, 27), (720, 8, 32)])
+def test_full_tasks_are_given_up_to_spare_a_core_many_rows(spark, rows, monkeypatch, shard_count, cores, per_task):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    sizes = {TRAIN: shard_count * 25_000}
+    with shard_examples(rows, "id", training_scaler(rows, INPUTS), "label", 25_000, sizes) as examples:
+        assert examples.shards_per_task == per_task
+        assert list(examples.sum(lambda _, shard: list(map(len, shard.values())))) == [8000, 2000, 2000]
+
+
 def test_training_goes_on_while_an_epoch_is_reported(examples, unbroken, monkeypatch):
     pass_nos, third_pass, plain_sum, waits = count(1), Event(), ShardedExamples.sum, []
 
