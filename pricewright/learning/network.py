@@ -56,7 +56,7 @@ def initial_weights(layers: Sequence[int], random: np.random.Generator) -> np.nd
 
 
 def predict(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The output for each column of `inputs`, which is its error against a label of 0.
+    """The output for each column of `inputs`.
 
     A matrix product sums up its ragged edge in another order than the rest. Padding every chunk
     to full size avoids that edge, so equal inputs get the same last digit in any batch.
@@ -64,20 +64,31 @@ def predict(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> n
     count, matrices = inputs.shape[1], layer_matrices(layers, weights)
     examples = np.zeros(((count // CHUNK_ROWS + 1) * CHUNK_ROWS, len(inputs) + 2), order="F")
     examples[:count, :-2], examples[:, -2] = inputs.T, 1
-    return np.concatenate([errors[0] for _, errors in _forward(matrices, examples)])[:count]
+    return np.concatenate([outputs[0] for _, outputs in _forward(matrices, examples)])[:count]
 
 
 def squared_error(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> float:
-    """The summed squared error over the examples."""
+    """The summed squared error over the examples. It is found fastest if they are stored column by column."""
+    if not len(examples):
+        return 0.0
     matrices = layer_matrices(layers, weights.astype(examples.dtype))
-    return sum(np.square(errors, dtype=float).sum() for _, errors in _forward(matrices, examples))
+    errors = np.concatenate([outputs[0] for _, outputs in _forward(matrices, examples)]) - examples[:, -1]
+    return sum(map(np.add.reduce, _chunks(np.square(errors, dtype=float))))
+
+
+def squared_errors(learners: Sequence[Learner], examples: np.ndarray) -> list[float]:
+    """Each learner's `squared_error`, to the last digit, from one copy of the examples that is stored by column."""
+    by_column = np.asfortranarray(examples)
+    # For a first layer of one unit, the layout would change the order in which BLAS adds.
+    return [squared_error(own.layers, own.weights, by_column if own.layers[1] > 1 else examples) for own in learners]
 
 
 def error_and_gradient(layers: Sequence[int], weights: np.ndarray, examples: np.ndarray) -> tuple[float, np.ndarray]:
     """The summed squared error and its gradient. The rectifier's slope at 0 is taken as 0."""
     matrices = layer_matrices(layers, weights.astype(examples.dtype))
     error, half_gradient = 0.0, np.zeros(len(weights))
-    for layer_inputs, slope in _forward(matrices, examples):
+    for (layer_inputs, outputs), labels in zip(_forward(matrices, examples), _chunks(examples[:, -1])):
+        slope = outputs - labels
         error += float(np.vdot(slope, slope))
         parts = []
         for depth in reversed(range(len(matrices))):
@@ -90,7 +101,7 @@ def error_and_gradient(layers: Sequence[int], weights: np.ndarray, examples: np.
 
 
 def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """For each chunk, what each layer is fed, and the errors, with one column per example.
+    """For each chunk, what each layer is fed, and the outputs, with one column per example.
 
     Every layer's feed ends in a row of ones, so a single product applies weights and biases.
     The next chunk overwrites the feeds.
@@ -104,7 +115,7 @@ def _forward(matrices: list[np.ndarray], examples: np.ndarray) -> Iterator[tuple
             layer_inputs = [chunk[:, :-1].T, *hidden]
             for feed, (factors, units, floor) in zip(layer_inputs, steps):
                 np.maximum(np.matmul(factors, feed, out=units), floor, out=units)
-            yield layer_inputs, matrices[-1].T @ layer_inputs[-1] - chunk[:, -1]
+            yield layer_inputs, matrices[-1].T @ layer_inputs[-1]
 
 
 def _chunks(examples: np.ndarray) -> list[np.ndarray]:
@@ -202,7 +213,7 @@ def trained_per_shard(
             _Steps.of({copy: batches[size] for copy, batches in enumerate(some) if size in batches})
             for size in sorted(set().union(*some), reverse=True)
         ]
-        for team in batched(learners, room // len(places)):
+        for team in batched(learners, math.ceil(room / len(places))):
             stack = _Stack(team, len(places), top_width)
             for steps in by_size:
                 stack.train(steps)
@@ -226,8 +237,14 @@ def _aligned(*shape: int) -> np.ndarray:
     return memory[start : start + math.prod(shape)].reshape(shape)
 
 
-def _shaped_like(like: np.ndarray, memory: np.ndarray) -> np.ndarray:
-    return memory[: like.size].reshape(like.shape)
+def _row_size(width: int) -> int:
+    """The room for a matrix row. Products are faster for rows that start on cache lines, which is worth a small gap."""
+    gap = -width % _LINE
+    return width + gap if 4 * gap <= width else width
+
+
+def _shaped(memory: np.ndarray, *shape: int) -> np.ndarray:
+    return memory[: math.prod(shape)].reshape(shape)
 
 
 class _Steps(NamedTuple):
@@ -287,7 +304,9 @@ class _Stack:
         the calls for a smaller stack pay for being set up.
         """
         busy, updates, current = len(steps.copies), self.updates[steps.copies], None
-        state = self.state.take(steps.copies, axis=1, out=_aligned(3, busy, len(self.rates)))
+        # The weights, both moments and zeros.
+        state = _aligned(4, busy, len(self.rates))
+        state[:3] = self.state[:, steps.copies]
         for step_no, batches in enumerate(steps.batches, start=1):
             if current is None or 2 * busy <= len(current):
                 current = _aligned(busy, *batches.shape[1:])
@@ -296,7 +315,7 @@ class _Stack:
             update(step_no)
             while busy and steps.counts[busy - 1] == step_no:
                 busy -= 1
-                self.state[:, steps.copies[busy]] = state[:, busy]
+                self.state[:, steps.copies[busy]] = state[:3, busy]
         self.updates[steps.copies] += steps.counts
 
     def _parts(self, values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -306,13 +325,13 @@ class _Stack:
 
     def _update_function(self, state: np.ndarray, earlier: np.ndarray, batches: np.ndarray) -> Callable[[int], None]:
         """Makes the n-th update after each copy's `earlier` ones, on whatever `batches` holds by then."""
-        weights, moments, slopes = state[0], state[1:], _aligned(*state.shape[1:])
-        widest = max(max(learner.layers) for learner in self.team) + 1
+        weights, moments, slopes = state[0], state[1:3], _aligned(*state.shape[1:])
+        widest = max(_row_size(self.top_width), *(max(learner.layers) + 1 for learner in self.team))
         # One array holds all intermediate results in turn, so that it stays in the processor's cache.
         memory = _aligned(max(slopes.size, math.prod(batches.shape[:2]) * len(self.team) * widest))
-        calls, spare = self._slope_calls(weights, batches, slopes, memory), _shaped_like(slopes, memory)
+        calls, spare = self._slope_calls(state[::3], batches, slopes, memory), _shaped(memory, *slopes.shape)
         rule = UPDATE_RULES[self.team[0].optimizer]
-        rates = self.rates[0] if len(self.team) == 1 else self.rates
+        rates = self.rates[0] if len(self.team) == 1 else np.tile(self.rates, (len(weights), 1))
         counts = (earlier if np.ptp(earlier) else earlier[:1]).tolist()
         turns = -earlier % _UPDATES_BETWEEN_FLUSHES
         flushed = {turn: (turns == turn)[:, None] for turn in set(turns.tolist())}
@@ -329,61 +348,61 @@ class _Stack:
         return update
 
     def _slope_calls(
-        self, weights: np.ndarray, batches: np.ndarray, slopes: np.ndarray, memory: np.ndarray
+        self, padded: np.ndarray, batches: np.ndarray, slopes: np.ndarray, memory: np.ndarray
     ) -> list[Callable]:
         """The calls that fill `slopes` with the gradient of each copy's mean squared error on its batch.
 
-        A hidden layer has one column per example, because the tiles of BLAS fit a batch better than an odd width.
-        On the way back, the outputs of a layer's units are overwritten by their blame for the error.
+        `padded` holds the weights and then as many zeros. On the way back, the outputs of a layer's units are
+        overwritten by their blame for the error. No product of two matrices sums along the rows of both as they lie
+        in memory: some processors have a BLAS routine for that case, which is slower and adds in another order.
         """
-        (hidden, output), (hidden_slopes, output_slopes) = self._parts(weights), self._parts(slopes)
+        (hidden, output), (hidden_slopes, output_slopes) = self._parts(padded[0]), self._parts(slopes)
         shapes, (copies, rows) = [learner.layers[:-1] for learner in self.team], batches.shape[:2]
         matrices, slope_matrices = (list(zip(*map(layer_matrices, shapes, each))) for each in (hidden, hidden_slopes))
-        zeros, ones = _aligned(len(memory)), np.ones(len(memory), np.uint32)
-        feeds, forward, backward, gating = [batches[..., :-1].mT] * len(shapes), [], [], []
+        zeros, top_lines = _aligned(len(memory)), _aligned(copies, len(shapes), rows, _row_size(self.top_width))
+        top = top_lines[..., : self.top_width] if matrices else batches[:, None, :, :-2]
+        feeds, forward, backward, gating = [batches[..., :-1]] * len(shapes), [], [], []
         for depth, (factors, factor_slopes) in enumerate(zip(matrices, slope_matrices), start=1):
-            inputs, (layer, feeds) = feeds, _hidden_layer(copies, rows, [shape[depth] for shape in shapes])
+            inputs, widths = feeds, [shape[depth] for shape in shapes]
+            is_top = depth == len(matrices)
+            layer, feeds = (top_lines.ravel(), top.swapaxes(0, 1)) if is_top else _hidden_layer(copies, rows, widths)
             # Read as integers, the bits of a rectified output are 0 or at least 1. So one call turns them into a gate.
-            bits, gate = layer.view(np.uint32), _shaped_like(layer, memory).view(np.uint32)
+            bits, gate = layer.view(np.uint32), memory[: len(layer)].view(np.uint32)
             back, handing_down = [partial(np.multiply, bits, gate, bits)], []
-            for below, matrix, matrix_slopes, feed in zip(inputs, factors, factor_slopes, feeds):
-                forward.append(partial(np.matmul, matrix.mT, below, feed[:, :-1]))
-                back.append(partial(np.matmul, below, feed[:, :-1].mT, matrix_slopes))
+            turning = _aligned(copies * max(widths) * _row_size(max(shape[depth - 1] for shape in shapes)))
+            for below, matrix, matrix_slopes, feed, width in zip(inputs, factors, factor_slopes, feeds, widths):
+                units, width_below = feed[..., :width], below.shape[-1] - 1
+                forward.append(partial(np.matmul, below, matrix, units))
+                back.append(partial(np.matmul, below.mT, units, matrix_slopes))
                 if depth > 1:
-                    handing_down.append(partial(np.matmul, matrix[:, :-1], feed[:, :-1], below[:, :-1]))
-            forward.append(partial(np.maximum, layer, _shaped_like(layer, zeros), out=layer))
+                    turned = _shaped(turning, copies, width, _row_size(width_below))[..., :width_below]
+                    handing_down.append(partial(np.copyto, turned, matrix[:, :-1].mT))
+                    handing_down.append(partial(np.matmul, units, turned, below[..., :-1]))
+            forward.append(partial(np.maximum, layer, zeros[: len(layer)], out=layer))
             backward = back + gating + handing_down + backward
-            gating = [partial(np.minimum, bits, _shaped_like(layer, ones), out=gate)]
+            gating = [partial(np.sign, bits, gate)]
 
-        # The output layers take one row per example, because that decides the order in which BLAS adds for a vector.
-        top, blame = (_aligned(copies, len(shapes), rows, width) for width in (self.top_width, 1))
         # A product over a single unit needs no sums and `matmul` is slow at it, so it gets a second one of zeros.
-        blames, factors = (_aligned(copies, len(shapes), 2, size) for size in top.shape[2:])
-        handing_down = [
-            partial(np.copyto, blames[..., 0, :], blame[..., 0]),
-            partial(np.copyto, factors[..., 0, :], output[..., :-1, 0]),
-        ]
-        for place, (feed, shape) in enumerate(zip(feeds, shapes)):
-            units, width = feed[:, :-1], shape[-1]
-            forward.append(partial(np.copyto, top[:, place, :, :width], units.mT))
-            handing_down.append(partial(np.matmul, factors[:, place, :, :width].mT, blames[:, place], units))
+        blames, factors = _aligned(2, copies, len(shapes), rows), self._parts(padded)[1][..., :-1, 0]
+        blame = blames[0, ..., None]
         forward += [
             partial(np.matmul, top, output[..., :-1, :], blame),
             partial(np.add, blame, output[..., -1:, :], blame),
             partial(np.subtract, blame, batches[:, None, :, -1:], blame),
-            partial(np.multiply, blame, 2 / rows, blame),
+            partial(np.multiply, blame, np.array(2 / rows, np.float32), blame),
             partial(np.matmul, top.mT, blame, output_slopes[..., :-1, :]),
             partial(np.add.reduce, blame, axis=-2, keepdims=True, out=output_slopes[..., -1:, :]),
         ]
+        handing_down = [partial(np.matmul, np.moveaxis(blames, 0, -1), np.moveaxis(factors, 0, -2), top)]
         return forward + gating + handing_down + backward if backward else forward
 
 
 def _hidden_layer(copies: int, rows: int, widths: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
     """An array for what one hidden layer of all learners feeds to the next, and each learner's view of it.
 
-    A view ends in a row of ones, so that the products take care of the biases as well.
+    A view ends in a column of ones, so that the products take care of the biases as well.
     """
     ends = np.cumsum([copies * rows * (width + 1) for width in widths])
     layer = _aligned(ends[-1])
     layer.fill(1)
-    return layer, [part.reshape(copies, -1, rows) for part in np.split(layer, ends[:-1])]
+    return layer, [part.reshape(copies, rows, -1) for part in np.split(layer, ends[:-1])]

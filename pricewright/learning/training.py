@@ -210,8 +210,8 @@ def run_epochs(
 
 def mean_squared_errors(examples: ShardedExamples, learners: Sequence[Learner], split: str) -> list[float]:
     """Each learner's error on one split, from a single pass; NaN if the split is empty."""
-    squared_error = network.squared_error
-    sums = examples.sum(lambda _, shard: [squared_error(each.layers, each.weights, shard[split]) for each in learners])
+    squared_errors = network.squared_errors
+    sums = examples.sum(lambda _, shard: squared_errors(learners, shard[split]))
     return [float(total) / examples.counts[split] if examples.counts[split] else math.nan for total in sums]
 
 
@@ -238,7 +238,7 @@ def _one_pass(
     learned_from = (TRAIN,) if validate else (TRAIN, VALIDATION)
     train_rows = sum(examples.counts[split] for split in learned_from)
     validation_rows = examples.counts[VALIDATION] if validate else 0
-    squared_error, trained_per_shard = network.squared_error, network.trained_per_shard
+    squared_errors, trained_per_shard = network.squared_errors, network.trained_per_shard
     teams: dict[tuple, list[int]] = {}
     for place, learner in enumerate(learners):
         teams.setdefault((len(learner.layers), learner.optimizer, learner.updates), []).append(place)
@@ -247,7 +247,7 @@ def _one_pass(
         return train.take(np.random.default_rng([*shuffle_seed, shard_no]).permutation(len(train)), axis=0)
 
     def errors_on(rows: np.ndarray) -> list[float]:
-        return [squared_error(each.layers, each.weights, rows) if measure else np.nan for each in learners]
+        return squared_errors(learners, rows) if measure else [np.nan] * len(learners)
 
     def summary(rows: int, errors: Iterable[tuple[float, float]], trained: Iterable[Learner]) -> np.ndarray:
         results = []

@@ -142,6 +142,29 @@ def test_the_size_of_a_stack_changes_no_digit(optimizer, stack_weights, random,
     assert np.array_equal(trained(), in_one_stack)
 
 
+@pytest.mark.parametrize("layers", [(7, 20, 20, 1), (8, 13, 30, 1), (8, 29, 10, 1)])
+def test_a_stacked_update_has_the_digits_of_plain_products_with_a_row_per_example(layers, random):
+    learner = Learner.starting_at(layers, any_weights(layers, random).astype(np.float32), "Adam", 0.01)
+    batch = random.normal(size=(32, layers[0] + 2)).astype(np.float32)
+    batch[:, -2] = 1
+    first, second, output = network.layer_matrices(layers, learner.weights)
+    lower = np.insert(np.maximum(batch[:, :-1] @ first, 0), layers[1], 1, axis=1)
+    upper = np.maximum(lower @ second, 0)
+    blame = (upper @ output[:-1] + output[-1] - batch[:, -1:]) * (2 / len(batch))
+    slopes = lower.T @ (blame * output[:-1].T * (upper > 0))
+    (stacked,) = network.trained_together([learner], [batch])
+    assert np.array_equal(network.layer_matrices(layers, stacked.moments[0])[1], slopes * (1 - network.ADAM_DECAYS[0]))
+
+
+@pytest.mark.parametrize("rows", [0, 1, 33, network.CHUNK_ROWS + 1, 3000])
+def test_networks_measured_together_have_exactly_their_own_errors(rows, random):
+    shapes = [*SHAPES, (3, 1, 4, 1), (3, 20, 30, 1)]
+    learners = [Learner.starting_at(own, any_weights(own, random), "Adam", 0.01) for own in shapes]
+    examples = random.normal(size=(rows, 5)).astype(np.float32)
+    alone = [network.squared_error(learner.layers, learner.weights, examples) for learner in learners]
+    assert network.squared_errors(learners, examples) == alone
+
+
 def test_a_rebased_model_is_the_same_function(random):
     names = ("a", "b", "c")
     model = Model(Scaler(names, (1.0, 2.0, 3.0), (0.5, -2.0, 1.0)), SHAPES[1], any_weights(SHAPES[1], random))
