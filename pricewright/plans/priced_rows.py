@@ -42,13 +42,16 @@ class PricedRows:
         The rows are read several times, so they should be a stored table rather than a join.
         """
         values = [*features, "price"]
-        total, left_out = rows.agg(F.count("*"), F.count_if(F.greatest(*map(F.isnull, values)))).first()
+        lacking, unusable = F.greatest(*map(F.isnull, values)), F.greatest(F.isnull(key), *map(F.isnan, values))
+        total, left_out, faulty = rows.agg(F.count("*"), F.count_if(lacking), F.count_if(unusable)).first()
         if left_out:
             log.warning("left out %d of %d rows that lack an input or the price", left_out, total)
         if left_out == total:
             raise TrainingError("there are no complete rows to train on")
         shares = dict.fromkeys(holdouts, HOLDOUT_SHARE)
-        split = exact_split(rows.select(key, *values).dropna(), key, shares, seed)
+        # A filter that drops nothing would still make every scan of the keys read all the other columns.
+        chosen = rows.select(key, *values)
+        split = exact_split(chosen.dropna() if left_out or faulty else chosen, key, shares, seed)
         return cls(split, key, features, split_sizes(total - left_out, shares), left_out)
 
     @classmethod

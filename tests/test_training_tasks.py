@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from threading import Event
 
 import pytest
@@ -9,7 +11,9 @@ import pytest
 from pricewright.learning import checkpoints, network
 from pricewright.learning.shards import ShardedExamples
 from pricewright.learning.training import Schedule
+from pricewright.operators import splits
 from pricewright.plans import fitting, tuning
+from pricewright.plans.priced_rows import PricedRows
 from tests.support import by_key, house, sale, write_tables
 
 SMALL_SHARDS = Schedule(max_epochs=1, shard_rows=10)
@@ -94,3 +98,23 @@ def test_a_history_is_trained_on_while_its_checkpoints_are_saved(spark, data_dir
     monkeypatch.setattr(checkpoints, "SECONDS_BETWEEN_WRITES", 0)
     history = fitting.fit_history(spark, data_dir, schedule=Schedule(max_epochs=3))
     assert waits == [True] * 3 and sorted(row.epoch_no for row in history.collect()) == [1, 2, 3]
+
+
+def test_the_split_of_complete_sales_reads_only_their_ids(spark, data_dir, monkeypatch, capsys):
+    plain_histogram = splits._histogram
+
+    def explained_histogram(draws, hidden_bits):
+        draws.explain("formatted")
+        return plain_histogram(draws, hidden_bits)
+
+    monkeypatch.setattr(splits, "_histogram", explained_histogram)
+    (epoch,) = fitting.fit_history(spark, data_dir, schedule=SMALL_SHARDS).collect()
+    assert (epoch.train_rows, epoch.validation_rows) == (80, 20)
+    assert set(re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)) == {"struct<sale_id:bigint>"}
+
+
+@pytest.mark.parametrize("faulty", [(None, 1.0, 1.0), (9, math.nan, 1.0), (9, 1.0, None)], ids=str)
+def test_a_single_unusable_row_is_still_left_out(spark, faulty):
+    rows = spark.createDataFrame([(1, 1.0, 1.0), (2, 2.0, 2.0), faulty], "id bigint, size double, price double")
+    data = PricedRows.prepare(rows, "id", ["size"], [splits.VALIDATION], seed=1)
+    assert sorted(row.id for row in data.rows.collect()) == [1, 2]
