early_stop_points: shuffle the metric log once, by run

Symptom: early_stop_points wrote 200 MB of shuffle and read 252 MB for a 21 MB metric log.
Evidence: About one row per epoch went through five shuffles: by epoch (52 MB), twice by slice (41 and 36 MB), by stretch (34 MB) and by run. Each scattered a run's rows, so the next aggregate had little to combine.
Fix: Partition the losses by run once and find the stop in one sorted pass. Hot runs, found by a first scan of two columns, are still reduced before their shuffle and scanned in slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 343 -> 247 s, shuffle 2.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.25 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1093 -> 535 s, shuffle 15.53 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.51 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 375 -> 257 s, shuffle 1.98 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -66,6 +66,20 @@ def narrowed(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataF
     return dimension.join(facts.select(*on), list(on), "semi")
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column | None:
+    """A condition that picks the rows of the keys which would overload a task, or None if there is no such key.
+
+    If the hot keys are too many to list, it picks all rows.
+    """
+    if _fits_broadcast(rows):
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_hashes(rows, F.xxhash64(key), partitions)
+    if not hot:
+        return None
+    return F.xxhash64(key).isin(hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which it takes from file sizes without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

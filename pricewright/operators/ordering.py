@@ -42,49 +42,33 @@ def scan_in_order(
     order: Sequence[str],
     lowest_of: Column | None = None,
     slice_no: Column | None = None,
+    *,
+    gathered: bool = False,
+    count_waits: bool = False,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `lowest_so_far` of `lowest_of`.
 
     `lowest_so_far` is null until a row has had a value. A row `improves` if its value is strictly
-    below every earlier one. The group columns must not be null.
+    below every earlier one. With `count_waits`, `waited` tells how many rows in a row, up to this
+    one, have not improved. The group columns must not be null.
 
     `slice_no` may give a number that never falls along `order` and that only a bounded part of a
-    group shares. Without it, slices of even size are found by range partitioning.
+    group shares; rows for which it is null are left out. Without it, slices of even size are found
+    by range partitioning. Rows that are already `gathered`, with each group in one partition, are
+    scanned where they are.
     """
-    slice_key = [*group, "_slice"]
-    if slice_no is None:
-        ranged = rows.repartitionByRange(*group, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    else:
-        # Spark adds these filters to one side of the join below. With them on both, the sides share a shuffle.
-        filled = reduce(operator.and_, map(F.isnotnull, slice_key))
-        sliced = rows.withColumn("_slice", slice_no).where(filled).repartition(*slice_key)
     value = F.lit(None).cast("double") if lowest_of is None else lowest_of
-
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(slice_key)
-        .agg(F.count("*").alias("size"), F.min(value).alias("lowest"))
-        .select(
-            *slice_key,
-            F.sum("size").over(earlier_slices).alias("_carried_rows"),
-            F.min("lowest").over(earlier_slices).alias("_carried_lowest"),
-        )
-        .where(F.col("_carried_rows").isNotNull())
-    )
-
-    in_slice = Window.partitionBy(slice_key).orderBy(*order)
-    scanned = sliced.select(
-        "*",
-        F.row_number().over(in_slice).alias("_place"),
-        F.min(value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_lowest"),
-    )
-    lowest_before = F.least("_lowest", "_carried_lowest")
-    return scanned.join(carried, slice_key, "left").select(
+    if slice_no is not None:
+        # Spark adds these filters to one side of the slices' join. With them on both, the sides share a shuffle.
+        rows = rows.where(reduce(operator.and_, map(F.isnotnull, [*group, slice_no])))
+    scanned = _scan_whole(rows, group, order, value) if gathered else _scan_slices(rows, group, order, value, slice_no)
+    waited = F.col("_place") - F.zeroifnull("_lowest_place")
+    return scanned.select(
         *rows.columns,
-        (F.col("_place") + F.coalesce("_carried_rows", F.lit(0))).alias("position"),
-        F.least(lowest_before, value).alias("lowest_so_far"),
-        F.coalesce(value < lowest_before, value.isNotNull()).alias("improves"),
+        F.col("_place").alias("position"),
+        F.least("_lowest_before", value).alias("lowest_so_far"),
+        _undercuts(value, F.col("_lowest_before")).alias("improves"),
+        *([waited.alias("waited")] if count_waits else []),
     )
 
 
@@ -96,3 +80,55 @@ def leaders(rows: DataFrame, group: str, score: str, key: str, places: int) -> D
     """
     ranking = Window.partitionBy(group).orderBy(F.desc(score), key)
     return rows.withColumn("place", F.dense_rank().over(ranking)).where(F.col("place") <= places).distinct()
+
+
+def _scan_whole(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add each row's `_place`, the `_lowest_before` it, and the `_lowest_place` at which `value` last improved."""
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    improved_at = F.when(_undercuts(value, F.col("_lowest_before")), F.col("_place"))
+    return rows.select(
+        "*",
+        F.row_number().over(in_order).cast("bigint").alias("_place"),
+        F.min(value).over(before).alias("_lowest_before"),
+    ).withColumn("_lowest_place", F.max(improved_at).over(so_far))
+
+
+def _scan_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, slice_no: Column | None
+) -> DataFrame:
+    """Like `_scan_whole`, from a scan of each slice and what the earlier slices carry into it."""
+    slice_key = [*group, "_slice"]
+    if slice_no is None:
+        ranged = rows.repartitionByRange(*group, *order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    else:
+        sliced = rows.withColumn("_slice", slice_no).repartition(*slice_key)
+    scanned = _scan_whole(sliced, slice_key, order, value)
+
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried_rows, carried_lowest = F.zeroifnull("_carried_rows"), F.col("_carried_lowest")
+
+    def improved_at(lowest_in_slice: Column) -> Column:
+        return F.when(_undercuts(lowest_in_slice, carried_lowest), carried_rows + F.col("_lowest_place"))
+
+    carried = (
+        scanned.groupBy(slice_key)
+        .agg(F.count("*").alias("size"), F.min(value).alias("lowest"), F.max("_lowest_place").alias("_lowest_place"))
+        .withColumn("_carried_rows", F.sum("size").over(earlier_slices))
+        .withColumn("_carried_lowest", F.min("lowest").over(earlier_slices))
+        .withColumn("_carried_place", F.max(improved_at(F.col("lowest"))).over(earlier_slices))
+        .where(F.col("_carried_rows").isNotNull())
+        .select(*slice_key, "_carried_rows", "_carried_lowest", "_carried_place")
+    )
+    return scanned.join(carried, slice_key, "left").withColumns(
+        {
+            "_place": carried_rows + F.col("_place"),
+            "_lowest_before": F.least("_lowest_before", carried_lowest),
+            "_lowest_place": F.coalesce(improved_at(F.least("_lowest_before", value)), "_carried_place"),
+        }
+    )
+
+
+def _undercuts(value: Column, lowest: Column) -> Column:
+    return F.coalesce(value < lowest, value.isNotNull())

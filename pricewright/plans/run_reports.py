@@ -19,6 +19,7 @@ from pricewright.tracking.logs import (
     epoch_values,
     eval_results,
     loss_curves,
+    summarize_runs,
     with_experiment_name,
 )
 
@@ -102,39 +103,27 @@ def early_stop_points(
 ) -> DataFrame:
     """Replay early stopping over every logged run, and tell how many epochs it would have saved.
 
-    The epochs that share the same lowest loss so far form a stretch without gain, and a run stops
-    in the first stretch that is `patience` epochs long. Everything is an aggregate, so no run's
-    epochs have to be gathered in one place.
+    A run stops at the first epoch at which it has waited `patience` epochs for a lower loss.
     """
     require_positive(patience=patience)
-    position, waits = F.col("position"), ~F.col("improves")
+    stop = F.when(F.col("waited") == patience, F.struct("position", "epoch_no", "lowest_so_far"))
 
-    def where_patience_ends(column: str) -> Column:
-        # Consecutive positions take turns in their remainder, so these are the stretch's first few epochs.
-        firsts = [F.min(F.when(waits & (position % patience == turn), F.col(column))) for turn in range(patience)]
-        return F.when(F.count_if(waits) >= patience, F.array_max(F.array(*firsts)))
-
-    stretches = (
-        loss_curves(HousingData(spark, data_dir, workspace).table("run_metrics"))
-        .groupBy("run_id", F.col("lowest_so_far").alias("best_loss"))
-        .agg(
-            F.min(F.when(F.col("improves"), F.col("epoch_no"))).alias("best_epoch"),
-            F.max(position).alias("last_position"),
-            where_patience_ends("position").alias("stop_position"),
-            where_patience_ends("epoch_no").alias("stop_epoch"),
+    def replay(entries: DataFrame, gathered: bool) -> DataFrame:
+        return (
+            loss_curves(entries, gathered)
+            .groupBy("run_id")
+            .agg(F.count("*").alias("epochs_logged"), F.min(stop).alias("stop"), F.min("lowest_so_far").alias("lowest"))
         )
-    )
-
-    def at_the_end(column: str) -> Column:
-        stopped = F.count("stop_position") > 0
-        return F.when(stopped, F.min_by(column, "stop_position")).otherwise(F.max_by(column, "last_position"))
 
-    return stretches.groupBy("run_id").agg(
-        F.max("last_position").alias("epochs_logged"),
-        F.min("stop_epoch").alias("stop_epoch"),
-        at_the_end("best_epoch").alias("best_epoch"),
-        at_the_end("best_loss").alias("best_loss"),
-        F.coalesce(F.max("last_position") - F.min("stop_position"), F.lit(0)).alias("epochs_saved"),
+    best = F.when(F.isnull("stop"), F.col("lowest")).otherwise(F.col("stop.lowest_so_far"))
+    return summarize_runs(HousingData(spark, data_dir, workspace).table("run_metrics"), ["loss"], replay).select(
+        "run_id",
+        "epochs_logged",
+        F.col("stop.epoch_no").alias("stop_epoch"),
+        best.epoch_no.alias("best_epoch"),
+        # Adding zero turns -0.0 into 0.0.
+        (best.loss + 0.0).alias("best_loss"),
+        F.zeroifnull(F.col("epochs_logged") - F.col("stop.position")).alias("epochs_saved"),
     )
 
 

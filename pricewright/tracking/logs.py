@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.numbers import parse_number, whole_number
 from pricewright.learning.network import OPTIMIZERS
 from pricewright.learning.search import WIDTH_RANGE
-from pricewright.operators.joins import join_skewed
+from pricewright.operators.joins import has_hot_key, join_skewed
 from pricewright.operators.ordering import scan_in_order
 
 FINISHED, FAILED, KILLED, RUNNING = "FINISHED", "FAILED", "KILLED", "RUNNING"
@@ -71,6 +71,22 @@ def typed_trials(runs: DataFrame, run_params: DataFrame) -> DataFrame:
     )
 
 
+def summarize_runs(
+    run_metrics: DataFrame, names: Sequence[str], summarize: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """The rows that `summarize(entries, gathered)` makes, run by run, of the entries of the named metrics.
+
+    Ordinary runs are gathered by one shuffle, which serves all later aggregates and windows by run. Runs that
+    would overload a task are passed in a second call, not gathered, so that they can be reduced and sliced first.
+    """
+    entries = run_metrics.where(F.col("metric_name").isin(*names))
+    is_hot = has_hot_key(entries, "run_id")
+    if is_hot is None:
+        return summarize(entries.repartition("run_id"), True)
+    ordinary = summarize(entries.where(~is_hot).repartition("run_id"), True)
+    return ordinary.unionByName(summarize(entries.where(is_hot), False))
+
+
 def epoch_values(run_metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per run and epoch that logged any of the metrics, with `<name>` and `<name>_logged` for each.
 
@@ -91,11 +107,16 @@ def epoch_values(run_metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def along_epochs(epochs: DataFrame, lowest_of: Column) -> DataFrame:
-    """`scan_in_order` over each run's epochs, which stay spread out even if one run has most of them."""
-    return scan_in_order(epochs, ["run_id"], ["epoch_no"], lowest_of, F.shiftright("epoch_no", _EPOCH_SLICE_BITS))
+def along_epochs(epochs: DataFrame, lowest_of: Column, gathered: bool = False) -> DataFrame:
+    """`scan_in_order` over each run's epochs. Unless `gathered`, they stay spread out even if one run has most."""
+    slice_no = F.shiftright("epoch_no", _EPOCH_SLICE_BITS)
+    return scan_in_order(epochs, ["run_id"], ["epoch_no"], lowest_of, slice_no, gathered=gathered, count_waits=True)
+
 
+def loss_curves(run_metrics: DataFrame, gathered: bool = False) -> DataFrame:
+    """Each epoch's `loss` with its `position` in its run, whether it `improves`, and the epochs `waited` for that.
 
-def loss_curves(run_metrics: DataFrame) -> DataFrame:
-    """Each epoch's `loss` with its `position` in its run, the `lowest_so_far`, and whether it `improves` on that."""
-    return along_epochs(epoch_values(run_metrics, ["loss"]).drop("loss_logged"), F.col("loss"))
+    `lowest_so_far` holds the `loss` and `epoch_no` of the last epoch that improved.
+    """
+    entry = F.when(F.isnotnull("loss"), F.struct("loss", "epoch_no"))
+    return along_epochs(epoch_values(run_metrics, ["loss"]).drop("loss_logged"), entry, gathered)

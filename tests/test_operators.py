@@ -13,9 +13,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricewright.errors import ParameterError
-from pricewright.operators import splits
+from pricewright.operators import joins, splits
 from pricewright.operators.chains import trace_to_roots
-from pricewright.operators.joins import join_skewed
+from pricewright.operators.joins import has_hot_key, join_skewed
 from pricewright.operators.ordering import leaders, number_rows, scan_in_order
 from pricewright.operators.quantiles import approximate_percentiles, exact_medians
 from pricewright.operators.scaling import Scaler
@@ -78,6 +78,13 @@ def test_joins_that_keep_the_dimension_are_refused(facts, dimension):
         join_skewed(facts, dimension, ["key"], "full")
 
 
+def test_hot_keys_are_picked_and_all_rows_if_there_are_too_many(facts, monkeypatch):
+    assert {row.key for row in facts.where(has_hot_key(facts, "key")).collect()} == {0, None}
+    assert has_hot_key(facts, "id") is None
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    assert facts.where(has_hot_key(facts, "key")).count() == ROWS
+
+
 def test_rows_are_numbered_without_gaps(facts):
     numbered = by_key(number_rows(facts, [F.desc("id")], "number", start=5))
     assert list(numbered.number) == list(range(ROWS + 4, 4, -1))
@@ -99,6 +106,21 @@ def test_a_sliced_scan_equals_a_window(facts, slice_width):
     assert_same_rows(scan_in_order(rows, ["key"], ["id"], value, slice_no), expected.toArrow())
 
 
+@pytest.mark.parametrize(("slice_width", "gathered"), [(None, False), (1000, False), (None, True)])
+def test_waits_are_counted_across_slices(facts, slice_width, gathered):
+    rows = facts.dropna(subset="key").withColumn("value", F.col("value") - F.floor(F.col("id") / 2500))
+    lowest, waited, expected = {}, {}, []
+    for row in sorted(rows.collect(), key=lambda row: row.id):
+        if row.value is not None and row.value < lowest.get(row.key, math.inf):
+            lowest[row.key], waited[row.key] = row.value, 0
+        else:
+            waited[row.key] = waited.get(row.key, 0) + 1
+        expected.append({"id": row.id, "lowest_so_far": lowest.get(row.key), "waited": waited[row.key]})
+    slice_no = slice_width and F.floor(F.col("id") / slice_width)
+    scanned = scan_in_order(rows, ["key"], ["id"], F.col("value"), slice_no, gathered=gathered, count_waits=True)
+    assert_same_rows(scanned.select("id", "lowest_so_far", "waited"), pa.Table.from_pylist(expected))
+
+
 def test_leaders_equal_a_ranking_of_the_distinct_rows(facts, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
     rows = facts.dropna().withColumn("key", F.col("key") % 7)

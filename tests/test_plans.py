@@ -39,6 +39,13 @@ def test_the_metric_log_is_read_once(spark, odd_dir, job):
     assert plan_of(job(spark, odd_dir)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("job", [early_stop_points])
+def test_the_metric_log_is_shuffled_once_by_run(spark, odd_dir, job):
+    plan = plan_of(job(spark, odd_dir))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert re.search(r"Exchange hashpartitioning\(run_id#\d+, \d+\)", plan)
+
+
 def test_the_leaderboard_is_cut_short_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(experiment_leaderboard(spark, sample_dir)))
 
