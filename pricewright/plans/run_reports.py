best_checkpoints: shuffle the metric log once, by run

Symptom: best_checkpoints wrote 116 MB of shuffle and read 153 MB for a 21 MB metric log.
Evidence: The epochs were shuffled by run and epoch (69 MB), again by slice (37 MB, read twice for the window and its carry-over), and twice more by run (9 MB).
Fix: Partition both losses by run once, and take the best epoch from the running minimum, so the last aggregate streams over sorted rows. Hot runs are still reduced before their shuffle and scanned in slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 351 -> 284 s, shuffle 1.34 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 956 -> 756 s, shuffle 8.53 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.51 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 336 -> 308 s, shuffle 1.23 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -129,21 +129,24 @@ def early_stop_points(
 
 def best_checkpoints(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Find the epoch whose weights each logged run should keep: that of its lowest validation loss."""
-    log = HousingData(spark, data_dir, workspace).table("run_metrics")
-    epochs = epoch_values(log, ["val_loss", "loss"]).where("val_loss_logged")
+    log, metrics = HousingData(spark, data_dir, workspace).table("run_metrics"), ["val_loss", "loss"]
     entry = F.when(F.isnotnull("val_loss"), F.struct("val_loss", "epoch_no", "loss"))
-    best_position = F.when(F.col("improves"), F.col("position"))
-    return (
-        along_epochs(epochs, lowest_of=entry)
-        .groupBy("run_id")
-        .agg(
-            F.count_if("improves").alias("checkpoints"),
-            F.max_by("epoch_no", best_position).alias("best_epoch"),
-            F.min("val_loss").alias("best_val_loss"),
-            F.max_by("loss", best_position).alias("loss_at_best"),
-            (F.count("*") - F.max(best_position)).alias("epochs_after"),
+    best = F.min("lowest_so_far")
+
+    def checkpoints(entries: DataFrame, gathered: bool) -> DataFrame:
+        return (
+            along_epochs(epoch_values(entries, metrics).where("val_loss_logged"), entry, gathered)
+            .groupBy("run_id")
+            .agg(
+                F.count_if("improves").alias("checkpoints"),
+                best.epoch_no.alias("best_epoch"),
+                best.val_loss.alias("best_val_loss"),
+                best.loss.alias("loss_at_best"),
+                (F.count("*") - F.max(F.when(F.col("improves"), F.col("position")))).alias("epochs_after"),
+            )
         )
-    )
+
+    return summarize_runs(log, metrics, checkpoints)
 
 
 def warm_start_lineage(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.plans.run_reports import early_stop_points
+from pricewright.plans.run_reports import best_checkpoints, early_stop_points
 from pricewright.sources.files import read_table
 from pricewright.statements import duckdb_statements
 from pricewright.tracking.logs import summarize_runs
@@ -23,6 +23,11 @@ FROM_DAMAGED_LOG = {
         ("untimed", 2, None, 2, 1.5, 0),
         ("zero", 2, None, 1, 0.0, 0),
     ],
+    best_checkpoints: [
+        ("copied", 2, 2, 2.0, 4.0, 1),
+        ("diverged", 0, None, None, None, None),
+        ("untimed", 1, 7, 6.0, None, 0),
+    ],
 }
 
 
