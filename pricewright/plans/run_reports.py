run_overview: reduce the metric log to one row per run in one shuffle

Symptom: run_overview wrote and read 118 MB of shuffle for 37 MB of tables.
Evidence: The log was shuffled by run and epoch (69 MB), which scattered each run, so the aggregate by run sent another 737,000 rows (39 MB) for 97,000 runs.
Fix: Partition the losses by run and sum up each run in place; hot runs are still reduced before their shuffle. Versions are counted in one aggregate with these summaries, which saves a join and keeps the log's sort out of the joining tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 300 -> 317 s, shuffle 1.38 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 303 MB; at 6 GB of input CPU 1008 -> 744 s, shuffle 9.52 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.03 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 438 MB; with hot keys, at 1 GB of input CPU 354 -> 311 s, shuffle 1.29 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.60 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 269 MB.

@@ -37,25 +37,37 @@ RUN_LINKS = (
 
 def run_overview(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """List every run with its experiment, duration, result, last losses and model, to compare runs."""
-    data = HousingData(spark, data_dir, workspace)
+    data, metrics = HousingData(spark, data_dir, workspace), ["loss", "val_loss"]
 
     def last(metric: str) -> Column:
-        return F.max_by(metric, F.when(F.col(f"{metric}_logged"), F.col("epoch_no"))).alias(f"last_{metric}")
+        entry = F.when(F.col(f"{metric}_logged") & F.isnotnull("epoch_no"), F.struct("epoch_no", metric))
+        return F.max(entry)[metric].alias(f"last_{metric}")
+
+    def curve_ends(entries: DataFrame, _gathered: bool) -> DataFrame:
+        return (
+            epoch_values(entries, metrics)
+            .groupBy("run_id")
+            .agg(F.count_if("loss_logged").alias("epochs"), last("loss"), last("val_loss"))
+        )
 
-    curves = (
-        epoch_values(data.table("run_metrics"), ["loss", "val_loss"])
+    curves = summarize_runs(data.table("run_metrics"), metrics, curve_ends)
+    stored = data.table("run_models").select("run_id", F.lit(True).alias("has_model"))
+    registered = data.table("model_registry").select("run_id", F.lit(True).alias("registered"))
+    # One aggregate over both saves a join, and the tasks that sort the log need no memory for the other joins.
+    curves_and_versions = (
+        curves.unionByName(registered, allowMissingColumns=True)
         .groupBy("run_id")
-        .agg(F.count_if("loss_logged").alias("epochs"), last("loss"), last("val_loss"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("epochs", "last_loss", "last_val_loss")),
+            F.count("registered").alias("versions"),
+        )
     )
-    stored = data.table("run_models").select("run_id", F.lit(True).alias("has_model"))
-    registered = data.table("model_registry").groupBy("run_id").agg(F.count("*").alias("versions"))
     duration = (F.col("ended_at") - F.col("started_at")).cast("decimal(20, 6)").cast("double")
     return (
         with_experiment_name(data.table("runs"), data.table("experiments"))
         .join(eval_results(data.table("run_params")), "run_id", "left")
-        .join(curves, "run_id", "left")
+        .join(curves_and_versions, "run_id", "left")
         .join(stored, "run_id", "left")
-        .join(registered, "run_id", "left")
         .fillna({"epochs": 0, "has_model": False, "versions": 0})
         .select(
             "run_id",

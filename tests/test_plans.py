@@ -7,7 +7,7 @@ import re
 import pytest
 
 from pricewright.plans.evaluation import largest_errors, observed_vs_predicted
-from pricewright.plans.run_reports import best_checkpoints, early_stop_points, experiment_leaderboard
+from pricewright.plans.run_reports import best_checkpoints, early_stop_points, experiment_leaderboard, run_overview
 from pricewright.plans.scoring import score_all_stages
 from pricewright.plans.training_sets import preview_sales_window, training_set
 from tests.support import plan_of
@@ -46,6 +46,14 @@ def test_the_metric_log_is_shuffled_once_by_run(spark, odd_dir, job):
     assert re.search(r"Exchange hashpartitioning\(run_id#\d+, \d+\)", plan)
 
 
+def test_the_overview_shuffles_the_log_by_run_and_sorts_it_apart_from_the_joins(spark, odd_dir):
+    plan = plan_of(run_overview(spark, odd_dir))
+    assert not re.search(r"Exchange hashpartitioning\(.*epoch_no", plan)
+    # The runs, their results, their models, the log, and the log's summary together with the versions.
+    assert len(re.findall(r"Exchange hashpartitioning\(run_id#\d+, \d+\)", plan)) == 5
+    assert plan.count("Join ") == 4
+
+
 def test_the_leaderboard_is_cut_short_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(experiment_leaderboard(spark, sample_dir)))
 

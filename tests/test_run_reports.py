@@ -8,11 +8,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.plans.run_reports import best_checkpoints, early_stop_points
+from pricewright.plans.run_reports import best_checkpoints, early_stop_points, run_overview
 from pricewright.sources.files import read_table
 from pricewright.statements import duckdb_statements
 from pricewright.tracking.logs import summarize_runs
-from tests.support import NEW_YEAR, assert_same_rows, duckdb_result, write_tables
+from tests.support import NEW_YEAR, assert_same_rows, duckdb_result, version, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -28,6 +28,14 @@ FROM_DAMAGED_LOG = {
         ("diverged", 0, None, None, None, None),
         ("untimed", 1, 7, 6.0, None, 0),
     ],
+    run_overview: [
+        *[("copied", None, None, None, None, 6, 3.0, 2.0, False, 2)] * 2,
+        ("diverged", None, None, None, None, 4, 1.0, None, False, 0),
+        ("silent", None, None, None, None, 0, None, None, False, 1),
+        ("unnumbered", None, None, None, None, 1, None, None, False, 0),
+        *[("untimed", None, None, None, None, 3, 1.5, 6.0, True, 0)] * 2,
+        (None, None, None, None, None, 0, None, None, False, 0),
+    ],
 }
 
 
@@ -72,7 +80,15 @@ def damaged_dir(request, tmp_path_factory):
         *(entry("untimed", "loss", epoch_no, value, None) for epoch_no, value in [(1, 1.0), (2, 3.0), (2, 1.5)]),
         entry("untimed", "val_loss", 7, 6.0, None),
     ]
-    return write_tables(tmp_path_factory.mktemp("damaged"), files=3, run_metrics=log * request.param)
+    run_ids = ("copied", "copied", "diverged", "silent", "unnumbered", "untimed", None)
+    return write_tables(
+        tmp_path_factory.mktemp("damaged"),
+        files=3,
+        run_metrics=log * request.param,
+        runs=[{"run_id": run_id} for run_id in run_ids],
+        run_models=[{"run_id": run_id} for run_id in ("untimed", "untimed", None)],
+        model_registry=[version(1, "None", run_id) for run_id in ("copied", "copied", "silent", "purged", None)],
+    )
 
 
 def test_only_ordinary_runs_are_gathered_in_one_partition(spark, hot_dir):
@@ -93,4 +109,4 @@ def test_hot_runs_are_reported_like_any_other(spark, hot_dir, job):
 @pytest.mark.parametrize("job", FROM_DAMAGED_LOG)
 def test_entries_may_be_incomplete_or_repeated(spark, damaged_dir, job):
     # As text, -0.0 differs from 0.0.
-    assert str(sorted(map(tuple, job(spark, damaged_dir).collect()))) == str(FROM_DAMAGED_LOG[job])
+    assert str(sorted(map(tuple, job(spark, damaged_dir).collect()), key=str)) == str(FROM_DAMAGED_LOG[job])
